@@ -46,21 +46,22 @@ EDITION_COLUMNS = (
     "first_sentence",
 )
 
-_EMPTY_STRINGS = F.array().cast("array<string>")
+def _empty_strings():
+    return F.array().cast("array<string>")
 
 
 def _names(v: Column, field: str) -> Column:
     """Non-empty string ``name`` of each object element of an array member, in order."""
     elements = J.array_elements(J.member(v, field))
     names = F.transform(elements, lambda x: J.string_value(J.member(x, "name")))
-    return F.coalesce(F.filter(names, lambda s: s.isNotNull() & (s != "")), _EMPTY_STRINGS)
+    return F.coalesce(F.filter(names, lambda s: s.isNotNull() & (s != "")), _empty_strings())
 
 
 def _goodreads(v: Column) -> Column:
     identifiers = J.member(v, "identifiers")
     ids = J.array_elements(J.member(F.when(J.is_object(identifiers), identifiers), "goodreads"))
     strings = F.transform(ids, lambda x: J.string_value(x))
-    return F.coalesce(F.filter(strings, lambda s: s.isNotNull()), _EMPTY_STRINGS)
+    return F.coalesce(F.filter(strings, lambda s: s.isNotNull()), _empty_strings())
 
 
 def _last_modified_raw(v: Column) -> Column:
