@@ -19,7 +19,8 @@ from shelfspark.plans.report import answers_report as _answers_report
 from shelfspark.plans.workspace import materialize, workspace_path
 from shelfspark.sources import cache_files, responses
 from shelfspark.sources.isbn_lists import ingest_isbn_lists as _ingest, keys_from_lines
-from shelfspark.sources.tables import CatalogTables
+from shelfspark.sources.tables import CACHE_FILES, DETAIL_RESPONSES, ISBN_LINES, LOOKUP_RESPONSES, CatalogTables
+from shelfspark.streaming import jobs as S
 from shelfspark.operators.validate import payload_problems
 
 
@@ -385,3 +386,39 @@ def approx_median_pages(spark: SparkSession, folder: str) -> DataFrame:
 def approx_publisher_counts(spark: SparkSession, folder: str) -> DataFrame:
     return questions.approx_publisher_counts(_editions(spark, folder))
 
+
+
+# --- streaming jobs ----------------------------------------------------------------
+
+
+def _stream_home(spark: SparkSession, folder: str, job: str) -> str:
+    return workspace_path(spark, f"{job}-{Catalog(spark, folder).folder_id}")
+
+
+def stream_isbn_lists(spark: SparkSession, folder: str) -> DataFrame:
+    home = _stream_home(spark, folder, "stream-isbn-lists")
+    lines = S.stream_table(spark, folder, ISBN_LINES, max_files_per_trigger=1)
+    return S.stream_isbn_lists(spark, lines, f"{home}/keys", f"{home}/checkpoint")
+
+
+def stream_lookup_outcomes_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    home = _stream_home(spark, folder, "stream-lookup-outcomes")
+    lookups = S.stream_table(spark, folder, LOOKUP_RESPONSES, max_files_per_trigger=1)
+    return S.stream_lookup_outcomes_hourly(spark, lookups, f"{home}/hourly", f"{home}/checkpoint")
+
+
+def stream_cache_imports(spark: SparkSession, folder: str) -> DataFrame:
+    home = _stream_home(spark, folder, "stream-cache-imports")
+    files = S.stream_table(spark, folder, CACHE_FILES, max_files_per_trigger=1)
+    store = CatalogTables(spark, folder).book_cache
+    return S.stream_cache_imports(spark, files, store, f"{home}/state", f"{home}/checkpoint")
+
+
+def stream_store_updates(spark: SparkSession, folder: str) -> DataFrame:
+    home = _stream_home(spark, folder, "stream-store-updates")
+    catalog = Catalog(spark, folder)
+    lookups = S.stream_table(spark, folder, LOOKUP_RESPONSES, max_files_per_trigger=1)
+    details = S.stream_table(spark, folder, DETAIL_RESPONSES, max_files_per_trigger=1)
+    return S.stream_store_updates(
+        spark, lookups, details, catalog.keys(), catalog.stored(), f"{home}/state", f"{home}/checkpoint"
+    )
