@@ -16,14 +16,18 @@ fixed order; the first that matches decides the date and its precision:
 ====  =====================  ====================  =========
 
 Month names ignore case.  Missing parts become 1.  A text that matches a
-pattern but names an impossible day (``Feb 30, 2001``) parses to NULL.  Every
-step is a JVM-side regular expression or ``try_to_date``, so parsing never
-raises under ANSI mode.
+pattern but names an impossible day (``Feb 30, 2001``) parses to NULL.
+
+The text is stripped once and read with two capture patterns, one for the
+named forms and one for the numeric forms; which of the seven patterns match
+and the date they describe follow from the captured parts.  That keeps the
+per-row work to a handful of regular-expression calls, all JVM-side, and
+nothing raises under ANSI mode.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.text import strip_space
@@ -43,103 +47,98 @@ MONTH_NAMES = (
     "november",
     "december",
 )
+MONTH_ABBREVIATIONS = tuple(m[:3] for m in MONTH_NAMES)
 
-_FULL = "|".join(MONTH_NAMES)
-_ABBR = "|".join(m[:3] for m in MONTH_NAMES)
-
-# (regex, precision, has month name, has day) in the order they are tried.
-DATE_PATTERNS = (
-    (rf"(?i)^({_FULL}) ([0-9]{{1,2}}), ([0-9]{{4}})\z", "day", True, True),
-    (rf"(?i)^({_ABBR}) ([0-9]{{1,2}}), ([0-9]{{4}})\z", "day", True, True),
-    (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z", "day", False, True),
-    (rf"(?i)^({_FULL}) ([0-9]{{4}})\z", "month", True, False),
-    (rf"(?i)^({_ABBR}) ([0-9]{{4}})\z", "month", True, False),
-    (r"^([0-9]{4})-([0-9]{2})\z", "month", False, False),
-    (r"^([0-9]{4})\z", "year", False, False),
-)
+# Precision of each of the seven patterns, in the order they are tried.
+PATTERN_PRECISION = ("day", "day", "day", "month", "month", "month", "year")
 
+_NAMED = r"^([A-Za-z]+) (?:([0-9]{1,2}), )?([0-9]{4})\z"
+_NUMERIC = r"^([0-9]{4})(?:-([0-9]{2})(?:-([0-9]{2}))?)?\z"
 _LAST_MODIFIED = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def _month_number(name: Column) -> Column:
     """Month number of an English month name or abbreviation (any case)."""
     key = F.substring(F.lower(name), 1, 3)
-    branches = F.when(key == MONTH_NAMES[0][:3], F.lit(1))
-    for i, month in enumerate(MONTH_NAMES[1:], start=2):
-        branches = branches.when(key == month[:3], F.lit(i))
-    return branches
-
-
-def _date_of(year: Column, month: Column, day: Column) -> Column:
-    text = F.format_string("%s-%02d-%02d", year, month, day)
-    # Year 0 has no proleptic calendar counterpart in most readers; treat it as invalid.
-    return F.when(year.try_cast("int") >= 1, F.try_to_date(text, "yyyy-MM-dd"))
-
-
-def pattern_date(raw: Column, index: int) -> Column:
-    """Date of ``raw`` under one pattern of :data:`DATE_PATTERNS`; NULL when it does not match."""
-    regex, _precision, named, has_day = DATE_PATTERNS[index]
-    text = strip_space(raw)
-
-    def group(i: int) -> Column:
-        return F.regexp_extract(text, regex, i)
-
-    if named and has_day:
-        month, day, year = _month_number(group(1)), group(2).try_cast("int"), group(3)
-    elif named:
-        month, day, year = _month_number(group(1)), F.lit(1), group(2)
-    elif index == 2:
-        year, month, day = group(1), group(2).try_cast("int"), group(3).try_cast("int")
-    elif index == 5:
-        year, month, day = group(1), group(2).try_cast("int"), F.lit(1)
-    else:
-        year, month, day = group(1), F.lit(1), F.lit(1)
-    return F.when(F.regexp_like(text, F.lit(regex)), _date_of(year, month, day))
-
-
-def pattern_matches(raw: Column, index: int) -> Column:
-    """True when the stripped text matches the whole pattern, valid day or not."""
-    return F.coalesce(F.regexp_like(strip_space(raw), F.lit(DATE_PATTERNS[index][0])), F.lit(False))
-
-
-def first_matching_pattern(raw: Column) -> Column:
-    """Index of the first pattern the text matches, NULL when none does."""
-    out = None
-    for i in reversed(range(len(DATE_PATTERNS))):
-        out = F.when(pattern_matches(raw, i), F.lit(i)) if out is None else F.when(pattern_matches(raw, i), F.lit(i)).otherwise(out)
-    return out
-
+    return F.array_position(F.array(*[F.lit(a) for a in MONTH_ABBREVIATIONS]), key).cast("int")
+
+
+def _captures(text: Column) -> Column:
+    def group(pattern: str, i: int) -> Column:
+        return F.regexp_extract(text, pattern, i)
+
+    return F.struct(
+        group(_NAMED, 1).alias("name"),
+        group(_NAMED, 2).alias("nday"),
+        group(_NAMED, 3).alias("nyear"),
+        group(_NUMERIC, 1).alias("year"),
+        group(_NUMERIC, 2).alias("month"),
+        group(_NUMERIC, 3).alias("day"),
+    )
+
+
+def _candidates(c: str) -> Column:
+    """``struct(matches array<boolean>[7], date)`` from the captured parts in column ``c``."""
+    p = F.col(c)
+    name = F.lower(p["name"])
+    named = p["nyear"] != ""
+    with_day = p["nday"] != ""
+    full = name.isin(*MONTH_NAMES)
+    abbr = name.isin(*MONTH_ABBREVIATIONS)
+    numeric = p["year"] != ""
+    matches = F.array(
+        named & with_day & full,
+        named & with_day & abbr,
+        numeric & (p["day"] != ""),
+        named & ~with_day & full,
+        named & ~with_day & abbr,
+        numeric & (p["month"] != "") & (p["day"] == ""),
+        numeric & (p["month"] == ""),
+    )
+    year = F.when(named, p["nyear"]).otherwise(p["year"]).try_cast("int")
+    month = F.when(named, _month_number(p["name"])).otherwise(F.coalesce(F.nullif(p["month"], F.lit("")).try_cast("int"), F.lit(1)))
+    day = F.coalesce(F.nullif(F.when(named, p["nday"]).otherwise(p["day"]), F.lit("")).try_cast("int"), F.lit(1))
+    text = F.format_string("%04d-%02d-%02d", year, month, day)
+    # Year 0 has no counterpart in most date libraries; it is treated as invalid.
+    date = F.when((named | numeric) & (year >= 1), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.struct(matches.alias("matches"), date.alias("date"))
+
+
+def with_date_candidates(df: DataFrame, raw: str, out: str) -> DataFrame:
+    """Add ``out``: which of the seven patterns the stripped ``raw`` text matches, and its date.
+
+    Each step is its own projection so that Spark evaluates the regular
+    expressions once per row and later expressions read the result.
+    """
+    parts = f"{out}_parts"
+    return (
+        df.withColumn(parts, _captures(strip_space(F.col(raw))))
+        .withColumn(out, _candidates(parts))
+        .drop(parts)
+    )
 
-def parse_publish_date(raw: Column) -> Column:
-    """``struct(date, precision)`` from the first pattern that matches the text.
 
-    A text that matches a pattern with an impossible day gives NULL for both,
-    without falling through to later patterns.
-    """
-    index = first_matching_pattern(raw)
-    date = _by_index(raw, index)
-    precision = F.when(date.isNotNull(), _precision_of(index))
-    return F.struct(date.alias("date"), precision.alias("precision"))
+def first_pattern(candidates: str) -> Column:
+    """Index of the first matching pattern, NULL when none matches."""
+    pos = F.array_position(F.col(f"{candidates}.matches"), F.lit(True))
+    return F.when(pos > 0, (pos - 1).cast("int"))
 
 
-def parse_with_pattern(raw: Column, index: Column) -> Column:
-    """``struct(date, precision)`` using only the pattern chosen by ``index``."""
-    date = _by_index(raw, index)
-    return F.struct(date.alias("date"), F.when(date.isNotNull(), _precision_of(index)).alias("precision"))
+def _precision(index: Column) -> Column:
+    return F.get(F.array(*[F.lit(p) for p in PATTERN_PRECISION]), index)
 
 
-def _by_index(raw: Column, index: Column) -> Column:
-    out = F.when(index == 0, pattern_date(raw, 0))
-    for i in range(1, len(DATE_PATTERNS)):
-        out = out.when(index == i, pattern_date(raw, i))
-    return out
+def parsed_date(candidates: str) -> Column:
+    """``struct(date, precision)`` using the first matching pattern."""
+    date = F.when(first_pattern(candidates).isNotNull(), F.col(f"{candidates}.date"))
+    return F.struct(date.alias("date"), F.when(date.isNotNull(), _precision(first_pattern(candidates))).alias("precision"))
 
 
-def _precision_of(index: Column) -> Column:
-    out = F.when(index == 0, F.lit(DATE_PATTERNS[0][1]))
-    for i in range(1, len(DATE_PATTERNS)):
-        out = out.when(index == i, F.lit(DATE_PATTERNS[i][1]))
-    return out
+def parsed_with_pattern(candidates: str, index: Column) -> Column:
+    """``struct(date, precision)`` using only pattern ``index``; NULL when it does not match."""
+    matched = F.coalesce(F.get(F.col(f"{candidates}.matches"), index), F.lit(False))
+    date = F.when(matched, F.col(f"{candidates}.date"))
+    return F.struct(date.alias("date"), F.when(date.isNotNull(), _precision(index)).alias("precision"))
 
 
 def parse_last_modified(raw: Column) -> Column:

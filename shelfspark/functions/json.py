@@ -22,7 +22,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
-_JSON_SPACE = r"[ \t\n\r]*"
+_JSON_SPACE_CHARS = " \t\n\r"
 
 
 @contextmanager
@@ -42,7 +42,8 @@ def looks_like_object(text: Column) -> Column:
     The VARIANT parser stops after the first complete value, so this guard is
     what rejects text with trailing junk after an object.
     """
-    return F.regexp_like(text, F.lit(rf"\A{_JSON_SPACE}\{{")) & F.regexp_like(text, F.lit(rf"\}}{_JSON_SPACE}\z"))
+    space = F.lit(_JSON_SPACE_CHARS)
+    return F.startswith(F.ltrim(text, space), F.lit("{")) & F.endswith(F.rtrim(text, space), F.lit("}"))
 
 
 def parse_object(text: Column) -> Column:
@@ -106,6 +107,15 @@ def object_members(v: Column) -> Column:
     return F.try_variant_get(v, "$", "map<string,variant>")
 
 
+def object_size(v: Column) -> Column:
+    """Number of members of a JSON object; NULL when the value is not an object.
+
+    Cheaper than a type test on large objects: it reads only the top level.
+    """
+    members = object_members(v)
+    return F.when(members.isNotNull(), F.size(members))
+
+
 def json_text(v: Column) -> Column:
     """Compact JSON text of a VARIANT with object members in name order; JSON null gives NULL."""
     return F.when(~is_json_null(v), F.to_json(v))

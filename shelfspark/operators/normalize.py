@@ -84,9 +84,8 @@ def _first_sentence(v: Column) -> Column:
     return F.coalesce(F.get(F.filter(texts, lambda t: t.isNotNull() & (t != "")), 0), F.lit(""))
 
 
-def flat_fields(payload: Column) -> list[Column]:
-    """The nine non-key catalog fields of a payload's JSON text, with their defaults."""
-    v = J.parse_object(payload)
+def fields_of(v: Column) -> list[Column]:
+    """The nine non-key catalog fields of a parsed payload, with their defaults."""
     return [
         J.string_value(J.member(v, "title")).alias("title"),
         _names(v, "authors").alias("authors"),
@@ -103,7 +102,8 @@ def flat_fields(payload: Column) -> list[Column]:
 def flatten_payloads(spark: SparkSession, payloads: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``isbn`` plus the nine flat fields for every ``(isbn, payload)`` row."""
     with J.last_member_wins(spark):
-        out = payloads.select("isbn", *keep, *flat_fields(F.col("payload")))
+        parsed = payloads.select("isbn", *keep, J.parse_object(F.col("payload")).alias("_v"))
+        out = parsed.select("isbn", *keep, *fields_of(F.col("_v")))
     return out
 
 
@@ -137,13 +137,14 @@ def drop_empty_records(flat: DataFrame) -> DataFrame:
 
 def with_parsed_dates(flat: DataFrame) -> DataFrame:
     """Add ``publish_date``, ``publish_precision`` and ``last_modified`` to flat records."""
-    parsed = D.parse_publish_date(F.col("publish_date_raw"))
-    return flat.withColumn("_pd", parsed).select(
-        "*",
-        F.col("_pd.date").alias("publish_date"),
-        F.col("_pd.precision").alias("publish_precision"),
+    with_candidates = D.with_date_candidates(flat, "publish_date_raw", "_pd")
+    parsed = with_candidates.withColumn("_parsed", D.parsed_date("_pd"))
+    return parsed.select(
+        *flat.columns,
+        F.col("_parsed.date").alias("publish_date"),
+        F.col("_parsed.precision").alias("publish_precision"),
         D.parse_last_modified(F.col("last_modified_raw")).alias("last_modified"),
-    ).drop("_pd")
+    )
 
 
 def first_line_per_key(resolved_lines: DataFrame) -> DataFrame:

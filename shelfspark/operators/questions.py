@@ -184,13 +184,13 @@ def first_format_dates(editions: DataFrame) -> DataFrame:
     The pattern is the first of the seven that matches the raw date of the
     earliest edition, in list order, whose raw date is not blank.
     """
-    stripped = strip_space(F.col("publish_date_raw"))
-    with_raw = editions.filter(F.coalesce(stripped != "", F.lit(False)))
-    first = best_row(with_raw, [F.col("seq")], ["publish_date_raw"])
-    index = first.select(D.first_matching_pattern(F.col("publish_date_raw")).alias("i")).scalar()
-    parsed = D.parse_with_pattern(F.col("publish_date_raw"), index)
-    return editions.select(
-        "isbn", "seq", "title", parsed.date.alias("publish_date"), parsed.precision.alias("publish_precision")
+    candidates = D.with_date_candidates(editions, "publish_date_raw", "_pd")
+    with_raw = candidates.filter(F.coalesce(strip_space(F.col("publish_date_raw")) != "", F.lit(False)))
+    first = best_row(with_raw.select("seq", D.first_pattern("_pd").alias("index")), [F.col("seq")], ["index"])
+    index = first.select("index").scalar()
+    parsed = candidates.withColumn("_parsed", D.parsed_with_pattern("_pd", index))
+    return parsed.select(
+        "isbn", "seq", "title", F.col("_parsed.date").alias("publish_date"), F.col("_parsed.precision").alias("publish_precision")
     )
 
 

@@ -58,17 +58,28 @@ def attempts_per_key(responses: DataFrame, key: str) -> DataFrame:
 
 def envelope_entry(body: Column, isbn: Column) -> Column:
     """The member ``"ISBN:<isbn>"`` of a lookup body, as a VARIANT; NULL when absent."""
-    members = J.object_members(J.parse_object(body))
-    return F.try_element_at(members, F.concat(F.lit("ISBN:"), isbn))
+    return _entry_of(J.parse_object(body), isbn)
+
+
+def _entry_of(parsed: Column, isbn: Column) -> Column:
+    return F.try_element_at(J.object_members(parsed), F.concat(F.lit("ISBN:"), isbn))
 
 
 def _entry_columns(df: DataFrame) -> DataFrame:
-    entry = envelope_entry(F.col("body"), F.col("isbn"))
-    return df.withColumn("_entry", entry).withColumn(
+    """Add ``_entry`` (the book object) and ``_entry_kind`` to rows with ``body`` and ``isbn``.
+
+    The body is parsed once, in its own projection, and the entry's size is
+    read from its top level only.
+    """
+    parsed = df.withColumn("_parsed", J.parse_object(F.col("body")))
+    entry = parsed.withColumn("_entry", _entry_of(F.col("_parsed"), F.col("isbn"))).withColumn(
+        "_entry_size", J.object_size(F.col("_entry"))
+    )
+    return entry.withColumn(
         "_entry_kind",
-        F.when(J.parse_object(F.col("body")).isNull(), F.lit("unparseable"))
-        .when(F.col("_entry").isNull() | ~J.is_object(F.col("_entry")), F.lit("no_entry"))
-        .when(J.value_type(F.col("_entry")) == "OBJECT<>", F.lit("empty_entry"))
+        F.when(F.col("_parsed").isNull(), F.lit("unparseable"))
+        .when(F.col("_entry_size").isNull(), F.lit("no_entry"))
+        .when(F.col("_entry_size") == 0, F.lit("empty_entry"))
         .otherwise(F.lit("usable")),
     )
 
