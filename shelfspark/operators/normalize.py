@@ -99,32 +99,47 @@ def fields_of(v: Column) -> list[Column]:
     ]
 
 
-def flatten_payloads(spark: SparkSession, payloads: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``isbn`` plus the nine flat fields for every ``(isbn, payload)`` row."""
+def flatten_payloads(
+    spark: SparkSession, payloads: DataFrame, keep: tuple[str, ...] = (), drop_empty: bool = False
+) -> DataFrame:
+    """``isbn`` plus the nine flat fields for every ``(isbn, payload)`` row.
+
+    Each payload is parsed once.  With ``drop_empty`` the records without
+    information are removed inside the same expression: the record is built
+    as a struct and filtered by a lambda before ``inline`` expands it, which
+    keeps Spark from pushing the test below the projection and re-parsing the
+    payload for every field it looks at.
+    """
     with J.last_member_wins(spark):
         parsed = payloads.select("isbn", *keep, J.parse_object(F.col("payload")).alias("_v"))
-        out = parsed.select("isbn", *keep, *fields_of(F.col("_v")))
+        record = F.struct(F.col("isbn"), *[F.col(k) for k in keep], *fields_of(F.col("_v")))
+        records = F.array(record)
+        if drop_empty:
+            records = F.filter(records, lambda r: has_information(lambda c: r[c]))
+        out = parsed.select(F.inline(records))
     return out
 
 
-def has_information() -> Column:
+def has_information(field=F.col) -> Column:
     """True when a flat record carries a value in at least one of its nine fields.
 
-    Dates are tested on their raw text, so a record whose only value is an
-    unparseable date is kept, while one whose only value is 0 pages is not.
+    ``field`` maps a field name to its column (a DataFrame column by default,
+    or a member of a struct).  Dates are tested on their raw text, so a record
+    whose only value is an unparseable date is kept, while one whose only
+    value is 0 pages is not.
     """
 
     def text_set(c: str) -> Column:
-        return F.coalesce(F.col(c) != "", F.lit(False))
+        return F.coalesce(field(c) != "", F.lit(False))
 
     return (
         text_set("title")
-        | (F.size("authors") > 0)
-        | (F.size("publishers") > 0)
-        | (F.size("goodreads_ids") > 0)
+        | (F.size(field("authors")) > 0)
+        | (F.size(field("publishers")) > 0)
+        | (F.size(field("goodreads_ids")) > 0)
         | text_set("publish_date_raw")
         | text_set("last_modified_raw")
-        | F.coalesce(F.col("number_of_pages") != 0, F.lit(False))
+        | F.coalesce(field("number_of_pages") != 0, F.lit(False))
         | text_set("description")
         | text_set("first_sentence")
     )
@@ -167,6 +182,5 @@ def editions_from_payloads(spark: SparkSession, keyed_payloads: DataFrame) -> Da
     Records without information are dropped before dates are parsed; the
     result keeps ``publish_date_raw`` for jobs that re-parse dates.
     """
-    flat = flatten_payloads(spark, keyed_payloads, keep=("seq",))
-    kept = drop_empty_records(flat)
+    kept = flatten_payloads(spark, keyed_payloads, keep=("seq",), drop_empty=True)
     return with_parsed_dates(kept).select(*EDITION_COLUMNS, "publish_date_raw")

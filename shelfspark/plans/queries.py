@@ -170,7 +170,7 @@ def flatten_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_empty_records(spark: SparkSession, folder: str) -> DataFrame:
-    return normalize.drop_empty_records(flatten_payloads(spark, folder))
+    return normalize.flatten_payloads(spark, CatalogTables(spark, folder).book_cache, drop_empty=True)
 
 
 def parse_publish_dates(spark: SparkSession, folder: str) -> DataFrame:
