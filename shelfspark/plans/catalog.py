@@ -27,6 +27,11 @@ from shelfspark.sources.isbn_lists import ingest_isbn_lists
 from shelfspark.sources.tables import BOOK_CACHE, DETAIL_RESPONSES, ISBN_LINES, LOOKUP_RESPONSES, CatalogTables
 
 STORE_SCHEMA = "isbn string, payload string"
+EDITION_SCHEMA = (
+    "isbn string, seq bigint, title string, authors array<string>, publishers array<string>, publish_date date, "
+    "publish_precision string, number_of_pages bigint, goodreads_ids array<string>, last_modified timestamp_ntz, "
+    "description string, first_sentence string, publish_date_raw string"
+)
 
 
 class AppendOnlyStore:
@@ -53,6 +58,17 @@ class AppendOnlyStore:
         fresh.write.mode("append").parquet(self.additions_path)
 
 
+_CATALOGS: dict[tuple[str, str], "Catalog"] = {}
+
+
+def catalog_for(spark: SparkSession, folder: str) -> "Catalog":
+    """The catalog of ``folder`` for this Spark application, created once and reused."""
+    key = (spark.sparkContext.applicationId, folder)
+    if key not in _CATALOGS or _CATALOGS[key].spark is not spark:
+        _CATALOGS[key] = Catalog(spark, folder)
+    return _CATALOGS[key]
+
+
 class Catalog:
     """Catalog inputs of one folder and everything derived from them."""
 
@@ -60,6 +76,7 @@ class Catalog:
         self.spark = spark
         self.folder = folder
         self.tables = CatalogTables(spark, folder)
+        self._editions: DataFrame | None = None
 
     # --- identities ------------------------------------------------------
 
@@ -121,7 +138,9 @@ class Catalog:
 
     def editions_full(self) -> DataFrame:
         """The edition table with raw publish dates, written once for these inputs."""
-        return materialize(self.spark, self.table("editions"), self.editions_plan)
+        if self._editions is None:
+            self._editions = materialize(self.spark, self.table("editions"), self.editions_plan, EDITION_SCHEMA)
+        return self._editions
 
     def editions(self) -> DataFrame:
         return self.editions_full().select(*normalize.EDITION_COLUMNS)

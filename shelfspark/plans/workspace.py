@@ -71,7 +71,7 @@ def mark_complete(spark: SparkSession, table: str) -> None:
     spark.range(1).write.mode("overwrite").parquet(f"{table}/{_MARKER}")
 
 
-def materialize(spark: SparkSession, table: str, build: Callable[[], DataFrame]) -> DataFrame:
+def materialize(spark: SparkSession, table: str, build: Callable[[], DataFrame], schema: str | None = None) -> DataFrame:
     """Write ``build()`` to ``table`` once and return the written table.
 
     Later calls find the completion marker and read the table directly, so a
@@ -81,4 +81,5 @@ def materialize(spark: SparkSession, table: str, build: Callable[[], DataFrame])
     if not is_complete(spark, table):
         build().write.mode("overwrite").parquet(data)
         mark_complete(spark, table)
-    return spark.read.parquet(data)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(data)

@@ -26,13 +26,26 @@ BOOK_CACHE = "book_cache"
 CACHE_FILES = "cache_files"
 
 
+# Column types of the input tables; reading with a declared schema skips schema inference.
+TABLE_SCHEMAS = {
+    ISBN_LINES: "line_id bigint, list_name string, line_no bigint, line string",
+    LOOKUP_RESPONSES: "response_id bigint, isbn string, fetched_at timestamp, http_status int, ok boolean, body string",
+    DETAIL_RESPONSES: "response_id bigint, record_key string, fetched_at timestamp, http_status int, ok boolean, body string",
+    BOOK_CACHE: "isbn string, payload string, cached_at timestamp",
+    CACHE_FILES: "file_id bigint, file_name string, content string",
+}
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One input table of ``folder`` as a DataFrame."""
-    return spark.read.parquet(table_path(folder, name))
+    """One input table of ``folder`` as a DataFrame (declared schema when the table is known)."""
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(table_path(folder, name))
 
 
 @dataclass(frozen=True)
