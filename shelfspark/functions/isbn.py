@@ -39,3 +39,28 @@ def isbn_form(key: Column) -> Column:
         .when(F.regexp_like(key, F.lit(r"\A[0-9]{9}[0-9Xx]\z")) & (sum10 % 11 == 0), F.lit("isbn10"))
         .otherwise(F.lit("invalid"))
     )
+
+
+# DuckDB SQL over the isbn_lines table: every distinct key, its line count and its ISBN form.
+ISBN_FORMS_SQL = r"""
+WITH keys AS (
+    SELECT regexp_replace(line, '^[\t-\r\x1c-\x1f\x{85}\p{Z}]+|[\t-\r\x1c-\x1f\x{85}\p{Z}]+$', '', 'g') AS isbn
+    FROM isbn_lines
+),
+per_key AS (
+    SELECT isbn, count(*) AS n_lines FROM keys WHERE isbn <> '' GROUP BY isbn
+)
+SELECT isbn, n_lines,
+       CASE
+           WHEN regexp_full_match(isbn, '[0-9]{13}')
+                AND list_sum([(ascii(isbn[i]) - 48) * CASE WHEN i % 2 = 1 THEN 1 ELSE 3 END
+                              FOR i IN range(1, 14)]) % 10 = 0
+               THEN 'isbn13'
+           WHEN regexp_full_match(isbn, '[0-9]{9}[0-9Xx]')
+                AND list_sum([CASE WHEN isbn[i] IN ('X', 'x') THEN 10 ELSE ascii(isbn[i]) - 48 END * (11 - i)
+                              FOR i IN range(1, 11)]) % 11 = 0
+               THEN 'isbn10'
+           ELSE 'invalid'
+       END AS form
+FROM per_key
+"""

@@ -152,3 +152,32 @@ def orphan_detail_responses(details: DataFrame, mentioned_keys: DataFrame) -> Da
         F.count(F.lit(1)).alias("n_responses")
     )
     return counts.join(mentioned_keys, "record_key", "left_anti")
+
+
+_KEYS_SQL = r"""
+keys AS (
+    SELECT seq, isbn
+    FROM (
+        SELECT line_id AS seq,
+               regexp_replace(line, '^[\t-\r\x1c-\x1f\x{85}\p{Z}]+|[\t-\r\x1c-\x1f\x{85}\p{Z}]+$', '', 'g') AS isbn
+        FROM isbn_lines
+    )
+    WHERE isbn <> ''
+)
+"""
+
+# DuckDB SQL over isbn_lines and book_cache: distinct keys the store has never recorded.
+UNCACHED_KEYS_SQL = f"""
+WITH {_KEYS_SQL}
+SELECT isbn, min(seq) AS first_seq
+FROM keys
+WHERE NOT EXISTS (SELECT 1 FROM book_cache b WHERE b.isbn = keys.isbn)
+GROUP BY isbn
+"""
+
+# DuckDB SQL over isbn_lines and book_cache: every list line with the payload the store holds for it.
+LINES_WITH_STORED_PAYLOADS_SQL = f"""
+WITH {_KEYS_SQL}
+SELECT k.seq, k.isbn, b.isbn IS NOT NULL AS in_store, b.payload
+FROM keys k LEFT JOIN book_cache b ON k.isbn = b.isbn
+"""

@@ -1,9 +1,24 @@
 """Reference SQL (DuckDB dialect) stating what some catalog jobs return.
 
-Each entry reads the input tables as views named after them and returns the
-job's columns.  The tests compare the Spark jobs with these statements.
+Each statement reads the input tables as views named after them and returns
+the job's columns.  The statements live beside the code of their jobs; this
+module only names them.  The tests compare the Spark jobs with them.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from shelfspark.functions.isbn import ISBN_FORMS_SQL
+from shelfspark.operators.enrich import LINES_WITH_STORED_PAYLOADS_SQL, UNCACHED_KEYS_SQL
+from shelfspark.sources.isbn_lists import DUPLICATE_KEYS_SQL, LIST_KEYS_SQL
+from shelfspark.sources.responses import DEDUP_LOOKUP_RESPONSES_SQL, DETAIL_ATTEMPTS_SQL, LOOKUP_ATTEMPTS_SQL
+
+ORACLE_SQL: dict[str, str] = {
+    "ingest_isbn_lists": LIST_KEYS_SQL,
+    "validate_isbn_keys": ISBN_FORMS_SQL,
+    "duplicate_keys_report": DUPLICATE_KEYS_SQL,
+    "dedup_lookup_responses": DEDUP_LOOKUP_RESPONSES_SQL,
+    "lookup_attempts_per_key": LOOKUP_ATTEMPTS_SQL,
+    "detail_attempts_per_key": DETAIL_ATTEMPTS_SQL,
+    "find_uncached_keys": UNCACHED_KEYS_SQL,
+    "resolve_from_store": LINES_WITH_STORED_PAYLOADS_SQL,
+}

@@ -28,3 +28,29 @@ def ingest_isbn_lists(lines: DataFrame) -> DataFrame:
     """``(seq, isbn)`` lookup keys in list order, repeats kept."""
     return keys_from_lines(lines).select("seq", "isbn")
 
+
+# DuckDB SQL over the isbn_lines table: the stripped, non-blank list keys in list order.
+LIST_KEYS_SQL = r"""
+SELECT seq, isbn
+FROM (
+    SELECT line_id AS seq,
+           regexp_replace(line, '^[\t-\r\x1c-\x1f\x{85}\p{Z}]+|[\t-\r\x1c-\x1f\x{85}\p{Z}]+$', '', 'g') AS isbn
+    FROM isbn_lines
+)
+WHERE isbn <> ''
+"""
+
+# DuckDB SQL over the isbn_lines table: keys on two or more lines, with their raw spellings.
+DUPLICATE_KEYS_SQL = r"""
+WITH keys AS (
+    SELECT line_id AS seq, line,
+           regexp_replace(line, '^[\t-\r\x1c-\x1f\x{85}\p{Z}]+|[\t-\r\x1c-\x1f\x{85}\p{Z}]+$', '', 'g') AS isbn
+    FROM isbn_lines
+)
+SELECT isbn, count(*) AS n_lines, min(seq) AS first_seq, max(seq) AS last_seq,
+       count(DISTINCT line) AS n_raw_variants
+FROM keys
+WHERE isbn <> ''
+GROUP BY isbn
+HAVING count(*) >= 2
+"""

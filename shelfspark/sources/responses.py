@@ -120,3 +120,29 @@ def mentioned_record_keys(spark: SparkSession, lookups: DataFrame, store: DataFr
         from_store = store.select(J.parse_object(F.col("payload")).alias("p"))
         keys = from_lookups.unionByName(from_store).select(J.string_value(J.member(F.col("p"), "key")).alias("record_key"))
     return keys.filter(F.col("record_key").isNotNull()).distinct()
+
+
+# DuckDB SQL over the lookup_responses table: one row per response_id.
+DEDUP_LOOKUP_RESPONSES_SQL = """
+SELECT DISTINCT response_id, isbn, fetched_at, http_status, ok, body
+FROM lookup_responses
+"""
+
+
+def _attempts_sql(table: str, key: str) -> str:
+    return f"""
+WITH responses AS (SELECT DISTINCT response_id, {key}, fetched_at, ok FROM {table})
+SELECT {key},
+       count(DISTINCT response_id) AS n_responses,
+       count(DISTINCT response_id) FILTER (WHERE NOT ok) AS n_failed,
+       min(fetched_at) AS first_fetched_at,
+       max(fetched_at) AS last_fetched_at,
+       arg_max(ok, (fetched_at, response_id)) AS decisive_ok
+FROM responses
+GROUP BY {key}
+"""
+
+
+# DuckDB SQL over lookup_responses and detail_responses: attempts and the decisive outcome per key.
+LOOKUP_ATTEMPTS_SQL = _attempts_sql("lookup_responses", "isbn")
+DETAIL_ATTEMPTS_SQL = _attempts_sql("detail_responses", "record_key")
