@@ -46,6 +46,68 @@ EDITION_COLUMNS = (
     "first_sentence",
 )
 
+# DuckDB SQL over book_cache: the flat fields of every stored payload, with their defaults.
+# Positive JSON integers are typed UBIGINT by DuckDB, so the page count accepts both
+# integer types and keeps the values that fit a BIGINT.  DuckDB reads the first of two
+# members with the same name where the flattening keeps the last; stored payloads carry
+# no such objects.
+FLAT_PAYLOADS_SQL = r"""
+WITH parsed AS (
+    SELECT isbn,
+           CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN payload::JSON END AS v
+    FROM book_cache
+),
+arrays AS (
+    SELECT isbn, v,
+           CASE WHEN json_type(v, '$.authors') = 'ARRAY' THEN json_extract(v, '$.authors[*]') END AS author_items,
+           CASE WHEN json_type(v, '$.publishers') = 'ARRAY' THEN json_extract(v, '$.publishers[*]') END AS publisher_items,
+           CASE WHEN json_type(v, '$.identifiers') = 'OBJECT' AND json_type(v, '$.identifiers.goodreads') = 'ARRAY'
+                THEN json_extract(v, '$.identifiers.goodreads[*]') END AS goodreads_items,
+           CASE WHEN json_type(v, '$.excerpts') = 'ARRAY' THEN json_extract(v, '$.excerpts[*]') END AS excerpt_items
+    FROM parsed
+)
+SELECT
+    isbn,
+    CASE WHEN json_type(v, '$.title') = 'VARCHAR' THEN json_extract_string(v, '$.title') END AS title,
+    coalesce(list_filter(
+        list_transform(author_items, lambda x: CASE WHEN json_type(x, '$.name') = 'VARCHAR' THEN json_extract_string(x, '$.name') END),
+        lambda s: s IS NOT NULL AND s <> ''), []::VARCHAR[]) AS authors,
+    coalesce(list_filter(
+        list_transform(publisher_items, lambda x: CASE WHEN json_type(x, '$.name') = 'VARCHAR' THEN json_extract_string(x, '$.name') END),
+        lambda s: s IS NOT NULL AND s <> ''), []::VARCHAR[]) AS publishers,
+    CASE WHEN json_type(v, '$.publish_date') = 'VARCHAR' THEN json_extract_string(v, '$.publish_date') END AS publish_date_raw,
+    CASE WHEN json_type(v, '$.number_of_pages') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract_string(v, '$.number_of_pages') AS BIGINT) END AS number_of_pages,
+    coalesce(list_filter(
+        list_transform(goodreads_items, lambda x: CASE WHEN json_type(x) = 'VARCHAR' THEN json_extract_string(x, '$') END),
+        lambda s: s IS NOT NULL), []::VARCHAR[]) AS goodreads_ids,
+    CASE WHEN json_type(v, '$.last_modified') = 'OBJECT' AND json_type(v, '$.last_modified.value') = 'VARCHAR'
+         THEN json_extract_string(v, '$.last_modified.value') END AS last_modified_raw,
+    coalesce(CASE json_type(v, '$.description')
+                 WHEN 'VARCHAR' THEN json_extract_string(v, '$.description')
+                 WHEN 'OBJECT' THEN CASE WHEN json_type(v, '$.description.value') = 'VARCHAR'
+                                         THEN json_extract_string(v, '$.description.value') END
+             END, '') AS description,
+    coalesce(list_filter(
+        list_transform(excerpt_items, lambda x: CASE WHEN json_type(x, '$.first_sentence') = 'BOOLEAN'
+                                                 AND json_extract_string(x, '$.first_sentence') = 'true'
+                                                 AND json_type(x, '$.text') = 'VARCHAR'
+                                                THEN json_extract_string(x, '$.text') END),
+        lambda t: t IS NOT NULL AND t <> '')[1], '') AS first_sentence
+FROM arrays
+"""
+
+# DuckDB SQL over book_cache: the flat records that carry a value in at least one field.
+NON_EMPTY_PAYLOADS_SQL = f"""
+SELECT * FROM ({FLAT_PAYLOADS_SQL}) flat
+WHERE coalesce(title <> '', false)
+   OR len(authors) > 0 OR len(publishers) > 0 OR len(goodreads_ids) > 0
+   OR coalesce(publish_date_raw <> '', false) OR coalesce(last_modified_raw <> '', false)
+   OR coalesce(number_of_pages <> 0, false)
+   OR description <> '' OR first_sentence <> ''
+"""
+
+
 def _empty_strings():
     return F.array().cast("array<string>")
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from shelfspark.functions.isbn import ISBN_FORMS_SQL
 from shelfspark.operators.enrich import LINES_WITH_STORED_PAYLOADS_SQL, UNCACHED_KEYS_SQL
+from shelfspark.operators.normalize import FLAT_PAYLOADS_SQL, NON_EMPTY_PAYLOADS_SQL
 from shelfspark.sources.isbn_lists import DUPLICATE_KEYS_SQL, LIST_KEYS_SQL
 from shelfspark.sources.responses import DEDUP_LOOKUP_RESPONSES_SQL, DETAIL_ATTEMPTS_SQL, LOOKUP_ATTEMPTS_SQL
 
@@ -21,4 +22,6 @@ ORACLE_SQL: dict[str, str] = {
     "detail_attempts_per_key": DETAIL_ATTEMPTS_SQL,
     "find_uncached_keys": UNCACHED_KEYS_SQL,
     "resolve_from_store": LINES_WITH_STORED_PAYLOADS_SQL,
+    "flatten_payloads": FLAT_PAYLOADS_SQL,
+    "drop_empty_records": NON_EMPTY_PAYLOADS_SQL,
 }
