@@ -181,3 +181,11 @@ WITH {_KEYS_SQL}
 SELECT k.seq, k.isbn, b.isbn IS NOT NULL AS in_store, b.payload
 FROM keys k LEFT JOIN book_cache b ON k.isbn = b.isbn
 """
+
+# DuckDB SQL over isbn_lines and book_cache: one resolved record per key, from its first line.
+FIRST_LINE_PER_KEY_SQL = f"""
+WITH {_KEYS_SQL},
+first_lines AS (SELECT isbn, min(seq) AS seq FROM keys GROUP BY isbn)
+SELECT f.isbn, f.seq, b.isbn IS NOT NULL AS in_store, b.payload
+FROM first_lines f LEFT JOIN book_cache b ON f.isbn = b.isbn
+"""

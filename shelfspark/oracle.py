@@ -8,8 +8,9 @@ module only names them.  The tests compare the Spark jobs with them.
 from __future__ import annotations
 
 from shelfspark.functions.isbn import ISBN_FORMS_SQL
-from shelfspark.operators.enrich import LINES_WITH_STORED_PAYLOADS_SQL, UNCACHED_KEYS_SQL
+from shelfspark.operators.enrich import FIRST_LINE_PER_KEY_SQL, LINES_WITH_STORED_PAYLOADS_SQL, UNCACHED_KEYS_SQL
 from shelfspark.operators.normalize import FLAT_PAYLOADS_SQL, NON_EMPTY_PAYLOADS_SQL
+from shelfspark.sources.cache_files import IMPORTED_CACHE_SQL, REJECTED_CACHE_FILES_SQL, STORE_AFTER_IMPORT_SQL
 from shelfspark.sources.isbn_lists import DUPLICATE_KEYS_SQL, LIST_KEYS_SQL
 from shelfspark.sources.responses import DEDUP_LOOKUP_RESPONSES_SQL, DETAIL_ATTEMPTS_SQL, LOOKUP_ATTEMPTS_SQL
 
@@ -22,6 +23,10 @@ ORACLE_SQL: dict[str, str] = {
     "detail_attempts_per_key": DETAIL_ATTEMPTS_SQL,
     "find_uncached_keys": UNCACHED_KEYS_SQL,
     "resolve_from_store": LINES_WITH_STORED_PAYLOADS_SQL,
+    "dedup_editions": FIRST_LINE_PER_KEY_SQL,
+    "import_cache_files": IMPORTED_CACHE_SQL,
+    "reject_cache_files": REJECTED_CACHE_FILES_SQL,
+    "merge_imported_cache": STORE_AFTER_IMPORT_SQL,
     "flatten_payloads": FLAT_PAYLOADS_SQL,
     "drop_empty_records": NON_EMPTY_PAYLOADS_SQL,
 }

@@ -19,6 +19,46 @@ from pyspark.sql import functions as F
 from shelfspark.functions import json as J
 
 
+# DuckDB SQL over cache_files: the files whose content is not one JSON object.
+REJECTED_CACHE_FILES_SQL = r"""
+SELECT file_id, file_name
+FROM cache_files
+WHERE NOT coalesce(CASE WHEN json_valid(content) THEN json_type(content) = 'OBJECT' END, false)
+"""
+
+# DuckDB SQL over cache_files: every member of every usable file, a JSON null member as NULL.
+# DuckDB lists both members when a file names an ISBN twice, where the import keeps the
+# last; the exported files carry no such objects.
+_CACHE_FILE_ENTRIES_SQL = r"""
+cache_entries AS (
+    SELECT f.file_id, e.key AS isbn, CASE WHEN e.type <> 'NULL' THEN e.value END AS payload
+    FROM (
+        SELECT file_id, CASE WHEN json_valid(content) AND json_type(content) = 'OBJECT' THEN content::JSON END AS doc
+        FROM cache_files
+    ) f, json_each(f.doc) e
+),
+imported AS (
+    SELECT isbn, payload, file_id
+    FROM cache_entries
+    QUALIFY row_number() OVER (PARTITION BY isbn ORDER BY file_id DESC) = 1
+)
+"""
+
+# DuckDB SQL over cache_files: one entry per ISBN, from the greatest file holding it.
+IMPORTED_CACHE_SQL = f"""
+WITH {_CACHE_FILE_ENTRIES_SQL}
+SELECT isbn, payload, file_id FROM imported
+"""
+
+# DuckDB SQL over book_cache and cache_files: the store after importing the files.
+STORE_AFTER_IMPORT_SQL = f"""
+WITH {_CACHE_FILE_ENTRIES_SQL}
+SELECT isbn, payload FROM book_cache
+UNION ALL
+SELECT isbn, payload FROM imported i
+WHERE NOT EXISTS (SELECT 1 FROM book_cache b WHERE b.isbn = i.isbn)
+"""
+
 def _parsed(files: DataFrame) -> DataFrame:
     return files.withColumn("_members", J.object_members(J.parse_object(F.col("content"))))
 
