@@ -12,7 +12,13 @@ from shelfspark.operators.enrich import FIRST_LINE_PER_KEY_SQL, LINES_WITH_STORE
 from shelfspark.operators.normalize import FLAT_PAYLOADS_SQL, NON_EMPTY_PAYLOADS_SQL
 from shelfspark.sources.cache_files import IMPORTED_CACHE_SQL, REJECTED_CACHE_FILES_SQL, STORE_AFTER_IMPORT_SQL
 from shelfspark.sources.isbn_lists import DUPLICATE_KEYS_SQL, LIST_KEYS_SQL
-from shelfspark.sources.responses import DEDUP_LOOKUP_RESPONSES_SQL, DETAIL_ATTEMPTS_SQL, LOOKUP_ATTEMPTS_SQL
+from shelfspark.sources.responses import (
+    DEDUP_LOOKUP_RESPONSES_SQL,
+    DETAIL_ATTEMPTS_SQL,
+    LOOKUP_ATTEMPTS_SQL,
+    QUARANTINED_RESPONSES_SQL,
+    UNWRAPPED_LOOKUPS_SQL,
+)
 
 ORACLE_SQL: dict[str, str] = {
     "ingest_isbn_lists": LIST_KEYS_SQL,
@@ -21,6 +27,8 @@ ORACLE_SQL: dict[str, str] = {
     "dedup_lookup_responses": DEDUP_LOOKUP_RESPONSES_SQL,
     "lookup_attempts_per_key": LOOKUP_ATTEMPTS_SQL,
     "detail_attempts_per_key": DETAIL_ATTEMPTS_SQL,
+    "unwrap_lookups": UNWRAPPED_LOOKUPS_SQL,
+    "quarantine_bad_responses": QUARANTINED_RESPONSES_SQL,
     "find_uncached_keys": UNCACHED_KEYS_SQL,
     "resolve_from_store": LINES_WITH_STORED_PAYLOADS_SQL,
     "dedup_editions": FIRST_LINE_PER_KEY_SQL,

@@ -146,3 +146,44 @@ GROUP BY {key}
 # DuckDB SQL over lookup_responses and detail_responses: attempts and the decisive outcome per key.
 LOOKUP_ATTEMPTS_SQL = _attempts_sql("lookup_responses", "isbn")
 DETAIL_ATTEMPTS_SQL = _attempts_sql("detail_responses", "record_key")
+
+
+# DuckDB SQL over lookup_responses: bodies of distinct responses, parsed when they hold one
+# JSON object, with the member named after the row's ISBN.
+_LOOKUP_ENTRIES_SQL = r"""
+parsed AS (
+    SELECT response_id, isbn, fetched_at, ok,
+           CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body::JSON END AS doc
+    FROM (SELECT DISTINCT response_id, isbn, fetched_at, ok, body FROM lookup_responses)
+),
+entries AS (
+    SELECT p.response_id, e.value AS entry
+    FROM parsed p, json_each(p.doc) e
+    WHERE e.key = 'ISBN:' || p.isbn
+),
+classified AS (
+    SELECT p.*, x.entry,
+           CASE WHEN p.doc IS NULL THEN 'unparseable'
+                WHEN x.entry IS NULL OR json_type(x.entry) <> 'OBJECT' THEN 'no_entry'
+                WHEN len(json_keys(x.entry)) = 0 THEN 'empty_entry'
+                ELSE 'usable' END AS kind
+    FROM parsed p LEFT JOIN entries x ON p.response_id = x.response_id
+)
+"""
+
+# DuckDB SQL over lookup_responses: each ISBN's decisive response and its unwrapped payload.
+UNWRAPPED_LOOKUPS_SQL = f"""
+WITH {_LOOKUP_ENTRIES_SQL}
+SELECT isbn, response_id, CASE WHEN ok AND kind = 'usable' THEN entry END AS payload
+FROM classified
+QUALIFY row_number() OVER (
+    PARTITION BY isbn ORDER BY fetched_at DESC NULLS LAST, response_id DESC NULLS LAST) = 1
+"""
+
+# DuckDB SQL over lookup_responses: successful responses that yield no payload, with the reason.
+QUARANTINED_RESPONSES_SQL = f"""
+WITH {_LOOKUP_ENTRIES_SQL}
+SELECT response_id, isbn, kind AS reason
+FROM classified
+WHERE ok AND kind <> 'usable'
+"""
