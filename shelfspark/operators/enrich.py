@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions import json as J
-from shelfspark.sources.responses import RESPONSE_COLUMNS, decisive_responses
+from shelfspark.sources.responses import RESPONSE_COLUMNS, UNWRAPPED_CTE, decisive_responses
 
 
 def distinct_keys(keys: DataFrame) -> DataFrame:
@@ -189,3 +189,51 @@ first_lines AS (SELECT isbn, min(seq) AS seq FROM keys GROUP BY isbn)
 SELECT f.isbn, f.seq, b.isbn IS NOT NULL AS in_store, b.payload
 FROM first_lines f LEFT JOIN book_cache b ON f.isbn = b.isbn
 """
+
+# DuckDB SQL over lookup_responses and detail_responses (WITH clause items): every
+# non-pending looked-up ISBN with its payload completed from the decisive detail, as the
+# table ``merged``.  The completed object is rebuilt member by member.
+MERGED_CTE = f"""
+{UNWRAPPED_CTE},
+details AS (
+    SELECT record_key, ok AS detail_ok,
+           CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body::JSON END AS detail
+    FROM (SELECT DISTINCT response_id, record_key, fetched_at, ok, body FROM detail_responses)
+    QUALIFY row_number() OVER (
+        PARTITION BY record_key ORDER BY fetched_at DESC NULLS LAST, response_id DESC NULLS LAST) = 1
+),
+with_details AS (
+    SELECT u.isbn, u.payload,
+           json_type(u.payload, '$.key') IS NOT NULL AS has_key,
+           d.detail_ok, d.detail
+    FROM unwrapped u
+    LEFT JOIN details d ON json_extract_string(u.payload, '$.key') = d.record_key
+),
+completed_members AS (
+    SELECT w.isbn, e.key AS name, e.value
+    FROM with_details w, json_each(w.payload) e
+    WHERE w.has_key AND w.detail_ok AND w.detail IS NOT NULL AND e.key NOT IN ('last_modified', 'description')
+    UNION ALL
+    SELECT isbn, n.name, coalesce(json_extract(detail, '$.' || n.name), '{{}}'::JSON)
+    FROM with_details, (VALUES ('last_modified'), ('description')) n(name)
+    WHERE has_key AND detail_ok AND detail IS NOT NULL
+),
+completed AS (
+    SELECT isbn, json_group_object(name, value) AS payload FROM completed_members GROUP BY isbn
+),
+merged AS (
+    SELECT w.isbn,
+           CASE WHEN w.payload IS NULL THEN NULL
+                WHEN NOT w.has_key THEN w.payload
+                WHEN w.detail_ok AND w.detail IS NOT NULL THEN c.payload
+           END AS payload
+    FROM with_details w LEFT JOIN completed c ON w.isbn = c.isbn
+    WHERE NOT (w.payload IS NOT NULL AND w.has_key AND w.detail_ok IS NULL)
+)
+"""
+
+# DuckDB SQL over lookup_responses and detail_responses: looked-up payloads completed from details.
+MERGED_DETAILS_SQL = f"""
+WITH {MERGED_CTE}
+SELECT isbn, payload FROM merged
+"""

@@ -8,7 +8,12 @@ module only names them.  The tests compare the Spark jobs with them.
 from __future__ import annotations
 
 from shelfspark.functions.isbn import ISBN_FORMS_SQL
-from shelfspark.operators.enrich import FIRST_LINE_PER_KEY_SQL, LINES_WITH_STORED_PAYLOADS_SQL, UNCACHED_KEYS_SQL
+from shelfspark.operators.enrich import (
+    FIRST_LINE_PER_KEY_SQL,
+    LINES_WITH_STORED_PAYLOADS_SQL,
+    MERGED_DETAILS_SQL,
+    UNCACHED_KEYS_SQL,
+)
 from shelfspark.operators.normalize import FLAT_PAYLOADS_SQL, NON_EMPTY_PAYLOADS_SQL
 from shelfspark.sources.cache_files import IMPORTED_CACHE_SQL, REJECTED_CACHE_FILES_SQL, STORE_AFTER_IMPORT_SQL
 from shelfspark.sources.isbn_lists import DUPLICATE_KEYS_SQL, LIST_KEYS_SQL
@@ -29,6 +34,7 @@ ORACLE_SQL: dict[str, str] = {
     "detail_attempts_per_key": DETAIL_ATTEMPTS_SQL,
     "unwrap_lookups": UNWRAPPED_LOOKUPS_SQL,
     "quarantine_bad_responses": QUARANTINED_RESPONSES_SQL,
+    "merge_details": MERGED_DETAILS_SQL,
     "find_uncached_keys": UNCACHED_KEYS_SQL,
     "resolve_from_store": LINES_WITH_STORED_PAYLOADS_SQL,
     "dedup_editions": FIRST_LINE_PER_KEY_SQL,

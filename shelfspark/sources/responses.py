@@ -150,7 +150,7 @@ DETAIL_ATTEMPTS_SQL = _attempts_sql("detail_responses", "record_key")
 
 # DuckDB SQL over lookup_responses: bodies of distinct responses, parsed when they hold one
 # JSON object, with the member named after the row's ISBN.
-_LOOKUP_ENTRIES_SQL = r"""
+LOOKUP_ENTRIES_CTE = r"""
 parsed AS (
     SELECT response_id, isbn, fetched_at, ok,
            CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body::JSON END AS doc
@@ -171,18 +171,27 @@ classified AS (
 )
 """
 
+# DuckDB SQL over lookup_responses (WITH clause items): each ISBN's decisive response and
+# its unwrapped payload, as the table ``unwrapped``.
+UNWRAPPED_CTE = f"""
+{LOOKUP_ENTRIES_CTE},
+unwrapped AS (
+    SELECT isbn, response_id, CASE WHEN ok AND kind = 'usable' THEN entry END AS payload
+    FROM classified
+    QUALIFY row_number() OVER (
+        PARTITION BY isbn ORDER BY fetched_at DESC NULLS LAST, response_id DESC NULLS LAST) = 1
+)
+"""
+
 # DuckDB SQL over lookup_responses: each ISBN's decisive response and its unwrapped payload.
 UNWRAPPED_LOOKUPS_SQL = f"""
-WITH {_LOOKUP_ENTRIES_SQL}
-SELECT isbn, response_id, CASE WHEN ok AND kind = 'usable' THEN entry END AS payload
-FROM classified
-QUALIFY row_number() OVER (
-    PARTITION BY isbn ORDER BY fetched_at DESC NULLS LAST, response_id DESC NULLS LAST) = 1
+WITH {UNWRAPPED_CTE}
+SELECT isbn, response_id, payload FROM unwrapped
 """
 
 # DuckDB SQL over lookup_responses: successful responses that yield no payload, with the reason.
 QUARANTINED_RESPONSES_SQL = f"""
-WITH {_LOOKUP_ENTRIES_SQL}
+WITH {LOOKUP_ENTRIES_CTE}
 SELECT response_id, isbn, kind AS reason
 FROM classified
 WHERE ok AND kind <> 'usable'
