@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions import json as J
-from shelfspark.sources.responses import RESPONSE_COLUMNS, UNWRAPPED_CTE, decisive_responses
+from shelfspark.sources.responses import LOOKUP_ENTRIES_CTE, RESPONSE_COLUMNS, UNWRAPPED_CTE, decisive_responses
 
 
 def distinct_keys(keys: DataFrame) -> DataFrame:
@@ -237,3 +237,67 @@ MERGED_DETAILS_SQL = f"""
 WITH {MERGED_CTE}
 SELECT isbn, payload FROM merged
 """
+
+# DuckDB SQL over the four catalog inputs: the store after one update, the base rows
+# unchanged and the non-pending uncached list keys added.
+UPDATED_STORE_SQL = f"""
+WITH {_KEYS_SQL}, {MERGED_CTE}
+SELECT isbn, payload FROM book_cache
+UNION ALL
+SELECT m.isbn, m.payload FROM merged m
+WHERE EXISTS (SELECT 1 FROM keys k WHERE k.isbn = m.isbn)
+  AND NOT EXISTS (SELECT 1 FROM book_cache b WHERE b.isbn = m.isbn)
+"""
+
+# DuckDB SQL over the four catalog inputs: cached, resolved, miss or pending per distinct list key.
+RESOLUTION_STATUS_SQL = f"""
+WITH {_KEYS_SQL}, {MERGED_CTE},
+per_key AS (SELECT isbn, count(*) AS n_lines FROM keys GROUP BY isbn)
+SELECT p.isbn,
+       CASE WHEN EXISTS (SELECT 1 FROM book_cache b WHERE b.isbn = p.isbn) THEN 'cached'
+            WHEN m.isbn IS NOT NULL AND m.payload IS NOT NULL THEN 'resolved'
+            WHEN m.isbn IS NOT NULL THEN 'miss'
+            ELSE 'pending' END AS status,
+       p.n_lines
+FROM per_key p LEFT JOIN merged m ON p.isbn = m.isbn
+"""
+
+# DuckDB SQL over the four catalog inputs: pending uncached keys and the response they wait for.
+FETCH_WORKLIST_SQL = f"""
+WITH {_KEYS_SQL}, {MERGED_CTE},
+pending AS (
+    SELECT DISTINCT isbn FROM keys
+    WHERE NOT EXISTS (SELECT 1 FROM book_cache b WHERE b.isbn = keys.isbn)
+      AND NOT EXISTS (SELECT 1 FROM merged m WHERE m.isbn = keys.isbn)
+),
+needs AS (
+    SELECT p.isbn,
+           CASE WHEN NOT EXISTS (SELECT 1 FROM lookup_responses l WHERE l.isbn = p.isbn) THEN 'lookup'
+                WHEN json_type(u.payload, '$.key') IS NOT NULL
+                     AND NOT EXISTS (SELECT 1 FROM detail_responses d
+                                     WHERE d.record_key = json_extract_string(u.payload, '$.key')) THEN 'detail'
+           END AS need,
+           json_extract_string(u.payload, '$.key') AS key_text
+    FROM pending p LEFT JOIN unwrapped u ON p.isbn = u.isbn
+)
+SELECT isbn, need, CASE WHEN need = 'detail' THEN key_text END AS record_key
+FROM needs
+WHERE need IS NOT NULL
+"""
+
+# DuckDB SQL over detail_responses, lookup_responses and book_cache: detail keys no payload mentions.
+ORPHAN_DETAILS_SQL = f"""
+WITH {LOOKUP_ENTRIES_CTE},
+mentioned AS (
+    SELECT json_extract_string(entry, '$.key') AS record_key
+    FROM classified WHERE json_type(entry, '$.key') = 'VARCHAR'
+    UNION
+    SELECT json_extract_string(payload, '$.key')
+    FROM book_cache
+    WHERE CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN json_type(payload, '$.key') = 'VARCHAR' END
+)
+SELECT record_key, count(DISTINCT response_id) AS n_responses
+FROM detail_responses d
+WHERE NOT EXISTS (SELECT 1 FROM mentioned m WHERE m.record_key = d.record_key)
+GROUP BY record_key
+"""

@@ -11,8 +11,12 @@ from shelfspark.functions.isbn import ISBN_FORMS_SQL
 from shelfspark.operators.enrich import (
     FIRST_LINE_PER_KEY_SQL,
     LINES_WITH_STORED_PAYLOADS_SQL,
+    FETCH_WORKLIST_SQL,
     MERGED_DETAILS_SQL,
+    ORPHAN_DETAILS_SQL,
+    RESOLUTION_STATUS_SQL,
     UNCACHED_KEYS_SQL,
+    UPDATED_STORE_SQL,
 )
 from shelfspark.operators.normalize import FLAT_PAYLOADS_SQL, NON_EMPTY_PAYLOADS_SQL
 from shelfspark.sources.cache_files import IMPORTED_CACHE_SQL, REJECTED_CACHE_FILES_SQL, STORE_AFTER_IMPORT_SQL
@@ -35,6 +39,10 @@ ORACLE_SQL: dict[str, str] = {
     "unwrap_lookups": UNWRAPPED_LOOKUPS_SQL,
     "quarantine_bad_responses": QUARANTINED_RESPONSES_SQL,
     "merge_details": MERGED_DETAILS_SQL,
+    "update_store": UPDATED_STORE_SQL,
+    "resolution_status": RESOLUTION_STATUS_SQL,
+    "fetch_worklist": FETCH_WORKLIST_SQL,
+    "orphan_detail_responses": ORPHAN_DETAILS_SQL,
     "find_uncached_keys": UNCACHED_KEYS_SQL,
     "resolve_from_store": LINES_WITH_STORED_PAYLOADS_SQL,
     "dedup_editions": FIRST_LINE_PER_KEY_SQL,
