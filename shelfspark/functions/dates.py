@@ -149,3 +149,71 @@ def parse_last_modified(raw: Column) -> Column:
 def month_name(month: Column) -> Column:
     """Full English month name, capitalised, for a month number 1-12."""
     return F.date_format(F.make_date(F.lit(2000), month, F.lit(1)), "MMMM")
+
+
+def _alternatives(words: tuple[str, ...]) -> str:
+    return "(" + "|".join(words) + ")"
+
+
+_EDGE_SPACE_SQL = r"^[\t-\r\x1c-\x1f\x{85}\p{Z}]+|[\t-\r\x1c-\x1f\x{85}\p{Z}]+$"
+# The seven publish-date patterns in the order they are tried, as whole-text RE2 patterns
+# matched without regard to case.
+_PATTERNS_SQL = (
+    _alternatives(MONTH_NAMES) + " [0-9]{1,2}, [0-9]{4}",
+    _alternatives(MONTH_ABBREVIATIONS) + " [0-9]{1,2}, [0-9]{4}",
+    "[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    _alternatives(MONTH_NAMES) + " [0-9]{4}",
+    _alternatives(MONTH_ABBREVIATIONS) + " [0-9]{4}",
+    "[0-9]{4}-[0-9]{2}",
+    "[0-9]{4}",
+)
+_MONTH_LIST_SQL = "[" + ", ".join(f"'{a}'" for a in MONTH_ABBREVIATIONS) + "]"
+
+
+def parsed_dates_sql(source: str) -> str:
+    """DuckDB SQL over ``source`` (with ``publish_date_raw`` and ``last_modified_raw``).
+
+    Returns every column of ``source`` plus ``publish_date``,
+    ``publish_precision`` and ``last_modified``.
+    """
+    tried = "\n".join(
+        f"            WHEN regexp_full_match(_s, '{p}', 'i') THEN {i}" for i, p in enumerate(_PATTERNS_SQL)
+    )
+    return rf"""
+WITH stripped AS (
+    SELECT *, regexp_replace(publish_date_raw, '{_EDGE_SPACE_SQL}', '', 'g') AS _s FROM {source}
+),
+matched AS (
+    SELECT *,
+        CASE
+{tried}
+        END AS _pattern
+    FROM stripped
+),
+parts AS (
+    SELECT *,
+        CASE WHEN _pattern IN (0, 1, 3, 4) THEN CAST(right(_s, 4) AS INTEGER)
+             WHEN _pattern IN (2, 5, 6) THEN CAST(left(_s, 4) AS INTEGER) END AS _year,
+        CASE WHEN _pattern IN (0, 1, 3, 4) THEN list_position({_MONTH_LIST_SQL}, lower(left(_s, 3)))
+             WHEN _pattern IN (2, 5) THEN CAST(substr(_s, 6, 2) AS INTEGER)
+             ELSE 1 END AS _month,
+        CASE WHEN _pattern IN (0, 1) THEN CAST(regexp_extract(_s, ' ([0-9]{{1,2}}),', 1) AS INTEGER)
+             WHEN _pattern = 2 THEN CAST(substr(_s, 9, 2) AS INTEGER)
+             ELSE 1 END AS _day
+    FROM matched
+),
+dated AS (
+    SELECT *,
+        CASE WHEN _year >= 1 THEN TRY_CAST(printf('%04d-%02d-%02d', _year, _month, _day) AS DATE) END AS _date
+    FROM parts
+)
+SELECT * EXCLUDE (_s, _pattern, _year, _month, _day, _date),
+    _date AS publish_date,
+    CASE WHEN _date IS NULL THEN NULL
+         WHEN _pattern <= 2 THEN 'day'
+         WHEN _pattern <= 5 THEN 'month'
+         ELSE 'year' END AS publish_precision,
+    CASE WHEN regexp_full_match(last_modified_raw, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\.[0-9]{{1,6}})?')
+         THEN TRY_CAST(last_modified_raw AS TIMESTAMP) END AS last_modified
+FROM dated
+"""

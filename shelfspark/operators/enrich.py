@@ -154,7 +154,8 @@ def orphan_detail_responses(details: DataFrame, mentioned_keys: DataFrame) -> Da
     return counts.join(mentioned_keys, "record_key", "left_anti")
 
 
-_KEYS_SQL = r"""
+# DuckDB SQL over isbn_lines (a WITH clause item): the non-blank list lines as ``keys``.
+KEYS_CTE = r"""
 keys AS (
     SELECT seq, isbn
     FROM (
@@ -168,7 +169,7 @@ keys AS (
 
 # DuckDB SQL over isbn_lines and book_cache: distinct keys the store has never recorded.
 UNCACHED_KEYS_SQL = f"""
-WITH {_KEYS_SQL}
+WITH {KEYS_CTE}
 SELECT isbn, min(seq) AS first_seq
 FROM keys
 WHERE NOT EXISTS (SELECT 1 FROM book_cache b WHERE b.isbn = keys.isbn)
@@ -177,14 +178,14 @@ GROUP BY isbn
 
 # DuckDB SQL over isbn_lines and book_cache: every list line with the payload the store holds for it.
 LINES_WITH_STORED_PAYLOADS_SQL = f"""
-WITH {_KEYS_SQL}
+WITH {KEYS_CTE}
 SELECT k.seq, k.isbn, b.isbn IS NOT NULL AS in_store, b.payload
 FROM keys k LEFT JOIN book_cache b ON k.isbn = b.isbn
 """
 
 # DuckDB SQL over isbn_lines and book_cache: one resolved record per key, from its first line.
 FIRST_LINE_PER_KEY_SQL = f"""
-WITH {_KEYS_SQL},
+WITH {KEYS_CTE},
 first_lines AS (SELECT isbn, min(seq) AS seq FROM keys GROUP BY isbn)
 SELECT f.isbn, f.seq, b.isbn IS NOT NULL AS in_store, b.payload
 FROM first_lines f LEFT JOIN book_cache b ON f.isbn = b.isbn
@@ -241,7 +242,7 @@ SELECT isbn, payload FROM merged
 # DuckDB SQL over the four catalog inputs: the store after one update, the base rows
 # unchanged and the non-pending uncached list keys added.
 UPDATED_STORE_SQL = f"""
-WITH {_KEYS_SQL}, {MERGED_CTE}
+WITH {KEYS_CTE}, {MERGED_CTE}
 SELECT isbn, payload FROM book_cache
 UNION ALL
 SELECT m.isbn, m.payload FROM merged m
@@ -251,7 +252,7 @@ WHERE EXISTS (SELECT 1 FROM keys k WHERE k.isbn = m.isbn)
 
 # DuckDB SQL over the four catalog inputs: cached, resolved, miss or pending per distinct list key.
 RESOLUTION_STATUS_SQL = f"""
-WITH {_KEYS_SQL}, {MERGED_CTE},
+WITH {KEYS_CTE}, {MERGED_CTE},
 per_key AS (SELECT isbn, count(*) AS n_lines FROM keys GROUP BY isbn)
 SELECT p.isbn,
        CASE WHEN EXISTS (SELECT 1 FROM book_cache b WHERE b.isbn = p.isbn) THEN 'cached'
@@ -264,7 +265,7 @@ FROM per_key p LEFT JOIN merged m ON p.isbn = m.isbn
 
 # DuckDB SQL over the four catalog inputs: pending uncached keys and the response they wait for.
 FETCH_WORKLIST_SQL = f"""
-WITH {_KEYS_SQL}, {MERGED_CTE},
+WITH {KEYS_CTE}, {MERGED_CTE},
 pending AS (
     SELECT DISTINCT isbn FROM keys
     WHERE NOT EXISTS (SELECT 1 FROM book_cache b WHERE b.isbn = keys.isbn)

@@ -46,19 +46,23 @@ EDITION_COLUMNS = (
     "first_sentence",
 )
 
-# DuckDB SQL over book_cache: the flat fields of every stored payload, with their defaults.
-# Positive JSON integers are typed UBIGINT by DuckDB, so the page count accepts both
-# integer types and keeps the values that fit a BIGINT.  DuckDB reads the first of two
-# members with the same name where the flattening keeps the last; stored payloads carry
-# no such objects.
-FLAT_PAYLOADS_SQL = r"""
+def flat_payloads_sql(source: str, keep: tuple[str, ...] = ()) -> str:
+    """DuckDB SQL over ``source`` (``isbn``, ``payload`` and ``keep``): the flat fields of every payload.
+
+    Positive JSON integers are typed UBIGINT by DuckDB, so the page count
+    accepts both integer types and keeps the values that fit a BIGINT.  DuckDB
+    reads the first of two members with the same name where the flattening
+    keeps the last; stored payloads carry no such objects.
+    """
+    kept = "".join(f"{k}, " for k in keep)
+    return f"""
 WITH parsed AS (
-    SELECT isbn,
+    SELECT isbn, {kept}
            CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN payload::JSON END AS v
-    FROM book_cache
+    FROM {source}
 ),
 arrays AS (
-    SELECT isbn, v,
+    SELECT isbn, {kept}v,
            CASE WHEN json_type(v, '$.authors') = 'ARRAY' THEN json_extract(v, '$.authors[*]') END AS author_items,
            CASE WHEN json_type(v, '$.publishers') = 'ARRAY' THEN json_extract(v, '$.publishers[*]') END AS publisher_items,
            CASE WHEN json_type(v, '$.identifiers') = 'OBJECT' AND json_type(v, '$.identifiers.goodreads') = 'ARRAY'
@@ -67,7 +71,7 @@ arrays AS (
     FROM parsed
 )
 SELECT
-    isbn,
+    isbn, {kept}
     CASE WHEN json_type(v, '$.title') = 'VARCHAR' THEN json_extract_string(v, '$.title') END AS title,
     coalesce(list_filter(
         list_transform(author_items, lambda x: CASE WHEN json_type(x, '$.name') = 'VARCHAR' THEN json_extract_string(x, '$.name') END),
@@ -97,14 +101,26 @@ SELECT
 FROM arrays
 """
 
+
+# DuckDB condition on a flat record: it carries a value in at least one of its nine fields.
+HAS_INFORMATION_SQL = """(
+    coalesce(title <> '', false)
+    OR len(authors) > 0 OR len(publishers) > 0 OR len(goodreads_ids) > 0
+    OR coalesce(publish_date_raw <> '', false) OR coalesce(last_modified_raw <> '', false)
+    OR coalesce(number_of_pages <> 0, false)
+    OR description <> '' OR first_sentence <> ''
+)"""
+
+# DuckDB SQL over book_cache: the flat fields of every stored payload, with their defaults.
+FLAT_PAYLOADS_SQL = flat_payloads_sql("book_cache")
+
 # DuckDB SQL over book_cache: the flat records that carry a value in at least one field.
-NON_EMPTY_PAYLOADS_SQL = f"""
-SELECT * FROM ({FLAT_PAYLOADS_SQL}) flat
-WHERE coalesce(title <> '', false)
-   OR len(authors) > 0 OR len(publishers) > 0 OR len(goodreads_ids) > 0
-   OR coalesce(publish_date_raw <> '', false) OR coalesce(last_modified_raw <> '', false)
-   OR coalesce(number_of_pages <> 0, false)
-   OR description <> '' OR first_sentence <> ''
+NON_EMPTY_PAYLOADS_SQL = f"SELECT * FROM ({FLAT_PAYLOADS_SQL}) flat WHERE {HAS_INFORMATION_SQL}"
+
+# DuckDB SQL over book_cache: parsed publish dates and modification times of stored payloads.
+PUBLISH_DATES_SQL = f"""
+SELECT isbn, publish_date, publish_precision, last_modified
+FROM ({D.parsed_dates_sql(f"({FLAT_PAYLOADS_SQL})")})
 """
 
 

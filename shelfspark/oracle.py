@@ -18,7 +18,8 @@ from shelfspark.operators.enrich import (
     UNCACHED_KEYS_SQL,
     UPDATED_STORE_SQL,
 )
-from shelfspark.operators.normalize import FLAT_PAYLOADS_SQL, NON_EMPTY_PAYLOADS_SQL
+from shelfspark.operators.normalize import FLAT_PAYLOADS_SQL, NON_EMPTY_PAYLOADS_SQL, PUBLISH_DATES_SQL
+from shelfspark.plans.catalog import EDITIONS_SQL
 from shelfspark.sources.cache_files import IMPORTED_CACHE_SQL, REJECTED_CACHE_FILES_SQL, STORE_AFTER_IMPORT_SQL
 from shelfspark.sources.isbn_lists import DUPLICATE_KEYS_SQL, LIST_KEYS_SQL
 from shelfspark.sources.responses import (
@@ -51,4 +52,6 @@ ORACLE_SQL: dict[str, str] = {
     "merge_imported_cache": STORE_AFTER_IMPORT_SQL,
     "flatten_payloads": FLAT_PAYLOADS_SQL,
     "drop_empty_records": NON_EMPTY_PAYLOADS_SQL,
+    "parse_publish_dates": PUBLISH_DATES_SQL,
+    "build_editions": EDITIONS_SQL,
 }
