@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions import dates as D
 from shelfspark.functions import json as J
+from shelfspark.operators.enrich import KEYS_CTE, UPDATED_STORE_SQL
 
 FLAT_COLUMNS = (
     "isbn",
@@ -262,3 +263,18 @@ def editions_from_payloads(spark: SparkSession, keyed_payloads: DataFrame) -> Da
     """
     kept = flatten_payloads(spark, keyed_payloads, keep=("seq",), drop_empty=True)
     return with_parsed_dates(kept).select(*EDITION_COLUMNS, "publish_date_raw")
+
+
+# DuckDB SQL over the four catalog inputs: the edition table.  The store after an update
+# gives each distinct list key its payload; the payloads are flattened, empty records
+# dropped and dates parsed.
+EDITIONS_SQL = f"""
+WITH {KEYS_CTE},
+store AS ({UPDATED_STORE_SQL}),
+first_lines AS (SELECT isbn, min(seq) AS seq FROM keys GROUP BY isbn),
+edition_payloads AS (SELECT f.isbn, f.seq, s.payload FROM first_lines f JOIN store s ON f.isbn = s.isbn),
+flat AS ({flat_payloads_sql("edition_payloads", keep=("seq",))}),
+non_empty AS (SELECT * FROM flat WHERE {HAS_INFORMATION_SQL}),
+edition_rows AS ({D.parsed_dates_sql("non_empty")})
+SELECT {", ".join(EDITION_COLUMNS)} FROM edition_rows
+"""

@@ -493,3 +493,84 @@ def approx_publisher_counts(editions: DataFrame, support: float = 0.0075) -> Dat
     counts = publisher_counts(editions)
     total = counts.agg(F.sum("n").alias("total")).select("total").scalar()
     return counts.filter(F.col("n") >= total * F.lit(support)).select("publisher", F.col("n").cast("double").alias("n_estimate"))
+
+
+# --- reference SQL ------------------------------------------------------------
+# DuckDB statements over the four catalog inputs, each stating what one question
+# returns; they read the edition table as ``editions``.
+
+
+def on_editions(body: str) -> str:
+    """DuckDB SQL: ``body`` over the edition table built from the catalog inputs."""
+    from shelfspark.operators.normalize import EDITIONS_SQL
+
+    return f"WITH editions AS ({EDITIONS_SQL})\n{body}"
+
+
+def _single_row(best: str, columns: str) -> str:
+    """One row from ``best`` (at most one row), all NULL when it is empty."""
+    return f"SELECT {columns} FROM (SELECT 1) one LEFT JOIN ({best}) best ON true"
+
+
+DISTINCT_TITLES_SQL = on_editions("SELECT count(DISTINCT title) AS n_titles FROM editions")
+
+TITLE_ISBN_COUNTS_SQL = on_editions(
+    "SELECT title, count(*) AS n_isbns FROM editions WHERE title IS NOT NULL GROUP BY title"
+)
+
+TOP_TITLE_BY_ISBNS_SQL = on_editions(
+    _single_row(
+        "SELECT title, count(*) AS n FROM editions WHERE title IS NOT NULL GROUP BY title ORDER BY n DESC, title LIMIT 1",
+        "best.title, coalesce(best.n, 0) AS n_isbns",
+    )
+)
+
+COUNT_MISSING_GOODREADS_SQL = on_editions(
+    "SELECT count(*) FILTER (WHERE len(goodreads_ids) = 0) AS n_editions FROM editions"
+)
+
+COUNT_MULTI_AUTHOR_SQL = on_editions("SELECT count(*) FILTER (WHERE len(authors) > 1) AS n_editions FROM editions")
+
+TITLES_MISSING_GOODREADS_SQL = on_editions(
+    """SELECT count(*) AS n_titles FROM (
+    SELECT title FROM editions WHERE title IS NOT NULL GROUP BY title HAVING bool_and(len(goodreads_ids) = 0))"""
+)
+
+TITLES_MULTI_AUTHOR_SQL = on_editions(
+    """SELECT count(*) AS n_titles FROM (
+    SELECT title FROM editions WHERE title IS NOT NULL GROUP BY title HAVING bool_or(len(authors) > 1))"""
+)
+
+MEDIAN_PAGES_SQL = on_editions("SELECT median(CAST(number_of_pages AS DOUBLE)) AS median_pages FROM editions")
+
+LATEST_EDITION_SQL = on_editions(
+    _single_row(
+        "SELECT title, publish_date FROM editions WHERE publish_date IS NOT NULL ORDER BY publish_date DESC, seq LIMIT 1",
+        "best.title, best.publish_date",
+    )
+)
+
+YEARLY_PUBLICATION_COUNTS_SQL = on_editions(
+    """SELECT CAST(year(publish_date) AS INTEGER) AS year, count(*) AS n_editions, count(DISTINCT title) AS n_titles
+FROM editions WHERE publish_date IS NOT NULL GROUP BY 1"""
+)
+
+MONTHLY_EDITION_COUNTS_SQL = on_editions(
+    """SELECT CAST(month(publish_date) AS INTEGER) AS month, monthname(publish_date) AS month_name, count(*) AS n
+FROM editions WHERE publish_precision IN ('day', 'month') GROUP BY 1, 2"""
+)
+
+UPDATE_YEAR_COUNTS_SQL = on_editions(
+    """SELECT CAST(year(last_modified) AS INTEGER) AS year, count(*) AS n
+FROM editions WHERE last_modified IS NOT NULL GROUP BY 1"""
+)
+
+TOP_UPDATE_YEAR_SQL = on_editions(
+    _single_row(
+        """SELECT CAST(year(last_modified) AS INTEGER) AS year, count(*) AS n
+FROM editions WHERE last_modified IS NOT NULL GROUP BY 1 ORDER BY n DESC, year LIMIT 1""",
+        "best.year, coalesce(best.n, 0) AS n",
+    )
+)
+
+LATEST_UPDATE_YEAR_SQL = on_editions("SELECT CAST(year(max(last_modified)) AS INTEGER) AS year FROM editions")

@@ -18,8 +18,8 @@ from shelfspark.operators.enrich import (
     UNCACHED_KEYS_SQL,
     UPDATED_STORE_SQL,
 )
-from shelfspark.operators.normalize import FLAT_PAYLOADS_SQL, NON_EMPTY_PAYLOADS_SQL, PUBLISH_DATES_SQL
-from shelfspark.plans.catalog import EDITIONS_SQL
+from shelfspark.operators import questions as Q
+from shelfspark.operators.normalize import EDITIONS_SQL, FLAT_PAYLOADS_SQL, NON_EMPTY_PAYLOADS_SQL, PUBLISH_DATES_SQL
 from shelfspark.sources.cache_files import IMPORTED_CACHE_SQL, REJECTED_CACHE_FILES_SQL, STORE_AFTER_IMPORT_SQL
 from shelfspark.sources.isbn_lists import DUPLICATE_KEYS_SQL, LIST_KEYS_SQL
 from shelfspark.sources.responses import (
@@ -54,4 +54,18 @@ ORACLE_SQL: dict[str, str] = {
     "drop_empty_records": NON_EMPTY_PAYLOADS_SQL,
     "parse_publish_dates": PUBLISH_DATES_SQL,
     "build_editions": EDITIONS_SQL,
+    "distinct_titles": Q.DISTINCT_TITLES_SQL,
+    "title_isbn_counts": Q.TITLE_ISBN_COUNTS_SQL,
+    "top_title_by_isbns": Q.TOP_TITLE_BY_ISBNS_SQL,
+    "count_missing_goodreads": Q.COUNT_MISSING_GOODREADS_SQL,
+    "count_multi_author": Q.COUNT_MULTI_AUTHOR_SQL,
+    "titles_missing_goodreads": Q.TITLES_MISSING_GOODREADS_SQL,
+    "titles_multi_author": Q.TITLES_MULTI_AUTHOR_SQL,
+    "median_pages": Q.MEDIAN_PAGES_SQL,
+    "latest_edition": Q.LATEST_EDITION_SQL,
+    "yearly_publication_counts": Q.YEARLY_PUBLICATION_COUNTS_SQL,
+    "monthly_edition_counts": Q.MONTHLY_EDITION_COUNTS_SQL,
+    "update_year_counts": Q.UPDATE_YEAR_COUNTS_SQL,
+    "top_update_year": Q.TOP_UPDATE_YEAR_SQL,
+    "latest_update_year": Q.LATEST_UPDATE_YEAR_SQL,
 }

@@ -20,7 +20,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.functions.dates import parsed_dates_sql
 from shelfspark.operators import enrich, normalize
 from shelfspark.plans.workspace import fingerprint, is_complete, mark_complete, materialize, path_exists, workspace_path
 from shelfspark.sources import responses
@@ -35,21 +34,6 @@ EDITION_SCHEMA = (
 )
 
 
-# DuckDB SQL over the four catalog inputs: the edition table.  The store after an update
-# gives each distinct list key its payload; the payloads are flattened, empty records
-# dropped and dates parsed.
-EDITIONS_SQL = f"""
-WITH {enrich.KEYS_CTE},
-store AS ({enrich.UPDATED_STORE_SQL}),
-first_lines AS (SELECT isbn, min(seq) AS seq FROM keys GROUP BY isbn),
-edition_payloads AS (SELECT f.isbn, f.seq, s.payload FROM first_lines f JOIN store s ON f.isbn = s.isbn),
-flat AS ({normalize.flat_payloads_sql("edition_payloads", keep=("seq",))}),
-non_empty AS (SELECT * FROM flat WHERE {normalize.HAS_INFORMATION_SQL}),
-edition_rows AS ({parsed_dates_sql("non_empty")})
-SELECT {", ".join(normalize.EDITION_COLUMNS)} FROM edition_rows
-"""
-
-
 class AppendOnlyStore:
     """A cache store: a read-only base table plus an append-only table of additions."""
 
