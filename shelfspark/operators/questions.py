@@ -574,3 +574,76 @@ FROM editions WHERE last_modified IS NOT NULL GROUP BY 1 ORDER BY n DESC, year L
 )
 
 LATEST_UPDATE_YEAR_SQL = on_editions("SELECT CAST(year(max(last_modified)) AS INTEGER) AS year FROM editions")
+
+MEDIAN_PAGES_BY_TITLE_SQL = on_editions(
+    """SELECT median(title_median) AS median_pages FROM (
+    SELECT title, median(CAST(number_of_pages AS DOUBLE)) AS title_median
+    FROM editions WHERE title IS NOT NULL AND number_of_pages IS NOT NULL GROUP BY title)"""
+)
+
+_MONTH_NAME_SQL = "monthname(make_date(2000, best.month, 1)) AS month_name, coalesce(best.n, 0) AS n"
+
+TOP_PUBLISH_MONTH_SQL = on_editions(
+    _single_row(
+        """SELECT month(publish_date) AS month, count(*) AS n
+FROM editions WHERE publish_precision IN ('day', 'month') GROUP BY 1 ORDER BY n DESC, month LIMIT 1""",
+        _MONTH_NAME_SQL,
+    )
+)
+
+TOP_PUBLISH_MONTH_BY_TITLE_SQL = on_editions(
+    _single_row(
+        """SELECT month(first_date) AS month, count(*) AS n FROM (
+    SELECT title, min(publish_date) AS first_date FROM editions
+    WHERE title IS NOT NULL AND publish_precision IN ('day', 'month') GROUP BY title)
+GROUP BY 1 ORDER BY n DESC, month LIMIT 1""",
+        _MONTH_NAME_SQL,
+    )
+)
+
+LATEST_TITLE_SQL = on_editions(
+    _single_row(
+        """SELECT title, min(publish_date) AS first_date FROM editions
+WHERE title IS NOT NULL AND publish_date IS NOT NULL GROUP BY title ORDER BY first_date DESC, title LIMIT 1""",
+        "best.title, best.first_date",
+    )
+)
+
+BOOKS_BY_TITLE_SQL = on_editions(
+    """SELECT title, count(*) AS n_isbns, min(publish_date) AS first_date, max(publish_date) AS last_date,
+       list_sort(list_distinct(flatten(list(authors)))) AS authors,
+       bool_or(len(goodreads_ids) > 0) AS has_goodreads
+FROM editions WHERE title IS NOT NULL GROUP BY title"""
+)
+
+FIELD_COVERAGE_SQL = on_editions(
+    """SELECT field, n_set, n_editions FROM (
+    SELECT count(*) AS n_editions,
+           count(*) FILTER (WHERE title <> '') AS title,
+           count(*) FILTER (WHERE len(authors) > 0) AS authors,
+           count(*) FILTER (WHERE len(publishers) > 0) AS publishers,
+           count(publish_date) AS publish_date,
+           count(number_of_pages) AS number_of_pages,
+           count(*) FILTER (WHERE len(goodreads_ids) > 0) AS goodreads_ids,
+           count(last_modified) AS last_modified,
+           count(*) FILTER (WHERE description <> '') AS description,
+           count(*) FILTER (WHERE first_sentence <> '') AS first_sentence
+    FROM editions)
+UNPIVOT (n_set FOR field IN (title, authors, publishers, publish_date, number_of_pages, goodreads_ids,
+                             last_modified, description, first_sentence))"""
+)
+
+_PAIRS_SQL = """SELECT publisher, unnest(authors) AS author FROM (
+    SELECT unnest(publishers) AS publisher, authors FROM editions)"""
+
+PUBLISHER_AUTHOR_PAIR_COUNTS_SQL = on_editions(
+    f"SELECT publisher, author, count(*) AS n FROM ({_PAIRS_SQL}) GROUP BY publisher, author"
+)
+
+TOP_PUBLISHER_AUTHOR_PAIR_SQL = on_editions(
+    _single_row(
+        f"""SELECT publisher, author, count(*) AS n FROM ({_PAIRS_SQL})
+GROUP BY publisher, author ORDER BY n DESC, publisher, author LIMIT 1""",
+        "best.publisher, best.author, coalesce(best.n, 0) AS n",
+    )
+)

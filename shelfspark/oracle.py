@@ -68,4 +68,12 @@ ORACLE_SQL: dict[str, str] = {
     "update_year_counts": Q.UPDATE_YEAR_COUNTS_SQL,
     "top_update_year": Q.TOP_UPDATE_YEAR_SQL,
     "latest_update_year": Q.LATEST_UPDATE_YEAR_SQL,
+    "median_pages_by_title": Q.MEDIAN_PAGES_BY_TITLE_SQL,
+    "top_publish_month": Q.TOP_PUBLISH_MONTH_SQL,
+    "top_publish_month_by_title": Q.TOP_PUBLISH_MONTH_BY_TITLE_SQL,
+    "latest_title": Q.LATEST_TITLE_SQL,
+    "books_by_title": Q.BOOKS_BY_TITLE_SQL,
+    "field_coverage": Q.FIELD_COVERAGE_SQL,
+    "publisher_author_pair_counts": Q.PUBLISHER_AUTHOR_PAIR_COUNTS_SQL,
+    "top_publisher_author_pair": Q.TOP_PUBLISHER_AUTHOR_PAIR_SQL,
 }
