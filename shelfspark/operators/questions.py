@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions import dates as D
 from shelfspark.functions.text import clean_publisher, edition_text, strip_space, text_words, title_form
+from shelfspark.operators.normalize import EDITIONS_SQL
 from shelfspark.operators.ordering import with_position
 from shelfspark.operators.relational import best_row, exact_median, frequency, nth_in_group, top_count
 
@@ -500,11 +501,13 @@ def approx_publisher_counts(editions: DataFrame, support: float = 0.0075) -> Dat
 # returns; they read the edition table as ``editions``.
 
 
-def on_editions(body: str) -> str:
-    """DuckDB SQL: ``body`` over the edition table built from the catalog inputs."""
-    from shelfspark.operators.normalize import EDITIONS_SQL
+def on_editions(body: str, more: str = "") -> str:
+    """DuckDB SQL: ``body`` over the edition table built from the catalog inputs.
 
-    return f"WITH editions AS ({EDITIONS_SQL})\n{body}"
+    ``more`` holds further WITH clause items that may read ``editions``.
+    """
+    extra = f",\n{more}" if more else ""
+    return f"WITH editions AS ({EDITIONS_SQL}){extra}\n{body}"
 
 
 def _single_row(best: str, columns: str) -> str:
@@ -647,3 +650,59 @@ GROUP BY publisher, author ORDER BY n DESC, publisher, author LIMIT 1""",
         "best.publisher, best.author, coalesce(best.n, 0) AS n",
     )
 )
+
+# Each (edition, author name) once, for the author questions.
+_AUTHOR_EDITIONS_SQL = """author_editions AS (
+    SELECT DISTINCT isbn, seq, title, publish_date, author FROM (
+        SELECT isbn, seq, title, publish_date, unnest(authors) AS author FROM editions)
+),
+top_author AS (
+    SELECT author FROM author_editions GROUP BY author ORDER BY count(DISTINCT title) DESC, author LIMIT 1
+),
+top_editions AS (
+    SELECT row_number() OVER (ORDER BY publish_date ASC NULLS LAST, seq) AS position, isbn, title, publish_date
+    FROM author_editions WHERE author = (SELECT author FROM top_author)
+)"""
+
+
+def _on_author_editions(body: str) -> str:
+    return on_editions(body, _AUTHOR_EDITIONS_SQL)
+
+
+AUTHOR_TITLE_COUNTS_SQL = _on_author_editions(
+    "SELECT author, count(DISTINCT title) AS n_titles, count(*) AS n_editions FROM author_editions GROUP BY author"
+)
+
+SECOND_EDITION_OF_TOP_AUTHOR_SQL = _on_author_editions(
+    """SELECT t.author, s.title FROM (SELECT 1) one
+LEFT JOIN top_author t ON true
+LEFT JOIN (SELECT title FROM top_editions WHERE position = 2) s ON true"""
+)
+
+SECOND_TITLE_OF_TOP_AUTHOR_SQL = _on_author_editions(
+    """SELECT t.author, s.title FROM (SELECT 1) one
+LEFT JOIN top_author t ON true
+LEFT JOIN (
+    SELECT title FROM (SELECT title, min(publish_date) AS first_date FROM top_editions
+                       WHERE title IS NOT NULL GROUP BY title)
+    ORDER BY first_date ASC NULLS LAST, title LIMIT 1 OFFSET 1) s ON true"""
+)
+
+EDITIONS_OF_TOP_AUTHOR_SQL = _on_author_editions(
+    "SELECT CAST(position AS INTEGER) AS position, isbn, title, publish_date FROM top_editions"
+)
+
+AUTHOR_SECOND_EDITIONS_SQL = _on_author_editions(
+    """SELECT author, isbn, title, publish_date FROM author_editions
+QUALIFY row_number() OVER (PARTITION BY author ORDER BY publish_date ASC NULLS LAST, seq) = 2"""
+)
+
+TOP_PAIR_BY_TITLES_SQL = on_editions(
+    _single_row(
+        """SELECT publisher, author, count(DISTINCT title) AS n FROM (
+    SELECT title, publisher, unnest(authors) AS author FROM (
+        SELECT title, unnest(publishers) AS publisher, authors FROM editions WHERE title IS NOT NULL))
+GROUP BY publisher, author ORDER BY n DESC, publisher, author LIMIT 1""",
+        "best.publisher, best.author, coalesce(best.n, 0) AS n",
+    )
+)

@@ -54,6 +54,8 @@ ORACLE_SQL: dict[str, str] = {
     "drop_empty_records": NON_EMPTY_PAYLOADS_SQL,
     "parse_publish_dates": PUBLISH_DATES_SQL,
     "build_editions": EDITIONS_SQL,
+    "upsert_editions": EDITIONS_SQL,
+    "catalog_refresh": EDITIONS_SQL,
     "distinct_titles": Q.DISTINCT_TITLES_SQL,
     "title_isbn_counts": Q.TITLE_ISBN_COUNTS_SQL,
     "top_title_by_isbns": Q.TOP_TITLE_BY_ISBNS_SQL,
@@ -76,4 +78,10 @@ ORACLE_SQL: dict[str, str] = {
     "field_coverage": Q.FIELD_COVERAGE_SQL,
     "publisher_author_pair_counts": Q.PUBLISHER_AUTHOR_PAIR_COUNTS_SQL,
     "top_publisher_author_pair": Q.TOP_PUBLISHER_AUTHOR_PAIR_SQL,
+    "author_title_counts": Q.AUTHOR_TITLE_COUNTS_SQL,
+    "second_edition_of_top_author": Q.SECOND_EDITION_OF_TOP_AUTHOR_SQL,
+    "second_title_of_top_author": Q.SECOND_TITLE_OF_TOP_AUTHOR_SQL,
+    "editions_of_top_author": Q.EDITIONS_OF_TOP_AUTHOR_SQL,
+    "author_second_editions": Q.AUTHOR_SECOND_EDITIONS_SQL,
+    "top_pair_by_titles": Q.TOP_PAIR_BY_TITLES_SQL,
 }
