@@ -108,3 +108,40 @@ def text_words(col: Column) -> Column:
 def edition_text(description: Column, first_sentence: Column) -> Column:
     """Description and first sentence joined by one space, NULLs as empty."""
     return F.concat(F.coalesce(description, F.lit("")), F.lit(" "), F.coalesce(first_sentence, F.lit("")))
+
+
+# DuckDB (RE2) forms of the two character classes.
+_WORD_CHARS_SQL = r"\p{L}\p{N}_"
+_SPACE_CHARS_SQL = r"\t-\r\x1c-\x1f\x{85}\p{Z}"
+
+
+def collapse_space_sql(expr: str) -> str:
+    """DuckDB SQL for :func:`collapse_space` of the SQL expression ``expr``."""
+    runs = f"regexp_replace({expr}, '[{_SPACE_CHARS_SQL}]+', ' ', 'g')"
+    return f"regexp_replace({runs}, '^[{_SPACE_CHARS_SQL}]+|[{_SPACE_CHARS_SQL}]+$', '', 'g')"
+
+
+def title_form_sql(expr: str) -> str:
+    """DuckDB SQL for :func:`title_form` of the SQL expression ``expr``."""
+    return f"lower({collapse_space_sql(expr)})"
+
+
+def clean_publisher_sql(expr: str, stop_words: Sequence[str] = PUBLISHER_STOP_WORDS) -> str:
+    """DuckDB SQL for :func:`clean_publisher` of the SQL expression ``expr``.
+
+    RE2 has no look-around, so the lowercased name is split into alternating
+    runs of word and non-word characters.  A word run that is a plain stop
+    word is deleted; a word run that is a dotted stop word is deleted with the
+    lone ``.`` run after it when a word run follows that dot.
+    """
+    plain = ", ".join(f"'{w}'" for w in stop_words if not w.endswith("."))
+    dotted = ", ".join(f"'{w[:-1]}'" for w in stop_words if w.endswith("."))
+    runs = f"regexp_extract_all(lower({expr}), '[{_WORD_CHARS_SQL}]+|[^{_WORD_CHARS_SQL}]+')"
+    kept = (
+        f"array_to_string(list_transform({runs}, lambda run, i: CASE "
+        f"WHEN run IN ({plain}) THEN '' "
+        f"WHEN run IN ({dotted}) AND i + 2 <= len({runs}) AND {runs}[i + 1] = '.' THEN '' "
+        f"WHEN run = '.' AND i > 1 AND i < len({runs}) AND {runs}[i - 1] IN ({dotted}) THEN '' "
+        f"ELSE run END), '')"
+    )
+    return collapse_space_sql(kept)

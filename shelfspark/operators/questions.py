@@ -17,7 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions import dates as D
-from shelfspark.functions.text import clean_publisher, edition_text, strip_space, text_words, title_form
+from shelfspark.functions.text import (
+    clean_publisher,
+    clean_publisher_sql,
+    edition_text,
+    strip_space,
+    text_words,
+    title_form,
+    title_form_sql,
+)
 from shelfspark.operators.normalize import EDITIONS_SQL
 from shelfspark.operators.ordering import with_position
 from shelfspark.operators.relational import best_row, exact_median, frequency, nth_in_group, top_count
@@ -706,3 +714,49 @@ GROUP BY publisher, author ORDER BY n DESC, publisher, author LIMIT 1""",
         "best.publisher, best.author, coalesce(best.n, 0) AS n",
     )
 )
+
+_PUBLISHER_ENTRIES_SQL = f"""publisher_entries AS (
+    SELECT isbn, title, number_of_pages, publish_date, raw, {clean_publisher_sql("raw")} AS publisher FROM (
+        SELECT isbn, title, number_of_pages, publish_date, unnest(publishers) AS raw FROM editions)
+),
+raw_publishers AS (
+    SELECT raw, {clean_publisher_sql("raw")} AS clean FROM (SELECT DISTINCT unnest(publishers) AS raw FROM editions)
+)"""
+
+
+def _on_publisher_entries(body: str) -> str:
+    return on_editions(body, _PUBLISHER_ENTRIES_SQL)
+
+
+CLEAN_PUBLISHER_NAMES_SQL = _on_publisher_entries("SELECT raw, clean FROM raw_publishers")
+
+PUBLISHER_COUNTS_SQL = _on_publisher_entries(
+    "SELECT publisher, count(*) AS n FROM publisher_entries GROUP BY publisher"
+)
+
+PUBLISHER_TITLE_COUNTS_SQL = _on_publisher_entries(
+    """SELECT publisher, count(DISTINCT title) AS n_titles
+FROM publisher_entries WHERE title IS NOT NULL GROUP BY publisher"""
+)
+
+PUBLISHER_NAME_VARIANTS_SQL = _on_publisher_entries(
+    "SELECT clean AS publisher, count(*) AS n_raw, list_sort(list(raw)) AS raw_names FROM raw_publishers GROUP BY clean"
+)
+
+PUBLISHER_PROFILE_SQL = _on_publisher_entries(
+    """SELECT c.publisher, c.n_entries, p.n_editions, p.n_titles, p.median_pages, p.first_date, p.last_date
+FROM (SELECT publisher, count(*) AS n_entries FROM publisher_entries GROUP BY publisher) c
+JOIN (
+    SELECT publisher, count(*) AS n_editions, count(DISTINCT title) AS n_titles,
+           median(CAST(number_of_pages AS DOUBLE)) AS median_pages,
+           min(publish_date) AS first_date, max(publish_date) AS last_date
+    FROM (SELECT DISTINCT publisher, isbn, title, number_of_pages, publish_date FROM publisher_entries)
+    GROUP BY publisher
+) p ON c.publisher = p.publisher"""
+)
+
+TITLE_VARIANTS_SQL = on_editions(
+    f"""SELECT form, count(DISTINCT title) AS n_raw, list_sort(list(DISTINCT title)) AS raw_titles, count(*) AS n_isbns
+FROM (SELECT {title_form_sql("title")} AS form, title FROM editions WHERE title IS NOT NULL)
+GROUP BY form HAVING count(DISTINCT title) >= 2"""
+)

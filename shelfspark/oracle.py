@@ -84,4 +84,10 @@ ORACLE_SQL: dict[str, str] = {
     "editions_of_top_author": Q.EDITIONS_OF_TOP_AUTHOR_SQL,
     "author_second_editions": Q.AUTHOR_SECOND_EDITIONS_SQL,
     "top_pair_by_titles": Q.TOP_PAIR_BY_TITLES_SQL,
+    "clean_publisher_names": Q.CLEAN_PUBLISHER_NAMES_SQL,
+    "publisher_counts": Q.PUBLISHER_COUNTS_SQL,
+    "publisher_title_counts": Q.PUBLISHER_TITLE_COUNTS_SQL,
+    "publisher_name_variants": Q.PUBLISHER_NAME_VARIANTS_SQL,
+    "publisher_profile": Q.PUBLISHER_PROFILE_SQL,
+    "title_variants": Q.TITLE_VARIANTS_SQL,
 }
