@@ -170,25 +170,39 @@ _PATTERNS_SQL = (
 _MONTH_LIST_SQL = "[" + ", ".join(f"'{a}'" for a in MONTH_ABBREVIATIONS) + "]"
 
 
-def parsed_dates_sql(source: str) -> str:
+def stripped_sql(expr: str) -> str:
+    """DuckDB SQL: the text of ``expr`` without surrounding white space."""
+    return f"regexp_replace({expr}, '{_EDGE_SPACE_SQL}', '', 'g')"
+
+
+def pattern_sql(text: str, only: str | None = None) -> str:
+    """DuckDB SQL: index of the first of the seven patterns that matches ``text`` whole.
+
+    With ``only`` (an SQL expression giving a pattern index) just that pattern
+    is tried.  NULL when nothing matches.
+    """
+    if only is None:
+        tried = [f"WHEN regexp_full_match({text}, '{p}', 'i') THEN {i}" for i, p in enumerate(_PATTERNS_SQL)]
+    else:
+        tried = [
+            f"WHEN ({only}) = {i} AND regexp_full_match({text}, '{p}', 'i') THEN {i}" for i, p in enumerate(_PATTERNS_SQL)
+        ]
+    return "CASE " + " ".join(tried) + " END"
+
+
+def parsed_dates_sql(source: str, only: str | None = None) -> str:
     """DuckDB SQL over ``source`` (with ``publish_date_raw`` and ``last_modified_raw``).
 
     Returns every column of ``source`` plus ``publish_date``,
-    ``publish_precision`` and ``last_modified``.
+    ``publish_precision`` and ``last_modified``.  With ``only`` (an SQL
+    expression giving a pattern index) dates are read with that pattern alone.
     """
-    tried = "\n".join(
-        f"            WHEN regexp_full_match(_s, '{p}', 'i') THEN {i}" for i, p in enumerate(_PATTERNS_SQL)
-    )
     return rf"""
 WITH stripped AS (
-    SELECT *, regexp_replace(publish_date_raw, '{_EDGE_SPACE_SQL}', '', 'g') AS _s FROM {source}
+    SELECT *, {stripped_sql("publish_date_raw")} AS _s FROM {source}
 ),
 matched AS (
-    SELECT *,
-        CASE
-{tried}
-        END AS _pattern
-    FROM stripped
+    SELECT *, {pattern_sql("_s", only)} AS _pattern FROM stripped
 ),
 parts AS (
     SELECT *,

@@ -145,3 +145,10 @@ def clean_publisher_sql(expr: str, stop_words: Sequence[str] = PUBLISHER_STOP_WO
         f"ELSE run END), '')"
     )
     return collapse_space_sql(kept)
+
+
+def text_words_sql(expr: str) -> str:
+    """DuckDB SQL for :func:`text_words` of the SQL expression ``expr``."""
+    spaced = f"replace(lower({expr}), '-', ' ')"
+    kept = f"regexp_replace({spaced}, '[^{_WORD_CHARS_SQL}{_SPACE_CHARS_SQL}]+', '', 'g')"
+    return f"regexp_extract_all({kept}, '[^{_SPACE_CHARS_SQL}]+')"

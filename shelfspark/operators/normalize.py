@@ -267,8 +267,8 @@ def editions_from_payloads(spark: SparkSession, keyed_payloads: DataFrame) -> Da
 
 # DuckDB SQL over the four catalog inputs: the edition table.  The store after an update
 # gives each distinct list key its payload; the payloads are flattened, empty records
-# dropped and dates parsed.
-EDITIONS_SQL = f"""
+# dropped and dates parsed.  The raw publish date is kept for the jobs that re-parse it.
+EDITION_ROWS_SQL = f"""
 WITH {KEYS_CTE},
 store AS ({UPDATED_STORE_SQL}),
 first_lines AS (SELECT isbn, min(seq) AS seq FROM keys GROUP BY isbn),
@@ -276,5 +276,8 @@ edition_payloads AS (SELECT f.isbn, f.seq, s.payload FROM first_lines f JOIN sto
 flat AS ({flat_payloads_sql("edition_payloads", keep=("seq",))}),
 non_empty AS (SELECT * FROM flat WHERE {HAS_INFORMATION_SQL}),
 edition_rows AS ({D.parsed_dates_sql("non_empty")})
-SELECT {", ".join(EDITION_COLUMNS)} FROM edition_rows
+SELECT {", ".join(EDITION_COLUMNS)}, publish_date_raw FROM edition_rows
 """
+
+# DuckDB SQL over the four catalog inputs: the edition table's columns.
+EDITIONS_SQL = f"SELECT {', '.join(EDITION_COLUMNS)} FROM ({EDITION_ROWS_SQL})"

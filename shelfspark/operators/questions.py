@@ -23,10 +23,11 @@ from shelfspark.functions.text import (
     edition_text,
     strip_space,
     text_words,
+    text_words_sql,
     title_form,
     title_form_sql,
 )
-from shelfspark.operators.normalize import EDITIONS_SQL
+from shelfspark.operators.normalize import EDITION_ROWS_SQL, EDITIONS_SQL
 from shelfspark.operators.ordering import with_position
 from shelfspark.operators.relational import best_row, exact_median, frequency, nth_in_group, top_count
 
@@ -760,3 +761,76 @@ TITLE_VARIANTS_SQL = on_editions(
 FROM (SELECT {title_form_sql("title")} AS form, title FROM editions WHERE title IS NOT NULL)
 GROUP BY form HAVING count(DISTINCT title) >= 2"""
 )
+
+_EDITION_WORDS_SQL = f"""edition_words AS (
+    SELECT isbn, title, unnest(words) AS word FROM (
+        SELECT isbn, title,
+               {text_words_sql("coalesce(description, '') || ' ' || coalesce(first_sentence, '')")} AS words
+        FROM editions)
+),
+longest_length AS (SELECT coalesce(max(length(word)), 0) AS length FROM edition_words),
+longest_matches AS (
+    SELECT DISTINCT word, title FROM edition_words
+    WHERE length(word) = (SELECT length FROM longest_length) AND length(word) > 0
+)"""
+
+EDITION_WORD_COUNTS_SQL = on_editions(
+    "SELECT isbn, word, count(*) AS n FROM edition_words GROUP BY isbn, word", _EDITION_WORDS_SQL
+)
+
+LONGEST_WORDS_SQL = on_editions(
+    """SELECT CAST(length AS INTEGER) AS length,
+       coalesce((SELECT list_sort(list(DISTINCT word)) FROM longest_matches), []::VARCHAR[]) AS words,
+       (SELECT min(title) FROM longest_matches) AS title
+FROM longest_length""",
+    _EDITION_WORDS_SQL,
+)
+
+LONGEST_WORD_MATCHES_SQL = on_editions(
+    """SELECT word, title, CAST(length(word) AS INTEGER) AS length
+FROM longest_matches WHERE title IS NOT NULL""",
+    _EDITION_WORDS_SQL,
+)
+
+
+def _on_first_format_dates(body: str) -> str:
+    """DuckDB SQL: ``body`` over ``first_format`` (isbn, seq, title, publish_date, publish_precision)."""
+    stripped = D.stripped_sql("publish_date_raw")
+    return f"""WITH editions AS ({EDITION_ROWS_SQL}),
+first_raw AS (
+    SELECT {D.pattern_sql(stripped)} AS pattern FROM editions WHERE {stripped} <> '' ORDER BY seq LIMIT 1
+),
+first_format AS ({D.parsed_dates_sql(
+        "(SELECT isbn, seq, title, publish_date_raw, CAST(NULL AS VARCHAR) AS last_modified_raw FROM editions)",
+        only="(SELECT pattern FROM first_raw)",
+    )})
+{body}"""
+
+
+PARSE_DATES_FIRST_FORMAT_SQL = _on_first_format_dates(
+    "SELECT isbn, publish_date, publish_precision FROM first_format"
+)
+
+LATEST_EDITION_FIRST_FORMAT_SQL = _on_first_format_dates(
+    _single_row(
+        "SELECT title, publish_date FROM first_format WHERE publish_date IS NOT NULL ORDER BY publish_date DESC, seq LIMIT 1",
+        "best.title, best.publish_date",
+    )
+)
+
+TOP_PUBLISH_MONTH_FIRST_FORMAT_SQL = _on_first_format_dates(
+    _single_row(
+        """SELECT month(publish_date) AS month, count(*) AS n
+FROM first_format WHERE publish_date IS NOT NULL GROUP BY 1 ORDER BY n DESC, month LIMIT 1""",
+        _MONTH_NAME_SQL,
+    )
+)
+
+AUTHOR_PROFILE_SQL = on_editions(
+    """SELECT author, count(*) AS n_editions, count(DISTINCT title) AS n_titles,
+       len(list_distinct(flatten(list(publishers)))) AS n_publishers,
+       min(publish_date) AS first_date, max(publish_date) AS last_date
+FROM (SELECT DISTINCT isbn, title, publish_date, publishers, author FROM (
+    SELECT isbn, title, publish_date, publishers, unnest(authors) AS author FROM editions))
+GROUP BY author"""
+)

@@ -90,4 +90,11 @@ ORACLE_SQL: dict[str, str] = {
     "publisher_name_variants": Q.PUBLISHER_NAME_VARIANTS_SQL,
     "publisher_profile": Q.PUBLISHER_PROFILE_SQL,
     "title_variants": Q.TITLE_VARIANTS_SQL,
+    "edition_word_counts": Q.EDITION_WORD_COUNTS_SQL,
+    "longest_words": Q.LONGEST_WORDS_SQL,
+    "longest_word_matches": Q.LONGEST_WORD_MATCHES_SQL,
+    "parse_dates_first_format": Q.PARSE_DATES_FIRST_FORMAT_SQL,
+    "latest_edition_first_format": Q.LATEST_EDITION_FIRST_FORMAT_SQL,
+    "top_publish_month_first_format": Q.TOP_PUBLISH_MONTH_FIRST_FORMAT_SQL,
+    "author_profile": Q.AUTHOR_PROFILE_SQL,
 }
