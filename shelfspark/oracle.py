@@ -8,17 +8,17 @@ module only names them.  The tests compare the Spark jobs with them.
 from __future__ import annotations
 
 from shelfspark.functions.isbn import ISBN_FORMS_SQL
+from shelfspark.operators import questions as Q
 from shelfspark.operators.enrich import (
+    FETCH_WORKLIST_SQL,
     FIRST_LINE_PER_KEY_SQL,
     LINES_WITH_STORED_PAYLOADS_SQL,
-    FETCH_WORKLIST_SQL,
     MERGED_DETAILS_SQL,
     ORPHAN_DETAILS_SQL,
     RESOLUTION_STATUS_SQL,
     UNCACHED_KEYS_SQL,
     UPDATED_STORE_SQL,
 )
-from shelfspark.operators import questions as Q
 from shelfspark.operators.normalize import EDITIONS_SQL, FLAT_PAYLOADS_SQL, NON_EMPTY_PAYLOADS_SQL, PUBLISH_DATES_SQL
 from shelfspark.sources.cache_files import IMPORTED_CACHE_SQL, REJECTED_CACHE_FILES_SQL, STORE_AFTER_IMPORT_SQL
 from shelfspark.sources.isbn_lists import DUPLICATE_KEYS_SQL, LIST_KEYS_SQL
@@ -29,6 +29,7 @@ from shelfspark.sources.responses import (
     QUARANTINED_RESPONSES_SQL,
     UNWRAPPED_LOOKUPS_SQL,
 )
+from shelfspark.streaming.jobs import HOURLY_OUTCOMES_SQL
 
 ORACLE_SQL: dict[str, str] = {
     "ingest_isbn_lists": LIST_KEYS_SQL,
@@ -97,4 +98,8 @@ ORACLE_SQL: dict[str, str] = {
     "latest_edition_first_format": Q.LATEST_EDITION_FIRST_FORMAT_SQL,
     "top_publish_month_first_format": Q.TOP_PUBLISH_MONTH_FIRST_FORMAT_SQL,
     "author_profile": Q.AUTHOR_PROFILE_SQL,
+    "stream_isbn_lists": LIST_KEYS_SQL,
+    "stream_lookup_outcomes_hourly": HOURLY_OUTCOMES_SQL,
+    "stream_cache_imports": STORE_AFTER_IMPORT_SQL,
+    "stream_store_updates": UPDATED_STORE_SQL,
 }

@@ -91,6 +91,14 @@ def stream_lookup_outcomes_hourly(spark: SparkSession, lookups: DataFrame, outpu
     return spark.read.parquet(output)
 
 
+
+# DuckDB SQL over lookup_responses: distinct responses per UTC hour and outcome.
+HOURLY_OUTCOMES_SQL = """
+SELECT date_trunc('hour', fetched_at) AS hour, ok, count(DISTINCT response_id) AS n
+FROM lookup_responses
+GROUP BY 1, 2
+"""
+
 # --- cache imports ------------------------------------------------------------
 
 
