@@ -834,3 +834,10 @@ FROM (SELECT DISTINCT isbn, title, publish_date, publishers, author FROM (
     SELECT isbn, title, publish_date, publishers, unnest(authors) AS author FROM editions))
 GROUP BY author"""
 )
+
+# The names at or above 0.75% of all entries, with exact counts, as approx_publisher_counts keeps them.
+APPROX_PUBLISHER_COUNTS_SQL = _on_publisher_entries(
+    """SELECT publisher, CAST(n AS DOUBLE) AS n_estimate FROM (
+    SELECT publisher, count(*) AS n, sum(count(*)) OVER () AS total FROM publisher_entries GROUP BY publisher)
+WHERE CAST(n AS DOUBLE) >= CAST(total AS DOUBLE) * CAST(0.0075 AS DOUBLE)"""
+)

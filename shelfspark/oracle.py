@@ -98,6 +98,7 @@ ORACLE_SQL: dict[str, str] = {
     "latest_edition_first_format": Q.LATEST_EDITION_FIRST_FORMAT_SQL,
     "top_publish_month_first_format": Q.TOP_PUBLISH_MONTH_FIRST_FORMAT_SQL,
     "author_profile": Q.AUTHOR_PROFILE_SQL,
+    "approx_publisher_counts": Q.APPROX_PUBLISHER_COUNTS_SQL,
     "stream_isbn_lists": LIST_KEYS_SQL,
     "stream_lookup_outcomes_hourly": HOURLY_OUTCOMES_SQL,
     "stream_cache_imports": STORE_AFTER_IMPORT_SQL,
