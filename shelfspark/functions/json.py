@@ -134,3 +134,25 @@ def canonical_json(text: Column) -> Column:
         .when(parsed.isNotNull(), F.to_json(parsed))
         .otherwise(F.concat(F.lit("\u0000raw:"), text))
     )
+
+
+def canonical_json_sql(source: str, keys: tuple[str, ...], text: str) -> str:
+    """DuckDB SQL: the ``keys`` columns and a canonical form ``canon`` of the JSON text column ``text``.
+
+    The form lists every node of the value by path, type and scalar, sorted by
+    path, so it ignores member order and spacing.  SQL NULL and JSON ``null``
+    share the form ``null``; text that does not parse is kept as it is, marked
+    so it never equals a parsed value.
+    """
+    kept = ", ".join(f"s.{k}" for k in keys)
+    return f"""
+SELECT {kept},
+       CASE WHEN s.{text} IS NULL OR (json_valid(s.{text}) AND json_type(s.{text}) = 'NULL') THEN 'null'
+            WHEN NOT json_valid(s.{text}) THEN 'raw:' || s.{text}
+            ELSE string_agg(t.fullkey || ' ' || t.type || ' ' || coalesce(CAST(t.atom AS VARCHAR), ''), chr(10)
+                            ORDER BY t.fullkey)
+       END AS canon
+FROM (SELECT row_number() OVER () AS _row, * FROM {source}) s
+LEFT JOIN LATERAL json_tree(CASE WHEN json_valid(s.{text}) THEN s.{text} END) t ON true
+GROUP BY s._row, {kept}, s.{text}
+"""

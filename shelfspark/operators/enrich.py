@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions import json as J
+from shelfspark.functions.json import canonical_json_sql
 from shelfspark.sources.responses import LOOKUP_ENTRIES_CTE, RESPONSE_COLUMNS, UNWRAPPED_CTE, decisive_responses
 
 
@@ -302,3 +303,15 @@ FROM detail_responses d
 WHERE NOT EXISTS (SELECT 1 FROM mentioned m WHERE m.record_key = d.record_key)
 GROUP BY record_key
 """
+
+# DuckDB SQL over the four catalog inputs: stored entries whose payload differs, as a JSON
+# value, from what the saved responses resolve now.
+STALE_ENTRIES_SQL = f"""
+WITH {MERGED_CTE},
+pairs AS (SELECT b.isbn, b.payload AS stored, m.payload AS fresh FROM book_cache b JOIN merged m ON b.isbn = m.isbn),
+stored_forms AS ({canonical_json_sql("pairs", ("isbn",), "stored")}),
+fresh_forms AS ({canonical_json_sql("pairs", ("isbn",), "fresh")})
+SELECT p.isbn, p.stored IS NULL AS stored_null, p.fresh IS NULL AS fresh_null
+FROM pairs p JOIN stored_forms s ON p.isbn = s.isbn JOIN fresh_forms f ON p.isbn = f.isbn
+WHERE s.canon <> f.canon
+"""

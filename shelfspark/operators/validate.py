@@ -44,3 +44,23 @@ def payload_problems(spark: SparkSession, store: DataFrame) -> DataFrame:
         ).otherwise(F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda p: p.isNotNull()))
         out = parsed.select("isbn", F.explode(problems).alias("problem"))
     return out
+
+
+# DuckDB SQL over book_cache: the problems of every non-NULL stored payload.
+PAYLOAD_PROBLEMS_SQL = r"""
+WITH parsed AS (
+    SELECT isbn, CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN payload::JSON END AS v
+    FROM book_cache WHERE payload IS NOT NULL
+)
+SELECT isbn, 'not_object' AS problem FROM parsed WHERE v IS NULL
+UNION ALL SELECT isbn, 'authors_not_array' FROM parsed WHERE json_type(v, '$.authors') <> 'ARRAY'
+UNION ALL SELECT isbn, 'publishers_not_array' FROM parsed WHERE json_type(v, '$.publishers') <> 'ARRAY'
+UNION ALL SELECT isbn, 'excerpts_not_array' FROM parsed WHERE json_type(v, '$.excerpts') <> 'ARRAY'
+UNION ALL SELECT isbn, 'identifiers_not_object' FROM parsed WHERE json_type(v, '$.identifiers') <> 'OBJECT'
+UNION ALL SELECT isbn, 'last_modified_not_object' FROM parsed WHERE json_type(v, '$.last_modified') <> 'OBJECT'
+UNION ALL SELECT isbn, 'description_bad_type' FROM parsed WHERE json_type(v, '$.description') NOT IN ('VARCHAR', 'OBJECT')
+UNION ALL SELECT isbn, 'pages_not_integer' FROM parsed
+    WHERE json_type(v, '$.number_of_pages') <> 'NULL'
+      AND NOT (json_type(v, '$.number_of_pages') IN ('BIGINT', 'UBIGINT')
+               AND TRY_CAST(json_extract_string(v, '$.number_of_pages') AS BIGINT) IS NOT NULL)
+"""

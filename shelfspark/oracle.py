@@ -16,11 +16,18 @@ from shelfspark.operators.enrich import (
     MERGED_DETAILS_SQL,
     ORPHAN_DETAILS_SQL,
     RESOLUTION_STATUS_SQL,
+    STALE_ENTRIES_SQL,
     UNCACHED_KEYS_SQL,
     UPDATED_STORE_SQL,
 )
 from shelfspark.operators.normalize import EDITIONS_SQL, FLAT_PAYLOADS_SQL, NON_EMPTY_PAYLOADS_SQL, PUBLISH_DATES_SQL
-from shelfspark.sources.cache_files import IMPORTED_CACHE_SQL, REJECTED_CACHE_FILES_SQL, STORE_AFTER_IMPORT_SQL
+from shelfspark.operators.validate import PAYLOAD_PROBLEMS_SQL
+from shelfspark.sources.cache_files import (
+    CACHE_CONFLICTS_SQL,
+    IMPORTED_CACHE_SQL,
+    REJECTED_CACHE_FILES_SQL,
+    STORE_AFTER_IMPORT_SQL,
+)
 from shelfspark.sources.isbn_lists import DUPLICATE_KEYS_SQL, LIST_KEYS_SQL
 from shelfspark.sources.responses import (
     DEDUP_LOOKUP_RESPONSES_SQL,
@@ -51,6 +58,9 @@ ORACLE_SQL: dict[str, str] = {
     "import_cache_files": IMPORTED_CACHE_SQL,
     "reject_cache_files": REJECTED_CACHE_FILES_SQL,
     "merge_imported_cache": STORE_AFTER_IMPORT_SQL,
+    "cache_conflicts": CACHE_CONFLICTS_SQL,
+    "stale_cache_entries": STALE_ENTRIES_SQL,
+    "validate_payloads": PAYLOAD_PROBLEMS_SQL,
     "flatten_payloads": FLAT_PAYLOADS_SQL,
     "drop_empty_records": NON_EMPTY_PAYLOADS_SQL,
     "parse_publish_dates": PUBLISH_DATES_SQL,

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions import json as J
+from shelfspark.functions.json import canonical_json_sql
 
 
 # DuckDB SQL over cache_files: the files whose content is not one JSON object.
@@ -26,9 +27,8 @@ FROM cache_files
 WHERE NOT coalesce(CASE WHEN json_valid(content) THEN json_type(content) = 'OBJECT' END, false)
 """
 
-# DuckDB SQL over cache_files: every member of every usable file, a JSON null member as NULL.
-# DuckDB lists both members when a file names an ISBN twice, where the import keeps the
-# last; the exported files carry no such objects.
+# DuckDB SQL over cache_files: every member of every usable file, a JSON null member as NULL;
+# of two members with the same name in one file the last is kept.
 _CACHE_FILE_ENTRIES_SQL = r"""
 cache_entries AS (
     SELECT f.file_id, e.key AS isbn, CASE WHEN e.type <> 'NULL' THEN e.value END AS payload
@@ -36,6 +36,7 @@ cache_entries AS (
         SELECT file_id, CASE WHEN json_valid(content) AND json_type(content) = 'OBJECT' THEN content::JSON END AS doc
         FROM cache_files
     ) f, json_each(f.doc) e
+    QUALIFY row_number() OVER (PARTITION BY f.file_id, e.key ORDER BY e.id DESC) = 1
 ),
 imported AS (
     SELECT isbn, payload, file_id
@@ -105,3 +106,18 @@ def cache_conflicts(spark: SparkSession, files: DataFrame, store: DataFrame) ->
         F.count_distinct("value").alias("n_payloads"),
     )
     return per_isbn.filter(F.col("n_sources") >= 2)
+
+
+# DuckDB SQL over cache_files and book_cache: ISBNs held by several sources, with their
+# number of distinct payloads compared as JSON values.
+CACHE_CONFLICTS_SQL = f"""
+WITH {_CACHE_FILE_ENTRIES_SQL},
+sources AS (
+    SELECT isbn, true AS is_store, payload FROM book_cache
+    UNION ALL
+    SELECT isbn, false AS is_store, payload FROM cache_entries
+),
+forms AS ({canonical_json_sql("sources", ("isbn", "is_store"), "payload")})
+SELECT isbn, count(*) AS n_sources, bool_or(is_store) AS in_store, count(DISTINCT canon) AS n_payloads
+FROM forms GROUP BY isbn HAVING count(*) >= 2
+"""
