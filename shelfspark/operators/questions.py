@@ -13,7 +13,7 @@ columns are exploded only after selecting the few columns a question needs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions import dates as D
@@ -436,6 +436,33 @@ def longest_word_matches(editions: DataFrame) -> DataFrame:
     return matches.select("word", "title", length.cast("int").alias("length"))
 
 
+# --- rankings ---------------------------------------------------------------
+
+
+def top_authors_by_titles(editions: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` authors with the most distinct titles, ranked from 1; ties to the smallest name.
+
+    The ordered limit is planned as a top-``k`` per task and one merge of at
+    most ``k`` rows per task, so the ranking step never holds more than that.
+    """
+    order = [F.col("n_titles").desc(), F.col("author").asc()]
+    top = author_title_counts(editions).select("author", "n_titles").orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "author", "n_titles")
+
+
+def publisher_yearly_counts(editions: DataFrame) -> DataFrame:
+    """Dated editions per cleaned publisher name and calendar year of publication.
+
+    An edition listing two raw names that clean to the same name counts once
+    for it.  Pairs are deduplicated before the count, so the shuffle spreads
+    over (name, edition) pairs even when one publisher holds most entries.
+    """
+    dated = editions.filter(F.col("publish_date").isNotNull())
+    entries = _publisher_entries(dated, "isbn", "publish_date")
+    pairs = entries.select("publisher", F.year("publish_date").alias("year"), "isbn").distinct()
+    return pairs.groupBy("publisher", "year").agg(F.count(F.lit(1)).alias("n_editions"))
+
+
 # --- coverage ---------------------------------------------------------------
 
 COVERAGE_FIELDS = (
@@ -841,3 +868,14 @@ APPROX_PUBLISHER_COUNTS_SQL = _on_publisher_entries(
     SELECT publisher, count(*) AS n, sum(count(*)) OVER () AS total FROM publisher_entries GROUP BY publisher)
 WHERE CAST(n AS DOUBLE) >= CAST(total AS DOUBLE) * CAST(0.0075 AS DOUBLE)"""
 )
+
+TOP_AUTHORS_BY_TITLES_SQL = _on_author_editions(
+    """SELECT CAST(row_number() OVER (ORDER BY n_titles DESC, author) AS INTEGER) AS rank, author, n_titles
+FROM (SELECT author, count(DISTINCT title) AS n_titles FROM author_editions GROUP BY author)
+QUALIFY rank <= 10"""
+)
+
+PUBLISHER_YEARLY_COUNTS_SQL = _on_publisher_entries(
+    """SELECT publisher, CAST(year(publish_date) AS INTEGER) AS year, count(DISTINCT isbn) AS n_editions
+FROM publisher_entries WHERE publish_date IS NOT NULL GROUP BY 1, 2"""
+)

@@ -109,6 +109,8 @@ ORACLE_SQL: dict[str, str] = {
     "top_publish_month_first_format": Q.TOP_PUBLISH_MONTH_FIRST_FORMAT_SQL,
     "author_profile": Q.AUTHOR_PROFILE_SQL,
     "approx_publisher_counts": Q.APPROX_PUBLISHER_COUNTS_SQL,
+    "top_authors_by_titles": Q.TOP_AUTHORS_BY_TITLES_SQL,
+    "publisher_yearly_counts": Q.PUBLISHER_YEARLY_COUNTS_SQL,
     "stream_isbn_lists": LIST_KEYS_SQL,
     "stream_lookup_outcomes_hourly": HOURLY_OUTCOMES_SQL,
     "stream_cache_imports": STORE_AFTER_IMPORT_SQL,

@@ -387,6 +387,14 @@ def approx_publisher_counts(spark: SparkSession, folder: str) -> DataFrame:
     return questions.approx_publisher_counts(_editions(spark, folder))
 
 
+def top_authors_by_titles(spark: SparkSession, folder: str) -> DataFrame:
+    return questions.top_authors_by_titles(_editions(spark, folder))
+
+
+def publisher_yearly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return questions.publisher_yearly_counts(_editions(spark, folder))
+
+
 
 # --- streaming jobs ----------------------------------------------------------------
 

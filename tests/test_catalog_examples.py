@@ -85,6 +85,24 @@ def test_editions_of_top_author_are_numbered_in_publication_order(five):
     assert [(p, i) for p, i, _t, _d in rows] == [(1, "isbn0"), (2, "isbn1"), (3, "isbn2")]
 
 
+
+def test_top_authors_by_titles_breaks_ties_by_name(five):
+    assert [tuple(r) for r in questions.top_authors_by_titles(five).orderBy("rank").collect()] == [(1, "Ann", 2), (2, "Bo", 2)]
+    assert [tuple(r) for r in questions.top_authors_by_titles(five, k=1).collect()] == [(1, "Ann", 2)]
+
+
+def test_publisher_yearly_counts(spark, five):
+    assert sorted(map(tuple, questions.publisher_yearly_counts(five).collect())) == [
+        ("", 2001, 1), ("north", 1990, 1), ("north", 1991, 1), ("north", 1995, 1), ("south, .", 1995, 1)
+    ]
+    # Two raw names of one edition that clean to the same name count once; undated editions are left out.
+    rows = [
+        ("i1", 1, json.dumps({"title": "T", "publishers": [{"name": "North Press"}, {"name": "North"}], "publish_date": "1999"})),
+        ("i2", 2, json.dumps({"title": "U", "publishers": [{"name": "North"}]})),
+    ]
+    editions = normalize.editions_from_payloads(spark, spark.createDataFrame(rows, "isbn string, seq bigint, payload string"))
+    assert [tuple(r) for r in questions.publisher_yearly_counts(editions).collect()] == [("north", 1999, 1)]
+
 def test_answers_on_an_empty_catalog(five):
     empty = five.limit(0)
     assert one(questions.top_title_by_isbns(empty)) == (None, 0)
