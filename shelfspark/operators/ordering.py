@@ -20,7 +20,7 @@ from shelfspark.plans.workspace import ensure_checkpoint_dir
 
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """``df`` with a 1-based ``name`` column giving each row's place in ``order``.
+    """``df`` with a 1-based BIGINT ``name`` column giving each row's place in ``order``.
 
     ``order`` must be a total order (add a unique tie-breaker) for positions to
     be deterministic.
@@ -34,5 +34,5 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select("_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     numbered = tagged.join(F.broadcast(offsets), "_part")
-    position = (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("int")
+    position = (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("bigint")
     return numbered.withColumn(name, position).drop("_part", "_mid", "_first", "_offset")

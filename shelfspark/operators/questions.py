@@ -335,7 +335,7 @@ def editions_of_top_author(editions: DataFrame) -> DataFrame:
     name = top_author(editions).select("author").scalar()
     rows = editions_of_author(editions, name).select("isbn", "seq", "title", "publish_date")
     numbered = with_position(rows, [F.col("publish_date").asc_nulls_last(), F.col("seq").asc()])
-    return numbered.select("position", "isbn", "title", "publish_date")
+    return numbered.select(F.col("position").cast("int").alias("position"), "isbn", "title", "publish_date")
 
 
 def author_second_editions(editions: DataFrame) -> DataFrame:

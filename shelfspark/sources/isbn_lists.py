@@ -8,10 +8,55 @@ here: :mod:`shelfspark.functions.isbn` classifies keys separately.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.text import strip_space
+from shelfspark.operators.ordering import with_position
+from shelfspark.plans.workspace import ensure_checkpoint_dir
+
+LINE_COLUMNS = ("line_id", "list_name", "line_no", "line")
+
+
+def decode_path(uri: Column) -> Column:
+    """The plain path of a percent-encoded file URI; a literal ``+`` stays ``+``."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def read_list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``(line_id, list_name, line_no, line)`` for every line of the list files under ``folder``.
+
+    Files are UTF-8 text read in parallel splits; only ``\\n`` ends a line, so
+    a carriage return before it stays part of the line, and a final newline
+    adds no empty line.  ``list_name`` is the file's path below ``folder``
+    (a plain path, not a URI);
+    ``line_no`` counts from 1 within a file; ``line_id`` counts from 0 in list
+    order (file name, then line).
+
+    Rows of one file split arrive in order, so a line's number is the lines of
+    the file's earlier splits plus its place in its own split.  The scan is
+    checkpointed first so that row ids stay fixed if a task is retried; the
+    table of split offsets has one row per split.
+    """
+    ensure_checkpoint_dir(spark)
+    scan = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
+    tagged = scan.select(
+        F.col("value").alias("line"),
+        decode_path(F.col("_metadata.file_path")).alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_mid"),
+    ).checkpoint(eager=True)
+    splits = tagged.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_path", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    root = folder.rstrip("/") + "/"
+    lines = tagged.join(offsets, ["_path", "_block"]).select(
+        F.substring_index(F.col("_path"), root, -1).alias("list_name"),
+        (F.col("_before") + F.col("_mid") - F.col("_first") + 1).alias("line_no"),
+        "line",
+    )
+    numbered = with_position(lines, [F.col("list_name"), F.col("line_no")], "line_id")
+    return numbered.select((F.col("line_id") - 1).alias("line_id"), "list_name", "line_no", "line")
 
 
 def keys_from_lines(lines: DataFrame) -> DataFrame:
