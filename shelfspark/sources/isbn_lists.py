@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.text import strip_space
-from shelfspark.operators.ordering import with_position
 from shelfspark.plans.workspace import ensure_checkpoint_dir
 
 LINE_COLUMNS = ("line_id", "list_name", "line_no", "line")
@@ -34,9 +33,13 @@ def read_list_files(spark: SparkSession, folder: str) -> DataFrame:
     order (file name, then line).
 
     Rows of one file split arrive in order, so a line's number is the lines of
-    the file's earlier splits plus its place in its own split.  The scan is
-    checkpointed first so that row ids stay fixed if a task is retried; the
-    table of split offsets has one row per split.
+    the file's earlier splits plus its place in its own split, and its id is
+    the lines of all earlier splits, in (file, split start) order, plus that
+    place.  The scan is checkpointed first so that row ids stay fixed if a task
+    is retried.  Only the table of split offsets, one row per split, is
+    ordered as a whole; the lines themselves are never shuffled or sorted.
+    The planner joins the offsets back by broadcast when their measured size
+    allows and by a sort-merge join otherwise.
     """
     ensure_checkpoint_dir(spark)
     scan = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
@@ -47,16 +50,23 @@ def read_list_files(spark: SparkSession, folder: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_mid"),
     ).checkpoint(eager=True)
     splits = tagged.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select("_path", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    in_file = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    in_lists = Window.orderBy("_path", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "_path",
+        "_block",
+        "_first",
+        F.coalesce(F.sum("_n").over(in_file), F.lit(0)).alias("_in_file"),
+        F.coalesce(F.sum("_n").over(in_lists), F.lit(0)).alias("_in_lists"),
+    )
     root = folder.rstrip("/") + "/"
-    lines = tagged.join(offsets, ["_path", "_block"]).select(
+    place = F.col("_mid") - F.col("_first")
+    return tagged.join(offsets, ["_path", "_block"]).select(
+        (F.col("_in_lists") + place).alias("line_id"),
         F.substring_index(F.col("_path"), root, -1).alias("list_name"),
-        (F.col("_before") + F.col("_mid") - F.col("_first") + 1).alias("line_no"),
+        (F.col("_in_file") + place + 1).alias("line_no"),
         "line",
     )
-    numbered = with_position(lines, [F.col("list_name"), F.col("line_no")], "line_id")
-    return numbered.select((F.col("line_id") - 1).alias("line_id"), "list_name", "line_no", "line")
 
 
 def keys_from_lines(lines: DataFrame) -> DataFrame:
