@@ -7,6 +7,7 @@ so that partition numbers are stable, count rows per partition, and add to
 each row the number of rows in earlier partitions.  Only one row per
 partition reaches the small offset table, which is broadcast back; its size
 is bounded by the partition count, not by the data.
+:func:`with_running_total` sums a weight column over earlier rows the same way.
 """
 
 from __future__ import annotations
@@ -36,3 +37,23 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     numbered = tagged.join(F.broadcast(offsets), "_part")
     position = (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("bigint")
     return numbered.withColumn(name, position).drop("_part", "_mid", "_first", "_offset")
+
+
+def with_running_total(df: DataFrame, order: Sequence[Column], weight: str, name: str) -> DataFrame:
+    """``df`` with ``name``: the sum of ``weight`` over all rows strictly before each row in ``order``.
+
+    ``order`` must be a total order.  Rows are range-partitioned and
+    checkpointed as in :func:`with_position`; each partition sums its own
+    rows, and the offset of each partition comes from a table with one row per
+    partition, which is broadcast back.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    tagged = ranged.select("*", F.spark_partition_id().alias("_part")).checkpoint(eager=True)
+    per_part = tagged.groupBy("_part").agg(F.sum(weight).alias("_w"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select("_part", F.coalesce(F.sum("_w").over(before), F.lit(0)).alias("_offset"))
+    local = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    summed = tagged.withColumn("_local", F.coalesce(F.sum(weight).over(local), F.lit(0)))
+    total = (F.col("_offset") + F.col("_local")).cast("bigint")
+    return summed.join(F.broadcast(offsets), "_part").withColumn(name, total).drop("_part", "_local", "_offset")

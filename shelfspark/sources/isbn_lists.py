@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.text import strip_space
+from shelfspark.operators.ordering import with_running_total
 from shelfspark.plans.workspace import ensure_checkpoint_dir
 
 LINE_COLUMNS = ("line_id", "list_name", "line_no", "line")
@@ -37,7 +38,8 @@ def read_list_files(spark: SparkSession, folder: str) -> DataFrame:
     the lines of all earlier splits, in (file, split start) order, plus that
     place.  The scan is checkpointed first so that row ids stay fixed if a task
     is retried.  Only the table of split offsets, one row per split, is
-    ordered as a whole; the lines themselves are never shuffled or sorted.
+    sorted, by a distributed running total; the lines themselves are never
+    shuffled or sorted.
     The planner joins the offsets back by broadcast when their measured size
     allows and by a sort-merge join otherwise.
     """
@@ -50,14 +52,14 @@ def read_list_files(spark: SparkSession, folder: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_mid"),
     ).checkpoint(eager=True)
     splits = tagged.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    in_file = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    in_lists = Window.orderBy("_path", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select(
+    in_lists = with_running_total(splits, [F.col("_path"), F.col("_block")], "_n", "_in_lists")
+    file_start = Window.partitionBy("_path")
+    offsets = in_lists.select(
         "_path",
         "_block",
         "_first",
-        F.coalesce(F.sum("_n").over(in_file), F.lit(0)).alias("_in_file"),
-        F.coalesce(F.sum("_n").over(in_lists), F.lit(0)).alias("_in_lists"),
+        "_in_lists",
+        (F.col("_in_lists") - F.min("_in_lists").over(file_start)).alias("_in_file"),
     )
     root = folder.rstrip("/") + "/"
     place = F.col("_mid") - F.col("_first")
