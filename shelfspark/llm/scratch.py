@@ -1,0 +1,22 @@
+"""Intermediate tables of the training-data operators.
+
+A step whose result several later steps read is written once as Parquet in the
+session's shared workspace.  Later steps read the files, so a lost executor
+costs a re-read and never a recomputation of the whole lineage.
+"""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import DataFrame
+
+from shelfspark.plans.workspace import workspace_path
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new folder of the shared workspace and read back from there."""
+    spark = df.sparkSession
+    path = workspace_path(spark, "scratch", f"{label}-{uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
