@@ -8,13 +8,16 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.llm.boilerplate import drop_boilerplate
 from shelfspark.llm.mixture import mix
+from shelfspark.llm.overlap import similar_texts
 from shelfspark.llm.packing import pack
 from shelfspark.llm.quality import BASE, POLICIES, fails, ledger
+from shelfspark.llm.toxicity import score_toxicity
+from shelfspark.llm.webtext import extract_text
 from shelfspark.llm.words import word_count
 from shelfspark.sources.tables import read_table
 
@@ -46,3 +49,25 @@ def tokenizer_json(name: str = "byte_bpe_50k.json", folder: str | None = None) -
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token pieces placed in sequences of at most 2048 tokens."""
     return pack(read_table(spark, folder, "documents"), tokenizer_json())
+
+
+def extract_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_text(read_table(spark, folder, "pages"))
+
+
+def fold(parts: int) -> Column:
+    """Number from 0 to ``parts - 1`` that a document's id falls on, for held-out tests."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def score_documents_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels outside fold 0 of 5."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    scores = score_toxicity(docs, labels, learn=fold(5) != 0)
+    return scores.select("doc_id", F.coalesce(fold(5) == 0, F.lit(False)).alias("held_out"), "score", "predicted", "evidence")
+
+
+def group_similar_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with the class of texts that their shingles overlap with by 90% or more."""
+    return similar_texts(read_table(spark, folder, "documents"))
