@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.llm.boilerplate import drop_boilerplate
+from shelfspark.llm.ctw import score_texts
 from shelfspark.llm.mixture import mix
 from shelfspark.llm.overlap import similar_texts
 from shelfspark.llm.packing import pack
 from shelfspark.llm.quality import BASE, POLICIES, fails, ledger
-from shelfspark.llm.toxicity import score_toxicity
+from shelfspark.llm.toxicity import nearest_examples, score_toxicity
+from shelfspark.llm.vectors import similar_vectors
 from shelfspark.llm.webtext import extract_text
 from shelfspark.llm.words import word_count
 from shelfspark.sources.tables import read_table
@@ -64,10 +66,22 @@ def fold(parts: int) -> Column:
 def score_documents_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labels outside fold 0 of 5."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    scores = score_toxicity(docs, labels, learn=fold(5) != 0)
+    scores = score_toxicity(docs, nearest_examples(docs, labels, learn=fold(5) != 0))
     return scores.select("doc_id", F.coalesce(fold(5) == 0, F.lit(False)).alias("held_out"), "score", "predicted", "evidence")
 
 
 def group_similar_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with the class of texts that their shingles overlap with by 90% or more."""
     return similar_texts(read_table(spark, folder, "documents"))
+
+
+def score_documents_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document by models learned outside fold 2 of 7."""
+    held_out = F.coalesce(fold(7) == 2, F.lit(False))
+    scores = score_texts(read_table(spark, folder, "documents"), learn=~held_out)
+    return scores.withColumn("held_out", held_out)
+
+
+def group_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings with the number of vectors at a cosine of 0.95 or more, and the group these links make."""
+    return similar_vectors(read_table(spark, folder, "embeddings"))

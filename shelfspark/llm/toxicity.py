@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -139,23 +140,14 @@ def build_index(examples: list[tuple[int, str, int]], marks: list[tuple[str, int
     return index
 
 
-def score_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    learn: Column | None = None,
-    neighbours: int = 15,
-    max_examples: int = 20_000,
-    max_terms: int = 500,
-) -> DataFrame:
-    """``doc_id, score, predicted, evidence`` of every document (see ``SCORES``).
+def nearest_examples(
+    docs: DataFrame, labels: DataFrame, learn: Column | None = None, max_examples: int = 20_000, max_terms: int = 500
+) -> Broadcast:
+    """The index of labelled documents, sent to all executors.
 
-    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic``
-    (1 or 0; NULL is no label); other columns are ignored.  Examples are labelled
-    documents for which ``learn``, a condition on ``doc_id``, holds: all of them, or
-    the ``max_examples`` with the smallest hash of their id.  ``score`` is between 0
-    and 1, and ``predicted`` is 1 from 0.5 on.  A text without any marking term,
-    NULL and empty texts included, gets the toxic share of such examples.
-    Without labels every score is low.  One row per input row.
+    ``labels`` has ``doc_id`` and ``toxic`` (1 or 0; anything else is no label; 1 wins over 0).
+    Examples are the labelled documents for which ``learn``, a condition on
+    ``doc_id``, holds: all of them, or the ``max_examples`` with the smallest hash of their id.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
     known = known.where(learn) if learn is not None else known
@@ -165,21 +157,29 @@ def score_toxicity(
     examples = texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text", "toxic")
     examples = saved(examples, "examples")
     marks = marking_terms(examples, max_terms)
-
     vocabulary = {t for t, _ in marks}
     stems = {t[:_STEM] for t in vocabulary if not t.isalpha()}
 
     def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Examples reduced to their marking terms, so that texts stay out of the driver."""
         for batch in batches:
-            kept = [
-                " ".join(w for w in _LETTERS.findall((x or "").lower()) if w in vocabulary or w[:_STEM] in stems)
-                for x in batch["text"].to_pylist()
-            ]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(kept, pa.string()), batch["toxic"]], names=["doc_id", "text", "toxic"])
+            words = (_LETTERS.findall(x.lower()) for x in batch["text"].to_pylist())
+            kept = [" ".join(w for w in x if w in vocabulary or w[:_STEM] in stems) for x in words]
+            columns = [batch["doc_id"], pa.array(kept, pa.string()), batch["toxic"]]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text", "toxic"])
 
     rows = examples.mapInArrow(short, "doc_id bigint, text string, toxic int").collect()  # at most max_examples
-    index = docs.sparkSession.sparkContext.broadcast(build_index(sorted(map(tuple, rows)), marks))
+    return docs.sparkSession.sparkContext.broadcast(build_index(sorted(map(tuple, rows)), marks))
+
+
+def score_toxicity(docs: DataFrame, index: Broadcast, neighbours: int = 15) -> DataFrame:
+    """``doc_id, score, predicted, evidence`` of every document (see ``SCORES``).
+
+    ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  ``score`` is
+    between 0 and 1, and ``predicted`` is 1 from 0.5 on.  A text without any
+    marking term, NULL and empty texts included, gets the toxic share of such
+    examples.  Without labels every score is low.  One row per input row.
+    """
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -193,3 +193,14 @@ def score_toxicity(
             )
 
     return docs.select("doc_id", "text").mapInArrow(scores, SCORES)
+
+
+def drop_toxic(docs: DataFrame, index: Broadcast, neighbours: int = 15) -> DataFrame:
+    """The rows of ``docs``, all columns kept, whose ``text`` scores below 0.5."""
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = [index.value.score(x.as_py() or "", neighbours)[0] < 0.5 for x in batch["text"]]
+            yield batch.filter(pa.array(keep, pa.bool_()))
+
+    return docs.mapInArrow(clean, docs.schema)
