@@ -2,8 +2,9 @@
 
 Vectors are dealt into shards of bounded size.  Each shard links every vector to
 near and mutually distant neighbours on several levels, of which the upper ones
-hold ever fewer vectors.  Every vector is searched for in every shard: from
-the top level down, a beam of the best vectors found follows their links.
+hold ever fewer vectors.  Every two shards meet once: the vectors of one are
+searched for in the other, and those of a shard in itself.  From the top level
+down, a beam of the best vectors found follows their links.
 Vectors above the threshold are then followed to all others
 above it, so large clusters are found whole.
 
@@ -24,7 +25,7 @@ from shelfspark.llm.graph import components
 from shelfspark.llm.scratch import saved
 
 SHARD_ROWS = 1 << 14
-_QUERY_ROWS = 1 << 13
+_QUERY_ROWS = 1 << 16
 _LINKS = 16
 _FEWER = 16  # each level has one in so many vectors of the level below
 _BATCH = 256
@@ -174,23 +175,27 @@ def _matrix(table: pa.Table) -> np.ndarray:
 
 def _searching(least: float):
     def search(shard: pa.Table, queries: pa.Table) -> pa.Table:
-        """Per query its number of links into the shard; and, with ``to``, links that connect what these connect."""
+        """Numbers of links per vector; and, with ``to``, links that connect what all of them connect."""
         order = np.argsort(shard["key"].to_numpy(), kind="stable")
         exact, keys = _matrix(shard)[order], shard["key"].to_numpy()[order]
         world = SmallWorld(exact)
-        own, wanted = queries["key"].to_numpy(), _matrix(queries)
-        counts, links = [], []
-        for key, query, places in zip(own, wanted, world.search(wanted, least - 1e-4, world.audited_width(least))):
-            near = keys[places[exact[places] @ query >= least]] if len(places) else keys[:0]
+        own, wanted, guests = queries["key"].to_numpy(), _matrix(queries), queries["guest"].to_numpy()
+        counts, links, met = [], [], np.zeros(len(keys), dtype=np.int64)
+        for key, guest, query, places in zip(own, guests, wanted, world.search(wanted, least - 1e-4, world.audited_width(least))):
+            places = places[exact[places] @ query >= least] if len(places) else places
+            if guest:
+                met[places] += 1
+            near = keys[places]
             near = near[near != key]
             counts.append(len(near))
             links.append(np.stack([np.full(len(near), key), near], axis=1))
+        own, counts = np.concatenate([own, keys]), np.concatenate([counts, met]).astype(np.int64)
         tree = _forest(np.concatenate(links))
         some = np.flatnonzero(counts)
         return pa.table(
             {
                 "key": pa.array(np.concatenate([own[some], tree[:, 0]])),
-                "n": pa.array(np.concatenate([np.array(counts, dtype=np.int64)[some], np.zeros(len(tree), dtype=np.int64)])),
+                "n": pa.array(np.concatenate([counts[some], np.zeros(len(tree), dtype=np.int64)])),
                 "to": pa.concat_arrays([pa.nulls(len(some), pa.int64()), pa.array(tree[:, 1])]),
             }
         )
@@ -220,8 +225,15 @@ def similar_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     total = F.coalesce(*[F.when(F.col("length") == k, n) for k, n in sizes.items()], F.lit(1))
     dealt = lambda rows, salt: F.pmod(F.xxhash64("key", F.lit(salt)), parts(rows)).cast("int")
     spread = units.withColumn("total", total)
-    shards = spread.select("length", dealt(SHARD_ROWS, "shard").alias("shard"), "key", "vector", F.explode(F.sequence(F.lit(0), parts(_QUERY_ROWS) - 1)).alias("part"))
-    queries = spread.select("length", dealt(_QUERY_ROWS, "query").alias("part"), "key", "vector", F.explode(F.sequence(F.lit(0), parts(SHARD_ROWS) - 1)).alias("shard"))
+    every_part = F.explode(F.sequence(F.lit(0), parts(_QUERY_ROWS) - 1)).alias("part")
+    shards = spread.select("length", dealt(SHARD_ROWS, "shard").alias("shard"), "key", "vector", every_part)
+    ahead = F.pmod(F.col("shard") - F.col("home"), parts(SHARD_ROWS))  # each two shards meet one way only
+    queries = (
+        spread.withColumns({"home": dealt(SHARD_ROWS, "shard"), "part": dealt(_QUERY_ROWS, "query")})
+        .withColumn("shard", F.explode(F.sequence(F.lit(0), parts(SHARD_ROWS) - 1)))
+        .where((2 * ahead < parts(SHARD_ROWS)) | ((2 * ahead == parts(SHARD_ROWS)) & (F.col("home") < F.col("shard"))))
+        .select("length", "shard", "part", "key", "vector", (F.col("home") != F.col("shard")).alias("guest"))
+    )
     queries = queries.toDF(*queries.columns)
     keys = ("length", "shard", "part")
     found = shards.groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInArrow(_searching(least), "key bigint, n bigint, to bigint")
