@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 _DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
 _JSON_SPACE_CHARS = " \t\n\r"
+END_MARK = "end of the text"
 
 
 @contextmanager
@@ -37,18 +38,23 @@ def last_member_wins(spark: SparkSession) -> Iterator[None]:
 
 
 def looks_like_object(text: Column) -> Column:
-    """True when the text starts with ``{`` and ends with ``}`` (JSON spacing allowed).
-
-    The VARIANT parser stops after the first complete value, so this guard is
-    what rejects text with trailing junk after an object.
-    """
+    """True when the text starts with ``{`` and ends with ``}`` (JSON spacing allowed)."""
     space = F.lit(_JSON_SPACE_CHARS)
     return F.startswith(F.ltrim(text, space), F.lit("{")) & F.endswith(F.rtrim(text, space), F.lit("}"))
 
 
 def parse_object(text: Column) -> Column:
-    """Parse text that holds exactly one JSON object; anything else gives NULL."""
-    return F.when(looks_like_object(text), F.try_parse_json(text))
+    """Parse text that holds exactly one JSON object; anything else gives NULL.
+
+    The VARIANT parser stops after the first complete value.  So the text is
+    parsed as the first element of an array that ends with a mark: only when the
+    mark is the second of two elements was the whole text one value.
+    """
+    whole = F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))
+    elements = F.try_variant_get(F.try_parse_json(F.when(looks_like_object(text), whole)), "$", "array<variant>")
+    ends = lambda e: (F.size(e) == 2) & (F.try_variant_get(F.get(e, 1), "$", "string") == END_MARK)
+    # The lambda reads the parsed elements, so the text is parsed once.
+    return F.get(F.transform(F.array(elements), lambda e: F.when(ends(e), F.get(e, 0))), 0)
 
 
 def value_type(v: Column) -> Column:
@@ -92,6 +98,11 @@ def integer_value(v: Column) -> Column:
     return F.when(value_type(v) == "BIGINT", F.try_variant_get(v, "$", "bigint"))
 
 
+def is_integer(v: Column) -> Column:
+    """True for a JSON integer, also one too large for a BIGINT."""
+    return value_type(v).rlike(r"^(BIGINT|DECIMAL\(\d+,0\))$")
+
+
 def is_true(v: Column) -> Column:
     """True only for the JSON literal ``true`` (not ``"true"`` or ``1``)."""
     return (value_type(v) == "BOOLEAN") & F.coalesce(F.try_variant_get(v, "$", "boolean"), F.lit(False))

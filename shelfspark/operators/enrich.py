@@ -141,8 +141,9 @@ def stale_cache_entries(store: DataFrame, merged: DataFrame) -> DataFrame:
     joined = store.select("isbn", F.col("payload").alias("stored")).join(
         merged.select("isbn", F.col("payload").alias("fresh")), "isbn", "inner"
     )
-    differs = J.canonical_json(F.col("stored")) != J.canonical_json(F.col("fresh"))
-    return joined.filter(differs).select(
+    with J.last_member_wins(store.sparkSession):
+        differing = joined.filter(J.canonical_json(F.col("stored")) != J.canonical_json(F.col("fresh")))
+    return differing.select(
         "isbn", F.col("stored").isNull().alias("stored_null"), F.col("fresh").isNull().alias("fresh_null")
     )
 

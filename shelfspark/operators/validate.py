@@ -36,7 +36,7 @@ def payload_problems(spark: SparkSession, store: DataFrame) -> DataFrame:
             (
                 "pages_not_integer",
                 present("number_of_pages")
-                & ~((J.value_type(m("number_of_pages")) == "BIGINT") | J.is_json_null(m("number_of_pages"))),
+                & ~(J.is_integer(m("number_of_pages")) | J.is_json_null(m("number_of_pages"))),
             ),
         ]
         problems = F.when(
@@ -61,6 +61,5 @@ UNION ALL SELECT isbn, 'last_modified_not_object' FROM parsed WHERE json_type(v,
 UNION ALL SELECT isbn, 'description_bad_type' FROM parsed WHERE json_type(v, '$.description') NOT IN ('VARCHAR', 'OBJECT')
 UNION ALL SELECT isbn, 'pages_not_integer' FROM parsed
     WHERE json_type(v, '$.number_of_pages') <> 'NULL'
-      AND NOT (json_type(v, '$.number_of_pages') IN ('BIGINT', 'UBIGINT')
-               AND TRY_CAST(json_extract_string(v, '$.number_of_pages') AS BIGINT) IS NOT NULL)
+      AND NOT regexp_full_match(json_extract(v, '$.number_of_pages')::VARCHAR, '-?[0-9]+')
 """

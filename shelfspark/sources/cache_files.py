@@ -13,7 +13,7 @@ spreads across files, and the per-ISBN choice is a map-side-combined
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions import json as J
@@ -60,15 +60,37 @@ SELECT isbn, payload FROM imported i
 WHERE NOT EXISTS (SELECT 1 FROM book_cache b WHERE b.isbn = i.isbn)
 """
 
+# Characters above which a file may not fit a VARIANT, or a string in it the parser's default limit.
+_LARGE = 16_000_000
+
+
+def _is_large() -> Column:
+    return F.length("content") > _LARGE
+
+
 def _parsed(files: DataFrame) -> DataFrame:
-    return files.withColumn("_members", J.object_members(J.parse_object(F.col("content"))))
+    return files.where(~_is_large()).withColumn("_members", J.object_members(J.parse_object(F.col("content"))))
+
+
+def _parsed_large(files: DataFrame) -> DataFrame:
+    """Large files with ``_members``, a map to the members' JSON text; NULL unless the content is one object.
+
+    An object with the end mark follows the content, as in :func:`~shelfspark.functions.json.parse_object`.
+    """
+    whole = F.when(
+        J.looks_like_object(F.col("content")), F.concat(F.lit("["), "content", F.lit(f',{{"{J.END_MARK}":null}}]'))
+    )
+    maps = F.from_json(whole, "array<map<string,string>>", {"maxStringLen": str(2**31 - 1)})
+    ends = (F.size("_maps") == 2) & F.map_contains_key(F.get("_maps", 1), J.END_MARK)
+    return files.where(_is_large()).withColumn("_maps", maps).withColumn("_members", F.when(ends, F.get("_maps", 0)))
 
 
 def rejected_cache_files(spark: SparkSession, files: DataFrame) -> DataFrame:
     """``(file_id, file_name)`` of files whose content is not one JSON object."""
     with J.last_member_wins(spark):
-        out = _parsed(files.select("file_id", "file_name", "content")).filter(F.col("_members").isNull())
-        out = out.select("file_id", "file_name")
+        named = files.select("file_id", "file_name", F.coalesce("content", F.lit("")).alias("content"))
+        rejected = [f(named).where("_members IS NULL").select("file_id", "file_name") for f in (_parsed, _parsed_large)]
+        out = rejected[0].union(rejected[1])
     return out
 
 
@@ -79,7 +101,13 @@ def cache_file_entries(spark: SparkSession, files: DataFrame) -> DataFrame:
             "file_id", F.explode("_members").alias("isbn", "value")
         )
         out = members.select("file_id", "isbn", J.json_text(F.col("value")).alias("payload"))
-    return out
+        # Here a member given twice is in the map twice.
+        texts = _parsed_large(files.select("file_id", "content")).select(
+            "file_id", F.posexplode("_members").alias("place", "isbn", "text")
+        )
+        last = texts.groupBy("file_id", "isbn").agg(F.max_by("text", "place").alias("text"))
+        payload = F.coalesce(J.json_text(F.try_parse_json("text")), F.col("text"))
+    return out.union(last.select("file_id", "isbn", payload.alias("payload")))
 
 
 def import_cache_files(spark: SparkSession, files: DataFrame) -> DataFrame:
@@ -95,10 +123,10 @@ def cache_conflicts(spark: SparkSession, files: DataFrame, store: DataFrame) ->
     Sources are the store and each usable file.  Payloads are compared as JSON
     values; a NULL payload is one value of its own.
     """
-    from_files = cache_file_entries(spark, files).select(
-        "isbn", F.lit(False).alias("is_store"), J.canonical_json(F.col("payload")).alias("value")
-    )
-    from_store = store.select("isbn", F.lit(True).alias("is_store"), J.canonical_json(F.col("payload")).alias("value"))
+    with J.last_member_wins(spark):
+        value = J.canonical_json(F.col("payload")).alias("value")
+        from_files = cache_file_entries(spark, files).select("isbn", F.lit(False).alias("is_store"), value)
+        from_store = store.select("isbn", F.lit(True).alias("is_store"), value)
     sources = from_files.unionByName(from_store)
     per_isbn = sources.groupBy("isbn").agg(
         F.count(F.lit(1)).alias("n_sources"),
