@@ -53,33 +53,42 @@ def record_key_of(payload_col: str = "payload"):
 
 
 def merge_details(spark: SparkSession, unwrapped: DataFrame, details: DataFrame) -> DataFrame:
-    """``(isbn, payload)`` for every non-pending looked-up ISBN, completed from its detail."""
-    decisive = decisive_responses(details.select("record_key", *RESPONSE_COLUMNS), "record_key").select(
-        "record_key", F.col("ok").alias("detail_ok"), F.col("body").alias("detail_body")
-    )
+    """``(isbn, payload)`` for every non-pending looked-up ISBN, completed from its detail.
+
+    Each text is parsed once.  Lookups without a record key get a join key of their
+    own that no detail has, so that misses spread over all tasks.
+    """
+    decisive = decisive_responses(details.select("record_key", *RESPONSE_COLUMNS), "record_key")
     with J.last_member_wins(spark):
-        lookups = unwrapped.select("isbn", "payload", *record_key_of())
-        joined = lookups.join(decisive, "record_key", "left")
-        payload_v = J.parse_object(F.col("payload"))
-        detail_v = J.parse_object(F.col("detail_body"))
+        usable = decisive.select(
+            F.concat(F.lit("="), "record_key").alias("_join"),
+            F.col("ok").alias("detail_ok"),
+            J.parse_object(F.col("body")).alias("detail"),
+        )
+        parsed = unwrapped.select("isbn", "payload", J.parse_object(F.col("payload")).alias("_object"))
+        key = J.member(F.col("_object"), "key")
+        named = F.concat(F.lit("="), F.try_variant_get(key, "$", "string"))
+        lookups = parsed.withColumn("has_key", key.isNotNull()).select(
+            "isbn",
+            "has_key",
+            F.when(~F.col("has_key"), F.col("payload")).alias("complete"),
+            F.when(F.col("has_key"), F.col("_object")).alias("incomplete"),
+            F.coalesce(named, F.concat(F.lit("-"), "isbn")).alias("_join"),
+        )
         empty = F.parse_json(F.lit("{}"))
         replaced = F.map_concat(
-            F.map_filter(J.object_members(payload_v), lambda k, _v: ~k.isin("last_modified", "description")),
+            F.map_filter(J.object_members(F.col("incomplete")), lambda k, _v: ~k.isin("last_modified", "description")),
             F.create_map(
                 F.lit("last_modified"),
-                F.coalesce(J.member(detail_v, "last_modified"), empty),
+                F.coalesce(J.member(F.col("detail"), "last_modified"), empty),
                 F.lit("description"),
-                F.coalesce(J.member(detail_v, "description"), empty),
+                F.coalesce(J.member(F.col("detail"), "description"), empty),
             ),
         )
-        merged = (
-            F.when(F.col("payload").isNull(), F.lit(None).cast("string"))
-            .when(~F.col("has_key"), F.col("payload"))
-            .when(F.col("detail_ok") & detail_v.isNotNull(), F.to_json(replaced))
-            .otherwise(F.lit(None).cast("string"))
-        )
-        pending = F.col("payload").isNotNull() & F.col("has_key") & F.col("detail_ok").isNull()
-        out = joined.filter(~pending).select("isbn", merged.alias("payload"))
+        completed = F.when(F.col("has_key") & F.col("detail_ok") & F.col("detail").isNotNull(), F.to_json(replaced))
+        pending = F.col("has_key") & F.col("detail_ok").isNull()
+        out = lookups.join(usable, "_join", "left").filter(~pending)
+        out = out.select("isbn", F.coalesce("complete", completed).alias("payload"))
     return out
 
 

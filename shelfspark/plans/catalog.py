@@ -2,8 +2,9 @@
 
 ``Catalog`` ties the steps together: list keys, the cache store, the saved
 responses, the resolved payloads and the edition table.  The edition table is
-written once per set of inputs and then read by every question, so the JSON
-parsing and key resolution run one time, not once per question.
+written once per state of the input files and then read by every question, so the
+JSON parsing and key resolution run one time, not once per question.  Replaced or
+added input files lead to a new edition table.
 
 Jobs that change tables keep to two rules:
 
@@ -21,12 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.operators import enrich, normalize
-from shelfspark.plans.workspace import fingerprint, is_complete, mark_complete, materialize, path_exists, workspace_path
+from shelfspark.plans.workspace import is_complete, mark_complete, materialize, path_exists, workspace_path
 from shelfspark.sources import responses
 from shelfspark.sources.isbn_lists import ingest_isbn_lists
 from shelfspark.sources.tables import BOOK_CACHE, DETAIL_RESPONSES, ISBN_LINES, LOOKUP_RESPONSES, CatalogTables
 
 STORE_SCHEMA = "isbn string, payload string"
+MATCHED_SCHEMA = "seq bigint, isbn string, in_store boolean, payload string"
 EDITION_SCHEMA = (
     "isbn string, seq bigint, title string, authors array<string>, publishers array<string>, publish_date date, "
     "publish_precision string, number_of_pages bigint, goodreads_ids array<string>, last_modified timestamp_ntz, "
@@ -51,47 +53,37 @@ class AppendOnlyStore:
         """Every entry: the base rows unchanged, then the additions."""
         return self.base.unionByName(self.additions())
 
+    def append(self, entries: DataFrame) -> None:
+        """Append entries for ISBNs that the store does not hold."""
+        entries.select("isbn", "payload").write.mode("append").parquet(self.additions_path)
+
     def add(self, candidates: DataFrame) -> None:
         """Append the candidates whose ISBN the store does not hold yet."""
-        held = self.current().select("isbn")
-        fresh = candidates.select("isbn", "payload").join(held, "isbn", "left_anti")
-        fresh.write.mode("append").parquet(self.additions_path)
-
-
-_CATALOGS: dict[tuple[str, str], "Catalog"] = {}
-
-
-def catalog_for(spark: SparkSession, folder: str) -> "Catalog":
-    """The catalog of ``folder`` for this Spark application, created once and reused."""
-    key = (spark.sparkContext.applicationId, folder)
-    if key not in _CATALOGS or _CATALOGS[key].spark is not spark:
-        _CATALOGS[key] = Catalog(spark, folder)
-    return _CATALOGS[key]
+        self.append(candidates.join(self.current().select("isbn"), "isbn", "left_anti"))
 
 
 class Catalog:
-    """Catalog inputs of one folder and everything derived from them."""
+    """Catalog inputs of one folder, as they are when first read, and everything derived from them."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self.tables = CatalogTables(spark, folder)
-        self._editions: DataFrame | None = None
 
     # --- identities ------------------------------------------------------
 
     @cached_property
     def inputs_id(self) -> str:
-        files = self.tables.input_files(ISBN_LINES, BOOK_CACHE, LOOKUP_RESPONSES, DETAIL_RESPONSES)
-        return fingerprint([self.folder, *files])
+        return self.tables.identity(ISBN_LINES, BOOK_CACHE, LOOKUP_RESPONSES, DETAIL_RESPONSES)
 
     @cached_property
-    def folder_id(self) -> str:
-        return fingerprint([self.folder])
+    def store_id(self) -> str:
+        """Identity of the base store table; what jobs add to a store belongs to its base."""
+        return self.tables.identity(BOOK_CACHE)
 
-    def table(self, name: str) -> str:
-        """Workspace path of a table derived from these inputs."""
-        return workspace_path(self.spark, f"{name}-{self.inputs_id}")
+    def table(self, name: str, *inputs: str) -> str:
+        """Workspace path of a table derived from the named input tables, or from the four of the edition table."""
+        return workspace_path(self.spark, f"{name}-{self.tables.identity(*inputs) if inputs else self.inputs_id}")
 
     # --- keys, store and responses --------------------------------------
 
@@ -107,19 +99,28 @@ class Catalog:
     def merged(self) -> DataFrame:
         return enrich.merge_details(self.spark, self.unwrapped(), self.tables.detail_responses)
 
-    def new_entries(self) -> DataFrame:
-        return enrich.new_store_entries(self.keys(), self.stored(), self.merged())
+    def lookups_of(self, missing: DataFrame) -> DataFrame:
+        """The lookup responses of the given ISBNs; the others are dropped before anything is parsed."""
+        return self.tables.lookup_responses.join(missing.select("isbn"), "isbn", "left_semi")
+
+    def resolved(self, missing: DataFrame) -> DataFrame:
+        """``(isbn, payload)`` for the given ISBNs that are no longer pending."""
+        unwrapped = responses.unwrap_lookups(self.spark, self.lookups_of(missing))
+        return enrich.merge_details(self.spark, unwrapped, self.tables.detail_responses)
+
+    def uncached(self) -> DataFrame:
+        return enrich.find_uncached_keys(self.keys(), self.stored())
 
     def store(self, name: str = "store") -> AppendOnlyStore:
         """The persistent store kept for this folder (base table plus additions)."""
-        path = workspace_path(self.spark, f"{name}-{self.folder_id}", "additions")
+        path = workspace_path(self.spark, f"{name}-{self.store_id}", "additions")
         return AppendOnlyStore(self.spark, self.stored(), path)
 
-    def update_store(self) -> DataFrame:
-        """Add resolved list keys to the store and return the whole store."""
+    def updated_store(self) -> AppendOnlyStore:
+        """The store after adding the list keys it lacks and the responses resolve."""
         store = self.store()
-        store.add(self.new_entries())
-        return store.current()
+        store.append(self.resolved(enrich.find_uncached_keys(self.keys(), store.current())))
+        return store
 
     # --- editions --------------------------------------------------------
 
@@ -128,34 +129,38 @@ class Catalog:
         first = enrich.distinct_keys(self.keys()).select("isbn", F.col("first_seq").alias("seq"))
         return first.join(store.select("isbn", "payload"), "isbn", "inner")
 
-    def resolved_store(self) -> DataFrame:
-        """The store as it would be after an update, computed without writing it."""
-        return enrich.store_after_update(self.stored(), self.new_entries())
-
-    def editions_plan(self, store: DataFrame | None = None) -> DataFrame:
-        store = self.resolved_store() if store is None else store
+    def matched_keys(self) -> DataFrame:
+        """``(seq, isbn, in_store, payload)`` for every distinct list key, written once for these inputs."""
+        first = enrich.distinct_keys(self.keys()).select("isbn", F.col("first_seq").alias("seq"))
+        match = lambda: enrich.resolve_from_store(first, self.stored())
+        return materialize(self.spark, self.table("matched-keys"), match, MATCHED_SCHEMA)
+
+    def editions_plan(self) -> DataFrame:
+        """Editions of all list keys, from the store or, for the keys it lacks, from the responses."""
+        matched = self.matched_keys()
+        missing = matched.where(~F.col("in_store")).select("isbn", "seq")
+        held = matched.where("in_store").select("isbn", "seq", "payload")
+        return normalize.editions_from_payloads(self.spark, held.unionByName(missing.join(self.resolved(missing), "isbn")))
+
+    def editions_of(self, store: DataFrame) -> DataFrame:
+        """Editions of the list keys that ``store`` holds."""
         return normalize.editions_from_payloads(self.spark, self.keyed_payloads(store))
 
     def editions_full(self) -> DataFrame:
         """The edition table with raw publish dates, written once for these inputs."""
-        if self._editions is None:
-            self._editions = materialize(self.spark, self.table("editions"), self.editions_plan, EDITION_SCHEMA)
-        return self._editions
+        return materialize(self.spark, self.table("editions"), self.editions_plan, EDITION_SCHEMA)
 
     def editions(self) -> DataFrame:
         return self.editions_full().select(*normalize.EDITION_COLUMNS)
 
     def upsert_editions(self) -> DataFrame:
         """Keep an edition table current by inserting editions of newly stored keys."""
-        path = workspace_path(self.spark, f"edition-table-{self.folder_id}")
+        path = workspace_path(self.spark, f"edition-table-{self.store_id}")
         data = f"{path}/data"
         if not is_complete(self.spark, path):
-            from_base = self.editions_plan(self.stored())
-            from_base.write.mode("overwrite").parquet(data)
+            self.editions_of(self.stored()).write.mode("overwrite").parquet(data)
             mark_complete(self.spark, path)
-        store = self.store()
-        store.add(self.new_entries())
         existing = self.spark.read.parquet(data)
-        fresh = self.editions_plan(store.additions()).join(existing.select("isbn"), "isbn", "left_anti")
-        fresh.select(*existing.columns).write.mode("append").parquet(data)
+        lacking = self.updated_store().current().join(existing.select("isbn"), "isbn", "left_anti")
+        self.editions_of(lacking).select(*existing.columns).write.mode("append").parquet(data)
         return self.spark.read.parquet(data).select(*normalize.EDITION_COLUMNS)

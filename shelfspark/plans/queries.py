@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.isbn import isbn_form
 from shelfspark.operators import enrich, normalize, questions
-from shelfspark.plans.catalog import catalog_for
+from shelfspark.plans.catalog import Catalog
 from shelfspark.plans.report import answers_report as _answers_report
-from shelfspark.plans.workspace import materialize, workspace_path
+from shelfspark.plans.workspace import fingerprint, materialize, workspace_path
 from shelfspark.sources import cache_files, responses
 from shelfspark.sources.isbn_lists import ingest_isbn_lists as _ingest, keys_from_lines
 from shelfspark.sources.tables import CACHE_FILES, DETAIL_RESPONSES, ISBN_LINES, LOOKUP_RESPONSES, CatalogTables
@@ -25,7 +25,7 @@ from shelfspark.operators.validate import payload_problems
 
 
 def _editions(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog_for(spark, folder).editions()
+    return Catalog(spark, folder).editions()
 
 
 # --- list keys ----------------------------------------------------------------
@@ -58,7 +58,7 @@ def duplicate_keys_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_lookup_responses(spark: SparkSession, folder: str) -> DataFrame:
-    catalog = catalog_for(spark, folder)
+    catalog = Catalog(spark, folder)
     return materialize(
         spark, catalog.table("lookup-log"), lambda: responses.dedup_responses(catalog.tables.lookup_responses)
     )
@@ -73,11 +73,11 @@ def detail_attempts_per_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unwrap_lookups(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog_for(spark, folder).unwrapped()
+    return Catalog(spark, folder).unwrapped()
 
 
 def quarantine_bad_responses(spark: SparkSession, folder: str) -> DataFrame:
-    catalog = catalog_for(spark, folder)
+    catalog = Catalog(spark, folder)
     return materialize(
         spark,
         catalog.table("quarantine"),
@@ -95,44 +95,44 @@ def orphan_detail_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def find_uncached_keys(spark: SparkSession, folder: str) -> DataFrame:
-    catalog = catalog_for(spark, folder)
+    catalog = Catalog(spark, folder)
     return enrich.find_uncached_keys(catalog.keys(), catalog.stored())
 
 
 def resolve_from_store(spark: SparkSession, folder: str) -> DataFrame:
-    catalog = catalog_for(spark, folder)
+    catalog = Catalog(spark, folder)
     return enrich.resolve_from_store(catalog.keys(), catalog.stored())
 
 
 def dedup_editions(spark: SparkSession, folder: str) -> DataFrame:
-    catalog = catalog_for(spark, folder)
-    resolved = enrich.resolve_from_store(catalog.keys(), catalog.stored())
-    return normalize.first_line_per_key(resolved).select("isbn", "seq", "in_store", "payload")
+    catalog = Catalog(spark, folder)
+    return catalog.matched_keys().select("isbn", "seq", "in_store", "payload")
 
 
 def merge_details(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog_for(spark, folder).merged()
+    return Catalog(spark, folder).merged()
 
 
 def update_store(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog_for(spark, folder).update_store()
+    return Catalog(spark, folder).updated_store().current()
 
 
 def fetch_worklist(spark: SparkSession, folder: str) -> DataFrame:
-    catalog = catalog_for(spark, folder)
-    tables = catalog.tables
+    catalog = Catalog(spark, folder)
+    lookups = catalog.lookups_of(catalog.uncached())
+    unwrapped = responses.unwrap_lookups(spark, lookups)
     return enrich.fetch_worklist(
-        spark, catalog.keys(), catalog.stored(), tables.lookup_responses, catalog.unwrapped(), tables.detail_responses
+        spark, catalog.keys(), catalog.stored(), lookups, unwrapped, catalog.tables.detail_responses
     )
 
 
 def resolution_status(spark: SparkSession, folder: str) -> DataFrame:
-    catalog = catalog_for(spark, folder)
-    return enrich.resolution_status(catalog.keys(), catalog.stored(), catalog.merged())
+    catalog = Catalog(spark, folder)
+    return enrich.resolution_status(catalog.keys(), catalog.stored(), catalog.resolved(catalog.uncached()))
 
 
 def stale_cache_entries(spark: SparkSession, folder: str) -> DataFrame:
-    catalog = catalog_for(spark, folder)
+    catalog = Catalog(spark, folder)
     return enrich.stale_cache_entries(catalog.stored(), catalog.merged())
 
 
@@ -141,9 +141,9 @@ def stale_cache_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 def import_cache_files(spark: SparkSession, folder: str) -> DataFrame:
     tables = CatalogTables(spark, folder)
-    catalog = catalog_for(spark, folder)
-    materialize(spark, catalog.table("rejected-cache-files"), lambda: cache_files.rejected_cache_files(spark, tables.cache_files))
-    return materialize(spark, catalog.table("imported-cache"), lambda: cache_files.import_cache_files(spark, tables.cache_files))
+    catalog = Catalog(spark, folder)
+    materialize(spark, catalog.table("rejected-cache-files", CACHE_FILES), lambda: cache_files.rejected_cache_files(spark, tables.cache_files))
+    return materialize(spark, catalog.table("imported-cache", CACHE_FILES), lambda: cache_files.import_cache_files(spark, tables.cache_files))
 
 
 def reject_cache_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,7 +156,7 @@ def cache_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_imported_cache(spark: SparkSession, folder: str) -> DataFrame:
-    catalog = catalog_for(spark, folder)
+    catalog = Catalog(spark, folder)
     store = catalog.store("imported-store")
     store.add(cache_files.import_cache_files(spark, catalog.tables.cache_files))
     return store.current()
@@ -179,7 +179,7 @@ def parse_publish_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    catalog = catalog_for(spark, folder)
+    catalog = Catalog(spark, folder)
     return materialize(spark, catalog.table("payload-problems"), lambda: payload_problems(spark, catalog.stored()))
 
 
@@ -188,26 +188,26 @@ def build_editions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_editions(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog_for(spark, folder).upsert_editions()
+    return Catalog(spark, folder).upsert_editions()
 
 
 def parse_dates_first_format(spark: SparkSession, folder: str) -> DataFrame:
-    full = catalog_for(spark, folder).editions_full()
+    full = Catalog(spark, folder).editions_full()
     return questions.first_format_dates(full).select("isbn", "publish_date", "publish_precision")
 
 
 def catalog_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Update the store, rebuild the edition table from it, write the answers."""
-    catalog = catalog_for(spark, folder)
-    store = catalog.update_store()
-    table = workspace_path(spark, f"refreshed-editions-{catalog.inputs_id}")
-    editions = materialize(spark, table, lambda: catalog.editions_plan(store)).select(*normalize.EDITION_COLUMNS)
+    catalog = Catalog(spark, folder)
+    store = catalog.updated_store().current()
+    table = catalog.table("refreshed-editions")
+    editions = materialize(spark, table, lambda: catalog.editions_of(store)).select(*normalize.EDITION_COLUMNS)
     materialize(spark, f"{table}-answers", lambda: _answers_report(editions))
     return editions
 
 
 def answers_report(spark: SparkSession, folder: str) -> DataFrame:
-    catalog = catalog_for(spark, folder)
+    catalog = Catalog(spark, folder)
     editions = catalog.editions()
     return materialize(spark, catalog.table("answers"), lambda: _answers_report(editions))
 
@@ -296,11 +296,11 @@ def latest_update_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_edition_first_format(spark: SparkSession, folder: str) -> DataFrame:
-    return questions.latest_edition_first_format(catalog_for(spark, folder).editions_full())
+    return questions.latest_edition_first_format(Catalog(spark, folder).editions_full())
 
 
 def top_publish_month_first_format(spark: SparkSession, folder: str) -> DataFrame:
-    return questions.top_publish_month_first_format(catalog_for(spark, folder).editions_full())
+    return questions.top_publish_month_first_format(Catalog(spark, folder).editions_full())
 
 
 def clean_publisher_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -399,34 +399,36 @@ def publisher_yearly_counts(spark: SparkSession, folder: str) -> DataFrame:
 # --- streaming jobs ----------------------------------------------------------------
 
 
-def _stream_home(spark: SparkSession, folder: str, job: str) -> str:
-    return workspace_path(spark, f"{job}-{catalog_for(spark, folder).folder_id}")
+def _stream_home(spark: SparkSession, folder: str, job: str, *inputs: str) -> str:
+    """Where a stream over the named tables keeps its progress and output between sessions."""
+    files = CatalogTables(spark, folder).identity(*inputs, growing=True)
+    return workspace_path(spark, f"{job}-{fingerprint([folder, files])}")
 
 
 def stream_isbn_lists(spark: SparkSession, folder: str) -> DataFrame:
-    home = _stream_home(spark, folder, "stream-isbn-lists")
-    lines = S.stream_table(spark, folder, ISBN_LINES, max_files_per_trigger=1)
+    home = _stream_home(spark, folder, "stream-isbn-lists", ISBN_LINES)
+    lines = S.stream_table(spark, folder, ISBN_LINES)
     return S.stream_isbn_lists(spark, lines, f"{home}/keys", f"{home}/checkpoint")
 
 
 def stream_lookup_outcomes_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    home = _stream_home(spark, folder, "stream-lookup-outcomes")
-    lookups = S.stream_table(spark, folder, LOOKUP_RESPONSES, max_files_per_trigger=1)
+    home = _stream_home(spark, folder, "stream-lookup-outcomes", LOOKUP_RESPONSES)
+    lookups = S.stream_table(spark, folder, LOOKUP_RESPONSES)
     return S.stream_lookup_outcomes_hourly(spark, lookups, f"{home}/hourly", f"{home}/checkpoint")
 
 
 def stream_cache_imports(spark: SparkSession, folder: str) -> DataFrame:
-    home = _stream_home(spark, folder, "stream-cache-imports")
-    files = S.stream_table(spark, folder, CACHE_FILES, max_files_per_trigger=1)
+    home = _stream_home(spark, folder, "stream-cache-imports", CACHE_FILES)
+    files = S.stream_table(spark, folder, CACHE_FILES)
     store = CatalogTables(spark, folder).book_cache
     return S.stream_cache_imports(spark, files, store, f"{home}/state", f"{home}/checkpoint")
 
 
 def stream_store_updates(spark: SparkSession, folder: str) -> DataFrame:
-    home = _stream_home(spark, folder, "stream-store-updates")
-    catalog = catalog_for(spark, folder)
-    lookups = S.stream_table(spark, folder, LOOKUP_RESPONSES, max_files_per_trigger=1)
-    details = S.stream_table(spark, folder, DETAIL_RESPONSES, max_files_per_trigger=1)
+    home = _stream_home(spark, folder, "stream-store-updates", LOOKUP_RESPONSES, DETAIL_RESPONSES)
+    catalog = Catalog(spark, folder)
+    lookups = S.stream_table(spark, folder, LOOKUP_RESPONSES)
+    details = S.stream_table(spark, folder, DETAIL_RESPONSES)
     return S.stream_store_updates(
         spark, lookups, details, catalog.keys(), catalog.stored(), f"{home}/state", f"{home}/checkpoint"
     )

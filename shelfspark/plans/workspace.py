@@ -1,10 +1,12 @@
 """Where the catalog jobs keep the tables they write.
 
-Jobs write their intermediate and output tables under the application's
-checkpoint directory, the shared folder named by ``spark.checkpoint.dir``.
+Jobs write their output tables and stream progress to a workspace inside the
+shared folder named by ``spark.checkpoint.dir``, where the next session finds them.
 That folder must be visible to every executor, so nothing is ever written to
 a machine-local temporary folder on a cluster.  Only a local-mode session
 without a checkpoint directory gets a fresh temporary one, as in tests.
+Spark's own checkpoints, and tables that only one session needs, go to the subfolder
+that Spark adds for each session.
 
 A table is *complete* once its ``_complete`` marker exists.  The marker is
 written after the data, so a job stopped midway leaves an incomplete table
@@ -40,9 +42,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def workspace_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the session's workspace, ``<checkpoint dir>/shelfspark/<parts>``."""
-    root = ensure_checkpoint_dir(spark).rstrip("/")
-    return "/".join([root, "shelfspark", *parts])
+    """A path in the workspace, which all sessions with the same ``spark.checkpoint.dir`` share."""
+    beside_session = ensure_checkpoint_dir(spark).rstrip("/").rsplit("/", 1)[0]
+    root = spark.conf.get("spark.checkpoint.dir", None) or beside_session
+    return "/".join([root.rstrip("/"), "shelfspark", *parts])
+
+
+def session_path(spark: SparkSession, *parts: str) -> str:
+    """A shared path that no other session uses."""
+    return "/".join([ensure_checkpoint_dir(spark).rstrip("/"), "shelfspark", *parts])
 
 
 def fingerprint(values: Iterable[str]) -> str:

@@ -16,8 +16,10 @@ filter pushdown reach the scan.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ISBN_LINES = "isbn_lines"
 LOOKUP_RESPONSES = "lookup_responses"
@@ -78,9 +80,19 @@ class CatalogTables:
     def cache_files(self) -> DataFrame:
         return self.read(CACHE_FILES).select("file_id", "file_name", "content")
 
-    def input_files(self, *names: str) -> list[str]:
-        """Files behind the named tables, as listed by Spark (no data is read)."""
-        files: list[str] = []
+    def identity(self, *names: str, growing: bool = False) -> str:
+        """Digest of the files behind the named tables: their paths, sizes and modification times.
+
+        Spark reduces the file listing to one value and reads no content.  With
+        ``growing``, files inside a table's folder do not count, so the digest stays
+        when such a table gains files and changes when a single-file table is replaced.
+        """
+        listed = []
         for name in names:
-            files.extend(sorted(self.read(name).inputFiles()))
-        return files
+            files = self.spark.read.format("binaryFile").load(table_path(self.folder, name))
+            files = files.where(F.col("path").endswith(f"/{name}.parquet")) if growing else files
+            listed.append(files.select("path", "length", "modificationTime"))
+        state = reduce(DataFrame.union, listed).agg(
+            F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        )
+        return "-".join(str(x) for x in state.first())
