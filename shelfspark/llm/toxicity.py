@@ -71,16 +71,23 @@ class Index:
         """Examples nearest to a vector and their cosines, exactly; ties go to the earlier example."""
         bounds = w @ self.peaks[at]
         order = np.argsort(-bounds, kind="stable")
+        weights = self.weights.reshape(len(self.weights), -1, _BLOCK)
         best, sims = np.empty(0, dtype=np.int64), np.empty(0)
-        for block in order:
-            if bounds[block] <= 0 or (len(sims) == k and bounds[block] < sims[-1]):
+        start, count = 0, 4  # few blocks at first, then more at once: most fall to the bound that the first ones set
+        while start < len(order):
+            some = order[start : start + count]
+            some = some[(bounds[some] > 0) & (bounds[some] >= (sims[-1] if len(sims) == k else 0))]
+            if not len(some):
                 break
-            some = slice(block * _BLOCK, (block + 1) * _BLOCK)
-            cosines = w @ self.weights[at, some]
-            best = np.concatenate([best, np.arange(len(self.ids))[some]])
-            sims = np.concatenate([sims, cosines])
+            cosines = np.tensordot(w, weights[at[:, None], some], 1)
+            best = np.concatenate([best, (some[:, None] * _BLOCK + np.arange(_BLOCK)).ravel()])
+            sims = np.concatenate([sims, cosines.ravel()])
+            if len(sims) > k:
+                near = sims >= np.partition(sims, -k)[-k]
+                best, sims = best[near], sims[near]
             top = np.lexsort((best, -sims))[:k]
             best, sims = best[top], sims[top]
+            start, count = start + count, min(4 * count, 64)
         return best[sims > 0], sims[sims > 0]
 
     def score(self, text: str, k: int) -> tuple[float, list[dict]]:
