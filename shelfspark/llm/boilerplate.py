@@ -3,7 +3,8 @@
 A navigation entry or a cookie notice stands on a large part of one site's
 pages, however rare it is elsewhere.  For each host the number of pages that
 contain a line is divided by the host's pages, and lines above a ratio are cut
-from every page of that host.
+from every page of that host.  Pages with equal texts count as one, so that many
+copies of a document do not make its lines boilerplate.
 
 A host has at most ``lines per page / ratio`` such lines, so they travel as one
 short array of hashes per host, and pages are cleaned in place by array
@@ -29,9 +30,10 @@ def line_key(line: Column) -> Column:
 
 def boilerplate_lines(docs: DataFrame, host: str, ratio: float, min_pages: int) -> DataFrame:
     """Per host with boilerplate: ``_host`` and ``_common``, the keys of its boilerplate lines."""
-    pages = docs.select(F.col(host).alias("_host"), F.col("text").alias("_text"))
-    keys = F.array_distinct(F.transform(F.split("_text", "\n"), line_key))
-    lines = pages.select("_host", F.explode(keys).alias("_line")).where("_line IS NOT NULL")
+    keys = F.array_distinct(F.transform(F.split("text", "\n"), line_key))
+    pages = docs.select(F.col(host).alias("_host"), F.xxhash64("text").alias("_page"), keys.alias("_keys")).distinct()
+    pages = saved(pages.drop("_page"), "pages")
+    lines = pages.select("_host", F.explode("_keys").alias("_line")).where("_line IS NOT NULL")
     on_pages = lines.groupBy("_host", "_line").agg(F.count(F.lit(1)).alias("_pages")).where(F.col("_pages") >= min_pages)
     totals = pages.groupBy(F.col("_host").alias("_site")).agg(F.count(F.lit(1)).alias("_total"))
     common = on_pages.join(totals, F.col("_host").eqNullSafe(F.col("_site"))).where(F.col("_pages") > ratio * F.col("_total"))
@@ -41,9 +43,9 @@ def boilerplate_lines(docs: DataFrame, host: str, ratio: float, min_pages: int)
 def drop_boilerplate(docs: DataFrame, host: str = "source", ratio: float = 0.03, min_pages: int = 5) -> DataFrame:
     """``docs`` with ``text`` cleaned, plus ``n_lines`` and ``n_dropped`` (both INT).
 
-    A line goes when it stands on more than ``ratio`` of its host's pages and on
-    at least ``min_pages`` of them; lines compare without outer white space, and
-    a page counts once per line.  Blank lines stay.  A NULL text stays NULL with
+    A line goes when it stands on more than ``ratio`` of its host's different pages
+    and on at least ``min_pages`` of them; lines compare without outer white space, and
+    a page counts once per line, however many copies it has.  Blank lines stay.  A NULL text stays NULL with
     0 lines; NULL is a host of its own.  A page of boilerplate only becomes the
     empty text.  Other columns pass through unchanged, except that columns
     named ``n_lines`` and ``n_dropped`` are replaced.
