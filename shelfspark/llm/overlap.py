@@ -11,9 +11,10 @@ ranges than two linked sets may differ in tokens, so linked sets agree on all
 tokens of some range, and only sets with an equal block meet at all.  A
 passage that many texts share rarely fills a block.
 
-Links that join no new texts are not looked for: equal sets count as one, each
-set is first compared with the most central one it meets, and sets already
-connected are not compared again.
+Every link between different sets is found.  Equal sets are compared once and
+count as often as they occur.  Since links grow with the square of a group of
+similar texts, tasks return numbers of links, and only as many links as
+connect the same texts.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ from shelfspark.llm.hashing import WordHasher, mix
 from shelfspark.llm.scratch import saved
 
 _WIDTH = 3  # words per shingle
-_GROUP_TOKENS = 1 << 14  # tokens of a group's members
-_GROUP_QUERIES = 1 << 12  # sets compared with a group in one task
+_GROUP_TOKENS = 1 << 18  # tokens of a group's members
+_GROUP_QUERIES = 1 << 10  # sets compared with a group in one task
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -111,128 +112,130 @@ def _sets(docs: DataFrame, percent: int) -> DataFrame:
 
 
 def _tokens(docs: DataFrame) -> DataFrame:
-    """``set_id, size, tokens`` of documents that come with their set's id."""
+    """``set_id, copies, size, tokens`` of documents that come with their set's id and number of copies."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
             found = [shingles(hasher(x.as_py())).view(np.int64) for x in batch["text"]]
-            columns = [batch["set_id"], pa.array([len(x) for x in found], pa.int64()), pa.array(found, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["set_id", "size", "tokens"])
+            sizes, tokens = pa.array([len(x) for x in found], pa.int64()), pa.array(found, pa.list_(pa.int64()))
+            columns = [batch["set_id"], batch["copies"], sizes, tokens]
+            yield pa.RecordBatch.from_arrays(columns, names=["set_id", "copies", "size", "tokens"])
 
-    return docs.select("set_id", "text").mapInArrow(rows, "set_id bigint, size bigint, tokens array<bigint>")
+    kinds = "set_id bigint, copies bigint, size bigint, tokens array<bigint>"
+    return docs.select("set_id", "copies", "text").mapInArrow(rows, kinds)
 
 
-def _several(rows: DataFrame, value: str) -> DataFrame:
-    """``rows`` whose block holds more than one ``value``."""
-    mixed = rows.groupBy("block").agg(F.min(value).alias("_a"), F.max(value).alias("_z")).where("_a <> _z")
+def _several(rows: DataFrame) -> DataFrame:
+    """``rows`` whose block holds more than one set."""
+    mixed = rows.groupBy("block").agg(F.min("set_id").alias("_a"), F.max("set_id").alias("_z")).where("_a <> _z")
     return rows.join(mixed.select("block"), "block")
 
 
-def _central_links(members: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """``anchors`` (the most central set each one meets) and the links found between sets and the centres of their blocks."""
+def _anchors(members: DataFrame) -> DataFrame:
+    """``set_id, anchor``: the most central of the sets that each one meets, itself included."""
     degree = members.groupBy("set_id").agg(F.count(F.lit(1)).alias("degree"))
     ranked = members.join(degree, "set_id")
     centre = ranked.groupBy("block").agg(F.max(F.struct("degree", "set_id")).alias("centre"))
-    met = ranked.join(centre, "block").select("set_id", "centre").distinct()
-    anchors = met.groupBy("set_id").agg(F.max("centre")["set_id"].alias("anchor"))
-    other = sets.select(F.col("set_id").alias("to"), F.col("size").alias("to_size"), F.col("tokens").alias("to_tokens"))
-    pairs = met.select("set_id", F.col("centre.set_id").alias("to")).where("set_id <> to")
-    compared = pairs.join(sets, "set_id").join(other, "to")
-    compared = compared.where(linked(F.least("size", "to_size"), F.col("size"), F.col("to_size"), percent))
-    common = F.size(F.array_intersect("tokens", "to_tokens"))
-    return anchors, compared.where(linked(common, F.col("size"), F.col("to_size"), percent)).select("set_id", "to")
+    return ranked.join(centre, "block").groupBy("set_id").agg(F.max("centre")["set_id"].alias("anchor"))
 
 
 def open_groups(percent: int):
-    """Compares query sets with one group: bounds by the union of its tokens, then its members where the bound allows."""
+    """Compares query sets with one group: bounds by the union of its tokens, then its members where the bound allows.
+
+    Returns numbers of linked documents per set; and, with ``to``, links that connect what all of them connect.
+    """
 
     def compare(queries: pa.Table, members: pa.Table) -> pa.Table:
-        ids, sizes, parts = (members[c].to_numpy() for c in ("set_id", "size", "component"))
+        ids, sizes, copies = (members[c].to_numpy() for c in ("set_id", "size", "copies"))
         lists = members["tokens"].combine_chunks()
         tokens = lists.flatten().to_numpy()
         owner = np.repeat(np.arange(len(ids)), np.diff(lists.offsets.to_numpy()))
         order = np.argsort(tokens, kind="stable")
         tokens, owner = tokens[order], owner[order]
-        smallest = int(sizes.min())
-        links = []
-        for query, size, part, own in zip(*(queries[c].to_pylist() for c in ("set_id", "size", "component")), queries["tokens"]):
+        smallest = int(sizes.min()) if len(ids) else 0
+        part, met = np.arange(len(ids)), np.zeros(len(ids), dtype=np.int64)
+        counts, links = [], []
+        columns = (queries[c].to_pylist() for c in ("set_id", "size", "copies", "guest"))
+        for query, size, times, guest, own in zip(*columns, queries["tokens"]):
             own = np.asarray(own.values)
             low, high = np.searchsorted(tokens, own), np.searchsorted(tokens, own, side="right")
             bound = int(np.count_nonzero(high > low))
-            if not linked(bound, size, max(smallest, bound), percent):
+            if not bound or not linked(bound, size, max(smallest, bound), percent):
                 continue
             hits = np.concatenate([owner[a:b] for a, b in zip(low, high) if b > a])
             common = np.bincount(hits, minlength=len(ids))
-            near = np.flatnonzero(linked(common, size, sizes, percent) & (parts != part))
-            links.extend((query, int(ids[i])) for i in near[np.unique(parts[near], return_index=True)[1]])
-        a, b = zip(*links) if links else ((), ())
-        return pa.table({"set_id": pa.array(a, pa.int64()), "to": pa.array(b, pa.int64())})
+            near = np.flatnonzero(linked(common, size, sizes, percent) & (ids != query))
+            if not len(near):
+                continue
+            counts.append((query, int(copies[near].sum())))
+            if guest:  # sets of the group itself are queries, too, and count their own links
+                met[near] += times
+            parts, first = np.unique(part[near], return_index=True)
+            links.extend((query, int(ids[i])) for i in near[first])
+            if len(parts) > 1:
+                part[np.isin(part, parts)] = parts[0]
+        counts.extend((int(ids[i]), int(met[i])) for i in np.flatnonzero(met))
+        rows = [(a, n, None) for a, n in counts] + [(a, 0, b) for a, b in links]
+        return pa.table({c: pa.array([x[i] for x in rows], pa.int64()) for i, c in enumerate(("set_id", "n", "to"))})
 
     return compare
 
 
-def _group_links(members: DataFrame, anchors: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between sets of different components, found through the token-group matrix.
+def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``set_id, n, to`` of all links between different sets, found through the token-group matrix (see ``open_groups``).
 
-    ``members`` has ``block, set_id, component`` of the sets left to compare.
+    ``members`` has ``block, set_id`` of the sets that meet others.
     """
-    left = sets.join(members.select("set_id", "component").distinct(), "set_id")
-    alone = left.select("set_id", F.explode("tokens").alias("token")).groupBy("token")
-    alone = alone.agg(F.count(F.lit(1)).alias("n"), F.min("set_id").alias("set_id")).where("n = 1")
-    own = alone.groupBy("set_id").agg(F.count(F.lit(1)).alias("own"))
-    shared = F.col("size") - F.coalesce("own", F.lit(0))
-    left = left.join(own, "set_id", "left").where(linked(shared, F.col("size"), shared, percent)).drop("own")
-
-    placed = left.join(anchors, "set_id")
+    placed = sets.join(_anchors(members), "set_id")
     totals = placed.groupBy("anchor").agg(F.ceil(F.sum("size") / _GROUP_TOKENS).alias("parts"))
     group = F.xxhash64("anchor", F.pmod(F.xxhash64("set_id"), F.col("parts")))
     placed = saved(placed.join(totals, "anchor").withColumn("group", group).drop("anchor", "parts"), "groups")
 
-    rows = _several(members.join(placed.select("set_id", "group"), "set_id"), "component")
-    groups = rows.groupBy("block", F.col("group").alias("to_group")).agg(
-        F.min("component").alias("low"), F.max("component").alias("high")
-    )
-    meets = rows.join(groups, "block").where("group <= to_group AND (component <> low OR component <> high)")
-    meets = saved(meets.select("set_id", F.col("to_group").alias("group")).distinct(), "meets")
+    rows = members.join(placed.select("set_id", "group"), "set_id")
+    groups = rows.groupBy("block", F.col("group").alias("to_group")).agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
+    meets = rows.join(groups, "block").where("group <= to_group AND (set_id <> low OR set_id <> high)")
+    guest = (F.col("group") != F.col("to_group")).alias("guest")
+    meets = saved(meets.select("set_id", guest, F.col("to_group").alias("group")).distinct(), "meets")
     shares = meets.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / _GROUP_QUERIES).cast("int").alias("shares"))
     queries = meets.join(shares, "group").withColumn("share", F.pmod(F.xxhash64("set_id"), F.col("shares")).cast("int"))
-    queries = queries.select("set_id", "group", "share").join(placed.drop("group"), "set_id")
+    queries = queries.select("set_id", "guest", "group", "share").join(placed.drop("group"), "set_id")
     copies = placed.join(shares, "group").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).drop("shares")
     # New column identities, as both sides come from the same table.
     queries, copies = queries.toDF(*queries.columns), copies.toDF(*copies.columns)
     both = queries.groupBy("group", "share").cogroup(copies.groupBy("group", "share"))
-    return both.applyInArrow(open_groups(percent), "set_id bigint, to bigint")
+    return both.applyInArrow(open_groups(percent), "set_id bigint, n bigint, to bigint")
 
 
 def similar_texts(docs: DataFrame, percent: int = 90) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` of every document, one row per input row.
+    """``doc_id, n_shingles, n_links, component_id`` of every document, one row per input row.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Words are runs of characters
     other than ASCII white space, A-Z in lower case.  Documents link when
-    their shingle sets have a Jaccard similarity of ``percent`` or more, and
-    ``component_id`` is the smallest ``doc_id`` reachable by links.  A text
+    their shingle sets have a Jaccard similarity of ``percent`` or more.
+    ``n_links`` is the number of other documents that one links with, and ``component_id`` is
+    the smallest ``doc_id`` reachable by links.  A text
     without words, NULL included, has 0 shingles and stays alone.  Sets and shingles compare by 64-bit hashes.
     """
     rows = saved(_sets(docs, percent), "sets")
-    known = saved(
-        rows.where("size > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "distinct-sets"
-    )
-    members = saved(_several(rows.select("set_id", F.explode("blocks").alias("block")), "set_id").distinct(), "blocks")
+    known = rows.where("size > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
+    known = saved(known, "distinct-sets")
+    members = saved(_several(rows.select("set_id", F.explode("blocks").alias("block")).distinct()), "blocks")
     wanted = known.join(members.select("set_id").distinct(), "set_id")
     sets = saved(_tokens(docs.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["set_id"])), "tokens")
+    links = saved(_links(members, sets, percent), "links")
+    found = components(links.where("to IS NOT NULL").select("set_id", "to"))
+    counts = links.where("to IS NULL").groupBy(F.col("set_id").alias("_linked")).agg(F.sum("n").alias("n"))
 
-    anchors, links = _central_links(members, sets, percent)
-    anchors, links = saved(anchors, "anchors"), saved(links, "links")
-    joined = members.join(components(links).withColumnRenamed("node", "set_id"), "set_id", "left")
-    joined = joined.withColumn("component", F.coalesce("component", "set_id"))
-    rest = saved(_several(joined, "component"), "open-blocks")
-    found = components(links.union(_group_links(rest, anchors, sets, percent)))
-
-    named = known.join(found, F.col("set_id") == F.col("node"), "left").select(
-        "set_id", "doc_id", F.coalesce("component", "set_id").alias("component")
-    )
+    named = known.join(found, F.col("set_id") == F.col("node"), "left").join(counts, F.col("set_id") == F.col("_linked"), "left")
+    n_links = F.col("copies") - 1 + F.coalesce("n", F.lit(0))
+    named = named.select("set_id", "doc_id", n_links.alias("n_links"), F.coalesce("component", "set_id").alias("component"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    ids = named.join(smallest, "component").select(F.col("set_id").alias("_set"), "component_id")
+    ids = named.join(smallest, "component").select(F.col("set_id").alias("_set"), "n_links", "component_id")
     full = rows.join(ids, (F.col("set_id") == F.col("_set")) & (F.col("size") > 0), "left")
-    return full.select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    return full.select(
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+    )

@@ -1,9 +1,11 @@
 """Similar texts and vectors against comparison of all pairs, on rows made up for the tests."""
 
 import random
+from collections import Counter
 
 import numpy as np
 
+from shelfspark.llm import overlap
 from shelfspark.llm import vectors as V
 from shelfspark.llm.graph import components
 from shelfspark.llm.overlap import similar_texts
@@ -33,7 +35,8 @@ def test_components_of_chains_and_stars(spark):
     assert found == {**{i: 0 for i in range(1, 41)}, **{i: 100 for i in range(101, 131)}}
 
 
-def test_groups_equal_those_of_all_pairs(docs_of, texts):
+def test_groups_equal_those_of_all_pairs(docs_of, texts, monkeypatch):
+    monkeypatch.setattr(overlap, "_GROUP_TOKENS", 2000)
     random.seed(3)
     rows = [(0, None), (1, ""), (2, "one"), (3, "ONE"), (4, "one two"), (5, "one  two\n")]
     for copies, size in ((25, 12), (40, 60), (30, 300), (5, 2500)):
@@ -46,9 +49,9 @@ def test_groups_equal_those_of_all_pairs(docs_of, texts):
     rows.append((len(rows), rows[-1][1]))
     sets = {i: shingle_set(t) for i, t in rows}
     pairs = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])]
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_texts(docs_of(*rows)).collect()}
-    least = classes(sets, pairs)
-    assert found == {i: (len(sets[i]), least[i]) for i in sets}
+    found = {r.doc_id: (r.n_shingles, r.n_links, r.component_id) for r in similar_texts(docs_of(*rows)).collect()}
+    least, links = classes(sets, pairs), Counter(x for pair in pairs for x in pair)
+    assert found == {i: (len(sets[i]), links[i], least[i]) for i in sets}
     assert similar_texts(docs_of(*rows).limit(0)).count() == 0
 
 
