@@ -34,8 +34,8 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of similar texts, the document with the smallest id."""
-    first = similar_texts(docs).where("doc_id = component_id").select("doc_id").distinct()
+    """Of each group of texts that share 80% of their five-word shingles, the document with the smallest id."""
+    first = similar_texts(docs, percent=80, width=5).where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(first, "doc_id").dropDuplicates(["doc_id"]).select(docs.columns)
 
 

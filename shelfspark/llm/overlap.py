@@ -1,6 +1,6 @@
 """Groups of texts whose word shingles overlap, by an exact similarity join.
 
-Two texts link when the Jaccard similarity of their sets of three-word shingles
+Two texts link when the Jaccard similarity of their sets of word shingles
 reaches a threshold.  The join keeps a token-group matrix: similar sets are put
 into groups, each with the union of its tokens.  How much of a set lies in that
 union bounds its overlap with every member, so only groups that pass the bound
@@ -30,17 +30,16 @@ from shelfspark.llm.graph import components
 from shelfspark.llm.hashing import WordHasher, mix
 from shelfspark.llm.scratch import saved
 
-_WIDTH = 3  # words per shingle
 _GROUP_TOKENS = 1 << 18  # tokens of a group's members
 _GROUP_QUERIES = 1 << 10  # sets compared with a group in one task
 
 
-def shingles(words: np.ndarray) -> np.ndarray:
-    """The sorted set of shingle hashes of a text's word hashes; a shorter text is one shingle."""
+def shingles(words: np.ndarray, width: int) -> np.ndarray:
+    """The sorted set of hashes of each ``width`` words in a row, from a text's word hashes; a shorter text is one shingle."""
     n = len(words)
     if not n:
         return words
-    size = min(n, _WIDTH)
+    size = min(n, width)
     out = np.full(n - size + 1, size, dtype=np.uint64)
     for i in range(size):
         out = mix(out * np.uint64(0xD6E8FEB86659FD93) + words[i : n - size + 1 + i])
@@ -90,7 +89,7 @@ class Blocks:
         return np.concatenate(out)
 
 
-def _sets(docs: DataFrame, percent: int) -> DataFrame:
+def _sets(docs: DataFrame, percent: int, width: int) -> DataFrame:
     """``doc_id, size, set_id, blocks`` of each document; equal sets have equal ids."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +97,7 @@ def _sets(docs: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             sizes, ids, found = [], [], []
             for text in batch["text"]:
-                tokens = shingles(hasher(text.as_py()))
+                tokens = shingles(hasher(text.as_py()), width)
                 sizes.append(len(tokens))
                 ids.append(mix(np.array([np.sum(mix(tokens), dtype=np.uint64)]) + np.uint64(len(tokens)))[0])
                 found.append(blocks(tokens).view(np.int64) if len(tokens) else np.empty(0, dtype=np.int64))
@@ -111,13 +110,13 @@ def _sets(docs: DataFrame, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(rows, "doc_id bigint, size bigint, set_id bigint, blocks array<bigint>")
 
 
-def _tokens(docs: DataFrame) -> DataFrame:
+def _tokens(docs: DataFrame, width: int) -> DataFrame:
     """``set_id, copies, size, tokens`` of documents that come with their set's id and number of copies."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            found = [shingles(hasher(x.as_py())).view(np.int64) for x in batch["text"]]
+            found = [shingles(hasher(x.as_py()), width).view(np.int64) for x in batch["text"]]
             sizes, tokens = pa.array([len(x) for x in found], pa.int64()), pa.array(found, pa.list_(pa.int64()))
             columns = [batch["set_id"], batch["copies"], sizes, tokens]
             yield pa.RecordBatch.from_arrays(columns, names=["set_id", "copies", "size", "tokens"])
@@ -207,22 +206,23 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.applyInArrow(open_groups(percent), "set_id bigint, n bigint, to bigint")
 
 
-def similar_texts(docs: DataFrame, percent: int = 90) -> DataFrame:
+def similar_texts(docs: DataFrame, percent: int = 90, width: int = 3) -> DataFrame:
     """``doc_id, n_shingles, n_links, component_id`` of every document, one row per input row.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Words are runs of characters
     other than ASCII white space, A-Z in lower case.  Documents link when
-    their shingle sets have a Jaccard similarity of ``percent`` or more.
+    their sets of shingles, ``width`` words each, have a Jaccard similarity of ``percent`` or more.
     ``n_links`` is the number of other documents that one links with, and ``component_id`` is
     the smallest ``doc_id`` reachable by links.  A text
     without words, NULL included, has 0 shingles and stays alone.  Sets and shingles compare by 64-bit hashes.
     """
-    rows = saved(_sets(docs, percent), "sets")
+    rows = saved(_sets(docs, percent, width), "sets")
     known = rows.where("size > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
     known = saved(known, "distinct-sets")
     members = saved(_several(rows.select("set_id", F.explode("blocks").alias("block")).distinct()), "blocks")
     wanted = known.join(members.select("set_id").distinct(), "set_id")
-    sets = saved(_tokens(docs.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["set_id"])), "tokens")
+    texts = docs.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["set_id"])
+    sets = saved(_tokens(texts, width), "tokens")
     links = saved(_links(members, sets, percent), "links")
     found = components(links.where("to IS NOT NULL").select("set_id", "to"))
     counts = links.where("to IS NULL").groupBy(F.col("set_id").alias("_linked")).agg(F.sum("n").alias("n"))

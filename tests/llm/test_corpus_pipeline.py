@@ -11,3 +11,10 @@ def test_one_copy_of_a_large_group_stays(spark, docs_of, texts, tmp_path):
         docs = stage(spark, docs, str(tmp_path))
     found = {r.doc_id: r.text for r in docs.collect()}
     assert found == {0: clean, **{100 + i: texts(1000 * (i + 1), 60) for i in range(20)}}
+
+
+def test_copies_with_scattered_changes_count_as_similar(spark, docs_of, texts):
+    words = texts(0, 1000).split()
+    changed = ["new" if i % 50 == 25 else w for i, w in enumerate(words)]  # 82% of the five-word shingles, 89% of the three-word ones
+    docs = docs_of((1, " ".join(words)), (2, " ".join(changed)), (3, texts(5000, 1000)))
+    assert {r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()} == {1, 3}
