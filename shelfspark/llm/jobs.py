@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from shelfspark.llm.boilerplate import drop_boilerplate
 from shelfspark.llm.ctw import score_texts
+from shelfspark.llm.interactions import filter_interactions
 from shelfspark.llm.mixture import mix
 from shelfspark.llm.overlap import similar_texts
 from shelfspark.llm.packing import pack
 from shelfspark.llm.quality import BASE, POLICIES, fails, ledger
+from shelfspark.llm.quantize import quantize
+from shelfspark.llm.secrets import find_secrets
 from shelfspark.llm.toxicity import nearest_examples, score_toxicity
 from shelfspark.llm.vectors import similar_vectors
 from shelfspark.llm.webtext import extract_text
@@ -85,3 +88,19 @@ def score_documents_by_model(spark: SparkSession, folder: str) -> DataFrame:
 def group_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Embeddings with the number of vectors at a cosine of 0.95 or more, and the group these links make."""
     return similar_vectors(read_table(spark, folder, "embeddings"))
+
+
+def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings as four one-byte codes, with their errors and the codebooks' digest."""
+    return quantize(read_table(spark, folder, "embeddings"))
+
+
+def locate_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of credentials in every document; each document is a repository and its source the owner."""
+    found = find_secrets(read_table(spark, folder, "documents"), repository="doc_id", owner="source")
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("strict", 256).alias("base_sha256"), "spans", "live")
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What each quality filter removes in every order of the filters, per source."""
+    return filter_interactions(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
