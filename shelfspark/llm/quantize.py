@@ -27,6 +27,7 @@ from shelfspark.llm.scratch import saved
 from shelfspark.llm.skew import deal, frequent_keys, repeat
 
 _LARGEST = 1 << 24  # integer components end here, so that squared distances fit 64 bits
+_SLICE = 256  # vectors compared at once, which bounds the memory of a task
 _FIRST = 8  # entries evaluated before the others are pruned
 
 
@@ -88,6 +89,11 @@ class Quantizer:
 
     def assign(self, vectors: np.ndarray, distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Entry of every part, one column per position, and each vector's summed squared distance."""
+        slices = [slice(i, i + _SLICE) for i in range(0, max(len(vectors), 1), _SLICE)]
+        found = [self._assign_slice(vectors[s], distances[s]) for s in slices]
+        return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+
+    def _assign_slice(self, vectors: np.ndarray, distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         ends = np.cumsum([len(p) for p in self.pivots])
         columns = zip(self.split(vectors), np.split(distances, ends[:-1], axis=1), self.split(self.entries), self.pivots)
         found = [nearest_entries(*x) for x in columns]
@@ -136,7 +142,7 @@ def _entry_sums(rows: DataFrame, quantizer: Quantizer) -> dict[int, int]:
 
 
 def quantize(
-    vectors: DataFrame, n_parts: int = 4, size: int = 256, rounds: int = 4, scale: int = 1024, n_pivots: int = 4
+    vectors: DataFrame, n_parts: int = 4, size: int = 256, rounds: int = 4, scale: int = 1024, n_pivots: int = 8
 ) -> DataFrame:
     """Codes of all vectors and how well they fit; one row per usable input row.
 
