@@ -52,6 +52,8 @@ MONTH_ABBREVIATIONS = tuple(m[:3] for m in MONTH_NAMES)
 # Precision of each of the seven patterns, in the order they are tried.
 PATTERN_PRECISION = ("day", "day", "day", "month", "month", "month", "year")
 
+_NAMED_MONTH_PATTERNS = (3, 4)
+
 _NAMED = r"^([A-Za-z]+) (?:([0-9]{1,2}), )?([0-9]{4})\z"
 _NUMERIC = r"^([0-9]{4})(?:-([0-9]{2})(?:-([0-9]{2}))?)?\z"
 _LAST_MODIFIED = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
@@ -124,6 +126,15 @@ def first_pattern(candidates: str) -> Column:
     return F.when(pos > 0, (pos - 1).cast("int"))
 
 
+def shared_format(candidates: str) -> Column:
+    """Index of the pattern that this date gives to a whole list of dates; NULL when it gives none.
+
+    A month name with a year is no such format, and neither is text that names no possible date.
+    """
+    index = first_pattern(candidates)
+    return F.when(F.col(f"{candidates}.date").isNotNull() & ~index.isin(*_NAMED_MONTH_PATTERNS), index)
+
+
 def _precision(index: Column) -> Column:
     return F.get(F.array(*[F.lit(p) for p in PATTERN_PRECISION]), index)
 
@@ -179,13 +190,13 @@ def pattern_sql(text: str, only: str | None = None) -> str:
     """DuckDB SQL: index of the first of the seven patterns that matches ``text`` whole.
 
     With ``only`` (an SQL expression giving a pattern index) just that pattern
-    is tried.  NULL when nothing matches.
+    is tried, unless it is NULL.  NULL when nothing matches.
     """
     if only is None:
         tried = [f"WHEN regexp_full_match({text}, '{p}', 'i') THEN {i}" for i, p in enumerate(_PATTERNS_SQL)]
     else:
         tried = [
-            f"WHEN ({only}) = {i} AND regexp_full_match({text}, '{p}', 'i') THEN {i}" for i, p in enumerate(_PATTERNS_SQL)
+            f"WHEN coalesce(({only}), {i}) = {i} AND regexp_full_match({text}, '{p}', 'i') THEN {i}" for i, p in enumerate(_PATTERNS_SQL)
         ]
     return "CASE " + " ".join(tried) + " END"
 
@@ -195,7 +206,7 @@ def parsed_dates_sql(source: str, only: str | None = None) -> str:
 
     Returns every column of ``source`` plus ``publish_date``,
     ``publish_precision`` and ``last_modified``.  With ``only`` (an SQL
-    expression giving a pattern index) dates are read with that pattern alone.
+    expression giving a pattern index) dates are read with that pattern alone, unless it is NULL.
     """
     return rf"""
 WITH stripped AS (

@@ -191,14 +191,16 @@ def latest_update_year(editions: DataFrame) -> DataFrame:
 def first_format_dates(editions: DataFrame) -> DataFrame:
     """``(isbn, seq, title, publish_date, publish_precision)`` with one pattern for all dates.
 
-    The pattern is the first of the seven that matches the raw date of the
-    earliest edition, in list order, whose raw date is not blank.
+    The pattern is the one that gives the first raw date in list order that is not
+    blank.  When that date gives no pattern (see :func:`~shelfspark.functions.dates.shared_format`),
+    every date is parsed by itself.
     """
     candidates = D.with_date_candidates(editions, "publish_date_raw", "_pd")
     with_raw = candidates.filter(F.coalesce(strip_space(F.col("publish_date_raw")) != "", F.lit(False)))
-    first = best_row(with_raw.select("seq", D.first_pattern("_pd").alias("index")), [F.col("seq")], ["index"])
+    first = best_row(with_raw.select("seq", D.shared_format("_pd").alias("index")), [F.col("seq")], ["index"])
     index = first.select("index").scalar()
-    parsed = candidates.withColumn("_parsed", D.parsed_with_pattern("_pd", index))
+    either = F.when(index.isNull(), D.parsed_date("_pd")).otherwise(D.parsed_with_pattern("_pd", index))
+    parsed = candidates.withColumn("_parsed", either)
     return parsed.select(
         "isbn", "seq", "title", F.col("_parsed.date").alias("publish_date"), F.col("_parsed.precision").alias("publish_precision")
     )
@@ -825,7 +827,10 @@ def _on_first_format_dates(body: str) -> str:
     stripped = D.stripped_sql("publish_date_raw")
     return f"""WITH editions AS ({EDITION_ROWS_SQL}),
 first_raw AS (
-    SELECT {D.pattern_sql(stripped)} AS pattern FROM editions WHERE {stripped} <> '' ORDER BY seq LIMIT 1
+    SELECT CASE WHEN publish_date IS NOT NULL AND pattern NOT IN (3, 4) THEN pattern END AS pattern
+    FROM ({D.parsed_dates_sql(f"""(
+        SELECT {D.pattern_sql(stripped)} AS pattern, publish_date_raw, CAST(NULL AS VARCHAR) AS last_modified_raw
+        FROM editions WHERE {stripped} <> '' ORDER BY seq LIMIT 1)""")})
 ),
 first_format AS ({D.parsed_dates_sql(
         "(SELECT isbn, seq, title, publish_date_raw, CAST(NULL AS VARCHAR) AS last_modified_raw FROM editions)",

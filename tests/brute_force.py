@@ -499,15 +499,16 @@ def answers(folder):
     with_raw = sorted((e for e in E if e["publish_date_raw"] is not None and e["publish_date_raw"].strip()), key=lambda e: e["seq"])
     idx = None
     if with_raw:
-        c = date_candidates(with_raw[0]["publish_date_raw"])
-        idx = c[0][0] if c else None
-    ff = []
+        idx = next((i for i, d in date_candidates(with_raw[0]["publish_date_raw"]) if d and i not in (3, 4)), None)
+    ff, precisions = [], []
     for e in E:
-        d = None
+        d, precision = e["publish_date"], e["publish_precision"]
         if idx is not None:
             d = dict(date_candidates(e["publish_date_raw"])).get(idx)
+            precision = PRECISION[idx] if d else None
         ff.append((e, d))
-    out["parse_dates_first_format"] = [(e["isbn"], d, PRECISION[idx] if d else None) for e, d in ff]
+        precisions.append(precision)
+    out["parse_dates_first_format"] = [(e["isbn"], d, p) for (e, d), p in zip(ff, precisions)]
     fd = [(e, d) for e, d in ff if d]
     if fd:
         e, d = min(fd, key=lambda x: (-x[1].toordinal(), x[0]["seq"]))

@@ -80,6 +80,25 @@ def test_first_format_questions(five):
     assert one(questions.top_publish_month_first_format(five)) == ("March", 2)
 
 
+@pytest.mark.parametrize(
+    "first, dates",
+    [
+        ("June 1980", ["1980-06-01", "2011-05-05", "2011-01-01"]),
+        ("n.d.", [None, "2011-05-05", "2011-01-01"]),
+        ("Feb 30, 2001", [None, "2011-05-05", "2011-01-01"]),
+        ("March 1, 1990", ["1990-03-01", "2011-05-05", None]),
+        ("1990", ["1990-01-01", None, "2011-01-01"]),
+        (" ", [None, "2011-05-05", None]),
+    ],
+)
+def test_first_date_gives_the_format_only_if_it_is_a_whole_date(spark, first, dates):
+    rows = [(str(i), i, "t", raw) for i, raw in enumerate([first, "May 5, 2011", "2011"])]
+    editions = spark.createDataFrame(rows, "isbn string, seq bigint, title string, publish_date_raw string")
+    found = questions.first_format_dates(editions).orderBy("seq").collect()
+    assert [r.publish_date and str(r.publish_date) for r in found] == dates
+    assert all((r.publish_date is None) == (r.publish_precision is None) for r in found)
+
+
 def test_editions_of_top_author_are_numbered_in_publication_order(five):
     rows = [tuple(r) for r in questions.editions_of_top_author(five).orderBy("position").collect()]
     assert [(p, i) for p, i, _t, _d in rows] == [(1, "isbn0"), (2, "isbn1"), (3, "isbn2")]

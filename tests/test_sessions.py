@@ -24,7 +24,7 @@ print(Q.update_store(spark, folder).count(), Q.stream_isbn_lists(spark, folder).
 
 def copy_tables(source: str, target: Path) -> str:
     for name in TABLE_SCHEMAS:
-        shutil.copy(f"{source}/{name}.parquet", target / f"{name}.parquet")
+        shutil.copyfile(f"{source}/{name}.parquet", target / f"{name}.parquet")
     return str(target)
 
 
@@ -43,7 +43,7 @@ def test_next_session_goes_on_from_the_stored_state(spark, data_dir, tmp_path):
     lines = folder / "isbn_lines.parquet"
     first = lines.rename(folder / "first")
     lines.mkdir()
-    shutil.copy(first, lines / "part-0.parquet")
+    shutil.copyfile(first, lines / "part-0.parquet")
 
     store, keys = counts_of_new_session(str(folder), shared)
     assert store > spark.read.parquet(str(folder / "book_cache.parquet")).count()
@@ -52,7 +52,7 @@ def test_next_session_goes_on_from_the_stored_state(spark, data_dir, tmp_path):
     assert counts_of_new_session(str(folder), shared) == (store, keys)
     assert set(shared.glob("shelfspark/stream-isbn-lists-*/keys/*.parquet")) == written
 
-    shutil.copy(first, lines / "part-1.parquet")
+    shutil.copyfile(first, lines / "part-1.parquet")
     assert counts_of_new_session(str(folder), shared) == (store, 2 * keys)
 
 
