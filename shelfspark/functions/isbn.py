@@ -41,6 +41,19 @@ def isbn_form(key: Column) -> Column:
     )
 
 
+def isbn13_of(key: Column) -> Column:
+    """The valid ISBN-13 that a key spells, as it stands or as an ISBN-10; NULL for other keys.
+
+    Only ASCII letters and digits count, so hyphens and invisible characters make no difference.
+    """
+    bare = F.regexp_replace(key, "[^A-Za-z0-9]+", "")
+    form = isbn_form(bare)
+    first = F.concat(F.lit("978"), F.substring(bare, 1, 9))
+    total = _weighted_sum(_digit_values(first), lambda i: F.when(i % 2 == 0, F.lit(1)).otherwise(F.lit(3)))
+    longer = F.concat(first, F.pmod(-total, F.lit(10)).cast("string"))
+    return F.when(form == "isbn13", bare).when(form == "isbn10", longer)
+
+
 # DuckDB SQL over the isbn_lines table: every distinct key, its line count and its ISBN form.
 ISBN_FORMS_SQL = r"""
 WITH keys AS (

@@ -22,6 +22,7 @@ from shelfspark.operators.enrich import (
 )
 from shelfspark.operators.normalize import EDITIONS_SQL, FLAT_PAYLOADS_SQL, NON_EMPTY_PAYLOADS_SQL, PUBLISH_DATES_SQL
 from shelfspark.operators.validate import PAYLOAD_PROBLEMS_SQL
+from shelfspark.operators.works import SERIES_GAPS_SQL, SPLIT_TITLES_SQL
 from shelfspark.sources.cache_files import (
     CACHE_CONFLICTS_SQL,
     IMPORTED_CACHE_SQL,
@@ -111,6 +112,10 @@ ORACLE_SQL: dict[str, str] = {
     "approx_publisher_counts": Q.APPROX_PUBLISHER_COUNTS_SQL,
     "top_authors_by_titles": Q.TOP_AUTHORS_BY_TITLES_SQL,
     "publisher_yearly_counts": Q.PUBLISHER_YEARLY_COUNTS_SQL,
+    "split_titles_by_author": SPLIT_TITLES_SQL,
+    "series_gaps": SERIES_GAPS_SQL,
+    "export_cache_files": UPDATED_STORE_SQL,
+    "stream_editions": EDITIONS_SQL,
     "stream_isbn_lists": LIST_KEYS_SQL,
     "stream_lookup_outcomes_hourly": HOURLY_OUTCOMES_SQL,
     "stream_cache_imports": STORE_AFTER_IMPORT_SQL,

@@ -21,19 +21,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.operators import enrich, normalize
-from shelfspark.plans.workspace import is_complete, mark_complete, materialize, path_exists, workspace_path
+from shelfspark.operators import enrich, normalize, recovery
+from shelfspark.plans.workspace import fingerprint, is_complete, mark_complete, materialize, path_exists, saved, workspace_path
 from shelfspark.sources import responses
 from shelfspark.sources.isbn_lists import ingest_isbn_lists
 from shelfspark.sources.tables import BOOK_CACHE, DETAIL_RESPONSES, ISBN_LINES, LOOKUP_RESPONSES, CatalogTables
 
 STORE_SCHEMA = "isbn string, payload string"
 MATCHED_SCHEMA = "seq bigint, isbn string, in_store boolean, payload string"
-EDITION_SCHEMA = (
-    "isbn string, seq bigint, title string, authors array<string>, publishers array<string>, publish_date date, "
-    "publish_precision string, number_of_pages bigint, goodreads_ids array<string>, last_modified timestamp_ntz, "
-    "description string, first_sentence string, publish_date_raw string"
-)
 
 
 class AppendOnlyStore:
@@ -108,6 +103,31 @@ class Catalog:
         unwrapped = responses.unwrap_lookups(self.spark, self.lookups_of(missing))
         return enrich.merge_details(self.spark, unwrapped, self.tables.detail_responses)
 
+    def resolved_until(self, missing: DataFrame, moment: str) -> DataFrame:
+        """As :meth:`resolved`, with the responses fetched before ``moment`` only."""
+        earlier = F.col("fetched_at") < F.lit(moment).cast("timestamp")
+        unwrapped = responses.unwrap_lookups(self.spark, self.lookups_of(missing).where(earlier))
+        return enrich.merge_details(self.spark, unwrapped, self.tables.detail_responses.where(earlier))
+
+    def store_until(self, moment: str) -> DataFrame:
+        """The store after an update at ``moment`` (a timestamp with its zone), as the first session that asks for it saved it.
+
+        Later responses never change what was saved, so another session can start from it.
+        """
+        resolve = lambda: self.stored().unionByName(self.resolved_until(self.uncached(), moment))
+        named = fingerprint([moment])
+        return materialize(self.spark, self.table(f"store-until-{named}", ISBN_LINES, BOOK_CACHE), resolve, STORE_SCHEMA)
+
+    def added_since(self, moment: str) -> DataFrame:
+        """``(isbn, payload)`` that an update with all responses adds to the store saved for ``moment``."""
+        return self.resolved(enrich.find_uncached_keys(self.keys(), self.store_until(moment)))
+
+    def known_equivalents(self, keys: DataFrame) -> DataFrame:
+        """``(isbn, payload)`` of the stored or looked-up ISBNs that spell one of ``keys`` in some way, listed or not."""
+        looked_up = self.tables.lookup_responses.select("isbn").distinct().join(self.stored().select("isbn"), "isbn", "left_anti")
+        stored = self.stored().join(recovery.equivalent_isbns(self.stored(), keys), "isbn", "left_semi")
+        return saved(stored.unionByName(self.resolved(recovery.equivalent_isbns(looked_up, keys))), "known-equivalents")
+
     def uncached(self) -> DataFrame:
         return enrich.find_uncached_keys(self.keys(), self.stored())
 
@@ -148,7 +168,7 @@ class Catalog:
 
     def editions_full(self) -> DataFrame:
         """The edition table with raw publish dates, written once for these inputs."""
-        return materialize(self.spark, self.table("editions"), self.editions_plan, EDITION_SCHEMA)
+        return materialize(self.spark, self.table("editions"), self.editions_plan, normalize.EDITION_SCHEMA)
 
     def editions(self) -> DataFrame:
         return self.editions_full().select(*normalize.EDITION_COLUMNS)

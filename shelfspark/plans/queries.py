@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.isbn import isbn_form
-from shelfspark.operators import enrich, normalize, questions
+from shelfspark.operators import enrich, normalize, questions, recovery, works
 from shelfspark.plans.catalog import Catalog
 from shelfspark.plans.report import answers_report as _answers_report
 from shelfspark.plans.workspace import fingerprint, materialize, workspace_path
-from shelfspark.sources import cache_files, responses
+from shelfspark.sources import cache_export, cache_files, responses
 from shelfspark.sources.isbn_lists import ingest_isbn_lists as _ingest, keys_from_lines
 from shelfspark.sources.tables import CACHE_FILES, DETAIL_RESPONSES, ISBN_LINES, LOOKUP_RESPONSES, CatalogTables
 from shelfspark.streaming import jobs as S
@@ -136,6 +136,23 @@ def stale_cache_entries(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.stale_cache_entries(catalog.stored(), catalog.merged())
 
 
+def store_snapshot_diff(spark: SparkSession, folder: str, moment: str = "2025-01-01 00:00:00 UTC") -> DataFrame:
+    """Entries that an update with all responses adds to the store saved for ``moment``."""
+    return Catalog(spark, folder).added_since(moment)
+
+
+def resolve_equivalent_isbns(spark: SparkSession, folder: str) -> DataFrame:
+    catalog = Catalog(spark, folder)
+    keys = catalog.keys().select("isbn").distinct()
+    return recovery.resolve_equivalent_isbns(keys, catalog.known_equivalents(keys))
+
+
+def recover_failed_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    catalog = Catalog(spark, folder)
+    misses = catalog.updated_store().current().where("payload IS NULL")
+    return recovery.recover_failed_lookups(spark, misses, catalog.tables.lookup_responses, catalog.tables.detail_responses)
+
+
 # --- cache files ----------------------------------------------------------------
 
 
@@ -162,6 +179,16 @@ def merge_imported_cache(spark: SparkSession, folder: str) -> DataFrame:
     return store.current()
 
 
+def export_cache_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the updated store as cache files, list what can't be written, and return what the files hold."""
+    catalog = Catalog(spark, folder)
+    store, path = catalog.updated_store().current(), workspace_path(spark, f"exported-cache-{catalog.store_id}")
+    cache_export.export_cache_files(store, f"{path}/files")
+    cache_export.rejected_entries(store).write.mode("overwrite").parquet(f"{path}/rejected")
+    exported = cache_files.cache_file_entries(spark, cache_export.exported_files(spark, f"{path}/files"))
+    return exported.select("isbn", "payload")
+
+
 # --- normalization --------------------------------------------------------------
 
 
@@ -363,6 +390,14 @@ def edition_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     return questions.edition_word_counts(_editions(spark, folder))
 
 
+def split_titles_by_author(spark: SparkSession, folder: str) -> DataFrame:
+    return works.split_titles_by_author(_editions(spark, folder))
+
+
+def series_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return works.series_gaps(_editions(spark, folder))
+
+
 def longest_words(spark: SparkSession, folder: str) -> DataFrame:
     return questions.longest_words(_editions(spark, folder))
 
@@ -432,3 +467,10 @@ def stream_store_updates(spark: SparkSession, folder: str) -> DataFrame:
     return S.stream_store_updates(
         spark, lookups, details, catalog.keys(), catalog.stored(), f"{home}/state", f"{home}/checkpoint"
     )
+
+
+def stream_editions(spark: SparkSession, folder: str) -> DataFrame:
+    catalog = Catalog(spark, folder)
+    home = _stream_home(spark, folder, f"stream-editions-{catalog.store_id}", ISBN_LINES, LOOKUP_RESPONSES, DETAIL_RESPONSES)
+    arriving = [S.stream_table(spark, folder, name) for name in (ISBN_LINES, LOOKUP_RESPONSES, DETAIL_RESPONSES)]
+    return S.stream_editions(spark, *arriving, catalog.stored(), f"{home}/state", f"{home}/checkpoint")

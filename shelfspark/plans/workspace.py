@@ -18,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 from collections.abc import Callable, Iterable
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -91,3 +92,38 @@ def materialize(spark: SparkSession, table: str, build: Callable[[], DataFrame],
         mark_complete(spark, table)
     reader = spark.read.schema(schema) if schema else spark.read
     return reader.parquet(data)
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new folder of the workspace and read back from there.
+
+    For intermediate results that several later steps read: a lost executor then costs
+    a re-read and not a recomputation of everything before.
+    """
+    spark = df.sparkSession
+    path = workspace_path(spark, "scratch", f"{label}-{uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Lets ``write`` fill a new version of the folder ``path``, which :func:`current_folder` then names.
+
+    Two places take turns, so the version before stays readable until the new one is complete, and a
+    stop midway leaves it in force.
+    """
+    number, _ = _versions(spark, path)[-1]
+    place = f"{path}/{(number + 1) % 2}"
+    write(place)
+    spark.range(number + 1, number + 2).write.mode("overwrite").parquet(f"{place}/{_MARKER}")
+
+
+def current_folder(spark: SparkSession, path: str) -> str | None:
+    """Where the last complete version of the folder ``path`` lies; NULL before the first."""
+    return _versions(spark, path)[-1][1]
+
+
+def _versions(spark: SparkSession, path: str) -> list[tuple[int, str | None]]:
+    places = [f"{path}/{i}" for i in range(2)]
+    complete = [p for p in places if is_complete(spark, p)]
+    return [(-1, None), *sorted((spark.read.parquet(f"{p}/{_MARKER}").first()[0], p) for p in complete)]

@@ -34,10 +34,13 @@ def _order_key() -> Column:
 
 def decisive_responses(responses: DataFrame, key: str) -> DataFrame:
     """The decisive response of every key: ``(key, response_id, fetched_at, ok, body)``."""
-    best = responses.groupBy(key).agg(
-        F.max_by(F.struct("response_id", "fetched_at", "ok", "body"), _order_key()).alias("r")
-    )
-    return best.select(key, "r.response_id", "r.fetched_at", "r.ok", "r.body")
+    return latest(responses.select(key, "response_id", "fetched_at", "ok", "body"), key)
+
+
+def latest(rows: DataFrame, key: str) -> DataFrame:
+    """The row of every key with the greatest ``fetched_at``, then ``response_id``."""
+    others = [c for c in rows.columns if c != key]
+    return rows.groupBy(key).agg(F.max_by(F.struct(*others), _order_key()).alias("r")).select(key, "r.*")
 
 
 def attempts_per_key(responses: DataFrame, key: str) -> DataFrame:
@@ -92,11 +95,17 @@ def unwrap_lookups(spark: SparkSession, lookups: DataFrame) -> DataFrame:
     holds an empty object.
     """
     decisive = decisive_responses(lookups.select("isbn", *RESPONSE_COLUMNS), "isbn")
+    return unwrap_each(spark, decisive).select("isbn", "response_id", "payload")
+
+
+def unwrap_each(spark: SparkSession, lookups: DataFrame) -> DataFrame:
+    """``(isbn, response_id, fetched_at, payload)``: every given lookup response, unwrapped."""
     with J.last_member_wins(spark):
-        classified = _entry_columns(decisive)
+        classified = _entry_columns(lookups)
         out = classified.select(
             "isbn",
             "response_id",
+            "fetched_at",
             F.when(F.col("ok") & (F.col("_entry_kind") == "usable"), F.to_json(F.col("_entry"))).alias("payload"),
         )
     return out

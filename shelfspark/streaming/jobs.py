@@ -8,10 +8,9 @@ checkpoint neither loses nor duplicates anything:
 * hourly lookup outcomes are a stateful aggregation: ``dropDuplicates`` on
   ``response_id`` keeps every response counted once however late or often it
   is redelivered, and the complete result replaces the output each batch;
-* cache imports and response updates land in per-batch partitions written
-  with ``foreachBatch``; a replayed batch overwrites its own partition, and
-  readers resolve each key across partitions (greatest ``file_id``, or the
-  decisive response), so batch order and batch splits do not matter.
+* imported entries, resolved keys and editions are tables with one row per key
+  (:mod:`shelfspark.streaming.keyed_table`).  A batch changes only the keys that it concerns, and the
+  greatest ``file_id`` or the decisive response stands, so batch order and batch splits do not matter.
 
 ``run_until_caught_up`` processes everything available and stops, which is
 how a scheduler would run these jobs periodically; with a processing-time
@@ -20,15 +19,16 @@ trigger the same queries run continuously.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfspark.operators import enrich
-from shelfspark.plans.workspace import path_exists
+from shelfspark.functions import json as J
+from shelfspark.operators import enrich, normalize
 from shelfspark.sources import cache_files, responses
 from shelfspark.sources.isbn_lists import keys_from_lines
 from shelfspark.sources.tables import read_table
+from shelfspark.streaming.keyed_table import KeyedTable
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -51,12 +51,6 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, path: str | N
     handle.awaitTermination()
 
 
-def _partitions(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if path_exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], schema)
-
-
 # --- list keys ----------------------------------------------------------------
 
 
@@ -103,29 +97,108 @@ GROUP BY 1, 2
 
 
 def stream_cache_imports(spark: SparkSession, files: DataFrame, store: DataFrame, state: str, checkpoint: str) -> DataFrame:
-    """Import arriving cache files; return the store with the imported entries it lacked."""
+    """Import arriving cache files; return the store with the imported entries it lacked.
+
+    The greatest file that holds an ISBN gives its payload, in whatever order files arrive.
+    """
+    imported = KeyedTable(spark, f"{state}/imported", "isbn string, payload string, file_id bigint", ("isbn",))
+    rejected = KeyedTable(spark, f"{state}/rejected", "file_id bigint, file_name string", ("file_id",))
 
     def import_batch(batch: DataFrame, batch_id: int) -> None:
-        entries = cache_files.cache_file_entries(spark, batch)
-        entries.write.mode("overwrite").parquet(f"{state}/entries/batch_id={batch_id}")
-        rejected = cache_files.rejected_cache_files(spark, batch)
-        rejected.write.mode("overwrite").parquet(f"{state}/rejected/batch_id={batch_id}")
+        held = imported.before(batch_id).select("isbn", F.col("file_id").alias("held_from"))
+        arrived = cache_files.import_cache_files(spark, batch).join(held, "isbn", "left")
+        imported.apply(batch_id, arrived.where("held_from IS NULL OR held_from < file_id"))
+        rejected.before(batch_id)
+        rejected.apply(batch_id, cache_files.rejected_cache_files(spark, batch))
 
     run_until_caught_up(files.writeStream.foreachBatch(import_batch), checkpoint)
-    entries = _partitions(spark, f"{state}/entries", "file_id bigint, isbn string, payload string")
-    best = entries.groupBy("isbn").agg(F.max_by(F.col("payload"), F.col("file_id")).alias("payload"))
-    return enrich.store_after_update(store, best)
+    return enrich.store_after_update(store, imported.now())
 
 
-# --- store updates from response streams ----------------------------------------
+# --- resolving keys while their list lines and responses arrive -------------------
 
-_RESPONSE_STATE = "kind string, key string, response_id bigint, fetched_at timestamp, http_status int, ok boolean, body string"
 
+_LINE, _LOOKUP, _DETAIL = "line", "lookup", "detail"
+# What is known of a key: the smallest id of its list lines, or its decisive response.  Of two rows, the one
+# with the greater time and number stands; a line counts with its negated id.
+_KNOWN = "kind string, key string, time timestamp, number bigint, ok boolean, text string, record_key string"
+
+
+def line_events(lines: DataFrame) -> DataFrame:
+    """List lines as events of their keys."""
+    keys = keys_from_lines(lines)
+    return _events(keys, _LINE, F.col("isbn"), F.lit(None).cast("timestamp"), -F.col("seq"), F.lit(True), F.lit(None).cast("string"))
+
+
+def lookup_events(lookups: DataFrame) -> DataFrame:
+    return _response_events(lookups, _LOOKUP, "isbn")
 
-def _as_responses(stream: DataFrame, kind: str, key: str) -> DataFrame:
-    return stream.select(
-        F.lit(kind).alias("kind"), F.col(key).alias("key"), *responses.RESPONSE_COLUMNS
-    )
+
+def detail_events(details: DataFrame) -> DataFrame:
+    return _response_events(details, _DETAIL, "record_key")
+
+
+def _response_events(rows: DataFrame, kind: str, key: str) -> DataFrame:
+    return _events(rows, kind, F.col(key), F.col("fetched_at"), F.col("response_id"), F.col("ok"), F.col("body"))
+
+
+def _events(rows: DataFrame, kind: str, *values: Column) -> DataFrame:
+    names = ("key", "time", "number", "ok", "text")
+    return rows.select(F.lit(kind).alias("kind"), *[v.alias(n) for v, n in zip(values, names)])
+
+
+class ArrivingCatalog:
+    """What has arrived for every key, and which ISBNs a batch of events concerns."""
+
+    def __init__(self, spark: SparkSession, state: str):
+        self.spark = spark
+        self.known = KeyedTable(spark, f"{state}/known", _KNOWN, ("kind", "key"))
+
+    def accept(self, batch: DataFrame, batch_id: int) -> None:
+        """Keeps the events that change what is known; copies and late, older responses don't."""
+        order = F.struct("time", "number")
+        best = batch.groupBy("kind", "key").agg(F.max_by(F.struct("time", "number", "ok", "text"), order).alias("e"))
+        best = best.select("kind", "key", "e.*")
+        held = self.known.before(batch_id).select("kind", "key", order.alias("held"))
+        news = best.join(held, ["kind", "key"], "left").where(F.col("held").isNull() | (F.col("held") < order)).drop("held")
+        lookups = news.where(F.col("kind") == _LOOKUP).select(
+            F.col("key").alias("isbn"), F.col("time").alias("fetched_at"), F.col("number").alias("response_id"), "ok", F.col("text").alias("body")
+        )
+        unwrapped = responses.unwrap_each(self.spark, lookups)
+        with J.last_member_wins(self.spark):
+            named = unwrapped.select("*", *enrich.record_key_of())
+        unwrapped = named.select(
+            F.lit(_LOOKUP).alias("kind"), F.col("isbn").alias("key"), F.col("fetched_at").alias("time"),
+            F.col("response_id").alias("number"), F.lit(True).alias("ok"), F.col("payload").alias("text"), "record_key",
+        )
+        others = news.where(F.col("kind") != _LOOKUP).withColumn("record_key", F.lit(None).cast("string"))
+        self.known.apply(batch_id, unwrapped.unionByName(others))
+
+    def _now(self, batch_id: int, kind: str) -> DataFrame:
+        return self.known.at(batch_id).where(F.col("kind") == kind)
+
+    def concerned(self, batch_id: int) -> DataFrame:
+        """``isbn`` of every key whose line, lookup or detail this batch changed."""
+        news = self.known.changed_in(batch_id)
+        own = news.where(F.col("kind") != _DETAIL).select(F.col("key").alias("isbn"))
+        details = news.where(F.col("kind") == _DETAIL).select(F.col("key").alias("record_key"))
+        through_detail = self._now(batch_id, _LOOKUP).join(details, "record_key", "left_semi").select(F.col("key").alias("isbn"))
+        return own.union(through_detail).distinct()
+
+    def resolved(self, isbns: DataFrame, batch_id: int) -> DataFrame:
+        """``(isbn, payload)`` of those of ``isbns`` whose responses have arrived, NULL for a miss."""
+        lookups = self._now(batch_id, _LOOKUP).withColumnRenamed("key", "isbn").join(isbns, "isbn", "left_semi")
+        details = self._now(batch_id, _DETAIL).select(
+            F.col("key").alias("record_key"), F.col("number").alias("response_id"), F.col("time").alias("fetched_at"),
+            F.lit(None).cast("int").alias("http_status"), "ok", F.col("text").alias("body"),
+        )
+        details = details.join(lookups.select("record_key"), "record_key", "left_semi")
+        return enrich.merge_details(self.spark, lookups.select("isbn", F.col("text").alias("payload")), details)
+
+    def listed(self, isbns: DataFrame, batch_id: int) -> DataFrame:
+        """``(isbn, seq)`` of those of ``isbns`` that a list line has named."""
+        lines = self._now(batch_id, _LINE).select(F.col("key").alias("isbn"), (-F.col("number")).alias("seq"))
+        return lines.join(isbns, "isbn", "left_semi")
 
 
 def stream_store_updates(
@@ -139,23 +212,51 @@ def stream_store_updates(
 ) -> DataFrame:
     """Keep the store current while lookup and detail responses stream in.
 
-    Each micro-batch keeps only its decisive response per key; the store is
-    then the store of :func:`enrich.new_store_entries` over the decisive
-    responses of all batches, so redeliveries change nothing and late, older
-    responses lose to newer ones.
+    A table of resolved ISBNs follows the responses: each batch resolves only the ISBNs that
+    its responses concern.  The returned store has the entries of listed keys that ``store`` lacks.
     """
-    arriving = _as_responses(lookups, "lookup", "isbn").unionByName(_as_responses(details, "detail", "record_key"))
+    arriving = ArrivingCatalog(spark, state)
+    entries = KeyedTable(spark, f"{state}/entries", "isbn string, payload string", ("isbn",))
 
-    def keep_decisive(batch: DataFrame, batch_id: int) -> None:
-        best = batch.groupBy("kind", "key").agg(
-            F.max_by(F.struct(*responses.RESPONSE_COLUMNS), F.struct("fetched_at", "response_id")).alias("r")
-        )
-        best.select("kind", "key", "r.*").write.mode("overwrite").parquet(f"{state}/decisive/batch_id={batch_id}")
-
-    run_until_caught_up(arriving.writeStream.foreachBatch(keep_decisive), checkpoint)
-    seen = _partitions(spark, f"{state}/decisive", _RESPONSE_STATE)
-    seen_lookups = seen.filter(F.col("kind") == "lookup").select(F.col("key").alias("isbn"), *responses.RESPONSE_COLUMNS)
-    seen_details = seen.filter(F.col("kind") == "detail").select(F.col("key").alias("record_key"), *responses.RESPONSE_COLUMNS)
-    merged = enrich.merge_details(spark, responses.unwrap_lookups(spark, seen_lookups), seen_details)
-    additions = enrich.new_store_entries(keys, store, merged)
-    return enrich.store_after_update(store, additions)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        arriving.accept(batch, batch_id)
+        entries.before(batch_id)
+        concerned = arriving.concerned(batch_id)
+        entries.apply(batch_id, arriving.resolved(concerned, batch_id), removed=concerned)
+
+    events = lookup_events(lookups).unionByName(detail_events(details))
+    run_until_caught_up(events.writeStream.foreachBatch(update), checkpoint)
+    return enrich.store_after_update(store, enrich.new_store_entries(keys, store, entries.now()))
+
+
+def stream_editions(
+    spark: SparkSession,
+    lines: DataFrame,
+    lookups: DataFrame,
+    details: DataFrame,
+    store: DataFrame,
+    state: str,
+    checkpoint: str,
+) -> DataFrame:
+    """Keep the edition table current while list lines, lookups and details stream in.
+
+    Each batch derives the editions of the keys that it concerns anew, and adds, changes or removes
+    their rows.  ``store`` is static, and its payloads stand whatever the responses say.
+    """
+    arriving = ArrivingCatalog(spark, state)
+    editions = KeyedTable(spark, f"{state}/editions", normalize.EDITION_SCHEMA, ("isbn",))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        arriving.accept(batch, batch_id)
+        editions.before(batch_id)
+        concerned = arriving.concerned(batch_id)
+        listed = arriving.listed(concerned, batch_id)
+        held = listed.join(store.select("isbn", "payload"), "isbn")
+        missing = listed.join(store.select("isbn"), "isbn", "left_anti")
+        fresh = missing.join(arriving.resolved(missing.select("isbn"), batch_id), "isbn")
+        payloads = held.unionByName(fresh).select("isbn", "seq", "payload")
+        editions.apply(batch_id, normalize.editions_from_payloads(spark, payloads), removed=concerned)
+
+    events = line_events(lines).unionByName(lookup_events(lookups)).unionByName(detail_events(details))
+    run_until_caught_up(events.writeStream.foreachBatch(update), checkpoint)
+    return editions.now().select(*normalize.EDITION_COLUMNS)

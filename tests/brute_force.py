@@ -102,18 +102,22 @@ def entry_of(body, isbn):
     return "usable", e
 
 
-def unwrap(folder):
+def responses(folder, name, until=None):
+    return [r for r in read(folder, name) if until is None or r["fetched_at"] < until]
+
+
+def unwrap(folder, until=None):
     out = {}
-    for isbn, r in decisive(read(folder, "lookup_responses"), "isbn").items():
+    for isbn, r in decisive(responses(folder, "lookup_responses", until), "isbn").items():
         kind, e = entry_of(r["body"], isbn)
         out[isbn] = (r["response_id"], json.dumps(e) if (r["ok"] and kind == "usable") else None)
     return out
 
 
-def merged(folder):
-    details = decisive(read(folder, "detail_responses"), "record_key")
+def merged(folder, until=None):
+    details = decisive(responses(folder, "detail_responses", until), "record_key")
     out = {}
-    for isbn, (_rid, payload) in unwrap(folder).items():
+    for isbn, (_rid, payload) in unwrap(folder, until).items():
         if payload is None:
             out[isbn] = None
             continue
@@ -142,6 +146,53 @@ def new_entries(folder):
     return {k: m[k] for k in first_seq(folder) if k not in st and k in m}
 
 
+def snapshot_diff(folder, moment):
+    """Entries that an update with all responses adds to the store as updated at ``moment``."""
+    early, m = merged(folder, moment), merged(folder)
+    first = store(folder) | {k: early[k] for k in first_seq(folder) if k in early and k not in store(folder)}
+    return [(k, m[k]) for k in first_seq(folder) if k not in first and k in m]
+
+
+def isbn_form(k):
+    if re.fullmatch(r"[0-9]{13}", k) and sum(int(c) * (1 if i % 2 == 0 else 3) for i, c in enumerate(k)) % 10 == 0:
+        return "isbn13"
+    if re.fullmatch(r"[0-9]{9}[0-9Xx]", k) and sum((10 if c in "Xx" else int(c)) * (10 - i) for i, c in enumerate(k)) % 11 == 0:
+        return "isbn10"
+    return "invalid"
+
+
+def isbn13(k):
+    bare = "".join(c for c in k if c.isascii() and c.isalnum())
+    if isbn_form(bare) == "isbn10":
+        return next(x for x in (f"978{bare[:9]}{d}" for d in range(10)) if isbn_form(x) == "isbn13")
+    return bare if isbn_form(bare) == "isbn13" else None
+
+
+def equivalents(folder):
+    held = store(folder)
+    known = {k: p for k, p in (merged(folder) | held).items() if p is not None}
+    out = []
+    for k in first_seq(folder):
+        same = sorted(x for x in known if isbn13(k) is not None and isbn13(x) == isbn13(k))
+        source = k if k in known else (same[0] if same else None)
+        out.append((k, isbn13(k), source, known.get(source)))
+    return out
+
+
+def recovered(folder):
+    misses = {k for k, p in (store(folder) | new_entries(folder)).items() if p is None}
+    usable = [r for r in read(folder, "lookup_responses") if r["isbn"] in misses and r["ok"] and entry_of(r["body"], r["isbn"])[0] == "usable"]
+    records = decisive([r for r in read(folder, "detail_responses") if r["ok"] and loads_object(r["body"])], "record_key")
+    out = []
+    for k, r in decisive(usable, "isbn").items():
+        p = entry_of(r["body"], k)[1]
+        if isinstance(p.get("key"), str) and p["key"] in records:
+            body = loads_object(records[p["key"]]["body"])
+            p |= {"last_modified": body.get("last_modified", {}), "description": body.get("description", {})}
+        out.append((k, r["response_id"], json.dumps(p)))
+    return out
+
+
 # --- flattening ------------------------------------------------------------
 
 
@@ -328,6 +379,19 @@ def date_order(e, date="publish_date"):
 # --- questions -------------------------------------------------------------
 
 
+def works_by_author(editions):
+    """Editions with their work, found by merging groups that share a title and an author."""
+    works = []
+    for e in editions:
+        names = {(e["title"], a) for a in e["authors"]}
+        if names:
+            met = [w for w in works if w[0] & names]
+            works = [w for w in works if not w[0] & names]
+            works.append((names.union(*[w[0] for w in met]), [e, *[x for w in met for x in w[1]]]))
+    per_title = Counter(w[1][0]["title"] for w in works)
+    return [(e["isbn"], e["title"], min(x["isbn"] for x in es), len(es), per_title[e["title"]]) for _, es in works for e in es]
+
+
 def answers(folder):
     """Every job's rows, as lists of tuples in the job's column order."""
     E = editions(folder)
@@ -518,6 +582,14 @@ def answers(folder):
     m, n = top(Counter(d.month for _, d in fd))
     out["top_publish_month_first_format"] = [(calendar.month_name[m] if m else None, n)]
 
+    out["split_titles_by_author"] = works_by_author(titled)
+    series = defaultdict(list)
+    for e in titled:
+        m = re.search(r"\(([^()]+), #([0-9]{1,3})\)\Z", title_form(e["title"]))
+        if m and m[1].strip() and int(m[2]):
+            series[m[1].strip()].append(int(m[2]))
+    out["series_gaps"] = [(k, sorted(set(v)), [i for i in range(1, max(v)) if i not in v], len(v)) for k, v in series.items()]
+
     out["build_editions"] = [
         (e["isbn"], e["seq"], e["title"], e["authors"], e["publishers"], e["publish_date"], e["publish_precision"],
          e["number_of_pages"], e["goodreads_ids"], e["last_modified"], e["description"], e["first_sentence"])
@@ -536,14 +608,7 @@ def source_answers(folder):
     out["ingest_isbn_lists"] = [(s, k) for s, k, _ in K]
     n_lines = Counter(k for _, k, _ in K)
 
-    def form(k):
-        if re.fullmatch(r"[0-9]{13}", k) and sum(int(c) * (1 if i % 2 == 0 else 3) for i, c in enumerate(k)) % 10 == 0:
-            return "isbn13"
-        if re.fullmatch(r"[0-9]{9}[0-9Xx]", k) and sum((10 if c in "Xx" else int(c)) * (10 - i) for i, c in enumerate(k)) % 11 == 0:
-            return "isbn10"
-        return "invalid"
-
-    out["validate_isbn_keys"] = [(k, n, form(k)) for k, n in n_lines.items()]
+    out["validate_isbn_keys"] = [(k, n, isbn_form(k)) for k, n in n_lines.items()]
     raws = defaultdict(set)
     seqs = defaultdict(list)
     for s, k, line in K:
@@ -557,6 +622,10 @@ def source_answers(folder):
     out["unwrap_lookups"] = [(k, rid, p) for k, (rid, p) in unwrap(folder).items()]
     added = new_entries(folder)
     out["update_store"] = list(st.items()) + list(added.items())
+    out["export_cache_files"] = [(k, p) for k, p in out["update_store"] if p is None or loads_object(p) is not None]
+    out["store_snapshot_diff"] = snapshot_diff(folder, dt.datetime(2025, 1, 1))
+    out["resolve_equivalent_isbns"] = equivalents(folder)
+    out["recover_failed_lookups"] = recovered(folder)
     lookups = read(folder, "lookup_responses")
     details = read(folder, "detail_responses")
     looked = {r["isbn"] for r in lookups}

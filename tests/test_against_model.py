@@ -23,7 +23,7 @@ EDITION_JOBS = sorted(
         "latest_title", "median_pages_by_title", "top_publish_month_by_title", "publisher_title_counts",
         "title_variants", "publisher_name_variants", "publisher_profile", "author_profile",
         "yearly_publication_counts", "field_coverage", "parse_dates_first_format", "latest_edition_first_format",
-        "top_publish_month_first_format", "build_editions",
+        "top_publish_month_first_format", "build_editions", "split_titles_by_author", "series_gaps",
     ]
 )
 
@@ -34,7 +34,7 @@ SOURCE_JOBS = sorted(
         "stale_cache_entries", "lookup_attempts_per_key", "detail_attempts_per_key", "dedup_lookup_responses",
         "quarantine_bad_responses", "orphan_detail_responses", "flatten_payloads", "drop_empty_records",
         "parse_publish_dates", "validate_payloads", "reject_cache_files", "import_cache_files", "merge_imported_cache",
-        "cache_conflicts",
+        "cache_conflicts", "export_cache_files", "store_snapshot_diff", "resolve_equivalent_isbns", "recover_failed_lookups",
     ]
 )
 
