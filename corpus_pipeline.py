@@ -16,7 +16,7 @@ from shelfspark.llm.jobs import tokenizer_json
 from shelfspark.llm.mixture import mix, repeats
 from shelfspark.llm.overlap import similar_texts
 from shelfspark.llm.packing import pack
-from shelfspark.llm.scratch import saved
+from shelfspark.plans.workspace import saved
 from shelfspark.llm.toxicity import drop_toxic, nearest_examples
 from shelfspark.llm.words import word_count
 from shelfspark.sources.tables import read_table
@@ -27,24 +27,43 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     return drop_toxic(docs, nearest_examples(docs, read_table(spark, folder, "labels")))
 
 
+def _with_row(docs: DataFrame, *columns: str) -> DataFrame:
+    """``row``, a number of its own for every row of the stored table ``docs``, ``columns``, and the whole row as ``document``."""
+    return docs.select(F.monotonically_increasing_id().alias("row"), *columns, F.struct(*docs.columns).alias("document"))
+
+
 def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines common on their source; ``n_chars`` follows the text."""
-    clean = drop_boilerplate(docs)
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    clean = drop_boilerplate(_with_row(docs, "source", "text"))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
+    return clean.select(*[new.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of texts that share 80% of their five-word shingles, the document with the smallest id."""
-    first = similar_texts(docs, percent=80, width=5).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Of each group of texts that share 80% of their five-word shingles, the document with the smallest id.
+
+    Ids need not identify a document: different texts with the same id, or without one, count
+    as different documents.  A NULL id comes last.
+    """
+    rows = _with_row(docs, "doc_id", "text")
+    groups = similar_texts(rows.select(F.col("row").alias("doc_id"), "text"), percent=80, width=5)
+    ids = rows.select("row", "doc_id").join(groups.select(F.col("doc_id").alias("row"), "component_id"), "row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = saved(ids.groupBy("component_id").agg(F.min(order)["row"].alias("row")).select("row"), "first-of-groups")
+    return rows.join(first, "row", "left_semi").select("document.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix of their sources takes them: not at all, once or twice."""
-    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    """Documents as often as the mix of their sources takes them: not at all, once or twice.
+
+    The choice follows from ids and texts alone, so it is the same in every run; rows equal in both are taken equally often.
+    """
+    key = F.xxhash64("doc_id", "text")
+    sizes = docs.select(key.alias("doc_id"), "source", word_count(F.col("text")).alias("size"))
     taken = mix(sizes, weights=(3, 1, 2), share=1.5)
-    times = taken.groupBy("doc_id").agg(F.max(repeats(F.col("taken"), F.col("size"))).alias("_times")).where("_times > 0")
-    return docs.join(times, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
+    times = taken.groupBy(F.col("doc_id").alias("key")).agg(F.max(repeats(F.col("taken"), F.col("size"))).alias("times"))
+    rows = docs.select(key.alias("key"), F.struct(*docs.columns).alias("document")).join(times.where("times > 0"), "key")
+    return rows.select("document", F.explode(F.sequence(F.lit(1), "times"))).select("document.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

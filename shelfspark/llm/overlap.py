@@ -6,10 +6,10 @@ into groups, each with the union of its tokens.  How much of a set lies in that
 union bounds its overlap with every member, so only groups that pass the bound
 are opened and their members compared.
 
-Which groups a set meets follows from blocks.  The hash range is cut into more
-ranges than two linked sets may differ in tokens, so linked sets agree on all
-tokens of some range, and only sets with an equal block meet at all.  A
-passage that many texts share rarely fills a block.
+Linked sets differ in few tokens.  So in any common order of the tokens, the first token that both have
+stands near the start of both, and only that part of a set, its *probe*, has to meet the matrix.
+Tokens that many texts share come last in the order, so a common passage
+brings nobody together.  Their list needs no exact counts, because every order finds all links.
 
 Every link between different sets is found.  Equal sets are compared once and
 count as often as they occur.  Since links grow with the square of a group of
@@ -26,12 +26,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.llm.graph import components
+from shelfspark.operators.graph import components
 from shelfspark.llm.hashing import WordHasher, mix
-from shelfspark.llm.scratch import saved
+from shelfspark.plans.workspace import saved
 
 _GROUP_TOKENS = 1 << 18  # tokens of a group's members
 _GROUP_QUERIES = 1 << 10  # sets compared with a group in one task
+_REPEATS = 4  # texts of one batch that make a token a candidate for the common ones
+_COMMON = 50  # texts, at least, that share a common token
+_MOST_COMMON = 1 << 18  # bound on the number of common tokens, which every task gets
+_SET_COLUMNS = ["doc_id", "text_id", "size", "set_id", "probe"]
 
 
 def shingles(words: np.ndarray, width: int) -> np.ndarray:
@@ -51,63 +55,56 @@ def linked(common: int | Column, a: int | Column, b: int | Column, percent: int)
     return 100 * common >= percent * (a + b - common)
 
 
-class Blocks:
-    """Hashes of the blocks of a set, such that linked sets have at least one in common.
+def set_hash(tokens: np.ndarray) -> np.uint64:
+    """Identity of a set of tokens."""
+    return mix(np.array([np.sum(mix(tokens), dtype=np.uint64)]) + np.uint64(len(tokens)))[0]
 
-    Sizes fall into classes.  Sets of a class differ from linked ones up to
-    its largest size in at most ``k`` tokens, and are cut into ``k + 1`` ranges.  A set also
-    takes part in the next class when a linked set can be that large.  Empty
-    ranges say nothing; a set with too few others adds its smallest tokens, of which linked sets share one.
+
+def probe(tokens: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
+    """The first tokens of a set, those in ``common`` (sorted) last; linked sets share one of theirs."""
+    size = len(tokens) - -(-len(tokens) * percent // 100) + 1
+    if not len(common):
+        return tokens[:size]
+    is_common = common[np.minimum(np.searchsorted(common, tokens), len(common) - 1)] == tokens
+    return np.concatenate([tokens[~is_common], tokens[is_common]])[:size]
+
+
+def common_tokens(docs: DataFrame, width: int) -> np.ndarray:
+    """Sorted tokens that stand in many texts, at most ``_MOST_COMMON`` of them.
+
+    Every task reports the tokens that repeat within a batch of its texts.
     """
 
-    def __init__(self, percent: int):
-        self.percent = percent
-        self.tops = [1]
-        while self.tops[-1] < 1 << 40:
-            self.tops.append(max(self.tops[-1] + 1, self.tops[-1] * 3 // 2))
-
-    def differing(self, a: int, b: int) -> int:
-        return (a + b) * (100 - self.percent) // (100 + self.percent)
-
-    def __call__(self, tokens: np.ndarray) -> np.ndarray:
-        n = len(tokens)
-        largest = n * 100 // self.percent
-        first, last = np.searchsorted(self.tops, [n, largest])
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(tokens))])
-        out = []
-        for rank in range(first, last + 1):
-            top = self.tops[rank]
-            count = self.differing(top, top) + 1
-            step = (1 << 64) // count
-            edges = np.searchsorted(tokens, np.array([i * step for i in range(1, count)], dtype=np.uint64))
-            edges = np.concatenate([[0], edges, [n]])
-            full = np.flatnonzero(np.diff(edges))
-            blocks = sums[edges[full + 1]] - sums[edges[full]]
-            out.append(mix(blocks + (full.astype(np.uint64) << np.uint64(8)) + np.uint64(rank)))
-            if len(full) <= self.differing(n, min(top, largest)):
-                out.append(mix(tokens[: n - -(-n * self.percent // 100) + 1] + np.uint64(rank)))
-        return np.concatenate(out)
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in batches:
+            sets = [shingles(hasher(x.as_py()), width) for x in batch["text"]]
+            tokens, n = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.empty(0, np.uint64), np.empty(0, int))
+            often = n >= _REPEATS
+            yield pa.RecordBatch.from_arrays([pa.array(tokens[often].view(np.int64)), pa.array(n[often])], names=["token", "n"])
+
+    counts = docs.select("text").mapInArrow(repeated, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
+    counts = saved(counts, "repeated-tokens")
+    least = max(_COMMON, counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] // _MOST_COMMON)
+    found = counts.where(F.col("n") > least).select("token").toArrow()["token"]
+    return np.sort(found.to_numpy().view(np.uint64))
 
 
 def _sets(docs: DataFrame, percent: int, width: int) -> DataFrame:
-    """``doc_id, size, set_id, blocks`` of each document; equal sets have equal ids."""
+    """``doc_id, text_id, size, set_id, probe`` of each document; equal sets have equal ids."""
+    common = common_tokens(docs, width)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, blocks = WordHasher(), Blocks(percent)
+        hasher = WordHasher()
         for batch in batches:
-            sizes, ids, found = [], [], []
-            for text in batch["text"]:
-                tokens = shingles(hasher(text.as_py()), width)
-                sizes.append(len(tokens))
-                ids.append(mix(np.array([np.sum(mix(tokens), dtype=np.uint64)]) + np.uint64(len(tokens)))[0])
-                found.append(blocks(tokens).view(np.int64) if len(tokens) else np.empty(0, dtype=np.int64))
-            offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found) if found else []).cast(pa.int64()))
-            ids = np.array(ids, dtype=np.uint64).view(np.int64)
-            columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(ids), lists]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "size", "set_id", "blocks"])
+            sets = [shingles(hasher(x.as_py()), width) for x in batch["text"]]
+            ids = np.array([set_hash(x) for x in sets], dtype=np.uint64).view(np.int64)
+            probes = [probe(x, common, percent).view(np.int64) if len(x) else x.view(np.int64) for x in sets]
+            columns = [batch["doc_id"], batch["text_id"], pa.array([len(x) for x in sets], pa.int64()), pa.array(ids)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(probes, pa.list_(pa.int64()))], names=_SET_COLUMNS)
 
-    return docs.select("doc_id", "text").mapInArrow(rows, "doc_id bigint, size bigint, set_id bigint, blocks array<bigint>")
+    kinds = "doc_id bigint, text_id bigint, size bigint, set_id bigint, probe array<bigint>"
+    return docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text").mapInArrow(rows, kinds)
 
 
 def _tokens(docs: DataFrame, width: int) -> DataFrame:
@@ -126,17 +123,17 @@ def _tokens(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _several(rows: DataFrame) -> DataFrame:
-    """``rows`` whose block holds more than one set."""
-    mixed = rows.groupBy("block").agg(F.min("set_id").alias("_a"), F.max("set_id").alias("_z")).where("_a <> _z")
-    return rows.join(mixed.select("block"), "block")
+    """``rows`` whose token stands in more than one set."""
+    mixed = rows.groupBy("token").agg(F.min("set_id").alias("_a"), F.max("set_id").alias("_z")).where("_a <> _z")
+    return rows.join(mixed.select("token"), "token")
 
 
 def _anchors(members: DataFrame) -> DataFrame:
     """``set_id, anchor``: the most central of the sets that each one meets, itself included."""
     degree = members.groupBy("set_id").agg(F.count(F.lit(1)).alias("degree"))
     ranked = members.join(degree, "set_id")
-    centre = ranked.groupBy("block").agg(F.max(F.struct("degree", "set_id")).alias("centre"))
-    return ranked.join(centre, "block").groupBy("set_id").agg(F.max("centre")["set_id"].alias("anchor"))
+    centre = ranked.groupBy("token").agg(F.max(F.struct("degree", "set_id")).alias("centre"))
+    return ranked.join(centre, "token").groupBy("set_id").agg(F.max("centre")["set_id"].alias("anchor"))
 
 
 def open_groups(percent: int):
@@ -184,7 +181,7 @@ def open_groups(percent: int):
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``set_id, n, to`` of all links between different sets, found through the token-group matrix (see ``open_groups``).
 
-    ``members`` has ``block, set_id`` of the sets that meet others.
+    ``members`` has ``token, set_id`` of the probe tokens that sets have in common.
     """
     placed = sets.join(_anchors(members), "set_id")
     totals = placed.groupBy("anchor").agg(F.ceil(F.sum("size") / _GROUP_TOKENS).alias("parts"))
@@ -192,8 +189,9 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     placed = saved(placed.join(totals, "anchor").withColumn("group", group).drop("anchor", "parts"), "groups")
 
     rows = members.join(placed.select("set_id", "group"), "set_id")
-    groups = rows.groupBy("block", F.col("group").alias("to_group")).agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-    meets = rows.join(groups, "block").where("group <= to_group AND (set_id <> low OR set_id <> high)")
+    # The matrix: which tokens each group's members bring along.
+    matrix = rows.groupBy("token", F.col("group").alias("to_group")).agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
+    meets = rows.join(matrix, "token").where("group <= to_group AND (set_id <> low OR set_id <> high)")
     guest = (F.col("group") != F.col("to_group")).alias("guest")
     meets = saved(meets.select("set_id", guest, F.col("to_group").alias("group")).distinct(), "meets")
     shares = meets.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / _GROUP_QUERIES).cast("int").alias("shares"))
@@ -214,14 +212,21 @@ def similar_texts(docs: DataFrame, percent: int = 90, width: int = 3) -> DataFra
     their sets of shingles, ``width`` words each, have a Jaccard similarity of ``percent`` or more.
     ``n_links`` is the number of other documents that one links with, and ``component_id`` is
     the smallest ``doc_id`` reachable by links.  A text
-    without words, NULL included, has 0 shingles and stays alone.  Sets and shingles compare by 64-bit hashes.
+    without words, NULL included, has 0 shingles and stays alone.  Different texts may share a ``doc_id`` or have none;
+    a class without any id has the component NULL.  Sets and shingles compare by 64-bit hashes.
     """
     rows = saved(_sets(docs, percent, width), "sets")
-    known = rows.where("size > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
+    known = rows.where("size > 0").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.min(F.struct("doc_id", "text_id")).alias("_text"), F.count(F.lit(1)).alias("copies")
+    )
     known = saved(known, "distinct-sets")
-    members = saved(_several(rows.select("set_id", F.explode("blocks").alias("block")).distinct()), "blocks")
-    wanted = known.join(members.select("set_id").distinct(), "set_id")
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["set_id"])
+    members = saved(_several(rows.select("set_id", F.explode("probe").alias("token"))).distinct(), "shared-tokens")
+    wanted = known.join(members.select("set_id").distinct(), "set_id").select("set_id", "copies", F.col("_text.*")).toDF(
+        "set_id", "copies", "_doc_id", "_text_id"
+    )
+    # A set's text is found by its id and its hash, as ids may be NULL or stand for several texts.
+    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_id"))
+    texts = docs.select("doc_id", "text").join(wanted, same).dropDuplicates(["set_id"])
     sets = saved(_tokens(texts, width), "tokens")
     links = saved(_links(members, sets, percent), "links")
     found = components(links.where("to IS NOT NULL").select("set_id", "to"))
