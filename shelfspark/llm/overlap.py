@@ -2,9 +2,9 @@
 
 Two texts link when the Jaccard similarity of their sets of word shingles
 reaches a threshold.  The join keeps a token-group matrix: similar sets are put
-into groups, each with the union of its tokens.  How much of a set lies in that
+into groups, each with the union of its tokens, kept as a bit map.  How much of a set lies in that
 union bounds its overlap with every member, so only groups that pass the bound
-are opened and their members compared.
+are opened: only then do the tokens of the sets in question travel.
 
 Linked sets differ in few tokens.  So in any common order of the tokens, the first token that both have
 stands near the start of both, and only that part of a set, its *probe*, has to meet the matrix.
@@ -30,12 +30,12 @@ from shelfspark.operators.graph import components
 from shelfspark.llm.hashing import WordHasher, mix
 from shelfspark.plans.workspace import saved
 
-_GROUP_TOKENS = 1 << 18  # tokens of a group's members
-_GROUP_QUERIES = 1 << 10  # sets compared with a group in one task
+_GROUP_TOKENS = 1 << 17  # tokens of a group's members
+_GROUP_QUERIES = 1 << 9  # sets compared with a group in one task
 _REPEATS = 4  # texts of one batch that make a token a candidate for the common ones
 _COMMON = 50  # texts, at least, that share a common token
 _MOST_COMMON = 1 << 18  # bound on the number of common tokens, which every task gets
-_SET_COLUMNS = ["doc_id", "text_id", "size", "set_id", "probe"]
+_SET_COLUMNS = ["doc_id", "text_id", "size", "set_id", "probe", "sketch"]
 
 
 def shingles(words: np.ndarray, width: int) -> np.ndarray:
@@ -91,7 +91,7 @@ def common_tokens(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def _sets(docs: DataFrame, percent: int, width: int) -> DataFrame:
-    """``doc_id, text_id, size, set_id, probe`` of each document; equal sets have equal ids."""
+    """``doc_id, text_id, size, set_id, probe, sketch`` of each document; equal sets have equal ids."""
     common = common_tokens(docs, width)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,9 +101,10 @@ def _sets(docs: DataFrame, percent: int, width: int) -> DataFrame:
             ids = np.array([set_hash(x) for x in sets], dtype=np.uint64).view(np.int64)
             probes = [probe(x, common, percent).view(np.int64) if len(x) else x.view(np.int64) for x in sets]
             columns = [batch["doc_id"], batch["text_id"], pa.array([len(x) for x in sets], pa.int64()), pa.array(ids)]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(probes, pa.list_(pa.int64()))], names=_SET_COLUMNS)
+            columns += [pa.array(probes, pa.list_(pa.int64())), pa.array([sketch(x) for x in sets], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=_SET_COLUMNS)
 
-    kinds = "doc_id bigint, text_id bigint, size bigint, set_id bigint, probe array<bigint>"
+    kinds = "doc_id bigint, text_id bigint, size bigint, set_id bigint, probe array<bigint>, sketch binary"
     return docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text").mapInArrow(rows, kinds)
 
 
@@ -136,8 +137,66 @@ def _anchors(members: DataFrame) -> DataFrame:
     return ranked.join(centre, "token").groupBy("set_id").agg(F.max("centre")["set_id"].alias("anchor"))
 
 
+def sketch(tokens: np.ndarray) -> bytes:
+    """A bit map of a set's tokens, with two bits or more per token."""
+    bits = max(64, 1 << (2 * len(tokens) - 1).bit_length())
+    found = np.zeros(bits, dtype=np.uint8)
+    found[tokens & np.uint64(bits - 1)] = 1
+    return np.packbits(found, bitorder="little").tobytes()
+
+
+def _folded(maps: np.ndarray, words: int) -> np.ndarray:
+    """Bit maps, one per row, as the shorter ones that the same tokens give."""
+    while maps.shape[1] > words:
+        half = maps.shape[1] // 2
+        maps = maps[:, :half] | maps[:, half:]
+    return maps
+
+
+def _by_length(sketches: pa.ChunkedArray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Places and bit maps of the sketches of each length."""
+    found = [x.as_py() for x in sketches]
+    lengths = np.array([len(x) for x in found])
+    places = {n: np.flatnonzero(lengths == n) for n in np.unique(lengths)}
+    return {n: (at, np.frombuffer(b"".join(found[i] for i in at), dtype=np.uint64).reshape(len(at), -1)) for n, at in places.items()}
+
+
+def bound_groups(percent: int):
+    """Which queries could link with a member of a group, and with which members, by the sketches of their tokens.
+
+    Every bit that only one of two sketches has is a token that only one of the sets has.  The union of the members'
+    sketches is tried first: a query with too many tokens outside it links with none of them.
+    """
+
+    def compare(queries: pa.Table, members: pa.Table) -> pa.Table:
+        sizes, others = queries["size"].to_numpy(), members["size"].to_numpy()
+        ids, other_ids = queries["set_id"].to_numpy(), members["set_id"].to_numpy()
+        near, met = np.zeros(len(ids), dtype=bool), np.zeros(len(other_ids), dtype=bool)
+        for mine in _by_length(queries["sketch"]).values():
+            for theirs in _by_length(members["sketch"]).values():
+                words = min(mine[1].shape[1], theirs[1].shape[1])
+                maps, union = _folded(theirs[1], words), np.bitwise_or.reduce(_folded(theirs[1], words), axis=0)
+                own = _folded(mine[1], words)
+                outside = np.bitwise_count(own & ~union).sum(axis=1, dtype=np.int64)
+                for i in np.flatnonzero(100 * outside <= (100 - percent) * sizes[mine[0]]):
+                    q = mine[0][i]
+                    total = sizes[q] + others[theirs[0]]
+                    differing = np.bitwise_count(maps ^ own[i]).sum(axis=1, dtype=np.int64)
+                    differing = np.maximum(differing, np.abs(sizes[q] - others[theirs[0]]))
+                    close = ((100 + percent) * differing <= (100 - percent) * total) & (other_ids[theirs[0]] != ids[q])
+                    near[q] |= close.any()
+                    met[theirs[0][close]] = True
+        group = (queries if len(ids) else members)["group"][0].as_py()
+        found = np.concatenate([ids[near], other_ids[met]])
+        guest = np.concatenate([queries["guest"].to_numpy()[near], np.zeros(met.sum(), dtype=bool)])
+        columns = [pa.array([group] * len(found), pa.int64()), pa.array(found), pa.array(guest), pa.array(np.arange(len(found)) >= near.sum())]
+        return pa.table(columns, names=["group", "set_id", "guest", "is_member"])
+
+    return compare
+
+
 def open_groups(percent: int):
-    """Compares query sets with one group: bounds by the union of its tokens, then its members where the bound allows.
+    """Compares query sets with the members of one group, all of their tokens at once.
 
     Returns numbers of linked documents per set; and, with ``to``, links that connect what all of them connect.
     """
@@ -149,17 +208,13 @@ def open_groups(percent: int):
         owner = np.repeat(np.arange(len(ids)), np.diff(lists.offsets.to_numpy()))
         order = np.argsort(tokens, kind="stable")
         tokens, owner = tokens[order], owner[order]
-        smallest = int(sizes.min()) if len(ids) else 0
         part, met = np.arange(len(ids)), np.zeros(len(ids), dtype=np.int64)
         counts, links = [], []
         columns = (queries[c].to_pylist() for c in ("set_id", "size", "copies", "guest"))
         for query, size, times, guest, own in zip(*columns, queries["tokens"]):
             own = np.asarray(own.values)
             low, high = np.searchsorted(tokens, own), np.searchsorted(tokens, own, side="right")
-            bound = int(np.count_nonzero(high > low))
-            if not bound or not linked(bound, size, max(smallest, bound), percent):
-                continue
-            hits = np.concatenate([owner[a:b] for a, b in zip(low, high) if b > a])
+            hits = np.concatenate([owner[:0], *[owner[a:b] for a, b in zip(low, high) if b > a]])
             common = np.bincount(hits, minlength=len(ids))
             near = np.flatnonzero(linked(common, size, sizes, percent) & (ids != query))
             if not len(near):
@@ -178,10 +233,21 @@ def open_groups(percent: int):
     return compare
 
 
-def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``set_id, n, to`` of all links between different sets, found through the token-group matrix (see ``open_groups``).
+def _in_groups(queries: DataFrame, members: DataFrame, compare, schema: str) -> DataFrame:
+    """Results of ``compare`` on the queries and members of every ``group``; many queries are dealt over tasks."""
+    shares = queries.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / _GROUP_QUERIES).cast("int").alias("shares"))
+    queries = queries.join(shares, "group").withColumn("share", F.pmod(F.xxhash64("set_id"), F.col("shares")).cast("int"))
+    members = members.join(shares, "group").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    # New column identities, as both sides may come from the same table.
+    queries, members = queries.toDF(*queries.columns), members.toDF(*members.columns)
+    return queries.groupBy("group", "share").cogroup(members.groupBy("group", "share")).applyInArrow(compare, schema)
+
 
-    ``members`` has ``token, set_id`` of the probe tokens that sets have in common.
+def _meetings(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``group, set_id, guest, is_member``: the sets to compare in each group, found through the token-group matrix.
+
+    ``members`` has ``token, set_id`` of the probe tokens that sets have in common, and ``sets`` has
+    ``set_id, size, sketch``.
     """
     placed = sets.join(_anchors(members), "set_id")
     totals = placed.groupBy("anchor").agg(F.ceil(F.sum("size") / _GROUP_TOKENS).alias("parts"))
@@ -189,19 +255,19 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     placed = saved(placed.join(totals, "anchor").withColumn("group", group).drop("anchor", "parts"), "groups")
 
     rows = members.join(placed.select("set_id", "group"), "set_id")
-    # The matrix: which tokens each group's members bring along.
     matrix = rows.groupBy("token", F.col("group").alias("to_group")).agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
     meets = rows.join(matrix, "token").where("group <= to_group AND (set_id <> low OR set_id <> high)")
     guest = (F.col("group") != F.col("to_group")).alias("guest")
     meets = saved(meets.select("set_id", guest, F.col("to_group").alias("group")).distinct(), "meets")
-    shares = meets.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / _GROUP_QUERIES).cast("int").alias("shares"))
-    queries = meets.join(shares, "group").withColumn("share", F.pmod(F.xxhash64("set_id"), F.col("shares")).cast("int"))
-    queries = queries.select("set_id", "guest", "group", "share").join(placed.drop("group"), "set_id")
-    copies = placed.join(shares, "group").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).drop("shares")
-    # New column identities, as both sides come from the same table.
-    queries, copies = queries.toDF(*queries.columns), copies.toDF(*copies.columns)
-    both = queries.groupBy("group", "share").cogroup(copies.groupBy("group", "share"))
-    return both.applyInArrow(open_groups(percent), "set_id bigint, n bigint, to bigint")
+    queries = meets.join(placed.drop("group"), "set_id")
+    return _in_groups(queries, placed, bound_groups(percent), "group bigint, set_id bigint, guest boolean, is_member boolean")
+
+
+def _links(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``set_id, n, to`` of all links between different sets (see ``open_groups``)."""
+    queries = meetings.where("NOT is_member").select("group", "set_id", "guest").join(sets, "set_id")
+    members = meetings.where("is_member").select("group", "set_id").distinct().join(sets, "set_id")
+    return _in_groups(queries, members, open_groups(percent), "set_id bigint, n bigint, to bigint")
 
 
 def similar_texts(docs: DataFrame, percent: int = 90, width: int = 3) -> DataFrame:
@@ -217,18 +283,20 @@ def similar_texts(docs: DataFrame, percent: int = 90, width: int = 3) -> DataFra
     """
     rows = saved(_sets(docs, percent, width), "sets")
     known = rows.where("size > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.min(F.struct("doc_id", "text_id")).alias("_text"), F.count(F.lit(1)).alias("copies")
+        F.min("doc_id").alias("doc_id"),
+        F.min(F.struct("doc_id", "text_id")).alias("text"),
+        F.count(F.lit(1)).alias("copies"),
     )
     known = saved(known, "distinct-sets")
     members = saved(_several(rows.select("set_id", F.explode("probe").alias("token"))).distinct(), "shared-tokens")
-    wanted = known.join(members.select("set_id").distinct(), "set_id").select("set_id", "copies", F.col("_text.*")).toDF(
-        "set_id", "copies", "_doc_id", "_text_id"
-    )
+    sketches = rows.join(members.select("set_id").distinct(), "set_id", "left_semi").select("set_id", "size", "sketch").dropDuplicates(["set_id"])
+    meetings = saved(_meetings(members, sketches, percent), "meetings")
+
     # A set's text is found by its id and its hash, as ids may be NULL or stand for several texts.
-    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_id"))
+    wanted = known.join(meetings.select("set_id").distinct(), "set_id").select("set_id", "copies", F.col("text").alias("_text"))
+    same = F.col("doc_id").eqNullSafe(F.col("_text.doc_id")) & (F.xxhash64("text") == F.col("_text.text_id"))
     texts = docs.select("doc_id", "text").join(wanted, same).dropDuplicates(["set_id"])
-    sets = saved(_tokens(texts, width), "tokens")
-    links = saved(_links(members, sets, percent), "links")
+    links = saved(_links(meetings, saved(_tokens(texts, width), "tokens"), percent), "links")
     found = components(links.where("to IS NOT NULL").select("set_id", "to"))
     counts = links.where("to IS NULL").groupBy(F.col("set_id").alias("_linked")).agg(F.sum("n").alias("n"))
 
