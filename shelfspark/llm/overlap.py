@@ -6,10 +6,10 @@ into groups, each with the union of its tokens, kept as a bit map.  How much of
 union bounds its overlap with every member, so only groups that pass the bound
 are opened: only then do the tokens of the sets in question travel.
 
-Linked sets differ in few tokens.  So in any common order of the tokens, the first token that both have
-stands near the start of both, and only that part of a set, its *probe*, has to meet the matrix.
-Tokens that many texts share come last in the order, so a common passage
-brings nobody together.  Their list needs no exact counts, because every order finds all links.
+Which groups a set meets follows from blocks.  The hash range is cut into more
+ranges than two linked sets may differ in tokens, so linked sets agree on all
+tokens of some range, and only sets with an equal block meet at all.  A
+passage that many texts share rarely fills a block.
 
 Every link between different sets is found.  Equal sets are compared once and
 count as often as they occur.  Since links grow with the square of a group of
@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.operators.graph import components
@@ -32,10 +32,7 @@ from shelfspark.plans.workspace import saved
 
 _GROUP_TOKENS = 1 << 17  # tokens of a group's members
 _GROUP_QUERIES = 1 << 9  # sets compared with a group in one task
-_REPEATS = 4  # texts of one batch that make a token a candidate for the common ones
-_COMMON = 50  # texts, at least, that share a common token
-_MOST_COMMON = 1 << 18  # bound on the number of common tokens, which every task gets
-_SET_COLUMNS = ["doc_id", "text_id", "size", "set_id", "probe", "sketch"]
+_LARGE_BLOCK = 1 << 8  # sets of one batch that make a block a large one
 
 
 def shingles(words: np.ndarray, width: int) -> np.ndarray:
@@ -60,54 +57,93 @@ def set_hash(tokens: np.ndarray) -> np.uint64:
     return mix(np.array([np.sum(mix(tokens), dtype=np.uint64)]) + np.uint64(len(tokens)))[0]
 
 
-def probe(tokens: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
-    """The first tokens of a set, those in ``common`` (sorted) last; linked sets share one of theirs."""
-    size = len(tokens) - -(-len(tokens) * percent // 100) + 1
-    if not len(common):
-        return tokens[:size]
-    is_common = common[np.minimum(np.searchsorted(common, tokens), len(common) - 1)] == tokens
-    return np.concatenate([tokens[~is_common], tokens[is_common]])[:size]
+class Blocks:
+    """Hashes of the blocks of a set, such that linked sets have at least one in common.
 
-
-def common_tokens(docs: DataFrame, width: int) -> np.ndarray:
-    """Sorted tokens that stand in many texts, at most ``_MOST_COMMON`` of them.
-
-    Every task reports the tokens that repeat within a batch of its texts.
+    Sizes fall into classes.  Sets of a class differ from linked ones up to
+    its largest size in at most ``k`` tokens, and are cut into ``k + 1`` ranges.  A set also
+    takes part in the next class when a linked set can be that large.  Empty
+    ranges say nothing; a set with too few others adds its smallest tokens, of which linked sets share one.
     """
 
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
-        for batch in batches:
-            sets = [shingles(hasher(x.as_py()), width) for x in batch["text"]]
-            tokens, n = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.empty(0, np.uint64), np.empty(0, int))
-            often = n >= _REPEATS
-            yield pa.RecordBatch.from_arrays([pa.array(tokens[often].view(np.int64)), pa.array(n[often])], names=["token", "n"])
-
-    counts = docs.select("text").mapInArrow(repeated, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
-    counts = saved(counts, "repeated-tokens")
-    least = max(_COMMON, counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] // _MOST_COMMON)
-    found = counts.where(F.col("n") > least).select("token").toArrow()["token"]
-    return np.sort(found.to_numpy().view(np.uint64))
-
-
-def _sets(docs: DataFrame, percent: int, width: int) -> DataFrame:
-    """``doc_id, text_id, size, set_id, probe, sketch`` of each document; equal sets have equal ids."""
-    common = common_tokens(docs, width)
+    def __init__(self, percent: int):
+        self.percent = percent
+        self.tops = [1]
+        while self.tops[-1] < 1 << 40:
+            self.tops.append(max(self.tops[-1] + 1, self.tops[-1] * 3 // 2))
+
+    def differing(self, a: int, b: int) -> int:
+        return (a + b) * (100 - self.percent) // (100 + self.percent)
+
+    def __call__(self, tokens: np.ndarray) -> np.ndarray:
+        n = len(tokens)
+        largest = n * 100 // self.percent
+        first, last = np.searchsorted(self.tops, [n, largest])
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(tokens))])
+        out = []
+        for rank in range(first, last + 1):
+            top = self.tops[rank]
+            count = self.differing(top, top) + 1
+            step = (1 << 64) // count
+            edges = np.searchsorted(tokens, np.array([i * step for i in range(1, count)], dtype=np.uint64))
+            edges = np.concatenate([[0], edges, [n]])
+            full = np.flatnonzero(np.diff(edges))
+            blocks = sums[edges[full + 1]] - sums[edges[full]]
+            out.append(mix(blocks + (full.astype(np.uint64) << np.uint64(8)) + np.uint64(rank)))
+            if len(full) <= self.differing(n, min(top, largest)):
+                out.append(mix(tokens[: n - -(-n * self.percent // 100) + 1] + np.uint64(rank)))
+        return np.concatenate(out)
+
+
+def _sets(docs: DataFrame, width: int) -> DataFrame:
+    """``doc_id, text_id, size, set_id, sketch`` of each document; equal sets have equal ids."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
             sets = [shingles(hasher(x.as_py()), width) for x in batch["text"]]
             ids = np.array([set_hash(x) for x in sets], dtype=np.uint64).view(np.int64)
-            probes = [probe(x, common, percent).view(np.int64) if len(x) else x.view(np.int64) for x in sets]
             columns = [batch["doc_id"], batch["text_id"], pa.array([len(x) for x in sets], pa.int64()), pa.array(ids)]
-            columns += [pa.array(probes, pa.list_(pa.int64())), pa.array([sketch(x) for x in sets], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=_SET_COLUMNS)
+            columns.append(pa.array([sketch(x) for x in sets], pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_id", "size", "set_id", "sketch"])
 
-    kinds = "doc_id bigint, text_id bigint, size bigint, set_id bigint, probe array<bigint>, sketch binary"
+    kinds = "doc_id bigint, text_id bigint, size bigint, set_id bigint, sketch binary"
     return docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text").mapInArrow(rows, kinds)
 
 
+def _blocks(docs: DataFrame, percent: int, width: int) -> DataFrame:
+    """``block, set_id, least`` of every set's blocks, each set once per batch of texts.
+
+    A block that very many sets of one batch share needs no other proof that sets meet in it.  Its
+    rows come with ``least``, the smallest of these sets, and only two of them also without, for the sets
+    of other batches to meet; so no task gathers a block of a large group of similar texts.
+    """
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, blocks_of = WordHasher(), Blocks(percent)
+        for batch in batches:
+            sets = {}
+            for text in batch["text"]:
+                tokens = shingles(hasher(text.as_py()), width)
+                if len(tokens):
+                    sets.setdefault(set_hash(tokens), tokens)
+            found = [np.unique(blocks_of(tokens)) for tokens in sets.values()]
+            owners = np.repeat(np.array(list(sets), dtype=np.uint64).view(np.int64), [len(x) for x in found])
+            blocks = np.concatenate([np.empty(0, dtype=np.uint64), *found]).view(np.int64)
+            order = np.lexsort((owners, blocks))
+            blocks, owners = blocks[order], owners[order]
+            first = np.flatnonzero(np.diff(blocks, prepend=blocks[:1] - 1)) if len(blocks) else np.empty(0, dtype=int)
+            counts = np.diff(first, append=len(blocks))
+            large = np.repeat(counts > _LARGE_BLOCK, counts)
+            least = np.repeat(owners[first], counts)
+            alone = ~large | (np.arange(len(blocks)) - np.repeat(first, counts) < 2)
+            columns = [np.concatenate([x[alone], x[large]]) for x in (blocks, owners)]
+            smallest = pa.concat_arrays([pa.nulls(int(alone.sum()), pa.int64()), pa.array(least[large], pa.int64())])
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), smallest], names=["block", "set_id", "least"])
+
+    return docs.select("text").mapInArrow(rows, "block bigint, set_id bigint, least bigint")
+
+
 def _tokens(docs: DataFrame, width: int) -> DataFrame:
     """``set_id, copies, size, tokens`` of documents that come with their set's id and number of copies."""
 
@@ -123,18 +159,11 @@ def _tokens(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("set_id", "copies", "text").mapInArrow(rows, kinds)
 
 
-def _several(rows: DataFrame) -> DataFrame:
-    """``rows`` whose token stands in more than one set."""
-    mixed = rows.groupBy("token").agg(F.min("set_id").alias("_a"), F.max("set_id").alias("_z")).where("_a <> _z")
-    return rows.join(mixed.select("token"), "token")
-
-
-def _anchors(members: DataFrame) -> DataFrame:
-    """``set_id, anchor``: the most central of the sets that each one meets, itself included."""
-    degree = members.groupBy("set_id").agg(F.count(F.lit(1)).alias("degree"))
-    ranked = members.join(degree, "set_id")
-    centre = ranked.groupBy("token").agg(F.max(F.struct("degree", "set_id")).alias("centre"))
-    return ranked.join(centre, "token").groupBy("set_id").agg(F.max("centre")["set_id"].alias("anchor"))
+def _shared(blocks: DataFrame) -> DataFrame:
+    """``block, set_id, least`` of the blocks that several sets have; ``least`` is the smallest of these sets, or of some of them."""
+    same = Window.partitionBy("block")
+    single = blocks.where("least IS NULL").select("block", "set_id", F.min("set_id").over(same).alias("least"), F.max("set_id").over(same).alias("_z"))
+    return single.where("least <> _z").drop("_z").unionByName(blocks.where("least IS NOT NULL"))
 
 
 def sketch(tokens: np.ndarray) -> bytes:
@@ -243,20 +272,21 @@ def _in_groups(queries: DataFrame, members: DataFrame, compare, schema: str) ->
     return queries.groupBy("group", "share").cogroup(members.groupBy("group", "share")).applyInArrow(compare, schema)
 
 
-def _meetings(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _meetings(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``group, set_id, guest, is_member``: the sets to compare in each group, found through the token-group matrix.
 
-    ``members`` has ``token, set_id`` of the probe tokens that sets have in common, and ``sets`` has
-    ``set_id, size, sketch``.
+    ``shared`` has the blocks that sets have in common, and ``sets`` has ``set_id, size, sketch``.  Sets that meet
+    the same smallest set form a group, or several where they are many.
     """
-    placed = sets.join(_anchors(members), "set_id")
+    anchors = shared.groupBy("set_id").agg(F.min("least").alias("anchor"))
+    placed = sets.join(anchors, "set_id")
     totals = placed.groupBy("anchor").agg(F.ceil(F.sum("size") / _GROUP_TOKENS).alias("parts"))
     group = F.xxhash64("anchor", F.pmod(F.xxhash64("set_id"), F.col("parts")))
     placed = saved(placed.join(totals, "anchor").withColumn("group", group).drop("anchor", "parts"), "groups")
 
-    rows = members.join(placed.select("set_id", "group"), "set_id")
-    matrix = rows.groupBy("token", F.col("group").alias("to_group")).agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-    meets = rows.join(matrix, "token").where("group <= to_group AND (set_id <> low OR set_id <> high)")
+    rows = shared.select("block", "set_id").join(placed.select("set_id", "group"), "set_id")
+    matrix = rows.groupBy("block", F.col("group").alias("to_group")).agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
+    meets = rows.join(matrix, "block").where("group <= to_group AND (set_id <> low OR set_id <> high)")
     guest = (F.col("group") != F.col("to_group")).alias("guest")
     meets = saved(meets.select("set_id", guest, F.col("to_group").alias("group")).distinct(), "meets")
     queries = meets.join(placed.drop("group"), "set_id")
@@ -281,16 +311,16 @@ def similar_texts(docs: DataFrame, percent: int = 90, width: int = 3) -> DataFra
     without words, NULL included, has 0 shingles and stays alone.  Different texts may share a ``doc_id`` or have none;
     a class without any id has the component NULL.  Sets and shingles compare by 64-bit hashes.
     """
-    rows = saved(_sets(docs, percent, width), "sets")
+    rows = saved(_sets(docs, width), "sets")
     known = rows.where("size > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"),
         F.min(F.struct("doc_id", "text_id")).alias("text"),
         F.count(F.lit(1)).alias("copies"),
     )
     known = saved(known, "distinct-sets")
-    members = saved(_several(rows.select("set_id", F.explode("probe").alias("token"))).distinct(), "shared-tokens")
-    sketches = rows.join(members.select("set_id").distinct(), "set_id", "left_semi").select("set_id", "size", "sketch").dropDuplicates(["set_id"])
-    meetings = saved(_meetings(members, sketches, percent), "meetings")
+    shared = saved(_shared(_blocks(docs, percent, width)), "shared-blocks")
+    sketches = rows.join(shared.select("set_id").distinct(), "set_id", "left_semi").select("set_id", "size", "sketch").dropDuplicates(["set_id"])
+    meetings = saved(_meetings(shared, sketches, percent), "meetings")
 
     # A set's text is found by its id and its hash, as ids may be NULL or stand for several texts.
     wanted = known.join(meetings.select("set_id").distinct(), "set_id").select("set_id", "copies", F.col("text").alias("_text"))
