@@ -14,6 +14,7 @@ the corpus.  Documents find their place by their rank among equal lengths.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -40,11 +41,15 @@ def byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
     return {bytes(map(byte_of.__getitem__, token)): i for token, i in vocabulary.items()}
 
 
+_LONG_SPACE = re.compile(r"\s{10000}")
+
+
 class Encoder:
     """Token ids of a text by the JSON file of a byte-level BPE tokenizer, as a uint32 array.
 
     Texts are encoded with the file's own ranks, several times faster than by the
-    tokenizer itself; a text that holds a special token goes to the tokenizer.
+    tokenizer itself; a text that holds a special token, or white space too long for the fast
+    way's pattern, goes to the tokenizer.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -58,7 +63,7 @@ class Encoder:
         self.plain = tiktoken.Encoding("plain", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def __call__(self, text: str) -> np.ndarray:
-        if any(x in text for x in self.special):
+        if any(x in text for x in self.special) or _LONG_SPACE.search(text):
             return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
         return self.plain.encode_to_numpy(text).astype("<u4", copy=False)
 

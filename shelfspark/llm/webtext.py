@@ -6,8 +6,8 @@ children add up to its density sum, and the node with the largest sum holds the
 article.  The threshold taken from the densities on its path to the body decides how much of
 its surroundings belongs to it.
 
-Parts that are never article text (menus, forms, scripts and the like) are
-known by their element or by their class and id words, and take no part.
+Scripts and the like take no part.  Neither do menus, forms, comments and other surroundings, known
+by their element or by their class and id names, unless the article itself lies inside.
 """
 
 from __future__ import annotations
@@ -15,24 +15,32 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-# Elements without article text.
-_SKIP = frozenset(
-    "head script style noscript template nav header footer aside form button select textarea iframe object svg canvas "
-    "dialog menu".split()
-)
+# Elements that never hold article text.
+_SKIP = frozenset("head script style noscript template button select textarea iframe object svg canvas".split())
 # Of these, elements whose content is not markup.
 _RAW = frozenset("script style textarea title iframe noscript".split())
-# Class, id and role words of parts that are not the article.
-_SKIP_WORDS = frozenset(
+# Elements that surround articles, or, on some pages, hold one.
+_ASIDE = frozenset("nav header footer aside form dialog menu".split())
+# Class, id and role names of parts that are not the article.
+_ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertisements sponsored promo banner cookie cookies consent notice gdpr "
     "newsletter subscribe popup modal sidebar menu navbar nav navigation breadcrumb breadcrumbs footer comment comments "
     "disqus respond replies share sharing social related recommended widget contentinfo complementary search".split()
 )
+# Those of them that an article element has when it is a reader's comment.
+_COMMENT_WORDS = frozenset("comment comments respond replies".split())
+# Words that may stand beside one of these in a name, as in "site-footer"; any other word changes its meaning.
+_PLAIN_WORDS = frozenset(
+    "site page global main primary secondary left right top bottom box bar list area section block container wrapper "
+    "wrap inner body text form links link buttons item items posts thread slot unit overlay message".split()
+)
+_MOST = 0.9  # share of a page's text that makes a part the page itself
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCKS = frozenset(
     "address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li "
@@ -44,8 +52,9 @@ _CLOSES = {
     "option": ("option",),
 }
 
+# A tag ends at the page's end at the latest, so that no part of a page is read twice.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*'|[\"'])*+)(?:>|\Z)", re.DOTALL
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _WORDS = re.compile(r"[a-z]+")
@@ -54,28 +63,40 @@ _WORDS = re.compile(r"[a-z]+")
 class Node:
     """An element with what its subtree holds: characters, tags, and those of links."""
 
-    __slots__ = ("name", "parent", "children", "chars", "tags", "link_chars", "link_tags", "skip", "density")
+    __slots__ = ("name", "parent", "children", "chars", "tags", "link_chars", "link_tags", "skip", "density", "aside", "has_article")
 
     def __init__(self, name: str, parent: Node | None, skip: bool):
         self.name, self.parent, self.skip = name, parent, skip
         self.children: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
+        self.aside = self.has_article = False
 
 
-def _skipped(name: str, attributes: str) -> bool:
-    if name in _SKIP:
+def _is_aside(name: str, attributes: str) -> bool:
+    """Whether an element's own name, class, id or role says that it is not the article."""
+    if name in _ASIDE:
         return True
-    if name in ("html", "body", "main", "article") or not attributes:
+    if name in ("html", "body", "main") or not attributes:
         return False
-    values = (" ".join(x).lower() for x in _NAMES.findall(attributes))
-    return any(not _SKIP_WORDS.isdisjoint(_WORDS.findall(v)) for v in values)
+    marks = _COMMENT_WORDS if name == "article" else _ASIDE_WORDS
+    names = (_WORDS.findall(x) for values in _NAMES.findall(attributes) for x in "".join(values).lower().split())
+    return any(not marks.isdisjoint(words) and (marks | _PLAIN_WORDS).issuperset(words) for words in names)
 
 
 def parse(page: str) -> Node:
     """The page's elements as a tree.  Open elements end where HTML lets their end tag be left out."""
     root = Node("body", None, False)
     at, place = root, 0
+    is_open: Counter = Counter()  # open elements by name
+
+    def close_to(node: Node) -> Node:
+        up = at
+        while up is not node:
+            is_open[up.name] -= 1
+            up = up.parent
+        return node
+
     while m := _MARKUP.search(page, place):
         if m.start() > place and not at.skip:
             at.children.append(html.unescape(page[place : m.start()]))
@@ -84,30 +105,48 @@ def parse(page: str) -> Node:
         if not name or name in ("html", "body"):
             continue
         if m[1]:
-            up = at
-            while up and up.name != name:
-                up = up.parent
-            if up and up.parent:
-                at = up.parent
+            if is_open[name] > 0:
+                up = at
+                while up.name != name:
+                    up = up.parent
+                at = close_to(up.parent)
             continue
         ends = _CLOSES.get(name, ()) or (("p",) if name in _BLOCKS else ())
-        up = at
-        while ends and up and up.name not in ends and (up.name == "p" or up.name not in _BLOCKS) and not up.skip:
-            up = up.parent
-        if up and up.parent and up.name in ends:
-            at = up.parent
-        node = Node(name, at, at.skip or _skipped(name, m[3]))
+        if any(is_open[x] > 0 for x in ends):
+            up = at
+            while up and up.name not in ends and (up.name == "p" or up.name not in _BLOCKS) and not up.skip:
+                up = up.parent
+            if up and up.parent and up.name in ends:
+                at = close_to(up.parent)
+        node = Node(name, at, at.skip or name in _SKIP)
+        node.aside = _is_aside(name, m[3])
         at.children.append(node)
         if name in _RAW:
             end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(page, place)
             place = end.end() if end else len(page)
         elif name not in _VOID and not m[3].endswith("/"):
             at = node
+            is_open[name] += 1
     if not at.skip:
         at.children.append(html.unescape(page[place:]))
+    _leave_out_asides(root)
     return root
 
 
+def _leave_out_asides(root: Node) -> None:
+    """Skips what is marked as no article, unless it holds one or nearly all of the page's text."""
+    nodes = _in_order(root)
+    for node in reversed(nodes):
+        inner = [x for x in node.children if isinstance(x, Node) and not x.skip]
+        node.chars = sum(len(x) - x.count(" ") for x in node.children if isinstance(x, str)) + sum(x.chars for x in inner)
+        node.has_article = any(x.has_article or (x.name in ("article", "main") and not x.aside) for x in inner)
+    for node in nodes:
+        whole_page = node.chars >= _MOST * root.chars and not root.has_article
+        node.skip = node.skip or node.parent is not None and (
+            node.parent.skip or (node.aside and not node.has_article and not whole_page)
+        )
+
+
 def _in_order(root: Node) -> list[Node]:
     """Nodes that may hold article text, parents first."""
     nodes, todo = [], [root]

@@ -2,15 +2,17 @@
 
 import math
 import os
+import time
 import zlib
 from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.llm.ctw import score_texts
-from shelfspark.llm.packing import fullest, pack
+from shelfspark.llm.packing import Encoder, fullest, pack
 from shelfspark.llm.preferences import format_preferences
 from shelfspark.llm.webtext import extract_text, main_text
 
@@ -26,6 +28,24 @@ def test_article_without_its_surroundings(spark):
     assert {r.page_id: r.n_chars for r in extract_text(pages).collect()} == {1: 0, 2: 0, 3: 2, 4: 1}
 
 
+ARTICLE = f"<h1>Title</h1><p>{'word ' * 80}</p><p>{'more ' * 60}</p>"
+
+
+@pytest.mark.parametrize("holder", ["article", "div", "main"])
+@pytest.mark.parametrize("names", ["content has-sidebar", "no-sidebar", "comments-open", "social-studies", "share-price news", "plain"])
+def test_names_of_wrappers_do_not_hide_the_article(names, holder):
+    page = f"""<nav><a href=x>m</a></nav><form><div class="{names}"><{holder}>{ARTICLE}</{holder}></div></form>
+        <div class="site-footer">foot</div><div id=comments><article class="comment-body">First!</article></div>"""
+    assert main_text(page) == f"Title\n{('word ' * 80).strip()}\n{('more ' * 60).strip()}"
+
+
+@pytest.mark.parametrize("part", ["<a ", "<div><b>", "<b></i>", "<p class=\"x>", "<li>", "<!-- ", "<b><hr>", "</p>"])
+def test_malformed_pages_are_read_once(part):
+    start = time.monotonic()
+    assert main_text(part * (1_000_000 // len(part))) == "" and main_text(f"<p>text</p>{part * 1000}") in ("text", "text\n")
+    assert time.monotonic() - start < 10
+
+
 def test_prompt_is_the_common_prefix(spark):
     kind = "array<struct<role:string,text:string>>"
     ask, good, bad = ("user", "Hi?"), ("assistant", "Hello"), ("assistant", "No")
@@ -70,6 +90,15 @@ def test_every_token_has_one_place(docs_of, texts):
     assert pack(docs_of((1, "a")).limit(0), json).count() == 0
 
 
+@pytest.mark.parametrize("space", [" ", "\n"])
+def test_very_long_white_space_gives_the_tokenizers_own_ids(space):
+    from tokenizers import Tokenizer
+
+    json = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text()
+    text = f"a{space * 2_000_000}b"
+    assert Encoder(json)(text).tolist() == Tokenizer.from_str(json).encode(text, add_special_tokens=False).ids
+
+
 def test_fullest_window():
     assert fullest({7: 2, 5: 3, 3: 1}, 20) == {5: 1, 7: 2} or sum(k * n for k, n in fullest({7: 2, 5: 3, 3: 1}, 20).items()) == 20
     assert fullest({9: 1}, 8) == {}
