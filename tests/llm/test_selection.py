@@ -47,6 +47,16 @@ def test_lines_common_on_their_site_go_and_others_stay(docs_of):
     assert out[20] == (None, 0) and out[21] == ("Menu", 0) and len(out) == 14
 
 
+def test_near_copies_of_a_page_keep_their_lines(docs_of, texts):
+    story = [texts(50 * i, 12) for i in range(10)]
+    copies = [(i, "\n".join(["Menu", *story, f"changed {i} here"]), "a") for i in range(8)]
+    others = [(100 + i, f"Menu\n{texts(1000 + 50 * i, 30)}", "a") for i in range(100)]
+    docs = docs_of(*copies, *others)
+    out = {r.doc_id: r.text for r in drop_boilerplate(docs).collect()}
+    assert out == {i: t.removeprefix("Menu\n") for i, t, _ in [*copies, *others]}
+    assert drop_boilerplate(docs.limit(0)).collect() == []
+
+
 def test_each_source_gives_its_budget(spark):
     rows = [(i, "abc"[i % 3] if i % 10 else None, i % 7) for i in range(5000)]
     sizes = spark.createDataFrame(rows, "doc_id bigint, source string, size bigint")
