@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.operators import enrich, normalize, recovery
-from shelfspark.plans.workspace import fingerprint, is_complete, mark_complete, materialize, path_exists, saved, workspace_path
+from shelfspark.plans.workspace import fingerprint, materialize, path_exists, saved, workspace_path
 from shelfspark.sources import responses
 from shelfspark.sources.isbn_lists import ingest_isbn_lists
+from shelfspark.streaming.keyed_table import KeyedTable
 from shelfspark.sources.tables import BOOK_CACHE, DETAIL_RESPONSES, ISBN_LINES, LOOKUP_RESPONSES, CatalogTables
 
 STORE_SCHEMA = "isbn string, payload string"
@@ -174,13 +175,19 @@ class Catalog:
         return self.editions_full().select(*normalize.EDITION_COLUMNS)
 
     def upsert_editions(self) -> DataFrame:
-        """Keep an edition table current by inserting editions of newly stored keys."""
+        """Keep an edition table current: add editions of newly stored keys, and follow the list where it changed.
+
+        Rows of unchanged keys are not written again.
+        """
         path = workspace_path(self.spark, f"edition-table-{self.store_id}")
-        data = f"{path}/data"
-        if not is_complete(self.spark, path):
-            self.editions_of(self.stored()).write.mode("overwrite").parquet(data)
-            mark_complete(self.spark, path)
-        existing = self.spark.read.parquet(data)
-        lacking = self.updated_store().current().join(existing.select("isbn"), "isbn", "left_anti")
-        self.editions_of(lacking).select(*existing.columns).write.mode("append").parquet(data)
-        return self.spark.read.parquet(data).select(*normalize.EDITION_COLUMNS)
+        table = KeyedTable(self.spark, path, normalize.EDITION_SCHEMA, ("isbn",))
+        if table.next_batch() == 0:
+            table.apply(0, self.editions_of(self.stored()))
+        batch = table.next_batch()
+        held = table.before(batch)
+        listed = enrich.distinct_keys(self.keys()).select("isbn", F.col("first_seq").alias("_seq"))
+        moved = held.join(listed, "isbn").where("seq <> _seq").withColumn("seq", F.col("_seq")).drop("_seq")
+        lacking = self.updated_store().current().join(held.select("isbn"), "isbn", "left_anti")
+        unlisted = held.join(listed, "isbn", "left_anti")
+        table.apply(batch, moved.unionByName(self.editions_of(lacking)), removed=unlisted)
+        return table.now().select(*normalize.EDITION_COLUMNS)

@@ -106,7 +106,9 @@ def cache_file_entries(spark: SparkSession, files: DataFrame) -> DataFrame:
             "file_id", F.posexplode("_members").alias("place", "isbn", "text")
         )
         last = texts.groupBy("file_id", "isbn").agg(F.max_by("text", "place").alias("text"))
-        payload = F.coalesce(J.json_text(F.try_parse_json("text")), F.col("text"))
+        # A value too large for a VARIANT stays as it is; trying would only take memory.
+        parsed = F.try_parse_json(F.when(F.length("text") <= _LARGE, F.col("text")))
+        payload = F.coalesce(J.json_text(parsed), F.col("text"))
     return out.union(last.select("file_id", "isbn", payload.alias("payload")))
 
 

@@ -16,7 +16,6 @@ filter pushdown reach the scan.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,12 +86,9 @@ class CatalogTables:
         ``growing``, files inside a table's folder do not count, so the digest stays
         when such a table gains files and changes when a single-file table is replaced.
         """
-        listed = []
-        for name in names:
-            files = self.spark.read.format("binaryFile").load(table_path(self.folder, name))
-            files = files.where(F.col("path").endswith(f"/{name}.parquet")) if growing else files
-            listed.append(files.select("path", "length", "modificationTime"))
-        state = reduce(DataFrame.union, listed).agg(
-            F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        )
+        paths = [table_path(self.folder, name) for name in names]
+        files = self.spark.read.format("binaryFile").load(paths)
+        if growing:
+            files = files.where(F.col("path").rlike(f"/({'|'.join(names)})[.]parquet$"))
+        state = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
         return "-".join(str(x) for x in state.first())

@@ -53,6 +53,10 @@ class KeyedTable:
             changes = changes.where(F.col("_batch") < before)
         return changes.agg(F.coalesce(F.max("_batch"), F.lit(-1))).first()[0]
 
+    def next_batch(self) -> int:
+        """The number after that of the last batch; 0 for a new table."""
+        return self._last_batch() + 1
+
     def at(self, batch: int) -> DataFrame:
         """The rows after ``batch``."""
         if batch < 0:

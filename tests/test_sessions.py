@@ -5,6 +5,7 @@ import shutil
 import subprocess
 import sys
 from pathlib import Path
+from uuid import uuid4
 
 from shelfspark.plans import queries as Q
 from shelfspark.plans.catalog import Catalog
@@ -68,6 +69,17 @@ def test_replaced_inputs_give_new_answers(spark, data_dir, tmp_path):
     assert all(a != b for a, b in zip(before, after))
 
 
+def test_edition_table_follows_a_changed_list(spark, data_dir, tmp_path):
+    folder = copy_tables(f"{data_dir}/sf0.001", tmp_path)
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/isbn_lines.parquet")
+    shorter = lines.where("line_id % 3 <> 0").withColumn("line_id", lines.line_id * 2)
+    for table in (lines, shorter, lines):
+        (tmp_path / "isbn_lines.parquet").rename(tmp_path / f"old-{uuid4().hex}")
+        table.write.parquet(f"{folder}/isbn_lines.parquet")
+        for _ in range(2):
+            assert sorted(map(str, Q.upsert_editions(spark, folder).collect())) == sorted(map(str, Q.build_editions(spark, folder).collect()))
+
+
 def test_only_responses_of_missing_keys_are_parsed(spark, data_dir):
     catalog = Catalog(spark, f"{data_dir}/sf0.001")
     plan = catalog.editions_plan()._jdf.queryExecution().optimizedPlan().toString()
