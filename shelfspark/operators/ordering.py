@@ -7,7 +7,8 @@ so that partition numbers are stable, count rows per partition, and add to
 each row the number of rows in earlier partitions.  Only one row per
 partition reaches the small offset table, which is broadcast back; its size
 is bounded by the partition count, not by the data.
-:func:`with_running_total` sums a weight column over earlier rows the same way.
+:func:`with_running_total` sums a weight column over earlier rows the same way, and
+:func:`quantiles` reads exact quantiles off the positions.
 """
 
 from __future__ import annotations
@@ -57,3 +58,23 @@ def with_running_total(df: DataFrame, order: Sequence[Column], weight: str, name
     summed = tagged.withColumn("_local", F.coalesce(F.sum(weight).over(local), F.lit(0)))
     total = (F.col("_offset") + F.col("_local")).cast("bigint")
     return summed.join(F.broadcast(offsets), "_part").withColumn(name, total).drop("_part", "_local", "_offset")
+
+
+def quantiles(df: DataFrame, group: str, value: str) -> DataFrame:
+    """``group, n, median, p90`` of the non-NULL values of each group, exactly.
+
+    ``median`` is the mean of the two middle values for an even count, and ``p90`` the smallest value that at
+    least 90% of them don't exceed.  The values are sorted over all tasks, so memory doesn't grow with
+    the number of distinct ones, as that of ``percentile`` does.
+    """
+    rows = df.where(F.col(value).isNotNull()).select(group, F.col(value).cast("double").alias("_value"))
+    placed = with_position(rows, [F.col(group), F.col("_value")], "_position")
+    sizes = placed.groupBy(group).agg(F.count(F.lit(1)).alias("n"), (F.min("_position") - 1).alias("_before"))
+    rank = F.col("_position") - F.col("_before")
+    n = F.col("n")
+    middle = (rank == F.floor((n + 1) / 2)) | (rank == F.floor(n / 2) + 1)
+    last = rank == F.floor((9 * n + 9) / 10)
+    wanted = placed.join(sizes, group).where(middle | last)
+    return wanted.groupBy(group, "n").agg(
+        F.avg(F.when(middle, F.col("_value"))).alias("median"), F.max(F.when(last, F.col("_value"))).alias("p90")
+    )

@@ -72,6 +72,25 @@ def detail_attempts_per_key(spark: SparkSession, folder: str) -> DataFrame:
     return responses.attempts_per_key(CatalogTables(spark, folder).detail_responses, "record_key")
 
 
+def failed_lookup_waits(spark: SparkSession, folder: str) -> DataFrame:
+    return responses.failed_lookup_waits(CatalogTables(spark, folder).lookup_responses)
+
+
+def compact_response_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Write both response logs without the responses that nothing needs any more, and list what was kept."""
+    catalog = Catalog(spark, folder)
+    lookups, details = catalog.tables.lookup_responses, catalog.tables.detail_responses
+    logs = [
+        ("lookup", "isbn", lookups, responses.usable_lookups(spark, lookups)),
+        ("detail", "record_key", details, responses.usable_details(spark, details)),
+    ]
+    kept = []
+    for name, key, rows, usable in logs:
+        compact = materialize(spark, catalog.table(f"compact-{name}-log"), lambda: responses.needed_responses(rows, key, usable))
+        kept.append(compact.select(F.lit(name).alias("log"), "response_id", F.col(key).alias("requested")))
+    return kept[0].union(kept[1])
+
+
 def unwrap_lookups(spark: SparkSession, folder: str) -> DataFrame:
     return Catalog(spark, folder).unwrapped()
 

@@ -15,10 +15,11 @@ whole group in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions import json as J
+from shelfspark.operators.ordering import quantiles
 
 RESPONSE_COLUMNS = ("response_id", "fetched_at", "http_status", "ok", "body")
 
@@ -111,6 +112,54 @@ def unwrap_each(spark: SparkSession, lookups: DataFrame) -> DataFrame:
     return out
 
 
+def failed_lookup_waits(lookups: DataFrame) -> DataFrame:
+    """``(failure, n_failed, n_recovered, median_wait_s, p90_wait_s)`` per kind of failure.
+
+    A failure's wait ends with the next response of its ISBN that succeeds.  That response is looked for within
+    the failure's hour first, and then among the first successes of later hours, so the responses of a
+    popular ISBN are never sorted together.
+    """
+    rows = dedup_responses(lookups.select("isbn", "response_id", "fetched_at", "http_status", "ok"))
+    hour = F.floor(F.unix_micros("fetched_at") / 3_600_000_000)
+    rows = rows.withColumns({"hour": hour, "at": F.unix_micros("fetched_at")})
+    later = Window.partitionBy("isbn", "hour").orderBy(F.desc("at"), F.desc("response_id")).rowsBetween(Window.unboundedPreceding, -1)
+    success = F.when(F.col("ok"), F.col("at"))
+    within = rows.withColumn("same_hour", F.min(success).over(later)).where("NOT ok")
+    hours = rows.groupBy("isbn", "hour").agg(F.min(success).alias("first"))
+    later_hours = Window.partitionBy("isbn").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    after = hours.select("isbn", "hour", F.min("first").over(later_hours).alias("later_hour"))
+    failed = within.join(after, ["isbn", "hour"]).select(
+        F.coalesce(F.col("http_status").cast("string"), F.lit("timeout")).alias("failure"),
+        ((F.coalesce("same_hour", "later_hour") - F.col("at")) / 1e6).alias("wait"),
+    )
+    counts = failed.groupBy("failure").agg(F.count(F.lit(1)).alias("n_failed"), F.count("wait").alias("n_recovered"))
+    waits = quantiles(failed, "failure", "wait").select("failure", F.col("median").alias("median_wait_s"), F.col("p90").alias("p90_wait_s"))
+    return counts.join(waits, "failure", "left")
+
+
+def needed_responses(rows: DataFrame, key: str, usable: DataFrame) -> DataFrame:
+    """The rows that later updates and recoveries can still need, copies once.
+
+    These are the latest response of every ``key`` and the latest of those in ``usable`` (``key, response_id, fetched_at``).
+    They are chosen by time and number; bodies are only read back for the chosen ones.
+    """
+    last = F.max(F.struct("fetched_at", "response_id"))["response_id"].alias("response_id")
+    kept = rows.groupBy(key).agg(last).union(usable.groupBy(key).agg(last))
+    return dedup_responses(rows.join(kept.select("response_id").distinct(), "response_id", "left_semi"))
+
+
+def usable_lookups(spark: SparkSession, lookups: DataFrame) -> DataFrame:
+    """``(isbn, response_id, fetched_at)`` of the lookups that hold a book."""
+    return unwrap_each(spark, lookups.where("ok")).where("payload IS NOT NULL").select("isbn", "response_id", "fetched_at")
+
+
+def usable_details(spark: SparkSession, details: DataFrame) -> DataFrame:
+    """``(record_key, response_id, fetched_at)`` of the detail responses that hold a record."""
+    with J.last_member_wins(spark):
+        found = details.where("ok").where(J.object_size(J.parse_object(F.col("body"))) > 0)
+    return found.select("record_key", "response_id", "fetched_at")
+
+
 def quarantine_bad_responses(spark: SparkSession, lookups: DataFrame) -> DataFrame:
     """``(response_id, isbn, reason)`` for successful responses that yield no payload."""
     ok = dedup_responses(lookups.select("response_id", "isbn", "ok", "body").filter(F.col("ok")))

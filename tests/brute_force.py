@@ -193,6 +193,34 @@ def recovered(folder):
     return out
 
 
+def failure_waits(folder):
+    by_isbn = defaultdict(dict)
+    for r in read(folder, "lookup_responses"):
+        by_isbn[r["isbn"]][r["response_id"]] = r
+    waits, n_failed = defaultdict(list), Counter()
+    for rows in by_isbn.values():
+        rows = sorted(rows.values(), key=lambda r: (r["fetched_at"], r["response_id"]))
+        for i, r in enumerate(rows):
+            if not r["ok"]:
+                kind = "timeout" if r["http_status"] is None else str(r["http_status"])
+                n_failed[kind] += 1
+                after = next((x for x in rows[i + 1 :] if x["ok"]), None)
+                if after:
+                    waits[kind].append((after["fetched_at"] - r["fetched_at"]).total_seconds())
+    p90 = lambda w: sorted(w)[-(-9 * len(w) // 10) - 1] if w else None
+    return [(k, n, len(waits[k]), statistics.median(waits[k]) if waits[k] else None, p90(waits[k])) for k, n in n_failed.items()]
+
+
+def compact_logs(folder):
+    out = set()
+    for log, name, key in (("lookup", "lookup_responses", "isbn"), ("detail", "detail_responses", "record_key")):
+        rows = read(folder, name)
+        holds = lambda r: entry_of(r["body"], r[key])[0] == "usable" if log == "lookup" else bool(loads_object(r["body"]))
+        for chosen in (rows, [r for r in rows if r["ok"] and holds(r)]):
+            out |= {(log, r["response_id"], k) for k, r in decisive(chosen, key).items()}
+    return list(out)
+
+
 # --- flattening ------------------------------------------------------------
 
 
@@ -626,6 +654,8 @@ def source_answers(folder):
     out["store_snapshot_diff"] = snapshot_diff(folder, dt.datetime(2025, 1, 1))
     out["resolve_equivalent_isbns"] = equivalents(folder)
     out["recover_failed_lookups"] = recovered(folder)
+    out["failed_lookup_waits"] = failure_waits(folder)
+    out["compact_response_logs"] = compact_logs(folder)
     lookups = read(folder, "lookup_responses")
     details = read(folder, "detail_responses")
     looked = {r["isbn"] for r in lookups}

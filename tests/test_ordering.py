@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from shelfspark.operators.ordering import with_position, with_running_total
+from shelfspark.operators.ordering import quantiles, with_position, with_running_total
 
 
 def sample_rows(n, seed):
@@ -33,3 +33,13 @@ def test_positions_follow_the_order(spark, n):
     got = with_position(df, [F.col("g"), F.col("k")], "pos")
     expected = [(g, k, i + 1) for i, (g, k, _) in enumerate(sorted(rows))]
     assert sorted(tuple(r) for r in got.select("g", "k", "pos").collect()) == expected
+
+
+def test_quantiles_of_distinct_values_are_exact(spark):
+    rows = spark.range(5001).selectExpr("if(id < 4000, 'a', if(id < 5000, 'b', 'c')) AS k", "if(id = 7, NULL, sqrt(id * 7919 % 5003)) AS v")
+    expected = rows.groupBy("k").agg(F.count("v"), F.percentile("v", 0.5)).collect()
+    found = quantiles(rows, "k", "v").collect()
+    assert sorted((r.k, r.n, r.median) for r in found) == sorted(map(tuple, expected))
+    values = sorted(r.v for r in rows.where("k = 'a' AND v IS NOT NULL").collect())
+    assert {r.k: r.p90 for r in found}["a"] == values[-(-9 * len(values) // 10) - 1]
+    assert quantiles(rows.limit(0), "k", "v").count() == 0
