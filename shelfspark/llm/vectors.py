@@ -30,6 +30,7 @@ _LINKS = 16
 _FEWER = 16  # each level has one in so many vectors of the level below
 _BATCH = 256
 _RECALL = 0.95
+_ROUNDING = 1e-4  # cosines in single precision are this exact at least
 
 
 class SmallWorld:
@@ -108,8 +109,11 @@ class SmallWorld:
                 best, sims, open_ = (np.take_along_axis(x, keep, axis=1) for x in (best, sims, open_))
         return best, sims
 
-    def search(self, queries: np.ndarray, least: float, width: int) -> Iterator[np.ndarray]:
-        """For each query the places of the vectors found with a cosine of about ``least`` or more."""
+    def search(self, queries: np.ndarray, least: float, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query the places of the vectors found above ``least``: surely, and as far as single precision can tell.
+
+        A query whose whole beam is that near lies in a large cluster, and is compared with all vectors at once.
+        """
         for at in range(0, len(queries), _BATCH):
             some = queries[at : at + _BATCH].astype(np.float32)
             sims = some @ self.vectors[self.top].T
@@ -118,8 +122,16 @@ class SmallWorld:
                 best, sims = self._beam(links, some, start, 2 * _LINKS)
                 start = np.take_along_axis(best, np.argsort(-sims, axis=1)[:, :8], axis=1)
             best, sims = self._beam(self.levels[0], some, start, width)
-            for query, places, near in zip(some, best, sims >= least):
-                yield self._spread(query, places[near], least) if near.any() else places[near]
+            near = sims >= least - _ROUNDING
+            crowded = near.all(axis=1)
+            whole = iter(some[crowded] @ self.vectors.T)
+            for query, places, close, full in zip(some, best, near, crowded):
+                if full:
+                    cosines = next(whole)
+                    sure = cosines >= least + _ROUNDING
+                    yield np.flatnonzero(sure), np.flatnonzero((cosines >= least - _ROUNDING) & ~sure)
+                else:
+                    yield places[:0], self._spread(query, places[close], least - _ROUNDING) if close.any() else places[:0]
 
     def _spread(self, query: np.ndarray, found: np.ndarray, least: float) -> np.ndarray:
         inside = set(found.tolist())
@@ -141,33 +153,18 @@ class SmallWorld:
         queries = some + noise
         queries /= np.linalg.norm(queries, axis=1, keepdims=True)
         truth = queries.astype(np.float32) @ self.vectors.T >= least
+        if not truth.any():
+            return 2 * _LINKS
         width = 2 * _LINKS
         while width < len(self.vectors):
-            found = sum(truth[i, x].sum() for i, x in enumerate(self.search(queries, least, width)))
-            if found >= _RECALL * truth.sum():
+            found = [truth[i, x].sum() + truth[i, y].sum() for i, (x, y) in enumerate(self.search(queries, least, width))]
+            # Every query counts alike, so a large cluster can't hide what is missed elsewhere.
+            if np.mean(np.array(found) / np.maximum(truth.sum(axis=1), 1), where=truth.any(axis=1)) >= _RECALL:
                 break
             width *= 2
         return width
 
 
-def _forest(links: np.ndarray) -> np.ndarray:
-    """As few of the links as connect the same nodes."""
-    parent: dict[int, int] = {}
-
-    def root(x: int) -> int:
-        while (up := parent.setdefault(x, x)) != x:
-            parent[x] = x = parent[up]
-        return x
-
-    kept = []
-    for a, b in links.tolist():
-        ra, rb = root(a), root(b)
-        if ra != rb:
-            parent[rb] = ra
-            kept.append((a, b))
-    return np.array(kept, dtype=np.int64).reshape(-1, 2)
-
-
 def _matrix(table: pa.Table) -> np.ndarray:
     flat = table["vector"].combine_chunks().flatten().to_numpy()
     return flat.reshape(len(table), -1)
@@ -181,16 +178,20 @@ def _searching(least: float):
         world = SmallWorld(exact)
         own, wanted, guests = queries["key"].to_numpy(), _matrix(queries), queries["guest"].to_numpy()
         counts, links, met = [], [], np.zeros(len(keys), dtype=np.int64)
-        for key, guest, query, places in zip(own, guests, wanted, world.search(wanted, least - 1e-4, world.audited_width(least))):
-            places = places[exact[places] @ query >= least] if len(places) else places
+        part = np.arange(len(keys))  # vectors known to be connected share a number
+        for key, guest, query, (sure, open_) in zip(own, guests, wanted, world.search(wanted, least, world.audited_width(least))):
+            places = np.concatenate([sure, open_[exact[open_] @ query >= least]]) if len(open_) else sure
             if guest:
                 met[places] += 1
-            near = keys[places]
-            near = near[near != key]
-            counts.append(len(near))
-            links.append(np.stack([np.full(len(near), key), near], axis=1))
+            places = places[keys[places] != key]
+            counts.append(len(places))
+            # One link to each connected part says as much as all links.
+            parts, first = np.unique(part[places], return_index=True)
+            links.extend((key, keys[x]) for x in places[first])
+            if len(parts) > 1:
+                part[np.isin(part, parts)] = parts[0]
         own, counts = np.concatenate([own, keys]), np.concatenate([counts, met]).astype(np.int64)
-        tree = _forest(np.concatenate(links))
+        tree = np.array(links, dtype=np.int64).reshape(-1, 2)
         some = np.flatnonzero(counts)
         return pa.table(
             {
@@ -211,12 +212,17 @@ def similar_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     ``component_id`` is the smallest ``vec_id`` reachable by links, and ``kept``
     says that it is the vector's own.  A vector that is NULL, all zero, or
     holds NULL or non-finite components links with nothing, and neither do
-    vectors of different lengths with each other.  Rows that repeat an id are vectors of their own.
+    vectors of different lengths with each other.  Rows that repeat an id are vectors of their own.  An empty table
+    gives an empty result.
     """
     numbers = F.transform("embedding", lambda x: x.cast("double"))
     rows = saved(vectors.select(F.monotonically_increasing_id().alias("key"), "vec_id", numbers.alias("v")), "vectors")
+    # Components are divided by the largest one first, since squares of very large or small ones have no double.
+    peak = F.array_max(F.transform("v", lambda x: F.abs(x)))
+    scaled = rows.withColumn("peak", peak).where("peak > 0 AND peak < double('infinity')")
+    scaled = scaled.withColumn("v", F.transform("v", lambda x: x / F.col("peak")))
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))
-    sound = rows.withColumn("norm", norm).where("norm > 0 AND norm < double('infinity')")
+    sound = scaled.withColumn("norm", norm).where("norm > 0")
     unit = F.transform("v", lambda x: x / F.col("norm")).alias("vector")
     units = saved(sound.select("key", F.size("v").alias("length"), unit), "units")
     sizes = {r["length"]: r["count"] for r in units.groupBy("length").count().collect()}

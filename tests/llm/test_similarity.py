@@ -69,3 +69,20 @@ def test_vector_links_equal_those_of_all_pairs(spark, monkeypatch):
     found = np.array([out[i].n_links for i in range(len(data))])
     assert len(out) == len(rows) and (found <= truth).all() and found.sum() >= 0.95 * truth.sum()
     assert all(out[i].n_links == 0 and out[i].kept for i in range(5000, 5006))
+
+
+def test_vectors_of_any_scale_link_and_an_empty_table_stays_empty(spark):
+    rows = [(1, [1e200, 2e200]), (2, [1e-200, 2e-200]), (3, [1.0, 2.0]), (4, [2.0, -1.0])]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    assert {r.vec_id: (r.n_links, r.component_id) for r in V.similar_vectors(table).collect()} == {1: (2, 1), 2: (2, 1), 3: (2, 1), 4: (0, 4)}
+    assert V.similar_vectors(table.limit(0)).collect() == []
+
+
+def test_a_shard_of_near_copies_is_searched_whole():
+    make = np.random.default_rng(2)
+    data = make.standard_normal(32) + 0.1 * make.standard_normal((6000, 32))
+    data /= np.linalg.norm(data, axis=1, keepdims=True)
+    world = V.SmallWorld(data)
+    found = [len(x) + len(y) for x, y in world.search(data[:500], 0.95, 64)]
+    truth = (data[:500] @ data.T >= 0.95).sum(axis=1)
+    assert (abs(np.array(found) - truth) <= 2 + truth * 0.01).all() and truth.mean() > 3000
