@@ -76,6 +76,12 @@ def failed_lookup_waits(spark: SparkSession, folder: str) -> DataFrame:
     return responses.failed_lookup_waits(CatalogTables(spark, folder).lookup_responses)
 
 
+def lookup_history(spark: SparkSession, folder: str) -> DataFrame:
+    catalog = Catalog(spark, folder)
+    history = lambda: responses.lookup_history(spark, catalog.tables.lookup_responses)
+    return materialize(spark, catalog.table("lookup-history", LOOKUP_RESPONSES), history)
+
+
 def compact_response_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Write both response logs without the responses that nothing needs any more, and list what was kept."""
     catalog = Catalog(spark, folder)

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions import json as J
-from shelfspark.operators.ordering import quantiles
+from shelfspark.operators.ordering import quantiles, with_position
+from shelfspark.plans.workspace import saved
 
 RESPONSE_COLUMNS = ("response_id", "fetched_at", "http_status", "ok", "body")
 
@@ -137,6 +138,38 @@ def failed_lookup_waits(lookups: DataFrame) -> DataFrame:
     return counts.join(waits, "failure", "left")
 
 
+def lookup_history(spark: SparkSession, lookups: DataFrame) -> DataFrame:
+    """``(isbn, version, valid_from, valid_to, payload, n_responses)``: what the service said about each book, over time.
+
+    A version is a run of successful, parseable responses with equal payloads; NULL says that the book was not found.
+    Neighbours are found by their positions in one distributed order, so a popular ISBN's responses stay spread over tasks.
+    """
+    ok = dedup_responses(lookups.select("response_id", "isbn", "fetched_at", "ok", "body").where("ok"))
+    with J.last_member_wins(spark):
+        known = _entry_columns(ok).where("_entry_kind <> 'unparseable'")
+        payload = F.when(F.col("_entry_kind") == "usable", F.to_json("_entry"))
+        said = saved(known.select("isbn", "fetched_at", "response_id", payload.alias("payload")), "payloads")
+    order = [F.col("isbn"), F.col("fetched_at"), F.col("response_id")]
+    placed = with_position(said.select(*order, F.sha2(F.coalesce("payload", F.lit("")), 256).alias("value")), order, "place")
+    before = placed.select("isbn", (F.col("place") + 1).alias("place"), F.col("value").alias("value_before"))
+    changes = placed.join(before, ["isbn", "place"], "left").where("value_before IS NULL OR value_before <> value")
+    versions = with_position(changes.select(*order, "place"), order, "number")
+    after = versions.select(
+        "isbn", (F.col("number") - 1).alias("number"), F.col("fetched_at").alias("valid_to"), F.col("place").alias("next_place")
+    )
+    ends = placed.groupBy("isbn").agg((F.max("place") + 1).alias("end"))
+    firsts = versions.groupBy("isbn").agg(F.min("number").alias("first"))
+    timed = versions.join(after, ["isbn", "number"], "left").join(ends, "isbn").join(firsts, "isbn")
+    return timed.join(said.select("response_id", "payload"), "response_id").select(
+        "isbn",
+        (F.col("number") - F.col("first") + 1).cast("int").alias("version"),
+        F.col("fetched_at").alias("valid_from"),
+        "valid_to",
+        "payload",
+        (F.coalesce("next_place", "end") - F.col("place")).alias("n_responses"),
+    )
+
+
 def needed_responses(rows: DataFrame, key: str, usable: DataFrame) -> DataFrame:
     """The rows that later updates and recoveries can still need, copies once.
 

@@ -211,6 +211,27 @@ def failure_waits(folder):
     return [(k, n, len(waits[k]), statistics.median(waits[k]) if waits[k] else None, p90(waits[k])) for k, n in n_failed.items()]
 
 
+def history(folder):
+    by_isbn = defaultdict(dict)
+    for r in read(folder, "lookup_responses"):
+        if r["ok"] and loads_object(r["body"]) is not None:
+            by_isbn[r["isbn"]][r["response_id"]] = r
+    out = []
+    for isbn, rows in by_isbn.items():
+        versions = []
+        for r in sorted(rows.values(), key=lambda r: (r["fetched_at"], r["response_id"])):
+            kind, entry = entry_of(r["body"], isbn)
+            payload = entry if kind == "usable" else None
+            if versions and versions[-1][1] == payload:
+                versions[-1][2] += 1
+            else:
+                versions.append([r["fetched_at"], payload, 1])
+        for i, (start, payload, n) in enumerate(versions):
+            end = versions[i + 1][0] if i + 1 < len(versions) else None
+            out.append((isbn, i + 1, start, end, None if payload is None else json.dumps(payload), n))
+    return out
+
+
 def compact_logs(folder):
     out = set()
     for log, name, key in (("lookup", "lookup_responses", "isbn"), ("detail", "detail_responses", "record_key")):
@@ -655,6 +676,7 @@ def source_answers(folder):
     out["resolve_equivalent_isbns"] = equivalents(folder)
     out["recover_failed_lookups"] = recovered(folder)
     out["failed_lookup_waits"] = failure_waits(folder)
+    out["lookup_history"] = history(folder)
     out["compact_response_logs"] = compact_logs(folder)
     lookups = read(folder, "lookup_responses")
     details = read(folder, "detail_responses")

@@ -35,7 +35,7 @@ SOURCE_JOBS = sorted(
         "quarantine_bad_responses", "orphan_detail_responses", "flatten_payloads", "drop_empty_records",
         "parse_publish_dates", "validate_payloads", "reject_cache_files", "import_cache_files", "merge_imported_cache",
         "cache_conflicts", "export_cache_files", "store_snapshot_diff", "resolve_equivalent_isbns", "recover_failed_lookups",
-        "failed_lookup_waits", "compact_response_logs",
+        "failed_lookup_waits", "compact_response_logs", "lookup_history",
     ]
 )
 
