@@ -50,7 +50,7 @@ _BLOCKS = frozenset(
 _CLOSES = {
     "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"),
     "option": ("option",),
-}
+}
 
 # A tag ends at the page's end at the latest, so that no part of a page is read twice.
 _MARKUP = re.compile(
