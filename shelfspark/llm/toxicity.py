@@ -1,196 +1,265 @@
 """Toxicity scores from the nearest labelled texts.
 
-Labelled texts are examples.  The terms that mark toxic ones span a vector space
-with TF-IDF weights, and a text is scored by the votes of its nearest examples
-by exact cosine, each weighted by its closeness.  The neighbours are kept as evidence.
-
-Search runs inside the scan of the texts on a block-max inverted index: per
-term, the largest weight in every block of examples bounds what the block can
-reach, and blocks are scored from the most promising on until no other can hold
-a nearer neighbour.  The index holds at most ``max_examples`` examples and
-``max_terms`` terms, so its size does not follow the corpus.
+Labelled texts are examples.  A text is compared with them by exact cosine over all its
+words, and scored by the votes of the nearest ones, each weighted by its closeness; they
+are kept as evidence.  A word weighs by how rare it is among all documents (TF-IDF), times
+how strongly it goes with one label among the examples.  Every word keeps a small part of
+its weight whatever the labels say, so a long clean text outweighs a single insult.
+
+Search runs inside the scan of the texts on a block-max inverted index.  Rare words have
+postings; the most frequent ones have a table with a row per example.  The largest weight of
+each frequent word in every block of examples bounds what the block can reach, and only
+blocks that may hold a nearer neighbour are opened.  The index holds at most
+``max_examples`` examples with ``max_words`` words, so its size does not follow the corpus.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.core.broadcast import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfspark.llm.hashing import WordHasher
 from shelfspark.plans.workspace import saved
 
 SCORES = "doc_id bigint, score double, predicted int, evidence array<struct<doc_id: bigint, similarity: double, toxic: int>>"
 
-_LETTERS = re.compile(r"[^\W\d_]+")
-_STEM = 4
+_BREAKS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
+_MARKS = re.compile(r"[\u00a0-\u00bf\u2000-\u206f\u3000-\u303f]+")
 _BLOCK = 64
+_FREQUENT = 512  # words with a row of the table
+_SLICE = 64  # texts searched together
+_UNMARKED = 0.03  # weight of a word that goes with neither label, where 1 is perfect agreement
+_PRIOR = 0.5  # closeness that the toxic share of all examples adds to the votes
 
 
-def terms(text: str) -> Counter:
-    """Terms of a text with their counts: its lower-cased words and the stems of longer ones.
+def word_counts(text: str | None, hasher: WordHasher) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the distinct lower-cased words of a text, in order, and their counts.
 
-    A stem is a word's first letters.  One that begins two or three words or more is also a
-    term of its own, since insults come in runs where an innocent word stands alone.
+    Digits, white space and punctuation part words.
     """
-    found = Counter(_LETTERS.findall(text.lower()))
-    stems: Counter = Counter()
-    for word, n in found.items():
-        if len(word) > _STEM:
-            stems[word[:_STEM] + "*"] += n
-    runs = {f"{stem}{least}": 1 for stem, n in stems.items() if n > 1 for least in (2, 3) if n >= least}
-    return Counter(found | stems | runs)
+    text = (text or "").lower()
+    text = text if text.isascii() else _MARKS.sub(" ", text)
+    words = hasher(text.encode().translate(_BREAKS).decode())
+    return np.unique(words.view(np.int64), return_counts=True)
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of several ranges in a row, and the ranges' lengths."""
+    sizes = ends - starts
+    skipped = np.cumsum(sizes) - sizes
+    return np.arange(sizes.sum()) + np.repeat(starts - skipped, sizes), sizes
 
 
 @dataclass
 class Index:
-    """Labelled examples as postings of TF-IDF weights, in blocks with their largest weight per term."""
+    """Labelled examples as unit-length vectors, in blocks of alike ones."""
 
     ids: np.ndarray
     labels: np.ndarray
-    weights: np.ndarray  # terms x examples, unit length per example
-    peaks: np.ndarray  # terms x blocks
-    idf: dict[str, float]
-    place: dict[str, int]
-    unmarked: float  # share of toxic examples among those without any of the terms
-
-    def vector(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Places and unit-length weights of the index terms in a text."""
-        found = {t: n for t, n in terms(text).items() if t in self.place}
-        at = np.fromiter((self.place[t] for t in found), dtype=np.int64, count=len(found))
-        w = np.fromiter(((1 + np.log(n)) * self.idf[t] for t, n in found.items()), dtype=np.float64, count=len(found))
-        return at, w / np.sqrt(w @ w) if len(w) else w
-
-    def nearest(self, at: np.ndarray, w: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Examples nearest to a vector and their cosines, exactly; ties go to the earlier example."""
-        bounds = w @ self.peaks[at]
-        order = np.argsort(-bounds, kind="stable")
-        weights = self.weights.reshape(len(self.weights), -1, _BLOCK)
-        best, sims = np.empty(0, dtype=np.int64), np.empty(0)
-        start, count = 0, 4  # few blocks at first, then more at once: most fall to the bound that the first ones set
-        while start < len(order):
-            some = order[start : start + count]
-            some = some[(bounds[some] > 0) & (bounds[some] >= (sims[-1] if len(sims) == k else 0))]
-            if not len(some):
-                break
-            cosines = np.tensordot(w, weights[at[:, None], some], 1)
-            best = np.concatenate([best, (some[:, None] * _BLOCK + np.arange(_BLOCK)).ravel()])
-            sims = np.concatenate([sims, cosines.ravel()])
-            if len(sims) > k:
-                near = sims >= np.partition(sims, -k)[-k]
-                best, sims = best[near], sims[near]
-            top = np.lexsort((best, -sims))[:k]
-            best, sims = best[top], sims[top]
-            start, count = start + count, min(4 * count, 64)
-        return best[sims > 0], sims[sims > 0]
-
-    def score(self, text: str, k: int) -> tuple[float, list[dict]]:
-        """Share of closeness that toxic neighbours hold, and the nearest neighbours."""
-        at, w = self.vector(text)
-        if not len(at):
-            return self.unmarked, []
-        near, sims = self.nearest(at, w, k)
-        votes = float(sims @ self.labels[near]) + self.unmarked * 0.2
-        evidence = [
-            {"doc_id": int(self.ids[i]), "similarity": float(s), "toxic": int(self.labels[i])} for i, s in zip(near[:3], sims)
-        ]
-        return votes / (float(sims.sum()) + 0.2), evidence
-
-
-def marking_terms(examples: DataFrame, max_terms: int, least_chi2: float = 20.0) -> list[tuple[str, int]]:
-    """Terms that stand in toxic examples more often than chance allows, with their document counts."""
-
-    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-                found = list(terms(text or ""))
-                yield pa.RecordBatch.from_pydict({"term": found, "toxic": pa.array([toxic] * len(found), pa.int32())})
-
-    n, n1 = examples.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    a, both = F.col("with_toxic").cast("double"), F.col("n_docs").cast("double")
-    gap = a * n - both * n1
-    chi2 = gap * gap * n / (both * F.greatest(n - both, F.lit(1.0)) * float(max(n1, 1)) * float(max(n - n1, 1)))
-    rows = (
-        examples.mapInArrow(words, "term string, toxic int")
-        .groupBy("term")
-        .agg(F.count(F.lit(1)).alias("n_docs"), F.sum("toxic").alias("with_toxic"))
-        .where((gap > 0) & (F.col("n_docs") >= 3) & (chi2 >= least_chi2))
-        .orderBy(chi2.desc(), "term")
-        .limit(max_terms)
+    words: np.ndarray
+    weights: np.ndarray  # per word
+    unseen: float  # weight of a word that no example holds
+    column: np.ndarray  # of each word in the table; -1 for rare words
+    table: np.ndarray  # blocks x examples x frequent words
+    peaks: np.ndarray  # frequent words x blocks: largest weight
+    postings_at: np.ndarray  # where the postings of each word begin
+    example: np.ndarray
+    value: np.ndarray
+
+    def vector(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in ``self.words`` and weights of a text's words, of which all count for its length."""
+        if not len(self.words) or not len(words):
+            return np.empty(0, dtype=np.int64), np.empty(0)
+        place = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        known = self.words[place] == words
+        w = (1 + np.log(counts)) * np.where(known, self.weights[place], self.unseen)
+        return place[known], w[known] / np.sqrt(w @ w)
+
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Examples nearest to each vector and their cosines to five digits, exactly; ties go to the earlier example."""
+        n, blocks = len(vectors), len(self.table)
+        place, w = (np.concatenate(x) for x in zip(*vectors))
+        text = np.repeat(np.arange(n), [len(p) for p, _ in vectors])
+        column = self.column[place]
+        frequent = column >= 0
+        query = np.zeros((n, self.table.shape[2]), dtype=np.float32)
+        query[text[frequent], column[frequent]] = w[frequent]
+        text, place, w = text[~frequent], place[~frequent], w[~frequent]
+        postings, sizes = _ranges(self.postings_at[place], self.postings_at[place + 1])
+        spot = np.repeat(text * (blocks * _BLOCK), sizes) + self.example[postings]
+        sims = np.bincount(spot, np.repeat(w, sizes) * self.value[postings], n * blocks * _BLOCK)
+        sims = sims.astype(np.float64, copy=False).reshape(n, blocks, _BLOCK)
+
+        bounds = sims.max(axis=2) + query @ self.peaks + 1e-5
+        closed = np.ones((n, blocks), dtype=bool)
+        least = np.sort(bounds, axis=1)[:, -4:][:, :1]  # the most promising blocks come first
+        for _ in range(2):
+            opened = closed & (bounds >= least)
+            for b in np.flatnonzero(opened.any(axis=0)):
+                some = np.flatnonzero(opened[:, b])
+                sims[some, b] += query[some] @ self.table[b].T
+            closed &= ~opened
+            best = sims.max(axis=2)  # k blocks that reach a value hold k examples that do
+            least = np.partition(best, -k, axis=1)[:, -k][:, None] if blocks >= k else np.zeros((n, 1))
+        for row, floor in zip(sims.reshape(n, -1), least[:, 0]):
+            near = np.flatnonzero(row >= max(floor - 1e-5, 1e-5))
+            found = np.round(row[near], 5)
+            top = np.lexsort((near, -found))[:k]
+            yield near[top], found[top]
+
+    def scores(self, texts: pa.Array, k: int) -> Iterator[tuple[float, list[dict]]]:
+        """For each text the share of closeness that toxic neighbours hold, and the nearest neighbours."""
+        hasher = WordHasher()
+        usual = min((float(self.labels.sum()) + 0.1) / (len(self.labels) + 1), 0.49)
+        for at in range(0, len(texts), _SLICE):
+            vectors = [self.vector(*word_counts(x.as_py(), hasher)) for x in texts[at : at + _SLICE]]
+            for near, sims in self.nearest(vectors, k) if len(self.table) else [(np.empty(0, dtype=np.int64), np.empty(0))] * len(vectors):
+                evidence = [
+                    {"doc_id": int(self.ids[i]), "similarity": float(s), "toxic": int(self.labels[i])}
+                    for i, s in zip(near[:3], sims)
+                ]
+                votes = float(sims @ self.labels[near]) + usual * _PRIOR
+                yield votes / (float(sims.sum()) + _PRIOR), evidence
+
+
+def _marks(n: int, toxic: int, with_word: np.ndarray, toxic_with_word: np.ndarray) -> np.ndarray:
+    """How strongly each word goes with one label: the phi coefficient of two yes-or-no values, without its sign."""
+    gap = toxic_with_word * float(n) - with_word * float(toxic)
+    return np.abs(gap) / np.sqrt(np.maximum(with_word * (n - with_word) * float(toxic) * float(n - toxic), 1.0))
+
+
+def build_index(
+    ids: np.ndarray, labels: np.ndarray, sizes: np.ndarray, words: np.ndarray, counts: np.ndarray, n_docs: int, found: np.ndarray
+) -> Index:
+    """The index of examples given by id, label and number of distinct words; ``words`` and ``counts`` hold those of all in a row.
+
+    ``found`` tells in how many of ``n_docs`` documents each distinct word occurs, in the words' order.
+    """
+    n = len(ids)
+    vocabulary, word = np.unique(words, return_inverse=True)
+    example = np.repeat(np.arange(n), sizes)
+    marks = _marks(n, int(labels.sum()), np.bincount(word, minlength=len(vocabulary)), np.bincount(word, labels[example], len(vocabulary)))
+    weights = np.log((2 + n_docs) / (1 + found)) * (_UNMARKED + marks)
+    value = (1 + np.log(counts)) * weights[word]
+    value /= np.sqrt(np.bincount(example, value * value, n))[example]
+
+    heaviest = np.full(n, -1)
+    rising = np.argsort(value, kind="stable")
+    heaviest[example[rising]] = word[rising]  # the last one written is the heaviest
+    order = np.lexsort((ids, heaviest, labels))  # alike ones share blocks
+    place = np.empty(n, dtype=np.int64)
+    place[order] = np.arange(n)
+    example = place[example]
+
+    by_word = np.lexsort((example, word))
+    word, example, value = word[by_word], example[by_word], value[by_word].astype(np.float32)
+    held = np.bincount(word, minlength=len(vocabulary))
+    frequent = np.argsort(-held, kind="stable")[:_FREQUENT]
+    column = np.full(len(vocabulary), -1)
+    column[frequent] = np.arange(len(frequent))
+    blocks, dense = -(-n // _BLOCK), column[word] >= 0
+    table = np.zeros((blocks * _BLOCK, len(frequent)), dtype=np.float32)
+    table[example[dense], column[word[dense]]] = value[dense]
+    table = table.reshape(blocks, _BLOCK, len(frequent))
+    return Index(
+        ids[order],
+        labels[order].astype(np.float64),
+        vocabulary,
+        weights,
+        float(np.log(2 + n_docs)) * _UNMARKED,
+        column,
+        table,
+        table.max(axis=1).T,
+        np.searchsorted(word[~dense], np.arange(len(vocabulary) + 1)),
+        example[~dense].astype(np.int32),
+        value[~dense],
     )
-    return [(r["term"], r["n_docs"]) for r in rows.collect()]
-
-
-def build_index(examples: list[tuple[int, str, int]], marks: list[tuple[str, int]]) -> Index:
-    """The index of ``(doc_id, text, toxic)`` examples over the marking terms and their document counts."""
-    n = len(examples)
-    idf = {t: float(np.log((1 + n) / (1 + df)) + 1) for t, df in marks}
-    index = Index(np.empty(0), np.empty(0), np.empty(0), np.empty(0), idf, {t: i for i, t in enumerate(idf)}, 0.0)
-    vectors = [index.vector(text) for _, text, _ in examples]
-    marked = [i for i, (at, _) in enumerate(vectors) if len(at)]
-    marked.sort(key=lambda i: (int(vectors[i][0][np.argmax(vectors[i][1])]), examples[i][0]))  # alike ones share blocks
-    size = -(-len(marked) // _BLOCK) * _BLOCK
-    index.weights = np.zeros((len(idf), size), dtype=np.float64)
-    for column, i in enumerate(marked):
-        index.weights[vectors[i][0], column] = vectors[i][1]
-    index.peaks = index.weights.reshape(len(idf), -1, _BLOCK).max(axis=2) if size else np.zeros((len(idf), 0))
-    index.ids = np.array([examples[i][0] for i in marked] + [-1] * (size - len(marked)), dtype=np.int64)
-    index.labels = np.array([examples[i][2] for i in marked] + [0] * (size - len(marked)), dtype=np.float64)
-    plain = [examples[i][2] for i, (at, _) in enumerate(vectors) if not len(at)]
-    index.unmarked = min((sum(plain) + 0.1) / (len(plain) + 1), 0.49)
-    return index
+
+
+def _documents_with(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
+    """Number of documents that hold each word of a sorted vocabulary; summed inside tasks before the shuffle."""
+    known = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, hasher = known.value, WordHasher()
+        found = np.zeros(len(words), dtype=np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                these, _ = word_counts(text.as_py(), hasher)
+                place = np.minimum(np.searchsorted(words, these), len(words) - 1)
+                found[place[words[place] == these]] += 1
+        some = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(found[some])], names=["place", "n"])
+
+    found = np.zeros(len(vocabulary), dtype=np.int64)
+    if len(vocabulary):
+        sums = docs.select("text").mapInArrow(rows, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+        found[sums["place"].to_numpy()] = sums["n"].to_numpy()
+    return found
 
 
 def nearest_examples(
-    docs: DataFrame, labels: DataFrame, learn: Column | None = None, max_examples: int = 20_000, max_terms: int = 500
+    docs: DataFrame, labels: DataFrame, learn: Column | None = None, max_examples: int = 20_000, max_words: int = 8_000_000
 ) -> Broadcast:
     """The index of labelled documents, sent to all executors.
 
     ``labels`` has ``doc_id`` and ``toxic`` (1 or 0; anything else is no label; 1 wins over 0).
     Examples are the labelled documents for which ``learn``, a condition on
-    ``doc_id``, holds: all of them, or the ``max_examples`` with the smallest hash of their id.
+    ``doc_id``, holds: all of them, or the ``max_examples`` with the smallest hash of their id.  Should
+    these have more than ``max_words`` distinct words, each counted by itself, the longest are left out.
+    Words are weighed by all of ``docs``.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
     known = known.where(learn) if learn is not None else known
     known = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     texts = docs.select("doc_id", "text").where("text IS NOT NULL")
-    examples = texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text", "toxic")
-    examples = saved(examples, "examples")
-    marks = marking_terms(examples, max_terms)
-    vocabulary = {t for t, _ in marks}
-    stems = {t[:_STEM] for t in vocabulary if not t.isalpha()}
 
-    def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Examples reduced to their marking terms, so that texts stay out of the driver."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
         for batch in batches:
-            words = (_LETTERS.findall(x.lower()) for x in batch["text"].to_pylist())
-            kept = [" ".join(w for w in x if w in vocabulary or w[:_STEM] in stems) for x in words]
-            columns = [batch["doc_id"], pa.array(kept, pa.string()), batch["toxic"]]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text", "toxic"])
-
-    rows = examples.mapInArrow(short, "doc_id bigint, text string, toxic int").collect()  # at most max_examples
-    return docs.sparkSession.sparkContext.broadcast(build_index(sorted(map(tuple, rows)), marks))
+            found = [word_counts(x.as_py(), hasher) for x in batch["text"]]
+            columns = [
+                batch["doc_id"],
+                batch["toxic"],
+                pa.array([len(w) for w, _ in found], pa.int64()),
+                pa.array([w for w, _ in found], pa.list_(pa.int64())),
+                pa.array([n for _, n in found], pa.list_(pa.int64())),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "toxic", "size", "words", "counts"])
+
+    examples = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    examples = examples.mapInArrow(counted, "doc_id bigint, toxic int, size bigint, words array<bigint>, counts array<bigint>")
+    examples = saved(examples, "examples")
+    total = F.sum("size").over(Window.orderBy("size", "doc_id"))  # at most max_examples short rows
+    short = examples.select("doc_id", "size").select("doc_id", total.alias("total")).where(F.col("total") <= max_words)
+    rows = examples.join(F.broadcast(short), "doc_id", "left_semi").toArrow().sort_by("doc_id").combine_chunks()
+    flat = lambda name: pa.concat_arrays([c.flatten() for c in rows[name].chunks] or [pa.array([], pa.int64())]).to_numpy()
+    words = flat("words")
+    found = _documents_with(docs, np.unique(words))
+    known_examples = (rows[c].to_numpy() for c in ("doc_id", "toxic", "size"))
+    return docs.sparkSession.sparkContext.broadcast(build_index(*known_examples, words, flat("counts"), docs.count(), found))
 
 
 def score_toxicity(docs: DataFrame, index: Broadcast, neighbours: int = 15) -> DataFrame:
     """``doc_id, score, predicted, evidence`` of every document (see ``SCORES``).
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  ``score`` is
-    between 0 and 1, and ``predicted`` is 1 from 0.5 on.  A text without any
-    marking term, NULL and empty texts included, gets the toxic share of such
-    examples.  Without labels every score is low.  One row per input row.
+    between 0 and 1, and ``predicted`` is 1 from 0.5 on.  A text that shares no word
+    with any example, NULL and empty texts included, gets the toxic share of the
+    examples, but 0.49 at most.  Without labels every score is low.  One row per input row.
     """
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [index.value.score(x.as_py() or "", neighbours) for x in batch["text"]]
+            found = list(index.value.scores(batch["text"], neighbours))
             score = pa.array([s for s, _ in found], pa.float64())
             predicted = pa.array([int(s >= 0.5) for s, _ in found], pa.int32())
             kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.int32())]))
@@ -207,7 +276,7 @@ def drop_toxic(docs: DataFrame, index: Broadcast, neighbours: int = 15) -> DataF
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = [index.value.score(x.as_py() or "", neighbours)[0] < 0.5 for x in batch["text"]]
+            keep = [score < 0.5 for score, _ in index.value.scores(batch["text"], neighbours)]
             yield batch.filter(pa.array(keep, pa.bool_()))
 
     return docs.mapInArrow(clean, docs.schema)

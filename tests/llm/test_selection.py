@@ -3,6 +3,8 @@
 import re
 from collections import Counter
 
+import numpy as np
+
 from shelfspark.llm.boilerplate import drop_boilerplate
 from shelfspark.llm.mixture import mix
 from shelfspark.llm.quality import BASE, POLICIES, ablation, fails, ledger
@@ -84,11 +86,33 @@ def test_toxicity_is_learned_and_explained(spark, docs_of, texts):
     assert score_toxicity(docs, nearest_examples(docs, labels.limit(0))).where("predicted = 1").count() == 0
 
 
+def test_one_insult_does_not_decide_a_long_text(docs_of, spark):
+    # Made-up words; "grumbly", "mopey" and "sulky" stand for insults here.
+    random = np.random.default_rng(3)
+    usual = ["".join(random.choice(list("abcdefgh"), 5)) for _ in range(400)]
+    insults = ["grumbly", "mopey", "sulky"]
+    words = lambda n: list(random.choice(usual, n))
+    rows = [(i, " ".join(words(60) + (insults if i % 4 == 0 else []))) for i in range(400)]
+    docs = docs_of(*rows, (900, " ".join(words(5000) + insults[:1])), (901, " ".join(words(5000) + 40 * insults)))
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(390)], "doc_id bigint, toxic int")
+    out = {r.doc_id: r.predicted for r in score_toxicity(docs, nearest_examples(docs, labels)).collect()}
+    assert out[900] == 0 and out[901] == 1
+    assert all(out[i] == int(i % 4 == 0) for i in range(400))
+
+
 def test_nearest_examples_are_exact():
-    words = ["aa", "bb", "cc", "dd", "ee"]
-    examples = [(i, " ".join(words[j] for j in range(5) if i >> j & 1), i % 2) for i in range(1, 32)] * 10
-    index = build_index([(n, t, y) for n, (_, t, y) in enumerate(examples)], [(w, 16) for w in words])
-    at, w = index.vector("aa cc cc")
-    near, sims = index.nearest(at, w, 7)
-    assert sorted(sims, reverse=True) == list(sims)
-    assert abs(sims - sorted(w @ index.weights[at], reverse=True)[:7]).max() < 1e-12
+    random = np.random.default_rng(1)
+    rows = [np.unique(random.zipf(1.3, 30) % 2000, return_counts=True) for _ in range(1000)]
+    words, counts = (np.concatenate(x) for x in zip(*rows))
+    labels = random.integers(0, 2, 1000)
+    found = np.unique(words, return_counts=True)[1]
+    index = build_index(np.arange(1000), labels, np.array([len(w) for w, _ in rows]), words, counts, 1000, found)
+    dense = np.zeros((1000, 2000))  # every example as a whole vector
+    for i, (w, n) in enumerate(rows):
+        place, weights = index.vector(w, n)
+        dense[i, index.words[place]] = weights
+    vectors = [index.vector(w, n) for w, n in rows[:100]]
+    for (place, weights), (near, sims) in zip(vectors, index.nearest(vectors, 7)):
+        cosines = dense[:, index.words[place]] @ weights
+        assert abs(sims - np.sort(cosines)[::-1][:7]).max() < 2e-5
+        assert abs(cosines[index.ids[near]] - sims).max() < 2e-5
