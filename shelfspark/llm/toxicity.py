@@ -136,31 +136,42 @@ def _marks(n: int, toxic: int, with_word: np.ndarray, toxic_with_word: np.ndarra
 
 
 def build_index(
-    ids: np.ndarray, labels: np.ndarray, sizes: np.ndarray, words: np.ndarray, counts: np.ndarray, n_docs: int, found: np.ndarray
+    ids: np.ndarray,
+    labels: np.ndarray,
+    sizes: np.ndarray,
+    word: np.ndarray,
+    counts: np.ndarray,
+    vocabulary: np.ndarray,
+    found: np.ndarray,
+    n_docs: int,
 ) -> Index:
-    """The index of examples given by id, label and number of distinct words; ``words`` and ``counts`` hold those of all in a row.
+    """The index of examples given by id, label and number of distinct words.
 
-    ``found`` tells in how many of ``n_docs`` documents each distinct word occurs, in the words' order.
+    ``word`` and ``counts`` hold the words of all examples in a row, as places in the sorted ``vocabulary``;
+    ``found`` tells in how many of ``n_docs`` documents each word of the vocabulary occurs.
     """
     n = len(ids)
-    vocabulary, word = np.unique(words, return_inverse=True)
-    example = np.repeat(np.arange(n), sizes)
-    marks = _marks(n, int(labels.sum()), np.bincount(word, minlength=len(vocabulary)), np.bincount(word, labels[example], len(vocabulary)))
+    example = np.repeat(np.arange(n, dtype=np.int32), sizes)
+    held = np.bincount(word, minlength=len(vocabulary))
+    marks = _marks(n, int(labels.sum()), held, np.bincount(word[labels[example] == 1], minlength=len(vocabulary)))
     weights = np.log((2 + n_docs) / (1 + found)) * (_UNMARKED + marks)
-    value = (1 + np.log(counts)) * weights[word]
-    value /= np.sqrt(np.bincount(example, value * value, n))[example]
+    value = np.log(counts, dtype=np.float32)
+    value += 1
+    value *= weights.astype(np.float32)[word]
+    value /= np.sqrt(np.bincount(example, value * value, n)).astype(np.float32)[example]
 
     heaviest = np.full(n, -1)
     rising = np.argsort(value, kind="stable")
     heaviest[example[rising]] = word[rising]  # the last one written is the heaviest
+    del rising
     order = np.lexsort((ids, heaviest, labels))  # alike ones share blocks
-    place = np.empty(n, dtype=np.int64)
+    place = np.empty(n, dtype=np.int32)
     place[order] = np.arange(n)
     example = place[example]
 
     by_word = np.lexsort((example, word))
-    word, example, value = word[by_word], example[by_word], value[by_word].astype(np.float32)
-    held = np.bincount(word, minlength=len(vocabulary))
+    word, example, value = word[by_word], example[by_word], value[by_word]
+    del by_word
     frequent = np.argsort(-held, kind="stable")[:_FREQUENT]
     column = np.full(len(vocabulary), -1)
     column[frequent] = np.arange(len(frequent))
@@ -177,12 +188,17 @@ def build_index(
         column,
         table,
         table.max(axis=1).T,
-        np.searchsorted(word[~dense], np.arange(len(vocabulary) + 1)),
-        example[~dense].astype(np.int32),
+        np.append(0, np.cumsum(np.where(column < 0, held, 0))),
+        example[~dense],
         value[~dense],
     )
 
 
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    """The items of all lists of a column in a row."""
+    return np.concatenate([np.empty(0, dtype=np.int32), *(c.flatten().to_numpy() for c in lists.chunks)])
+
+
 def _documents_with(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     """Number of documents that hold each word of a sorted vocabulary; summed inside tasks before the shuffle."""
     known = docs.sparkSession.sparkContext.broadcast(vocabulary)
@@ -231,21 +247,26 @@ def nearest_examples(
                 batch["toxic"],
                 pa.array([len(w) for w, _ in found], pa.int64()),
                 pa.array([w for w, _ in found], pa.list_(pa.int64())),
-                pa.array([n for _, n in found], pa.list_(pa.int64())),
+                pa.array([n.astype(np.int32) for _, n in found], pa.list_(pa.int32())),
             ]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "toxic", "size", "words", "counts"])
 
     examples = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
-    examples = examples.mapInArrow(counted, "doc_id bigint, toxic int, size bigint, words array<bigint>, counts array<bigint>")
+    examples = examples.mapInArrow(counted, "doc_id bigint, toxic int, size bigint, words array<bigint>, counts array<int>")
     examples = saved(examples, "examples")
     total = F.sum("size").over(Window.orderBy("size", "doc_id"))  # at most max_examples short rows
     short = examples.select("doc_id", "size").select("doc_id", total.alias("total")).where(F.col("total") <= max_words)
-    rows = examples.join(F.broadcast(short), "doc_id", "left_semi").toArrow().sort_by("doc_id").combine_chunks()
-    flat = lambda name: pa.concat_arrays([c.flatten() for c in rows[name].chunks] or [pa.array([], pa.int64())]).to_numpy()
-    words = flat("words")
-    found = _documents_with(docs, np.unique(words))
-    known_examples = (rows[c].to_numpy() for c in ("doc_id", "toxic", "size"))
-    return docs.sparkSession.sparkContext.broadcast(build_index(*known_examples, words, flat("counts"), docs.count(), found))
+    examples = examples.join(F.broadcast(short), "doc_id", "left_semi")
+
+    # Columns come one after the other, in the same order, to keep the driver's memory low.
+    rows = examples.select("doc_id", "toxic", "size", "words").orderBy("doc_id").toArrow()
+    ids, toxic, sizes = (rows[c].to_numpy() for c in ("doc_id", "toxic", "size"))
+    vocabulary, word = np.unique(_flat(rows["words"]), return_inverse=True)
+    del rows
+    word = word.astype(np.int32)
+    found = _documents_with(docs, vocabulary)
+    counts = _flat(examples.select("doc_id", "counts").orderBy("doc_id").toArrow()["counts"])
+    return docs.sparkSession.sparkContext.broadcast(build_index(ids, toxic, sizes, word, counts, vocabulary, found, docs.count()))
 
 
 def score_toxicity(docs: DataFrame, index: Broadcast, neighbours: int = 15) -> DataFrame:

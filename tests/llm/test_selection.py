@@ -105,8 +105,9 @@ def test_nearest_examples_are_exact():
     rows = [np.unique(random.zipf(1.3, 30) % 2000, return_counts=True) for _ in range(1000)]
     words, counts = (np.concatenate(x) for x in zip(*rows))
     labels = random.integers(0, 2, 1000)
-    found = np.unique(words, return_counts=True)[1]
-    index = build_index(np.arange(1000), labels, np.array([len(w) for w, _ in rows]), words, counts, 1000, found)
+    vocabulary, word, found = np.unique(words, return_inverse=True, return_counts=True)
+    sizes = np.array([len(w) for w, _ in rows])
+    index = build_index(np.arange(1000), labels, sizes, word, counts, vocabulary, found, n_docs=1000)
     dense = np.zeros((1000, 2000))  # every example as a whole vector
     for i, (w, n) in enumerate(rows):
         place, weights = index.vector(w, n)
