@@ -110,7 +110,8 @@ def marking_terms(examples: DataFrame, max_terms: int, least_chi2: float = 20.0)
         for batch in batches:
             for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
                 found = list(terms(text or ""))
-                yield pa.RecordBatch.from_pydict({"term": found, "toxic": pa.array([toxic] * len(found), pa.int32())})
+                columns = {"term": pa.array(found, pa.string()), "toxic": pa.array([toxic] * len(found), pa.int32())}
+                yield pa.RecordBatch.from_pydict(columns)
 
     n, n1 = examples.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     a, both = F.col("with_toxic").cast("double"), F.col("n_docs").cast("double")

@@ -92,3 +92,11 @@ def test_nearest_examples_are_exact():
     near, sims = index.nearest(at, w, 7)
     assert sorted(sims, reverse=True) == list(sims)
     assert abs(sims - sorted(w @ index.weights[at], reverse=True)[:7]).max() < 1e-12
+
+
+def test_toxicity_examples_may_hold_no_letters(spark, docs_of):
+    insults = [(i, f"you made up insult {i}" if i % 2 else f"nice day {i}") for i in range(40)]
+    docs = docs_of(*insults, (40, ""), (41, "12 34"), (42, None)).coalesce(1)
+    labels = spark.createDataFrame([(i, i % 2 if i < 40 else 0) for i in range(43)], "doc_id bigint, toxic int")
+    kept = drop_toxic(docs, nearest_examples(docs, labels))
+    assert {r.doc_id for r in kept.collect()} == {*range(0, 40, 2), 40, 41, 42}
