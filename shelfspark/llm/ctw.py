@@ -1,17 +1,19 @@
 """Probabilities of texts by context-tree weighting.
 
-A byte is coded as eight binary decisions.  Each decision has a tree of
-contexts: nothing, the previous byte, the previous two and three.  Every
-node estimates the next bit from its counts (Krichevsky-Trofimov), and the
-weighting mixes the estimates of all depths by how well they coded the training texts.
+The context of a byte is nothing, the byte before it, the two before it and so
+on up to five.  Every context that the training texts hold is a node of the tree.
+A node estimates the next byte from its own counts, and the weighting mixes the
+estimates of all depths by how well they coded the training texts.  A context that
+was never seen leaves the estimate to the longest one that was.
 
-Context bytes are told apart by 32 classes (letters, white space, digits and
-so on), so a model is one table of fixed size, 32^3 contexts by 256 bytes, however
-large the corpus.  Counts are summed inside each task before they are shuffled.
+Nodes are rows, so the tree grows with the corpus.  A context and the byte after it fit
+one integer, and shorter contexts are its lower bytes: each depth follows from the one
+below by a grouped sum.
 
 A word model with add-one smoothing over all words is scored beside it, as a
-baseline.  Its vocabulary has no bound: words above one part in a million travel
-to the texts, of which there can be only that many; the counts of rarer ones are joined.
+baseline.  Both see a text as its lower-cased words with one space between them.
+The most frequent words and contexts travel to the texts, as many as fit a
+bounded table; the others are joined.
 """
 
 from __future__ import annotations
@@ -26,111 +28,137 @@ from pyspark.sql import functions as F
 from shelfspark.llm.hashing import WordHasher
 from shelfspark.plans.workspace import saved
 
-_DEPTH = 3
-_CLASSES = 32
-_CONTEXTS = _CLASSES**_DEPTH
-_END = b"\xff"  # no UTF-8 text holds this byte
-_COMMON = 1 << 20
+_DEPTH = 5
+_END = 255  # no UTF-8 text holds this byte
+_PRIOR = 1 / 128  # count that every byte has in every context from the start
+_COMMON = 1 << 21
+_CHUNK = 1 << 22
+_WORD = np.uint64(1 << 63)  # marks the keys of words; those of contexts are positive
 
 SCORES = "row bigint, doc_id bigint, n_tokens bigint, n_bytes bigint, score double, known bigint, logs double, rare array<bigint>, times array<int>"
 
+_PLAIN = np.arange(256, dtype=np.uint8)
+_PLAIN[65:91] += 32
+_PLAIN[9:14] = 32
 
-def _byte_classes() -> np.ndarray:
-    """Class of each byte: 0-25 letters, 26 white space, 27 digits, 28 other ASCII, 29-31 bytes of longer characters."""
-    classes = np.full(256, 28, dtype=np.int64)
-    for i in range(26):
-        classes[[65 + i, 97 + i]] = i
-    classes[[9, 10, 11, 12, 13, 32]] = 26
-    classes[48:58] = 27
-    classes[128:] = 29 + np.arange(128) // 32 % 3
-    return classes
 
-
-_CLASS = _byte_classes()
+def places(text: str | None) -> np.ndarray:
+    """Every byte of a text, and its end, as an integer: the five bytes before it, then the byte itself."""
+    codes = _PLAIN[np.frombuffer(b" " + (text or "").encode() + b" ", dtype=np.uint8)]
+    codes = codes[1:][(codes[1:] != 32) | (codes[:-1] != 32)]  # one space after every word
+    codes = np.concatenate([np.full(_DEPTH, 32, np.uint8), codes[:-1], np.array([_END], np.uint8)])
+    place = np.zeros(len(codes) - _DEPTH, dtype=np.int64)
+    for at in range(_DEPTH + 1):
+        place = place << 8 | codes[at : at + len(place)]
+    return place
 
 
-def places(text: str | None) -> np.ndarray:
-    """Place of every byte of a text, and of its end, in the table of contexts and bytes."""
-    codes = np.frombuffer(b" " * _DEPTH + (text or "").encode() + _END, dtype=np.uint8)
-    classes, n = _CLASS[codes], len(codes) - _DEPTH
-    place = np.zeros(n, dtype=np.int64)
-    for back in range(1, _DEPTH + 1):
-        place = place * _CLASSES + classes[_DEPTH - back : _DEPTH - back + n]
-    return place * 256 + codes[_DEPTH:]
-
-
-def _log_gamma(x: np.ndarray) -> np.ndarray:
-    """Natural logarithm of the gamma function for x >= 0.5, by Stirling's series after a shift by 6."""
-    shift = x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5)
-    y = x + 6
-    return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - np.log(shift)
+def _words(hasher: WordHasher, text: str | None) -> np.ndarray:
+    return (hasher(text) | _WORD).view(np.int64)
 
 
-def _coded(bits: np.ndarray) -> np.ndarray:
-    """Natural logarithm of the probability that each node's own estimate gives its bits; in slices, to keep memory low."""
-    out = np.empty(bits.shape[:2], dtype=np.float32)
-    for at in range(0, len(bits), 1024):
-        some = bits[at : at + 1024]
-        out[at : at + 1024] = _log_gamma(some + 0.5).sum(axis=2) - _log_gamma(some.sum(axis=2) + 1.0) - np.log(np.pi)
-    return out
+def _summed(keys: list[np.ndarray], n: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys with the sums of their counts."""
+    found, at = np.unique(np.concatenate(keys), return_inverse=True)
+    return found, np.bincount(at, np.concatenate(n), len(found)).astype(np.int64)
 
 
-def _next_bit(bits: np.ndarray) -> np.ndarray:
-    """log10 probability of both values of the next bit at every node of the longest contexts.
+def _counts(docs: DataFrame, learn: Column) -> DataFrame:
+    """``key, n``: how often each word, and each byte after its context, occurs in the training texts.
 
-    ``bits`` counts them, as (contexts, nodes, 2).
+    Contexts that only other texts hold are there too, with 0.
     """
-    nodes = bits.shape[1]
-    estimates, stops, below = [], [], None
-    for _ in range(_DEPTH + 1):  # from the longest context to none
-        coded = _coded(bits)
-        mixed = coded if below is None else np.logaddexp(coded, below) - np.float32(np.log(2))
-        stops.append(np.float32(1) if below is None else np.exp(coded - np.float32(np.log(2)) - mixed))
-        estimates.append(((bits[:, :, 1] + 0.5) / (bits.sum(axis=2) + 1)).astype(np.float32))
-        if len(bits) > 1:
-            bits = bits.reshape(-1, _CLASSES, nodes, 2).sum(axis=1)
-            below = mixed.reshape(-1, _CLASSES, nodes).sum(axis=1)
-    one, rest = stops[-1] * estimates[-1], 1 - stops[-1]
-    for estimate, stop in zip(estimates[-2::-1], stops[-2::-1]):  # from the shortest context on
-        one, rest = np.repeat(one, _CLASSES, axis=0), np.repeat(rest, _CLASSES, axis=0)
-        one, rest = one + rest * stop * estimate, rest * (1 - stop)
-    return np.log10(np.stack([1 - one, one], axis=2))
-
-
-def context_tree(counts: np.ndarray) -> np.ndarray:
-    """log10 probability of each byte in each context, from counts of the same shape (contexts, 256)."""
-    table = np.zeros((_CONTEXTS, 1), dtype=np.float32)
-    for level in range(8):
-        bits = counts.reshape(_CONTEXTS, 1 << level, 2, -1).sum(axis=3)
-        table = (table[:, :, None] + _next_bit(bits)).reshape(_CONTEXTS, -1)
-    return table
-
-
-def _counts(docs: DataFrame) -> DataFrame:
-    """``gram, key, n``: how often each byte follows each context (gram) and each word occurs, over all texts."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, grams = WordHasher(), np.zeros(_CONTEXTS * 256, dtype=np.int64)
-        pack = lambda gram, keys, n: pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(keys), gram)), pa.array(keys), pa.array(n)], names=["gram", "key", "n"]
-        )
+        hasher = WordHasher()
+        keys, n = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+        waiting, size = {1: [], 0: []}, 0
+
+        def taken_in() -> tuple[np.ndarray, np.ndarray]:
+            new = [(kind, np.unique(np.concatenate(x), return_counts=True)) for kind, x in waiting.items() if x]
+            return _summed([keys, *[k for _, (k, _) in new]], [n, *[kind * times for kind, (_, times) in new]])
+
         for batch in batches:
-            words, held = [], 0
-            for text in batch["text"].to_pylist() + [None]:
-                if text is not None:
-                    keys, n = np.unique(places(text), return_counts=True)
-                    grams[keys] += n
-                    words.append(hasher(text))
-                    held += len(words[-1])
-                if words and (held > 1 << 21 or text is None):
-                    keys, n = np.unique(np.concatenate(words), return_counts=True)
-                    yield pack(False, keys.view(np.int64), n)
-                    words, held = [], 0
-        seen = np.flatnonzero(grams)
-        yield pack(True, seen, grams[seen])
-
-    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInArrow(rows, "gram boolean, key bigint, n bigint").groupBy("gram", "key").agg(F.sum("n").alias("n"))
+            for text, learned in zip(batch["text"].to_pylist(), batch["learned"].to_pylist()):
+                found = places(text)
+                waiting[learned].append(np.concatenate([found, _words(hasher, text)]) if learned else found)
+                size += len(found)
+                if size > _CHUNK:
+                    keys, n = taken_in()
+                    waiting, size = {1: [], 0: []}, 0
+                if len(keys) > _CHUNK:
+                    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], names=["key", "n"])
+                    keys, n = keys[:0], n[:0]
+        keys, n = taken_in()
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], names=["key", "n"])
+
+    texts = docs.select("text", F.coalesce(learn, F.lit(False)).cast("int").alias("learned"))
+    return texts.mapInArrow(rows, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def _log_gamma(x: Column) -> Column:
+    """Natural logarithm of the gamma function for x > 0, by Stirling's series after a shift by 6."""
+    shift = F.log(x * (x + 1) * (x + 2)) + F.log((x + 3) * (x + 4) * (x + 5))
+    y = x + 6
+    return (y - 0.5) * F.log(y) - y + float(0.5 * np.log(2 * np.pi)) + 1 / (12 * y) - 1 / (360 * y * y * y) - shift
+
+
+def _shorter(key: Column, n_bytes: int) -> Column:
+    """The last ``n_bytes`` bytes of a key."""
+    return key.bitwiseAND(F.lit((1 << 8 * n_bytes) - 1))
+
+
+def context_tree(counts: DataFrame) -> DataFrame:
+    """``key, n, log``: the log10 probability of each byte after its context, for every row of ``counts`` (``key, n``)."""
+    prior, every = F.lit(_PRIOR), F.lit(256 * _PRIOR)
+    levels, nodes = {_DEPTH: counts}, {}
+    for depth in range(_DEPTH, -1, -1):
+        if depth < _DEPTH:
+            longer = levels[depth + 1].groupBy(_shorter(F.col("key"), depth + 1).alias("key"))
+            levels[depth] = saved(longer.agg(F.sum("n").alias("n")), "contexts")
+        coded = F.sum(_log_gamma(F.col("n") + prior) - _log_gamma(prior))
+        node = levels[depth].groupBy(F.shiftright("key", 8).alias("context")).agg(F.sum("n").alias("total"), coded.alias("coded"))
+        own = F.col("coded") + _log_gamma(every) - _log_gamma(F.col("total") + every)
+        node = node.select("context", "total", own.alias("own"))
+        if depth == _DEPTH:
+            node = node.select("*", F.col("own").alias("mixed"), F.lit(1.0).alias("stop"))
+        else:
+            below = nodes[depth + 1].groupBy(_shorter(F.col("context"), depth).alias("context")).agg(F.sum("mixed").alias("below"))
+            gap = F.abs(F.col("own") - F.col("below"))
+            mixed = F.greatest("own", "below") + F.log1p(F.exp(-gap)) - float(np.log(2))
+            node = node.join(below, "context").withColumn("mixed", mixed)
+            node = node.withColumn("stop", F.exp(F.col("own") - float(np.log(2)) - F.col("mixed")))
+        nodes[depth] = saved(node.select("context", "total", "mixed", "stop"), "nodes")
+
+    # From no context on: what the estimates so far add up to, the weight left for longer contexts, and the last estimate.
+    start = {"sure": F.lit(0.0), "left": F.lit(1.0), "last": F.lit(1 / 256)}
+    shorter = None
+    for depth in range(_DEPTH + 1):
+        rows = levels[depth].withColumn("context", F.shiftright("key", 8)).join(nodes[depth], "context").drop("context")
+        if shorter is None:
+            rows = rows.withColumns(start)
+        else:
+            rows = rows.withColumn("short", _shorter(F.col("key"), depth)).join(shorter.withColumnRenamed("key", "short"), "short")
+        estimate, seen = (F.col("n") + prior) / (F.col("total") + every), F.col("total") > 0
+        shorter = rows.select(
+            "key",
+            *(["n"] if depth == _DEPTH else []),
+            F.when(seen, F.col("sure") + F.col("left") * F.col("stop") * estimate).otherwise(F.col("sure")).alias("sure"),
+            F.when(seen, F.col("left") * (1 - F.col("stop"))).otherwise(F.col("left")).alias("left"),
+            F.when(seen, estimate).otherwise(F.col("last")).alias("last"),
+        )
+    return shorter.select("key", "n", F.log10(F.col("sure") + F.col("left") * F.col("last")).alias("log"))
+
+
+def _most_frequent(values: DataFrame) -> DataFrame:
+    """The rows of ``values`` with the greatest ``n``: all from a power of two on, so many that ``_COMMON`` holds them."""
+    bits = F.length(F.bin("n")).alias("bits")
+    sizes = {r["bits"]: r["rows"] for r in values.where("n > 0").groupBy(bits).agg(F.count(F.lit(1)).alias("rows")).collect()}
+    least, held = 64, 0
+    while least > 1 and held + sizes.get(least - 1, 0) <= _COMMON:
+        least -= 1
+        held += sizes.get(least, 0)
+    return values.where((F.col("n") > 0) & (bits >= least))
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
@@ -143,57 +171,54 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     and by the context tree) and ``bits_per_byte``.  NULL counts as the
     empty text.  One row per input row.  Words compare by 64-bit hashes.
     """
-    counts = saved(_counts(docs.where(learn)), "counts")
+    counts = saved(_counts(docs, learn), "counts")
     n_texts = docs.where(learn).count()
-    words = counts.where("NOT gram").select(F.col("key").alias("word"), "n")
+    words = counts.where("key < 0")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     train_tokens, distinct = total + n_texts, distinct + (n_texts > 0)
-    floor = max(total // _COMMON, 1)
-
-    seen = np.zeros(_CONTEXTS * 256, dtype=np.int64)
-    grams = counts.where("gram").select("key", "n").toArrow()  # at most one row per context and byte
-    seen[grams["key"].to_numpy()] = grams["n"].to_numpy()
-    tree = context_tree(seen.reshape(_CONTEXTS, 256)).ravel()
-    del seen, grams
-    common = words.where(F.col("n") > floor).toArrow()  # fewer than _COMMON words can be this frequent
-    order = np.argsort(common["word"].to_numpy())
-    context = docs.sparkSession.sparkContext
-    model = context.broadcast(
-        (tree, common["word"].to_numpy()[order], common["n"].to_numpy()[order])
-    )
+
+    tree = context_tree(counts.where("key >= 0"))
+    values = saved(tree.unionByName(words.withColumn("log", F.log10(F.col("n") + 1.0))), "values")
+    common = _most_frequent(values).select("key", "log").toArrow()  # at most _COMMON rows
+    order = np.argsort(common["key"].to_numpy())
+    model = docs.sparkSession.sparkContext.broadcast((common["key"].to_numpy()[order], common["log"].to_numpy()[order]))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, frequent, times = model.value
+        frequent, logs = model.value
         hasher = WordHasher()
         for batch in batches:
             out = []
             for row, doc_id, text in zip(*(batch[c].to_pylist() for c in ("row", "doc_id", "text"))):
-                at = places(text)
-                found, n = np.unique(hasher(text).view(np.int64), return_counts=True)
+                at, words = places(text), _words(hasher, text)
+                found, n = np.unique(np.concatenate([words, at]), return_counts=True)
                 spot = np.minimum(np.searchsorted(frequent, found), max(len(frequent) - 1, 0))
                 hit = frequent[spot] == found if len(frequent) else np.zeros(len(found), dtype=bool)
-                logs = float(n[hit] @ np.log10(times[spot[hit]] + 1.0)) + np.log10(n_texts + 1.0)
-                score = float(table[at].sum(dtype=np.float64))
-                known = int(n[hit].sum()) + (n_texts > 0)
-                out.append((row, doc_id, int(n.sum()) + 1, len(at) - 1, score, known, logs, found[~hit], n[~hit]))
+                word, part = found[hit] < 0, n[hit] * logs[spot[hit]]
+                known = int(n[hit][word].sum()) + (n_texts > 0)
+                base = float(part[word].sum()) + float(np.log10(n_texts + 1.0))
+                out.append((row, doc_id, len(words) + 1, len(at) - 1, float(part[~word].sum()), known, base, found[~hit], n[~hit]))
             names = [x.split()[0] for x in SCORES.split(", ")]
             kinds = [pa.int64()] * 4 + [pa.float64(), pa.int64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int32())]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)] if out else [pa.array([], k) for k in kinds], names=names)
 
     texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     scored = saved(texts.mapInArrow(rows, SCORES), "scores")
-    rare = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r")).select("row", "r.rare", "r.times")
-    rare = rare.join(words, F.col("rare") == F.col("word"))
+    rare = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r")).select("row", F.col("r.rare").alias("key"), "r.times")
+    rare = rare.join(values, "key")
+    word, part = F.col("key") < 0, F.col("times") * F.col("log")
     rare = rare.groupBy("row").agg(
-        F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_logs"), F.sum("times").alias("rare_known")
+        F.sum(F.when(word, part)).alias("rare_logs"),
+        F.sum(F.when(word, F.col("times"))).alias("rare_known"),
+        F.sum(F.when(~word, part)).alias("rare_score"),
     )
     every = float(np.log10(train_tokens + distinct + 1))
+    score = F.col("score") + F.coalesce("rare_score", F.lit(0.0))
     return scored.join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("known") + F.coalesce("rare_known", F.lit(0))).cast("bigint").alias("n_known"),
         F.lit(train_tokens).cast("bigint").alias("train_tokens"),
         (F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * F.lit(every)).alias("base_score"),
-        "score",
-        F.when(F.col("n_bytes") > 0, -F.col("score") / float(np.log10(2)) / F.col("n_bytes")).alias("bits_per_byte"),
+        score.alias("score"),
+        F.when(F.col("n_bytes") > 0, -score / float(np.log10(2)) / F.col("n_bytes")).alias("bits_per_byte"),
     )

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfspark.llm.ctw import score_texts
+from shelfspark.llm.ctw import context_tree, places, score_texts
 from shelfspark.llm.packing import Encoder, fullest, pack
 from shelfspark.llm.preferences import format_preferences
 from shelfspark.llm.webtext import extract_text, main_text
@@ -72,6 +72,16 @@ def test_probabilities_learn_from_the_training_texts_only(docs_of, texts):
     assert out[35].bits_per_byte < 3 < 8 < out[40].bits_per_byte and out[41].bits_per_byte is None
 
 
+def test_context_tree_gives_probabilities(spark):
+    seen = places("the cat and the hat and that")
+    after = [int(k) >> 8 << 8 for k in (*seen[[3, 9]], places("zzzzzz")[5])]  # two contexts of the text and one it lacks
+    rows = [(int(k), 1) for k in seen] + [(k | b, 0) for k in after for b in range(256)]
+    counts = spark.createDataFrame(rows, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    sums = context_tree(counts).groupBy(F.shiftright("key", 8).alias("context")).agg(F.sum(F.pow(F.lit(10.0), "log")).alias("p"))
+    found = {r.context: r.p for r in sums.collect()}
+    assert all(math.isclose(found[k >> 8], 1, rel_tol=1e-9) for k in after)
+
+
 def test_every_token_has_one_place(docs_of, texts):
     from tokenizers import Tokenizer
 
