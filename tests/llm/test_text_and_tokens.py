@@ -72,6 +72,14 @@ def test_probabilities_learn_from_the_training_texts_only(docs_of, texts):
     assert out[35].bits_per_byte < 3 < 8 < out[40].bits_per_byte and out[41].bits_per_byte is None
 
 
+def test_context_tree_tells_all_bytes_apart_and_beats_the_words_on_new_texts(docs_of):
+    numbers = (np.random.default_rng(1).integers(0, 40, (300, 1)) + np.arange(60)) % 40
+    made_up = [" ".join(f"{'né' if n % 2 else 'nè'}{'([{<'[n % 4]}{n}" for n in row) for row in numbers]
+    out = {r.doc_id: r for r in score_texts(docs_of(*enumerate(made_up), (300, None)), learn=F.col("doc_id") < 200).collect()}
+    assert len(out) == 301 and all(math.isfinite(r.score) and r.score < 0 for r in out.values())
+    assert sum(out[i].score for i in range(200, 300)) > sum(out[i].base_score for i in range(200, 300))
+
+
 def test_context_tree_gives_probabilities(spark):
     seen = places("the cat and the hat and that")
     after = [int(k) >> 8 << 8 for k in (*seen[[3, 9]], places("zzzzzz")[5])]  # two contexts of the text and one it lacks
