@@ -5,6 +5,7 @@ import inspect
 import pytest
 
 from shelfspark.plans import queries as Q
+from shelfspark.plans.catalog import Catalog
 
 JOBS = sorted(
     name
@@ -29,3 +30,16 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
     assert "ReadSchema: struct<response_id:bigint,isbn:string,fetched_at:timestamp,ok:boolean>" in plan
     edition_plan = Q.titles_multi_author(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(title)]" in edition_plan
+
+
+def test_payloads_are_shuffled_once_to_meet_their_details(spark, data_dir):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, -1)  # large tables are never broadcast
+    try:
+        editions = Catalog(spark, f"{data_dir}/sf0.001").editions_plan()
+        plan = editions._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    after, found, _ = plan.partition("SortMergeJoin [_join#")
+    assert found and "Exchange" not in after and "hashpartitioning(record_key" not in plan
