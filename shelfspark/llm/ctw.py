@@ -1,14 +1,14 @@
 """Probabilities of texts by context-tree weighting.
 
-The context of a byte is nothing, the byte before it, the two before it and so
-on up to five.  Every context that the training texts hold is a node of the tree.
-A node estimates the next byte from its own counts, and the weighting mixes the
-estimates of all depths by how well they coded the training texts.  A context that
-was never seen leaves the estimate to the longest one that was.
+The context of a byte is the two bytes before it, the three before it and so on up
+to six.  Every context that the texts hold is a node of the tree.  A node estimates the
+next byte from its own counts, less a discount that goes to what the next shorter context expects, so that new words are spelled by the habits of the
+known ones.  The weighting mixes the estimates of all depths by how well they code
+the training texts.
 
 Nodes are rows, so the tree grows with the corpus.  A context and the byte after it fit
-one integer, and shorter contexts are its lower bytes: each depth follows from the one
-below by a grouped sum.
+one integer, and shorter contexts are its lower bytes.  All contexts that end in the
+same two bytes lie in one part, which is weighted independently of the others.
 
 A word model with add-one smoothing over all words is scored beside it, as a
 baseline.  Both see a text as its lower-cased words with one space between them.
@@ -28,13 +28,17 @@ from pyspark.sql import functions as F
 from shelfspark.llm.hashing import WordHasher
 from shelfspark.plans.workspace import saved
 
-_DEPTH = 5
+_DEPTH = 6
 _END = 255  # no UTF-8 text holds this byte
-_PRIOR = 1 / 128  # count that every byte has in every context from the start
+_SHARED = 2  # bytes of the shortest contexts; longer ones lie with the one they end in
+_DISCOUNT = 0.75  # taken from the count of every byte seen in a context
+_PARTS = 256
 _COMMON = 1 << 21
 _CHUNK = 1 << 22
+_TOGETHER = 1 << 20  # characters of texts that are looked up together
 _WORD = np.uint64(1 << 63)  # marks the keys of words; those of contexts are positive
 
+_PACKED = "part bigint, keys array<bigint>, n array<bigint>"
 SCORES = "row bigint, doc_id bigint, n_tokens bigint, n_bytes bigint, score double, known bigint, logs double, rare array<bigint>, times array<int>"
 
 _PLAIN = np.arange(256, dtype=np.uint8)
@@ -43,14 +47,12 @@ _PLAIN[9:14] = 32
 
 
 def places(text: str | None) -> np.ndarray:
-    """Every byte of a text, and its end, as an integer: the five bytes before it, then the byte itself."""
+    """Every byte of a text, and its end, as an integer: the six bytes before it, then the byte itself."""
     codes = _PLAIN[np.frombuffer(b" " + (text or "").encode() + b" ", dtype=np.uint8)]
     codes = codes[1:][(codes[1:] != 32) | (codes[:-1] != 32)]  # one space after every word
-    codes = np.concatenate([np.full(_DEPTH, 32, np.uint8), codes[:-1], np.array([_END], np.uint8)])
-    place = np.zeros(len(codes) - _DEPTH, dtype=np.int64)
-    for at in range(_DEPTH + 1):
-        place = place << 8 | codes[at : at + len(place)]
-    return place
+    codes = np.concatenate([np.full(7, 32, np.uint8), codes[:-1], np.array([_END], np.uint8)])
+    eights = np.ndarray(len(codes) - 7, ">i8", codes, strides=1)  # every eight bytes in a row
+    return eights.astype(np.int64) & ((1 << 8 * (_DEPTH + 1)) - 1)
 
 
 def _words(hasher: WordHasher, text: str | None) -> np.ndarray:
@@ -63,8 +65,18 @@ def _summed(keys: list[np.ndarray], n: list[np.ndarray]) -> tuple[np.ndarray, np
     return found, np.bincount(at, np.concatenate(n), len(found)).astype(np.int64)
 
 
+def _packed(keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    """Keys and their counts, one row per part; the last ``_SHARED`` bytes of a context decide its part."""
+    end = (keys >> 8) & ((1 << 8 * _SHARED) - 1)
+    part = end * 40503 % 65537 % _PARTS
+    order = np.argsort(part, kind="stable")
+    starts = pa.array(np.searchsorted(part[order], np.arange(_PARTS + 1)), pa.int32())
+    lists = [pa.ListArray.from_arrays(starts, pa.array(x[order], pa.int64())) for x in (keys, n)]
+    return pa.RecordBatch.from_arrays([pa.array(np.arange(_PARTS), pa.int64()), *lists], names=["part", "keys", "n"])
+
+
 def _counts(docs: DataFrame, learn: Column) -> DataFrame:
-    """``key, n``: how often each word, and each byte after its context, occurs in the training texts.
+    """How often each word, and each byte after its context, occurs in the training texts, as rows of ``_PACKED``.
 
     Contexts that only other texts hold are there too, with 0.
     """
@@ -87,67 +99,95 @@ def _counts(docs: DataFrame, learn: Column) -> DataFrame:
                     keys, n = taken_in()
                     waiting, size = {1: [], 0: []}, 0
                 if len(keys) > _CHUNK:
-                    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], names=["key", "n"])
+                    yield _packed(keys, n)
                     keys, n = keys[:0], n[:0]
         keys, n = taken_in()
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], names=["key", "n"])
+        yield _packed(keys, n)
 
     texts = docs.select("text", F.coalesce(learn, F.lit(False)).cast("int").alias("learned"))
-    return texts.mapInArrow(rows, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(rows, _PACKED)
 
 
-def _log_gamma(x: Column) -> Column:
+def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Natural logarithm of the gamma function for x > 0, by Stirling's series after a shift by 6."""
-    shift = F.log(x * (x + 1) * (x + 2)) + F.log((x + 3) * (x + 4) * (x + 5))
+    shift = np.log(x * (x + 1) * (x + 2)) + np.log((x + 3) * (x + 4) * (x + 5))
     y = x + 6
-    return (y - 0.5) * F.log(y) - y + float(0.5 * np.log(2 * np.pi)) + 1 / (12 * y) - 1 / (360 * y * y * y) - shift
+    return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - shift
+
+
+def _estimate(n: np.ndarray, total: np.ndarray, kinds: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Probability of a byte seen ``n`` times in a context that was seen ``total`` times with ``kinds`` different bytes."""
+    return (np.maximum(n - _DISCOUNT, 0) + (1 + _DISCOUNT * kinds) * shorter) / (total + 1)
+
+
+def _coded(n: np.ndarray, at: np.ndarray, total: np.ndarray, kinds: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Log probability that each context gives to all bytes that followed it, coded one after the other."""
+    seen = n > 0
+    bytes_ = np.bincount(at[seen], _log_gamma(n[seen] - _DISCOUNT) - _log_gamma(1 - _DISCOUNT) + np.log(shorter[seen]), len(total))
+    first = 1 / _DISCOUNT
+    new = _log_gamma(first + kinds) - _log_gamma(first + 1) + (kinds - 1) * np.log(_DISCOUNT)
+    return np.where(total > 0, bytes_ + new - _log_gamma(total + 1), 0.0)
+
+
+def _weighted(keys: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Probability of each key's byte after its context, given all keys whose contexts end in the same ``_SHARED`` bytes."""
+    # Per depth, the longest first: keys, their counts, and in how many longer contexts they occur.
+    levels, up = {_DEPTH: (keys, n.astype(float), n.astype(float))}, {}
+    for depth in range(_DEPTH, _SHARED, -1):
+        longer, times, _ = levels[depth]
+        short, up[depth] = np.unique(longer & ((1 << 8 * depth) - 1), return_inverse=True)
+        levels[depth - 1] = short, np.bincount(up[depth], times), np.bincount(up[depth], times > 0)
+
+    nodes, estimates, coded = {}, {}, {}
+    shorter = np.full(len(levels[_SHARED][0]), 1 / 256)
+    for depth in range(_SHARED, _DEPTH + 1):
+        found, times, spread = levels[depth]
+        contexts, at = np.unique(found >> 8, return_inverse=True)
+        total, kinds = np.bincount(at, times), np.bincount(at, times > 0)
+        nodes[depth] = contexts, at
+        estimates[depth] = _estimate(times, total[at], kinds[at], shorter)
+        coded[depth] = _coded(times, at, total, kinds, shorter)
+        if depth < _DEPTH:
+            shorter = _estimate(spread, np.bincount(at, spread)[at], kinds[at], shorter)[up[depth + 1]]
+
+    stop, mixed = {_DEPTH: np.ones(len(nodes[_DEPTH][0]))}, coded[_DEPTH]
+    for depth in range(_DEPTH - 1, _SHARED - 1, -1):
+        contexts = nodes[depth][0]
+        parent = np.searchsorted(contexts, nodes[depth + 1][0] & ((1 << 8 * depth) - 1))
+        below = np.bincount(parent, mixed, len(contexts))
+        stop[depth] = 1 / (1 + np.exp(np.minimum(below - coded[depth], 700)))
+        mixed = np.logaddexp(coded[depth], below) - np.log(2)
 
+    sure, left = 0.0, 1.0  # what the estimates so far add up to, and the weight left for longer contexts
+    for depth in range(_SHARED, _DEPTH + 1):
+        if depth > _SHARED:
+            sure, left = sure[up[depth]], left[up[depth]]
+        here = stop[depth][nodes[depth][1]]
+        sure, left = sure + left * here * estimates[depth], left * (1 - here)
+    return sure
 
-def _shorter(key: Column, n_bytes: int) -> Column:
-    """The last ``n_bytes`` bytes of a key."""
-    return key.bitwiseAND(F.lit((1 << 8 * n_bytes) - 1))
+
+def _logs(packed: DataFrame) -> DataFrame:
+    """``key, n, log`` for the distinct keys of ``_PACKED`` rows: log10 of a word's count plus one, or of a byte's probability."""
+
+    def part(rows: pa.Table) -> pa.Table:
+        flat = [pa.concat_arrays([x.flatten() for x in rows[c].chunks]).to_numpy() for c in ("keys", "n")]
+        keys, n = _summed([flat[0]], [flat[1]])
+        words = np.searchsorted(keys, 0)
+        logs = np.log10(np.concatenate([n[:words] + 1.0, _weighted(keys[words:], n[words:])]))
+        return pa.table({"key": keys, "n": n, "log": logs})
+
+    return packed.groupBy("part").applyInArrow(part, "key bigint, n bigint, log double")
 
 
 def context_tree(counts: DataFrame) -> DataFrame:
-    """``key, n, log``: the log10 probability of each byte after its context, for every row of ``counts`` (``key, n``)."""
-    prior, every = F.lit(_PRIOR), F.lit(256 * _PRIOR)
-    levels, nodes = {_DEPTH: counts}, {}
-    for depth in range(_DEPTH, -1, -1):
-        if depth < _DEPTH:
-            longer = levels[depth + 1].groupBy(_shorter(F.col("key"), depth + 1).alias("key"))
-            levels[depth] = saved(longer.agg(F.sum("n").alias("n")), "contexts")
-        coded = F.sum(_log_gamma(F.col("n") + prior) - _log_gamma(prior))
-        node = levels[depth].groupBy(F.shiftright("key", 8).alias("context")).agg(F.sum("n").alias("total"), coded.alias("coded"))
-        own = F.col("coded") + _log_gamma(every) - _log_gamma(F.col("total") + every)
-        node = node.select("context", "total", own.alias("own"))
-        if depth == _DEPTH:
-            node = node.select("*", F.col("own").alias("mixed"), F.lit(1.0).alias("stop"))
-        else:
-            below = nodes[depth + 1].groupBy(_shorter(F.col("context"), depth).alias("context")).agg(F.sum("mixed").alias("below"))
-            gap = F.abs(F.col("own") - F.col("below"))
-            mixed = F.greatest("own", "below") + F.log1p(F.exp(-gap)) - float(np.log(2))
-            node = node.join(below, "context").withColumn("mixed", mixed)
-            node = node.withColumn("stop", F.exp(F.col("own") - float(np.log(2)) - F.col("mixed")))
-        nodes[depth] = saved(node.select("context", "total", "mixed", "stop"), "nodes")
-
-    # From no context on: what the estimates so far add up to, the weight left for longer contexts, and the last estimate.
-    start = {"sure": F.lit(0.0), "left": F.lit(1.0), "last": F.lit(1 / 256)}
-    shorter = None
-    for depth in range(_DEPTH + 1):
-        rows = levels[depth].withColumn("context", F.shiftright("key", 8)).join(nodes[depth], "context").drop("context")
-        if shorter is None:
-            rows = rows.withColumns(start)
-        else:
-            rows = rows.withColumn("short", _shorter(F.col("key"), depth)).join(shorter.withColumnRenamed("key", "short"), "short")
-        estimate, seen = (F.col("n") + prior) / (F.col("total") + every), F.col("total") > 0
-        shorter = rows.select(
-            "key",
-            *(["n"] if depth == _DEPTH else []),
-            F.when(seen, F.col("sure") + F.col("left") * F.col("stop") * estimate).otherwise(F.col("sure")).alias("sure"),
-            F.when(seen, F.col("left") * (1 - F.col("stop"))).otherwise(F.col("left")).alias("left"),
-            F.when(seen, estimate).otherwise(F.col("last")).alias("last"),
-        )
-    return shorter.select("key", "n", F.log10(F.col("sure") + F.col("left") * F.col("last")).alias("log"))
+    """``key, n, log``: the log10 probability of each byte after its context, for every distinct key of ``counts`` (``key, n``)."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _packed(batch["key"].to_numpy(), batch["n"].to_numpy())
+
+    return _logs(counts.select("key", "n").mapInArrow(rows, _PACKED))
 
 
 def _most_frequent(values: DataFrame) -> DataFrame:
@@ -171,35 +211,50 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     and by the context tree) and ``bits_per_byte``.  NULL counts as the
     empty text.  One row per input row.  Words compare by 64-bit hashes.
     """
-    counts = saved(_counts(docs, learn), "counts")
+    values = saved(_logs(_counts(docs, learn)), "values")
     n_texts = docs.where(learn).count()
-    words = counts.where("key < 0")
+    words = values.where("key < 0")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     train_tokens, distinct = total + n_texts, distinct + (n_texts > 0)
 
-    tree = context_tree(counts.where("key >= 0"))
-    values = saved(tree.unionByName(words.withColumn("log", F.log10(F.col("n") + 1.0))), "values")
     common = _most_frequent(values).select("key", "log").toArrow()  # at most _COMMON rows
     order = np.argsort(common["key"].to_numpy())
     model = docs.sparkSession.sparkContext.broadcast((common["key"].to_numpy()[order], common["log"].to_numpy()[order]))
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scored(ids: list[tuple[int, int | None]], texts: list[str | None], hasher: WordHasher) -> pa.RecordBatch:
         frequent, logs = model.value
+        words, at = [_words(hasher, text) for text in texts], [places(text) for text in texts]
+        n_words, n_places = np.array([len(x) for x in words]), np.array([len(x) for x in at])
+        owner = np.concatenate([np.repeat(np.arange(len(texts)), n) for n in (n_words, n_places)])
+        is_word = np.arange(len(owner)) < n_words.sum()
+        found, which = np.unique(np.concatenate(words + at), return_inverse=True)
+        spot = np.minimum(np.searchsorted(frequent, found), max(len(frequent) - 1, 0))
+        hit = frequent[spot] == found if len(frequent) else np.zeros(len(found), dtype=bool)
+        value = np.where(hit, logs[spot], 0.0)[which] if len(frequent) else np.zeros(len(which))
+        hit = hit[which]
+        score = np.bincount(owner[~is_word], value[~is_word], len(texts))
+        base = np.bincount(owner[is_word], value[is_word], len(texts)) + np.log10(n_texts + 1.0)
+        known = np.bincount(owner[is_word & hit], minlength=len(texts)) + (n_texts > 0)
+        rare, times = np.unique(owner[~hit] * len(found) + which[~hit], return_counts=True)
+        starts = pa.array(np.searchsorted(rare, np.arange(len(texts) + 1) * len(found)), pa.int32())
+        lists = [pa.array(found[rare % len(found)]), pa.array(times, pa.int32())]
+        columns = [pa.array(x, pa.int64()) for x in (*zip(*ids), n_words + 1, n_places - 1)]
+        columns += [pa.array(score), pa.array(known, pa.int64()), pa.array(base), *[pa.ListArray.from_arrays(starts, x) for x in lists]]
+        return pa.RecordBatch.from_arrays(columns, names=[x.split()[0] for x in SCORES.split(", ")])
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            out = []
+            ids, texts, size = [], [], 0
             for row, doc_id, text in zip(*(batch[c].to_pylist() for c in ("row", "doc_id", "text"))):
-                at, words = places(text), _words(hasher, text)
-                found, n = np.unique(np.concatenate([words, at]), return_counts=True)
-                spot = np.minimum(np.searchsorted(frequent, found), max(len(frequent) - 1, 0))
-                hit = frequent[spot] == found if len(frequent) else np.zeros(len(found), dtype=bool)
-                word, part = found[hit] < 0, n[hit] * logs[spot[hit]]
-                known = int(n[hit][word].sum()) + (n_texts > 0)
-                base = float(part[word].sum()) + float(np.log10(n_texts + 1.0))
-                out.append((row, doc_id, len(words) + 1, len(at) - 1, float(part[~word].sum()), known, base, found[~hit], n[~hit]))
-            names = [x.split()[0] for x in SCORES.split(", ")]
-            kinds = [pa.int64()] * 4 + [pa.float64(), pa.int64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int32())]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)] if out else [pa.array([], k) for k in kinds], names=names)
+                ids.append((row, doc_id))
+                texts.append(text)
+                size += len(text or "")
+                if size > _TOGETHER:
+                    yield scored(ids, texts, hasher)
+                    ids, texts, size = [], [], 0
+            if ids:
+                yield scored(ids, texts, hasher)
 
     texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     scored = saved(texts.mapInArrow(rows, SCORES), "scores")

@@ -80,6 +80,16 @@ def test_context_tree_tells_all_bytes_apart_and_beats_the_words_on_new_texts(doc
     assert sum(out[i].score for i in range(200, 300)) > sum(out[i].base_score for i in range(200, 300))
 
 
+def test_context_tree_scores_frequent_words_near_the_word_model(docs_of):
+    draw = np.random.default_rng(2)
+    parts = ["".join(draw.choice(list("abcdefghijklmnopqrstuvwxyz"), n)) for n in draw.integers(1, 5, 40)]
+    made_up = np.array(["".join(draw.choice(parts, n)) for n in draw.integers(1, 5, 8000)])
+    often = 1 / np.arange(1, 8001)
+    rows = draw.choice(made_up, (250, 200), p=often / often.sum())
+    out = score_texts(docs_of(*enumerate(" ".join(r) for r in rows)), learn=F.col("doc_id") < 200).where("doc_id >= 200").collect()
+    assert len(out) == 50 and sum(r.score for r in out) > 1.15 * sum(r.base_score for r in out)
+
+
 def test_context_tree_gives_probabilities(spark):
     seen = places("the cat and the hat and that")
     after = [int(k) >> 8 << 8 for k in (*seen[[3, 9]], places("zzzzzz")[5])]  # two contexts of the text and one it lacks
