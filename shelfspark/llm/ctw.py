@@ -1,10 +1,10 @@
 """Probabilities of texts by context-tree weighting.
 
 The context of a byte is the two bytes before it, the three before it and so on up
-to six.  Every context that the texts hold is a node of the tree.  A node estimates the
-next byte from its own counts, less a discount that goes to what the next shorter context expects, so that new words are spelled by the habits of the
-known ones.  The weighting mixes the estimates of all depths by how well they code
-the training texts.
+to six.  Every context that the texts hold is a node of the tree.  A node estimates
+the next byte from its own counts, less a discount that goes to what the next shorter
+context expects, so that new words are spelled by the habits of the known ones.  The
+weighting mixes the estimates of all depths by how well they code the training texts.
 
 Nodes are rows, so the tree grows with the corpus.  A context and the byte after it fit
 one integer, and shorter contexts are its lower bytes.  All contexts that end in the
