@@ -4,7 +4,7 @@ import inspect
 
 import pytest
 
-from shelfspark.plans import queries as Q
+from shelfspark.plans import catalog, queries as Q
 from shelfspark.plans.catalog import Catalog
 
 JOBS = sorted(
@@ -43,3 +43,20 @@ def test_payloads_are_shuffled_once_to_meet_their_details(spark, data_dir):
         spark.conf.set(limit, before)
     after, found, _ = plan.partition("SortMergeJoin [_join#")
     assert found and "Exchange" not in after and "hashpartitioning(record_key" not in plan
+
+
+def test_many_lookups_are_read_before_they_are_shuffled(spark, data_dir, monkeypatch):
+    few = Catalog(spark, f"{data_dir}/sf0.001").editions_plan().collect()
+    monkeypatch.setattr(catalog, "FEW_KEYS", 0, raising=False)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, -1)  # large tables are never broadcast
+    try:
+        editions = Catalog(spark, f"{data_dir}/sf0.001").editions_plan()
+        plan = editions._jdf.queryExecution().executedPlan().toString()
+        many = editions.collect()
+    finally:
+        spark.conf.set(limit, before)
+    moved = [part for part in plan.split("Exchange hashpartitioning(isbn") if "isbn:string,fetched_at:timestamp,ok:boolean,body:string" in part]
+    assert moved and all("parseJson" in part for part in moved)
+    assert many and sorted(map(str, many)) == sorted(map(str, few))
