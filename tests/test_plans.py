@@ -60,3 +60,8 @@ def test_many_lookups_are_read_before_they_are_shuffled(spark, data_dir, monkeyp
     moved = [part for part in plan.split("Exchange hashpartitioning(isbn") if "isbn:string,fetched_at:timestamp,ok:boolean,body:string" in part]
     assert moved and all("parseJson" in part for part in moved)
     assert many and sorted(map(str, many)) == sorted(map(str, few))
+
+
+def test_author_profile_reads_editions_once_for_counts_and_dates(spark, data_dir):
+    plan = Q.author_profile(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 2  # the other time is for publishers
